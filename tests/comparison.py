@@ -7,20 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "ingest_requests",
-    "bronze_events",
-    "silver_trips",
-    "schema_rejects",
-    "temporal_rejects",
-    "trip_lookups",
-    "stations",
-)
+from tests.builders import SNAPSHOT_SCHEMAS
 
 
 def run_sql(statement: str, snapshot_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SNAPSHOT_SCHEMAS:
             path = Path(snapshot_dir, f"{table}.parquet")
             pattern = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(pattern)).create_view(table)

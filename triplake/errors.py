@@ -7,3 +7,7 @@ class TableNotReady(RuntimeError):
 
 class StatementFailed(RuntimeError):
     """A caller's SQL statement could not be parsed or resolved."""
+
+
+class TripNotFound(LookupError):
+    """Silver holds no trip with exactly that id."""

@@ -6,14 +6,16 @@ learned on an inverse hyperbolic sine scale, which follows the typical trip rath
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.rules import arrival_delay_seconds, departure_delay_seconds
 from triplake.models import effects
 
-_FEATURES = (*effects.TIMETABLE_FEATURES, "departure_step")
+
+def _model(folder: str) -> effects.EffectsModel:
+    features = [*effects.TIMETABLE_FEATURES, "departure_step"]
+    return effects.EffectsModel(folder, features, shrinkage=20)
 
 
 def _prepared(trips: DataFrame) -> DataFrame:
@@ -22,30 +24,29 @@ def _prepared(trips: DataFrame) -> DataFrame:
         effects.with_timetable_features(departed)
         .withColumn("arrival_delay", arrival_delay_seconds() / 60)
         .withColumn("departure_delay", departure_delay_seconds() / 60)
-        .withColumn("departure_step", F.expr("CAST(floor(2 * asinh(departure_delay / 2)) AS STRING)"))
+        .withColumn("departure_step", F.expr("string(floor(2 * asinh(departure_delay / 2)))"))
     )
 
 
-def learn(trips: DataFrame) -> PipelineModel:
-    """Learn from the trips that have arrived."""
+def learn(trips: DataFrame, folder: str) -> None:
+    """Learn from the trips that have arrived, and save the model in `folder`."""
     gain = F.expr("asinh(arrival_delay - departure_delay)")
-    examples = _prepared(trips).withColumn("label", gain).where("label IS NOT NULL")
-    return effects.fit_amount(examples, _FEATURES, shrinkage=20)
+    _model(folder).fit(_prepared(trips).withColumn("label", gain).where("label IS NOT NULL"))
 
 
-def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
+def score(trips: DataFrame, folder: str) -> DataFrame:
     """The `predicted_delay` in minutes of each departed trip, beside the real one if known."""
-    return model.transform(_prepared(trips)).selectExpr(
-        "trip_id", "arrival_delay", "round(departure_delay + sinh(prediction), 2) AS predicted_delay"
-    )
+    predicted = "round(departure_delay + sinh(estimate), 2) AS predicted_delay"
+    estimates = _model(folder).predict(_prepared(trips))
+    return estimates.selectExpr("trip_id", "arrival_delay", predicted)
 
 
 def backtest(trips: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
-    """Learn from trips scheduled before `cutoff`, score the rest, and save the model to `folder`."""
+    """Learn from trips scheduled before `cutoff`, score the rest and report the errors."""
     earlier = F.col("scheduled_departure") < F.lit(cutoff)
-    training = trips.where(earlier)
-    model = learn(training)
-    scored = score(model, trips.where(~earlier))
-    quality = effects.absolute_errors(_prepared(training), scored, "arrival_delay", "predicted_delay")
-    effects.save_model(trips.sparkSession, model, quality, folder)
+    learn(trips.where(earlier), folder)
+    scored = score(trips.where(~earlier), folder)
+    training = _prepared(trips.where(earlier))
+    quality = effects.absolute_errors(training, scored, "arrival_delay", "predicted_delay")
+    effects.report_quality(trips.sparkSession, folder, quality)
     return scored

@@ -2,9 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,10 @@ from triplake.models import effects
 from triplake.operators.frames import named
 
 
+def _model(folder: str) -> effects.EffectsModel:
+    return effects.EffectsModel(folder, effects.TIMETABLE_FEATURES, shrinkage=6, binary=True)
+
+
 def _prepared(trips: DataFrame) -> DataFrame:
     scheduled = trips.where("scheduled_departure IS NOT NULL")
     return effects.with_timetable_features(scheduled).withColumn("was_delayed", is_delayed())
@@ -22,16 +24,15 @@ def _labelled(trips: DataFrame) -> DataFrame:
     return trips.where("was_delayed IS NOT NULL").withColumn("label", F.expr("double(was_delayed)"))
 
 
-def learn(trips: DataFrame) -> PipelineModel:
-    """Learn from the trips whose delay is known."""
-    examples = _labelled(_prepared(trips))
-    return effects.fit_probability(examples, effects.TIMETABLE_FEATURES, shrinkage=6)
+def learn(trips: DataFrame, folder: str) -> None:
+    """Learn from the trips whose delay is known, and save the model in `folder`."""
+    _model(folder).fit(_labelled(_prepared(trips)))
 
 
-def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
+def score(trips: DataFrame, folder: str) -> DataFrame:
     """The `risk` of each scheduled trip, beside its outcome if known."""
-    risk = F.round(vector_to_array("probability")[1], 4)
-    return model.transform(_prepared(trips)).select("trip_id", "was_delayed", risk.alias("risk"))
+    estimates = _model(folder).predict(_prepared(trips))
+    return estimates.selectExpr("trip_id", "was_delayed", "round(estimate, 4) AS risk")
 
 
 def evaluate(training: DataFrame, scored: DataFrame) -> dict[str, float | None]:
@@ -51,10 +52,10 @@ def evaluate(training: DataFrame, scored: DataFrame) -> dict[str, float | None]:
 
 
 def backtest(trips: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
-    """Learn from trips scheduled before `cutoff`, score the rest, and save the model to `folder`."""
+    """Learn from trips scheduled before `cutoff`, score the rest and report the quality."""
     earlier = F.col("scheduled_departure") < F.lit(cutoff)
     training = trips.where(earlier)
-    model = learn(training)
-    scored = score(model, trips.where(~earlier))
-    effects.save_model(trips.sparkSession, model, evaluate(training, scored), folder)
+    learn(training, folder)
+    scored = score(trips.where(~earlier), folder)
+    effects.report_quality(trips.sparkSession, folder, evaluate(training, scored))
     return scored

@@ -8,10 +8,10 @@ the solver iterates over the timetable rather than over the whole history.
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 TIMETABLE_FEATURES = ("operator", "service", "train_class", "route", "hour", "weekday")
 _HASH_BUCKETS = 1 << 16
-_SOLVER = {"maxIter": 30, "tol": 1e-5, "standardization": False, "weightCol": "weight"}
+_SOLVER = {"maxIter": 15, "standardization": False, "weightCol": "weight"}
 
 
 def with_timetable_features(trips: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def with_timetable_features(trips: DataFrame) -> DataFrame:
     return trips.withColumns(
         {
             "service": F.expr("nvl(operator, '') || '|' || train_number"),
-            "train_class": F.expr(r"regexp_substr(train_number, r'^\p{L}+')"),
+            "train_class": F.expr(r"regexp_extract(train_number, r'^\p{L}*', 0)"),
             "route": F.expr("origin_station_id || '|' || destination_station_id"),
             "hour": utc_hour("scheduled_departure").cast("string"),
             "weekday": utc_weekday("scheduled_departure").cast("string"),
@@ -40,32 +40,49 @@ def with_timetable_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def fit_amount(examples: DataFrame, features: Sequence[str], shrinkage: float) -> PipelineModel:
-    """Learn the numeric column `label`. Values seen far less than `shrinkage` times count little."""
-    cells = examples.groupBy(*features).agg(*named(label=F.avg("label"), weight=F.count("*")))
-    return _fit(cells, features, LinearRegression(**_SOLVER), shrinkage, prior_labels=1)
-
-
-def fit_probability(examples: DataFrame, features: Sequence[str], shrinkage: float) -> PipelineModel:
-    """Learn how likely the column `label` is to be 1 rather than 0."""
-    cells = examples.groupBy(*features, "label").agg(F.count("*").alias("weight"))
-    return _fit(cells, features, LogisticRegression(**_SOLVER), shrinkage, prior_labels=2)
-
-
-def _fit(
-    cells: DataFrame,
-    features: Sequence[str],
-    solver: LinearRegression | LogisticRegression,
-    shrinkage: float,
-    prior_labels: int,
-) -> PipelineModel:
-    spark = cells.sparkSession
-    # A faint neutral prior keeps the problem solvable for an empty or one-sided history.
-    prior = spark.range(prior_labels, numPartitions=1).selectExpr("id AS label", "1e-3 AS weight")
-    with Scratch(spark) as scratch:
-        stored, totals = scratch.keep_and_measure(stack(cells, prior), weight=F.sum("weight"))
-        hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_BUCKETS)
-        return Pipeline(stages=[hasher, solver.setRegParam(shrinkage / totals["weight"])]).fit(stored)
+class EffectsModel:
+    """A model of the column `label`, stored in `folder`: an amount, or if `binary` a probability.
+
+    The greater `shrinkage`, the more examples a feature value needs before its effect counts.
+    """
+
+    def __init__(
+        self, folder: str, features: Sequence[str], shrinkage: float, binary: bool = False
+    ) -> None:
+        self.location, self.features = f"{folder}/model", list(features)
+        self.shrinkage, self.binary = shrinkage, binary
+
+    def fit(self, examples: DataFrame) -> None:
+        """Learn from labelled examples and save the result. An earlier model is never replaced."""
+        spark = examples.sparkSession
+        if self.binary:
+            cells = examples.groupBy(*self.features, "label").agg(F.count("*").alias("weight"))
+        else:
+            cells = examples.groupBy(*self.features).agg(
+                *named(label=F.avg("label"), weight=F.count("*"))
+            )
+        # A faint neutral prior keeps the problem solvable for an empty or one-sided history.
+        labels = spark.range(2 if self.binary else 1, numPartitions=1)
+        prior = labels.selectExpr("id AS label", "1e-3 AS weight")
+
+        with Scratch(spark) as scratch:
+            stored, totals = scratch.keep_and_measure(stack(cells, prior), weight=F.sum("weight"))
+            solver = LogisticRegression if self.binary else LinearRegression
+            penalty = self.shrinkage / totals["weight"]
+            solver(regParam=penalty, **_SOLVER).fit(self._hashed(stored)).save(self.location)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the saved model's `estimate` of the label."""
+        if self.binary:
+            model = LogisticRegressionModel.load(self.location)
+            estimate = vector_to_array("probability")[1]
+        else:
+            model, estimate = LinearRegressionModel.load(self.location), F.col("prediction")
+        return model.transform(self._hashed(rows)).select(*rows.columns, estimate.alias("estimate"))
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        hasher = FeatureHasher(inputCols=self.features, numFeatures=_HASH_BUCKETS)
+        return hasher.setOutputCol("features").transform(rows)
 
 
 def absolute_errors(
@@ -83,15 +100,7 @@ def absolute_errors(
     return errors.first().asDict()
 
 
-def save_model(
-    spark: SparkSession, model: PipelineModel, quality: Mapping[str, float | None], folder: str
-) -> None:
-    """Store a model in a new folder, beside its quality on held-out trips, which is also logged."""
-    model.save(f"{folder}/model")
+def report_quality(spark: SparkSession, folder: str, quality: Mapping[str, float | None]) -> None:
+    """Log a model's quality on held-out trips, and store it beside the model."""
     files.create_json(spark, f"{folder}/quality.json", quality)
-    log.info("saved a model to %s; on held-out trips: %s", folder, quality)
-
-
-def load_model(folder: str) -> PipelineModel:
-    """A model that `save_model` stored."""
-    return PipelineModel.load(f"{folder}/model")
+    log.info("quality of the model in %s on held-out trips: %s", folder, quality)

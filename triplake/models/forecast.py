@@ -17,6 +17,8 @@ from triplake.sources.scratch import Scratch
 RECENT_DAYS = 42
 # An operator's share on time is blended with this many trips at the network's share.
 _PRIOR_TRIPS = 10
+# A few weeks are thin evidence for a weekday's punctuality, so only part of its lift is trusted.
+_LIFT_TRUST = 0.5
 
 
 def forecast_days(trips: DataFrame, first_day: date, days: int = 7) -> DataFrame:
@@ -42,7 +44,12 @@ def forecast_days(trips: DataFrame, first_day: date, days: int = 7) -> DataFrame
         .groupBy("trip_date")
         .agg(*named(trips=F.sum("trips"), share=F.sum("on_time") / F.sum("trips")))
         .groupBy(F.weekday("trip_date").alias("weekday"))
-        .agg(*named(usual_trips=F.median("trips"), lift=F.median("share") - network["share"]))
+        .agg(
+            *named(
+                usual_trips=F.median("trips"),
+                lift=_LIFT_TRUST * (F.median("share") - network["share"]),
+            )
+        )
     )
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
     return (

@@ -6,7 +6,6 @@ load of a service.
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,31 +16,35 @@ MAX_PASSENGERS = 5000
 _USABLE = f"nvl(passengers_count <= {MAX_PASSENGERS}, false)"
 
 
-def learn(trips: DataFrame) -> PipelineModel:
-    """Learn from the trips whose count is usable."""
+def _model(folder: str) -> effects.EffectsModel:
+    return effects.EffectsModel(folder, effects.TIMETABLE_FEATURES, shrinkage=3)
+
+
+def learn(trips: DataFrame, folder: str) -> None:
+    """Learn from the trips whose count is usable, and save the model in `folder`."""
     counted = effects.with_timetable_features(trips.where(_USABLE))
-    examples = counted.withColumn("label", F.log1p("passengers_count"))
-    return effects.fit_amount(examples, effects.TIMETABLE_FEATURES, shrinkage=3)
+    _model(folder).fit(counted.withColumn("label", F.log1p("passengers_count")))
 
 
-def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
+def score(trips: DataFrame, folder: str) -> DataFrame:
     """Each trip's `estimated_passengers`; `kind` is `imputed` where its own count is unusable."""
-    estimate = f"round(least(greatest(expm1(prediction), 0), {MAX_PASSENGERS}), 1)"
-    return model.transform(effects.with_timetable_features(trips)).selectExpr(
+    estimates = _model(folder).predict(effects.with_timetable_features(trips))
+    return estimates.selectExpr(
         "trip_id",
         f"if({_USABLE}, 'held_out', 'imputed') AS kind",
         "passengers_count",
-        f"{estimate} AS estimated_passengers",
+        f"round(least(greatest(expm1(estimate), 0), {MAX_PASSENGERS}), 1) AS estimated_passengers",
     )
 
 
 def backtest(trips: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
-    """Learn from usable counts before `cutoff`, score all other trips, and save the model."""
-    teaches = F.expr(_USABLE) & F.ifnull(F.col("scheduled_departure") < F.lit(cutoff), F.lit(False))
-    training = trips.where(teaches)
-    model = learn(training)
-    scored = score(model, trips.where(~teaches))
-    held_out = scored.where("kind = 'held_out'")
-    quality = effects.absolute_errors(training, held_out, "passengers_count", "estimated_passengers")
-    effects.save_model(trips.sparkSession, model, quality, folder)
+    """Learn from usable counts before `cutoff`, score all other trips and report the errors."""
+    earlier = F.ifnull(F.col("scheduled_departure") < F.lit(cutoff), F.lit(False))
+    teaches = F.expr(_USABLE) & earlier
+    learn(trips.where(teaches), folder)
+    scored = score(trips.where(~teaches), folder)
+    quality = effects.absolute_errors(
+        trips.where(teaches), scored.where(_USABLE), "passengers_count", "estimated_passengers"
+    )
+    effects.report_quality(trips.sparkSession, folder, quality)
     return scored

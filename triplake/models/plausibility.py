@@ -21,11 +21,19 @@ from triplake.sources.scratch import Scratch
 # An event is implausible if a signal lies this many normal ranges outside its normal range.
 IMPLAUSIBLE_FROM = 1.0
 _NORMAL_PERCENTS = (5, 95)
-# On the compressed scale, no normal range is taken to be narrower than this.
+# On a signal's scale, no normal range is taken to be narrower than this.
 _MIN_RANGE = 1.0
 
 _IDENTITY = ("trip_id", "event_id", "event_timestamp", "current_station_id")
-SIGNALS = ("minutes_ahead", "hours_off_schedule", "passengers", "running_time_ratio", "jump_kmh")
+
+# Each signal, and the scale on which it is judged: even around usual values, logarithmic beyond.
+SIGNALS = {
+    "minutes_ahead": "asinh(minutes_ahead / 2)",
+    "hours_off_schedule": "asinh(hours_off_schedule)",
+    "passengers": "asinh(passengers / 50)",
+    "running_time_ratio": "asinh(2 * ln(running_time_ratio + 0.01))",
+    "jump_kmh": "asinh(jump_kmh / 100)",
+}
 
 
 def signals(raw_events: DataFrame, stations: DataFrame) -> DataFrame:
@@ -58,15 +66,9 @@ def signals(raw_events: DataFrame, stations: DataFrame) -> DataFrame:
     ).select(*_IDENTITY, *SIGNALS)
 
 
-def _compressed(signal: str) -> str:
-    """The signal on a roughly logarithmic scale, on which a factor is a fixed distance."""
-    scaled = f"5 * ln({signal} + 0.01)" if signal == "running_time_ratio" else signal
-    return f"asinh({scaled})"
-
-
 def learn_normal_ranges(described: DataFrame) -> dict[str, tuple[float, float]]:
-    """For each signal that occurs, the range on the compressed scale that holds most events."""
-    values = ", ".join(f"'{name}', rint(100 * {_compressed(name)}) / 100" for name in SIGNALS)
+    """For each signal that occurs, the range on its scale that holds most events."""
+    values = ", ".join(f"'{name}', rint(100 * {scaled}) / 100" for name, scaled in SIGNALS.items())
     histogram = (
         described.selectExpr(f"stack({len(SIGNALS)}, {values}) AS (signal, value)")
         .where("value IS NOT NULL")
@@ -85,7 +87,7 @@ def score(described: DataFrame, normal_ranges: dict[str, tuple[float, float]]) -
     """Add `score`, the signal that earned it as `reason`, and the verdict `implausible`."""
     candidates = ["struct(0D AS score, NULL::STRING AS reason)"]
     for name, (low, high) in normal_ranges.items():
-        value, width = _compressed(name), max(high - low, _MIN_RANGE)
+        value, width = SIGNALS[name], max(high - low, _MIN_RANGE)
         excess = f"greatest({low} - {value}, {value} - {high}) / {width}"
         candidates.append(f"if({excess} > 0, struct({excess} AS score, '{name}' AS reason), NULL)")
     worst = F.expr(f"array_max(array({', '.join(candidates)}))")

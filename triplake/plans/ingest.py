@@ -16,22 +16,21 @@ def ingest(requests: DataFrame, lake: Lake, batch_id: str) -> None:
 
     What other batches wrote is kept. Repeating a batch under the same id writes nothing twice.
     """
-    verdicts = judge_requests(requests).withColumns(
-        {"ingest_date": utc_date("received_at"), "rejected_at": F.col("received_at")}
-    )
     reject_id = F.xxhash64(F.lit(batch_id), "request_id", "element_no")
-    verdicts = verdicts.withColumn("reject_id", F.when(F.isnotnull("reason_code"), reject_id))
+    verdicts = judge_requests(requests).withColumn(
+        "reject_id", F.when(F.isnotnull("reason_code"), reject_id)
+    )
     route(verdicts, lake.bronze, lake.schema_rejects, batch_id)
 
 
 def route(
     verdicts: DataFrame, bronze: BronzeFolder, errors: SchemaRejectFolder, batch_id: str
 ) -> None:
-    """Write dated verdicts to their two destinations, judging each element only once."""
+    """Write verdicts to their two destinations by `received_at`, judging each element only once."""
     with Scratch(verdicts.sparkSession) as scratch:
-        judged = scratch.keep(verdicts)
-        bronze.write(accepted_events(judged), batch_id)
-        errors.write(dead_letters(judged), batch_id)
+        judged = scratch.keep(verdicts).withColumn("ingest_date", utc_date("received_at"))
+        bronze.write(accepted_events(judged).withColumnRenamed("received_at", "ingested_at"), batch_id)
+        errors.write(dead_letters(judged).withColumnRenamed("received_at", "rejected_at"), batch_id)
 
 
 def issue_receipts(requests: DataFrame, lake: Lake, batch_id: str) -> DataFrame:

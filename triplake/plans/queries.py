@@ -50,7 +50,8 @@ def _restored(spark: SparkSession, snapshot_dir: str) -> tuple[Snapshot, Lake]:
 
 def ingest_to_bronze(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Ingest the requests; return Bronze: every accepted event in normal form."""
-    return read_times(_ingested(spark, snapshot_dir).bronze.events())
+    events = _ingested(spark, snapshot_dir).bronze.events()
+    return read_times(events).select(*EVENT_FIELDS, "ingest_date")
 
 
 def ingest_dead_letters(spark: SparkSession, snapshot_dir: str) -> DataFrame:

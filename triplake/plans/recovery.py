@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.text import is_blank
-from triplake.functions.times import utc_date
 from triplake.operators.events import latest_events, read_times, to_silver
 from triplake.operators.frames import named
 from triplake.operators.gate import validate
@@ -28,7 +27,9 @@ def rejudge_with_stations(envelopes: DataFrame, stations: DataFrame) -> DataFram
         .agg(*named(station_id=F.min("station_id"), namesakes=F.count("*")))
         .where("namesakes = 1")
     )
-    payloads = envelopes.selectExpr("reject_id", "rejected_at", "original_payload AS whole_body")
+    payloads = envelopes.selectExpr(
+        "reject_id", "rejected_at AS received_at", "original_payload AS whole_body"
+    )
     elements = with_json(payloads, "element", "whole_body").withColumns(
         {
             "station_name": string_member("element", "current_station_name"),
@@ -49,9 +50,7 @@ def replay_schema_rejects(envelopes: DataFrame, stations: DataFrame, lake: Lake)
     Both go under the date of the rejection. Pass whole dates: a replay replaces what earlier
     replays wrote for them, so it never adds an event twice.
     """
-    verdicts = rejudge_with_stations(envelopes, stations)
-    dated = verdicts.withColumn("ingest_date", utc_date("rejected_at"))
-    route(dated, lake.bronze, lake.unrecovered, REPLAY_BATCH)
+    route(rejudge_with_stations(envelopes, stations), lake.bronze, lake.unrecovered, REPLAY_BATCH)
 
 
 def swap_inverted_times(events: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ EVENT = _event_schema(TIMESTAMP)
 RAW_EVENT = _event_schema(STRING)
 
 REQUEST = record(request_id=BIGINT, received_at=TIMESTAMP, body=STRING)
-BRONZE_EXPORT = record(RAW_EVENT, ingested_at=TIMESTAMP)
+BRONZE_EVENT = record(RAW_EVENT, ingested_at=TIMESTAMP)
 TEMPORAL_REJECT = record(RAW_EVENT, reason_code=STRING, reason_human=STRING)
 
 SCHEMA_REJECT = record(

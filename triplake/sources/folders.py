@@ -61,27 +61,29 @@ class JsonFolder:
 class BronzeFolder(JsonFolder):
     """Accepted events in normal form, with the request or dead letter that each came from."""
 
-    RECORD = record(schema.RAW_EVENT, _ELEMENT, reject_id=BIGINT)
+    RECORD = record(schema.BRONZE_EVENT, _ELEMENT, reject_id=BIGINT)
 
     def events(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The 15 fields, times as text, and `ingest_date`; other dates are not even listed.
+        """The 15 fields, times as text, `ingested_at` and `ingest_date`, of all or some dates.
 
         Besides its own batches this reads folders `ingest_date=.../trip_id=...` in which every
         file is one event that may span several lines. The trip in such a folder's name is a lossy
-        spelling and is ignored. A file that is not valid JSON fails the read.
+        spelling and is ignored, and the file's age stands in for `ingested_at`. A file that is not
+        valid JSON fails the read.
         """
         stored = files.partition_days(self.spark, self.location, "ingest_date")
         chosen = stored if days is None else stored.intersection(days)
         folders = [f"{self.location}/ingest_date={day}" for day in sorted(chosen)]
         in_trip_folder = F.col("_metadata.file_path").rlike("/trip_id=[^/]*/[^/]+$")
         day = "CAST(left(substring_index(_metadata.file_path, '/ingest_date=', -1), 10) AS DATE)"
+        stored_at = F.coalesce("ingested_at", "_metadata.file_modification_time")
 
         def read(multi_line: bool) -> DataFrame:
             return (
-                self.spark.read.schema(schema.RAW_EVENT)
+                self.spark.read.schema(schema.BRONZE_EVENT)
                 .json(folders, mode="FAILFAST", recursiveFileLookup=True, multiLine=multi_line)
                 .where(in_trip_folder == multi_line)
-                .withColumn("ingest_date", F.expr(day))
+                .withColumns({"ingested_at": stored_at, "ingest_date": F.expr(day)})
             )
 
         return read(multi_line=False).unionByName(read(multi_line=True))

@@ -59,7 +59,7 @@ class RequestExport(Export):
 
 class BronzeExport(Export):
     def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, schema.BRONZE_EXPORT)
+        super().__init__(spark, location, schema.BRONZE_EVENT)
 
     def events(self, days: Collection[Day] | None = None) -> DataFrame:
         """The 15 fields, times as text, `ingested_at` and `ingest_date`, of all or some dates."""
