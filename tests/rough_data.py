@@ -15,12 +15,12 @@ from triplake.schema import EVENT_FIELDS, TIME_FIELDS
 START = datetime(2026, 3, 7, 21, tzinfo=UTC)
 STATIONS = ["hub"] * 4 + ["01", "1", "A", "a", "é", "𝒳", "Ａ", "unlisted"]
 OPERATORS = ["North"] * 5 + ["north", "North ", "", None, "O'Drummel Link", "Žeta"]
-NAMES = ["Hub", "hub", " Hub ", "Twin", "One", "line\nbreak \"quoted\"", "", " ", None]
+NAMES = ["Hub", "hub", " Hub ", "Twin", "One", "line\nbreak\u2028\"quoted\"", "", "\u00a0", None]
 TRIPS = ["a/b", "x=1", "100%", "it's", " padded ", "", "𝒳", "Ａ"] + [f"T{n}" for n in range(392)]
 UNREADABLE = [None, None, "", " ", "n/a", "10:30", "2026-03", "2026-02-30T00:00:00Z", "2026-3-8"]
 DELAYS = [None, -3.5, -0.01, 0.0, 0.01, 4.99, 5.0, 5.02, 10.0, 15.0, 15.02, 30.0, 30.02, 60.0, 61.5]
 NUDGES = [0] * 6 + [1, -1, 900_000, 1_000_000, 61_000_000]
-BAD_VALUES = [None, 12, -1, 1.5, 88.0, "7", "-3", " ", "\tT1 ", True, [], {"a": 1}, 1772917200]
+BAD_VALUES = [None, 12, -1, 1.5, 88.0, "7", "-3", " ", "\tT1\u2003", True, [], {"a": 1}, 1772917200]
 
 
 class _Dice(random.Random):

@@ -47,6 +47,12 @@ def parse_epoch(text: str) -> Column:
     return F.expr(f"timestamp_micros(CAST(floor({number} * {micros_per_unit}) AS BIGINT))")
 
 
+def within_calendar(instant: str) -> Column:
+    """The instant if it lies in the UTC years 1 to 9999, and so can be spelled; else null."""
+    first, last = "0001-01-01 00:00:00Z", "9999-12-31 23:59:59.999999Z"
+    return F.expr(f"if({instant} >= '{first}' AND {instant} <= '{last}', {instant}, NULL)")
+
+
 def _utc_text(instant: str) -> str:
     clock = f"TIMESTAMP_NTZ'1970-01-01' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
     return f"CAST({clock} AS STRING)"

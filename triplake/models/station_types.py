@@ -25,10 +25,12 @@ def delay_profiles(trips: DataFrame, min_trips: int = 5) -> DataFrame:
 
 def cluster_stations(trips: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Each station's profile and its k-means `cluster_no`. Every station weighs the same."""
-    profiles, totals = Scratch(trips.sparkSession).keep_and_measure(
-        delay_profiles(trips).sortWithinPartitions("current_station_id"), stations=F.count("*")
+    profile = F.struct(*_SHARES.values())
+    profiles, found = Scratch(trips.sparkSession).keep_and_measure(
+        delay_profiles(trips).sortWithinPartitions("current_station_id"),
+        differences=F.min(profile) != F.max(profile),
     )
-    if not totals["stations"]:
+    if not found["differences"]:
         return profiles.withColumn("cluster_no", F.lit(0))
     assembler = VectorAssembler(inputCols=list(_SHARES.values()), outputCol="features")
     points = assembler.transform(profiles)

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.text import strip
-from triplake.functions.times import parse_epoch, parse_time
+from triplake.functions.times import parse_epoch, parse_time, within_calendar
 from triplake.operators.frames import with_costly_columns
 from triplake.operators.payloads import split_elements
-from triplake.schema import EVENT_CONTRACT, EVENT_FIELDS, Field, Kind
+from triplake.schema import EVENT_CONTRACT, EVENT_FIELDS, TIME_FIELDS, Field, Kind
 
 # The stage, reason codes and fixed message that dead letters carry.
 STAGE = "ingestion_schema_validation"
@@ -32,9 +32,6 @@ ERROR_MESSAGES = {
     "out_of_range": "count must be at least 0 and fit in 64 bits",
 }
 
-_FIRST_INSTANT = "TIMESTAMP_LTZ'0001-01-01 00:00:00Z'"
-_LAST_INSTANT = "TIMESTAMP_LTZ'9999-12-31 23:59:59.999999Z'"
-
 
 def judge_requests(requests: DataFrame, keep_empty_lists: bool = False) -> DataFrame:
     """Split request bodies into elements and validate each; see `validate` for the columns."""
@@ -60,6 +57,7 @@ def validate(elements: DataFrame, repairs: Mapping[str, Column] | None = None) -
     rows = (
         rows.selectExpr("*", *(f"schema_of_variant(_json.{n}) AS _{n}_type" for n in EVENT_FIELDS))
         .withColumns({field.name: _normal_form(field) for field in EVENT_CONTRACT})
+        .withColumns({name: within_calendar(name) for name in TIME_FIELDS})
         .withColumns({f"_{field.name}_error": _error_kind(field) for field in EVENT_CONTRACT})
     )
 
@@ -129,8 +127,7 @@ def _error_kind(field: Field) -> Column:
     value_checks = {
         Kind.TEXT: not_text,
         Kind.IDENTIFIER: f"{not_text} WHEN {value} = '' THEN 'blank'",
-        Kind.TIME: f"""WHEN {value} BETWEEN {_FIRST_INSTANT} AND {_LAST_INSTANT} THEN NULL
-                       ELSE 'bad_time'""",
+        Kind.TIME: f"WHEN {value} IS NULL THEN 'bad_time'",
         Kind.COUNT: rf"""WHEN {value} >= 0 THEN NULL
                          WHEN {value} < 0 OR {text} RLIKE r'^-?\d++\z' THEN 'out_of_range'
                          ELSE 'bad_integer'""",

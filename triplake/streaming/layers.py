@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from triplake.functions.times import utc_date
 from triplake.operators.merge import Precedence
 from triplake.plans.ingest import ingest
 from triplake.plans.load import DEFAULT_SETTINGS, LoadSettings, load
@@ -26,11 +27,12 @@ def start_load(
     settings: LoadSettings = DEFAULT_SETTINGS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Merge arriving dated events into Silver. The table itself is the stream's only state."""
+    """Merge arriving Bronze events into Silver. The table itself is the stream's only state."""
     folder = lake.stream_folder("load")
 
     def load_batch(batch: DataFrame, batch_no: int) -> None:
         batch_id = stream_batch_id(lake.spark, folder, batch_no)
-        load(batch, lake, settings, Precedence.LATER_EVENT, batch_id)
+        dated = batch.withColumn("ingest_date", utc_date("ingested_at"))
+        load(dated, lake, settings, Precedence.LATER_EVENT, batch_id)
 
     return start_stream(raw_events, folder, load_batch, interval)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.functions.times import parse_time, utc_date
+from triplake.functions.times import parse_time
 from triplake.operators.frames import stack
 from triplake.sources.lake import Lake
 from triplake.sources.scratch import Scratch
@@ -36,8 +36,7 @@ def stream_ingest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Merge Bronze into an empty Silver table batch by batch; return the final table."""
     lake = Lake.sandbox(spark)
-    events = replay(Snapshot(spark, snapshot_dir).bronze)
-    start_load(events.withColumn("ingest_date", utc_date("ingested_at")), lake).awaitTermination()
+    start_load(replay(Snapshot(spark, snapshot_dir).bronze), lake).awaitTermination()
     return lake.silver.read_or_empty().drop("processed_at")
 
 
