@@ -7,6 +7,21 @@ from tests.rough_data import write_rough_snapshot
 from triplake.session import session_builder
 from triplake.sources.lake import Lake
 
+# The tests run thousands of tiny jobs, so start-up costs matter and throughput does not.
+LOW_OVERHEAD = {
+    "spark.default.parallelism": "2",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +30,7 @@ def spark(tmp_path_factory):
         session_builder("triplake-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(map=LOW_OVERHEAD)
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")

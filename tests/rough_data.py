@@ -19,6 +19,7 @@ NAMES = ["Hub", "hub", " Hub ", "Twin", "One", "line\nbreak\u2028\"quoted\"", ""
 TRIPS = ["a/b", "x=1", "100%", "it's", " padded ", "", "𝒳", "Ａ"] + [f"T{n}" for n in range(392)]
 UNREADABLE = [None, None, "", " ", "n/a", "10:30", "2026-03", "2026-02-30T00:00:00Z", "2026-3-8"]
 DELAYS = [None, -3.5, -0.01, 0.0, 0.01, 4.99, 5.0, 5.02, 10.0, 15.0, 15.02, 30.0, 30.02, 60.0, 61.5]
+ERRORS = [None, {"type": "null"}, {"type": None, "loc": []}, {"type": "blank", "loc": ["a", "b"]}]
 NUDGES = [0] * 6 + [1, -1, 900_000, 1_000_000, 61_000_000]
 BAD_VALUES = [None, 12, -1, 1.5, 88.0, "7", "-3", " ", "\tT1\u2003", True, [], {"a": 1}, 1772917200]
 
@@ -28,10 +29,12 @@ class _Dice(random.Random):
         return None if self.random() < share_missing else value
 
     def minutes(self, low, high):
-        return timedelta(minutes=5 * self.randint(low // 5, high // 5), microseconds=self.choice(NUDGES))
+        minutes = 5 * self.randint(low // 5, high // 5)
+        return timedelta(minutes=minutes, microseconds=self.choice(NUDGES))
 
     def moment(self):
-        return START + timedelta(days=self.choice([0] * 12 + [1, 2, 3, 7, 14, 29])) + self.minutes(0, 300)
+        days = self.choice([0] * 12 + [1, 2, 3, 7, 14, 29])
+        return START + timedelta(days=days) + self.minutes(0, 300)
 
     def spell(self, instant):
         if self.random() < 0.08:
@@ -42,6 +45,7 @@ class _Dice(random.Random):
                 instant.astimezone(offset).isoformat(),
                 instant.astimezone(offset).isoformat(" ", "minutes"),
                 instant.replace(tzinfo=None).isoformat(),
+                instant.strftime(self.choice(["%Y-%m-%dT%H:%MZ", "%Y-%m-%d %H:%M"])),
                 instant.strftime("%Y-%m-%dT%H:%M:%S.%f999Z"),
             ]
         )
@@ -103,7 +107,8 @@ class _Dice(random.Random):
 
     def body(self, events):
         elements = [self.element(event) for event in self.sample(events, self.randrange(9))]
-        text = json.dumps(elements[0] if len(elements) == 1 else elements, indent=self.choice([None, 1]))
+        value = elements[0] if len(elements) == 1 else elements
+        text = json.dumps(value, indent=self.choice([None, 1]))
         text = text.replace('{"trip_id"', self.choice(['{"trip_id"', '{"trip_id": 0, "trip_id"']))
         return self.choice([text] * 25 + [None, "", text[:-1], text + " x", text + text, "a=1"])
 
@@ -111,12 +116,12 @@ class _Dice(random.Random):
 def write_rough_snapshot(folder, seed):
     dice = _Dice(seed)
     sent = dice.raw_events(300)
-    entries = [None, {"type": "null"}, {"type": None, "loc": []}, {"type": "blank", "loc": ["a", "b"]}]
     names = {"hub": "Hub", "01": "Twin", "1": "Twin", "A": "One"}
     return write_snapshot(
         folder,
         ingest_requests=[
-            {"request_id": n, "received_at": dice.moment(), "body": dice.body(sent)} for n in range(150)
+            {"request_id": n, "received_at": dice.moment(), "body": dice.body(sent)}
+            for n in range(150)
         ],
         bronze_events=[event | {"ingested_at": dice.moment()} for event in dice.raw_events(500)],
         silver_trips=[dice.stored_trip(trip_id) for trip_id in dice.sample(TRIPS, 280)],
@@ -126,7 +131,7 @@ def write_rough_snapshot(folder, seed):
                 "rejected_at": dice.moment(),
                 "rejected_at_stage": "ingestion_schema_validation",
                 "reason_code": dice.choice(["SCHEMA_VALIDATION_FAILED", "MALFORMED_PAYLOAD"]),
-                "errors": dice.maybe(dice.choices(entries, k=dice.randrange(4))),
+                "errors": dice.maybe(dice.choices(ERRORS, k=dice.randrange(4))),
                 "reasons_human": [],
                 "original_payload": json.dumps(dice.element(event)),
             }
@@ -137,7 +142,11 @@ def write_rough_snapshot(folder, seed):
             for event in dice.raw_events(200)
         ],
         trip_lookups=[
-            {"lookup_id": n, "requested_at": dice.moment(), "trip_id": dice.choice(["T1", "t1", "T1%", trip_id])}
+            {
+                "lookup_id": n,
+                "requested_at": dice.moment(),
+                "trip_id": dice.choice(["T1", "t1", "T1%", trip_id]),
+            }
             for n, trip_id in enumerate(TRIPS[:150] * 2)
         ],
         stations=[

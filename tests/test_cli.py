@@ -39,7 +39,7 @@ def test_from_raw_bodies_to_reports_and_recovery(command, bodies, tmp_path):
     (figures,) = command("run", bodies, "--format", "bodies")
     assert (figures["total_trips"], figures["delayed_trips"]) == (1, 1)
     (status,) = command("status")
-    assert (status["raw_events"], status["schema_rejected"], status["temporal_rejected"]) == (2, 1, 1)
+    assert [status[n] for n in ("raw_events", "schema_rejected", "temporal_rejected")] == [2, 1, 1]
 
     assert command("trip", "late")[0]["delay_minutes"] == 11
     command("trip", "swapped", exit_code=4)

@@ -60,5 +60,6 @@ def test_every_key_above_one_percent_is_found_and_none_below_half_of_that(spark,
 
 
 def test_a_barely_hot_key_is_found_among_many_unique_ones(spark):
-    events = spark.range(200_000, numPartitions=8).selectExpr("if(id % 99 = 0, 'hot', string(id)) AS trip_id")
+    ids = spark.range(200_000, numPartitions=8)
+    events = ids.selectExpr("if(id % 99 = 0, 'hot', string(id)) AS trip_id")
     assert rows(sketches.hot_keys(events, ["trip_id"]), "field_value") == [("hot",)]

@@ -47,6 +47,7 @@ REFUSED_VALUES = [
     ("passengers_count", -1, "out_of_range"),
     ("passengers_count", 2**63, "out_of_range"),
     ("passengers_count", 1.5, "bad_integer"),
+    ("passengers_count", 1e-30, "bad_integer"),
     ("passengers_count", "4.0", "bad_integer"),
     ("passengers_count", " 4", "bad_integer"),
     ("passengers_count", "true", "bad_integer"),
@@ -59,7 +60,8 @@ REFUSED_VALUES = [
     ("actual_arrival", "2026-03-02T10:41:00Z\n", "bad_time"),
     ("actual_arrival", "9999-12-31T23:30:00-01:00", "bad_time"),
 ]
-BROKEN_BODIES = [None, "", " ", "{bad", "[1,]", "{} x", "{}{}", "{},{}", "{}]", "NaN", "{'a': 1}", "01"]
+BROKEN_BODIES = [None, "", " ", "{bad", "[1,]", "NaN", "{'a': 1}", "01"]
+BROKEN_BODIES += ["{}" + trailing for trailing in (" x", "{}", ",{}", "]")]
 
 
 def _judged(spark, cases):
@@ -135,7 +137,8 @@ def test_of_a_repeated_key_the_last_counts(spark):
 
 _time_texts = st.from_regex(
     r"(0000|0001|1969|2026|9999)-(02|12|13)-(01|29|31)"
-    r"([Tt ](00|23|24):(00|59|60)(:(00|59|60)(\.[0-9]{0,9})?)?(Z|z|[+-](00|18|23|24):(00|30|60))?)?",
+    r"([Tt ](00|23|24):(00|59|60)(:(00|59|60)(\.[0-9]{0,9})?)?"
+    r"(Z|z|[+-](00|18|23|24):(00|30|60))?)?",
     fullmatch=True,
 )
 _scalars = st.one_of(
@@ -147,11 +150,12 @@ _scalars = st.one_of(
     st.text(' \t\x1f\x85\u3000\ufeff\x00a1٣𝒳"\\', max_size=4),
     _time_texts,
 )
-_values = st.one_of(_scalars, st.lists(_scalars, max_size=2), st.fixed_dictionaries({"a": _scalars}))
-_changes = st.dictionaries(st.sampled_from([*EVENT_FIELDS, "x"]), _values | st.just(ABSENT), max_size=2)
+_values = _scalars | st.lists(_scalars, max_size=2) | st.fixed_dictionaries({"a": _scalars})
+_keys = st.sampled_from([*EVENT_FIELDS, "x"])
+_changes = st.dictionaries(_keys, _values | st.just(ABSENT), max_size=2)
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(_changes, min_size=100, max_size=100))
 def test_the_gate_agrees_with_the_contract_in_plain_python(spark, changes):
     body = json.dumps([payload(**change) for change in changes], ensure_ascii=False)

@@ -169,6 +169,7 @@ def test_quarantine_is_readable_and_not_repeated(spark, lake):
 
     events = bronze(spark, event(), incoherent(event_timestamp="2026-03-02T07:15:00.250+01:00"))
     assert [quarantine(events, lake.temporal_rejects) for _ in range(2)] == [1, 1]
-    assert rows(lake.temporal_rejects.read(), "event_timestamp", "actual_arrival", "reason_code") == [
+    stored = lake.temporal_rejects.read()
+    assert rows(stored, "event_timestamp", "actual_arrival", "reason_code") == [
         ("2026-03-02 06:15:00.25", "2026-03-02 07:00:00", "TEMPORAL_LOGIC_VIOLATION")
     ]

@@ -13,7 +13,7 @@ from triplake.models.forecast import forecast_days
 from triplake.models.plausibility import score_events
 from triplake.models.queries import FORECAST_FROM, HOLD_OUT_FROM
 from triplake.models.station_types import cluster_stations
-from triplake.schema import STATION
+from triplake.schema import JOURNEY_TIMES, STATION
 from triplake.sources.snapshot import silver_trips
 
 # Each model, its error as a share of the baseline's at most, and a change to the outcomes.
@@ -48,13 +48,14 @@ def test_a_model_beats_its_baseline_without_seeing_the_outcomes(
 @pytest.mark.parametrize(
     ("model", "low", "high"), [(arrival_delay, -60, 60), (delay_risk, 0, 1), (passengers, 0, 5000)]
 )
-def test_a_saved_model_scores_unseen_and_null_values(spark, rough_snapshot, tmp_path, model, low, high):
+def test_a_saved_model_scores_unseen_values(spark, rough_snapshot, tmp_path, model, low, high):
     model.learn(silver_trips(spark, rough_snapshot), str(tmp_path))
-    times = dict.fromkeys(["scheduled_departure", "actual_departure", "scheduled_arrival"], at("08:00"))
+    times = dict.fromkeys(JOURNEY_TIMES, at("08:00"))
     unseen = trip("unseen", operator="New", train_number="7", origin_station_id="X", **times)
     scored = model.score(silver(spark, trip("bare", **times), unseen), str(tmp_path))
 
-    assert [low <= estimate <= high for (estimate,) in rows(scored, scored.columns[-1])] == [True] * 2
+    (bare,), (unknown,) = rows(scored, scored.columns[-1])
+    assert low <= bare <= high and low <= unknown <= high
 
 
 def test_station_types_explain_most_of_the_spread(spark, data_dir):
@@ -68,7 +69,7 @@ def test_station_types_explain_most_of_the_spread(spark, data_dir):
 
 def test_equal_profiles_share_a_type_and_thin_stations_are_left_out(spark):
     delays = {"A": [-1, 5, 15, 30, 30.02], "B": [0, 0, 6, 16, 99, None], "C": [0, 0, 0, 0, None]}
-    stored = [trip(delay=delay, current_station_id=name) for name in delays for delay in delays[name]]
+    stored = [trip(delay=d, current_station_id=name) for name in delays for d in delays[name]]
     first, second = rows(cluster_stations(silver(spark, *stored)))
     assert first[1:6] == (5, 0.4, 0.2, 0.2, 0.2)
     assert first[1:] == second[1:]
@@ -85,9 +86,9 @@ def test_the_forecast_is_close_and_ignores_the_days_it_forecasts(spark, data_dir
     real = trips.groupBy("operator", F.col("trip_date").alias("forecast_date")).agg(
         F.count("*").alias("trips"), on_time.alias("pct")
     )
-    days = forecast.join(usual, "operator").join(real, ["operator", "forecast_date"], "left").fillna(0)
+    days = forecast.join(usual, "operator").join(real, ["operator", "forecast_date"], "left")
     ((day_count, trips_error, pct_error),) = rows(
-        days,
+        days.fillna(0),
         "count(*)",
         "sum(abs(forecast_trips - trips)) / sum(trips)",
         "sum(trips * abs(forecast_on_time_pct - pct)) / sum(trips * abs(usual - pct))",
@@ -113,10 +114,12 @@ def test_planted_oddities_are_the_only_implausible_events(spark):
     }
     odd = [fields | {"event_id": reason} for reason, fields in planted.items()]
     places = {"S1": 47.0, "near": 47.1, "far": 51.0}
-    stations = frame(spark, STATION, ({"station_id": s, "lat": lat, "lon": 0.0} for s, lat in places.items()))
+    catalogue = ({"station_id": name, "lat": lat, "lon": 0.0} for name, lat in places.items())
+    stations = frame(spark, STATION, catalogue)
 
     scores = score_events(bronze(spark, *normal, *odd), stations)
-    assert rows(scores.where("implausible"), "event_id", "reason") == [(r, r) for r in sorted(planted)]
+    flagged = rows(scores.where("implausible"), "event_id", "reason")
+    assert flagged == [(reason, reason) for reason in sorted(planted)]
 
 
 def test_every_rough_event_gets_a_finite_score(spark, rough_snapshot):

@@ -30,7 +30,11 @@ def _late(planned, seconds):
 
 def test_delay_status_bands_and_headline_figures(spark):
     events = (
-        event(f"T{n}", actual_arrival=_late("10:30", arrival), actual_departure=_late("08:00", leaving))
+        event(
+            f"T{n}",
+            actual_arrival=_late("10:30", arrival),
+            actual_departure=_late("08:00", leaving),
+        )
         for n, (arrival, leaving, _, _) in enumerate(DELAYS)
     )
     trips = to_silver(read_times(bronze(spark, *events)))

@@ -39,6 +39,13 @@ def test_a_reader_elsewhere_sees_new_changed_and_emptied_dates_after_a_refresh(s
     ]
 
 
+def test_a_table_name_cannot_be_reused_for_another_location(spark, lake, tmp_path):
+    lake.silver.prepare()
+    with pytest.raises(ValueError, match="is stored in"):
+        load(bronze(spark, event()), Lake(spark, str(tmp_path), table=lake.silver.name))
+    assert lake.silver.read().isEmpty()
+
+
 def test_parameters_are_values_and_bad_statements_are_told_apart(spark):
     # An injection attempt, made up for the test.
     hostile = "x' OR '1'='1"
@@ -91,7 +98,8 @@ def test_a_station_without_an_average_comes_last_and_shows_zero(spark):
 
 def test_the_status_board_counts_the_newest_rows_and_never_fails(spark, lake):
     def board():
-        return rows(layer_status(lake.bronze, lake.silver, lake.schema_rejects, lake.temporal_rejects))
+        errors = lake.schema_rejects, lake.temporal_rejects
+        return rows(layer_status(lake.bronze, lake.silver, *errors))
 
     assert board() == [(0, False, None, None, 0, 0)]
     lake.silver.prepare()

@@ -33,7 +33,8 @@ class Feed:
 
     def add(self, dicts):
         """Add a file and return the folder as a stream."""
-        write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.record, dicts)
+        file_no = len(list(self.folder.iterdir()))
+        write_parquet(self.folder / f"{file_no}.parquet", self.record, dicts)
         return self.spark.readStream.schema(self.record).parquet(str(self.folder))
 
     def show(self, view, dicts):
@@ -79,7 +80,7 @@ def test_a_view_is_right_after_a_batch_was_published_twice(
     assert_matches_sql(restarted.read(), SPECS[spec], rough_snapshot)
 
 
-def test_a_streaming_load_stopped_inside_a_merge_loses_and_repeats_nothing(spark, rough_snapshot, lake):
+def test_a_load_stopped_inside_a_merge_loses_and_repeats_nothing(spark, rough_snapshot, lake):
     arriving = replay(Snapshot(spark, rough_snapshot).bronze)
     with stopping_at(lake.silver, "overwrite_days", call_no=2):
         start_load(arriving, lake).awaitTermination()
@@ -116,7 +117,7 @@ def test_live_counts_take_back_an_earlier_status(spark, tmp_path, requests):
     assert requests.show(view, request_rows(payload(operator="North"))) == [("South", 1, 0, 1, 0)]
 
 
-def test_an_alert_is_published_when_raised_and_when_cleared_but_not_for_a_resend(spark, tmp_path, events):
+def test_an_alert_is_published_only_when_it_changes(spark, tmp_path, events):
     view, raised = DelayAlerts(spark, str(tmp_path)), at("10:41:05")
     events.show(view, [event()])
     events.show(view, [event()])

@@ -14,7 +14,7 @@ _TIME_TEXT = (
 # The usual spellings, which Spark's cast reads directly: with seconds and an offset below 18 hours.
 _WITH_SECONDS = r"^[1-9]\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _USUAL_ZONE = r"(?:Z|[+-](?:0\d|1[0-7]):\d\d)"
-_OFFSET = r"[+-]\d\d:\d\d\z"
+_OFFSET = r"[+-]\d\d:\d\d"
 
 # Epoch values above this size are milliseconds; smaller ones are seconds.
 _MILLISECONDS_ABOVE = 20_000_000_000
@@ -27,8 +27,10 @@ def parse_time(text: str) -> Column:
     with an optional fraction, and an optional offset. No offset means UTC. The shape is checked
     first because a bare cast would also accept `2026-04` and read `10:30` as today.
     """
-    wall_clock = f"try_cast(regexp_replace({text}, r'Z|{_OFFSET}', '') AS TIMESTAMP_NTZ)"
-    offset = f"CAST(nvl(regexp_substr({text}, r'{_OFFSET}'), '0:0') AS INTERVAL HOUR TO MINUTE)"
+    # Five of these share one generated method, which the JVM compiles only while it is under 8 KB.
+    wall_clock = rf"try_cast(regexp_replace({text}, r'Z|{_OFFSET}\z', '') AS TIMESTAMP_NTZ)"
+    offset_text = f"regexp_extract({text} || '+00:00', r'{_OFFSET}', 0)"
+    offset = f"CAST({offset_text} AS INTERVAL HOUR TO MINUTE)"
     since_epoch = f"{wall_clock} - TIMESTAMP_NTZ'1970-01-01' - {offset}"
     return F.expr(
         rf"""CASE WHEN {text} RLIKE r'{_WITH_SECONDS}{_USUAL_ZONE}\z'

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.rules import arrival_delay_seconds, departure_delay_seconds
 from triplake.models import effects
+from triplake.sources.scratch import Scratch
 
 
 def _model(folder: str) -> effects.EffectsModel:
@@ -45,7 +46,7 @@ def backtest(trips: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """Learn from trips scheduled before `cutoff`, score the rest and report the errors."""
     earlier = F.col("scheduled_departure") < F.lit(cutoff)
     learn(trips.where(earlier), folder)
-    scored = score(trips.where(~earlier), folder)
+    scored = Scratch(trips.sparkSession).keep(score(trips.where(~earlier), folder))
     training = _prepared(trips.where(earlier))
     quality = effects.absolute_errors(training, scored, "arrival_delay", "predicted_delay")
     effects.report_quality(trips.sparkSession, folder, quality)

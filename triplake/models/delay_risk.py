@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from triplake.functions.rules import is_delayed
 from triplake.models import effects
 from triplake.operators.frames import named
+from triplake.sources.scratch import Scratch
 
 
 def _model(folder: str) -> effects.EffectsModel:
@@ -56,6 +57,6 @@ def backtest(trips: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     earlier = F.col("scheduled_departure") < F.lit(cutoff)
     training = trips.where(earlier)
     learn(training, folder)
-    scored = score(trips.where(~earlier), folder)
+    scored = Scratch(trips.sparkSession).keep(score(trips.where(~earlier), folder))
     effects.report_quality(trips.sparkSession, folder, evaluate(training, scored))
     return scored

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.models import effects
+from triplake.sources.scratch import Scratch
 
 # No train carries more people; a higher count comes from a faulty counter.
 MAX_PASSENGERS = 5000
@@ -42,7 +43,7 @@ def backtest(trips: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     earlier = F.ifnull(F.col("scheduled_departure") < F.lit(cutoff), F.lit(False))
     teaches = F.expr(_USABLE) & earlier
     learn(trips.where(teaches), folder)
-    scored = score(trips.where(~teaches), folder)
+    scored = Scratch(trips.sparkSession).keep(score(trips.where(~teaches), folder))
     quality = effects.absolute_errors(
         trips.where(teaches), scored.where(_USABLE), "passengers_count", "estimated_passengers"
     )

@@ -39,17 +39,18 @@ SIGNALS = {
 def signals(raw_events: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per distinct coherent event, with its `SIGNALS`; null where one cannot be told."""
     planned_run = seconds_between("scheduled_departure", "scheduled_arrival")
-    events = distinct_events(raw_events).where(is_coherent()).select(
+    actual_run = seconds_between("actual_departure", "actual_arrival")
+    since_due = seconds_between("scheduled_departure", "event_timestamp")
+    coherent = distinct_events(raw_events).where(is_coherent())
+    events = coherent.select(
         *_IDENTITY,
         *named(
             tie_break=F.xxhash64(*EVENT_FIELDS),
             moment=F.coalesce("event_timestamp", "first_ingested_at"),
             lead=seconds_between("first_ingested_at", "event_timestamp"),
-            hours_off_schedule=F.abs(seconds_between("scheduled_departure", "event_timestamp")) / HOUR,
+            hours_off_schedule=F.abs(since_due) / HOUR,
             passengers=F.col("passengers_count"),
-            running_time_ratio=F.try_divide(
-                seconds_between("actual_departure", "actual_arrival"), planned_run
-            ),
+            running_time_ratio=F.try_divide(actual_run, planned_run),
         ),
     )
     places = stations.select("station_id", "lat", "lon")

@@ -13,7 +13,7 @@ _SHARES = {band: f"share_{band}" for band in range(1, len(BAND_LIMITS) + 2)}
 
 def delay_profiles(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     """The share of each station's known delays in each band, for stations with enough of them."""
-    shares = (F.expr(f"count_if(band = {band}) / count(*) AS {name}") for band, name in _SHARES.items())
+    shares = (F.expr(f"count_if(band = {n}) / count(*) AS {name}") for n, name in _SHARES.items())
     return (
         trips.where("delay_minutes IS NOT NULL")
         .withColumn("band", band_no())

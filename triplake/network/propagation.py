@@ -29,16 +29,16 @@ def likely_causes(trips: DataFrame, wait_minutes: int = 15) -> DataFrame:
         .withColumn("shift", F.expr("explode(array(0, 1))"))
     )
     departures = delayed.selectExpr(
-        "trip_id", "operator", "origin_station_id AS station", "actual_departure AS moment", "0 AS shift"
+        "trip_id", "operator", "origin_station_id AS station", "actual_departure AS moment"
     )
-    period = period_no("moment", wait) + F.col("shift")
+    period = period_no("moment", wait) + F.zeroifnull("shift")
     so_far = Window.partitionBy("operator", "station", period).orderBy("moment")
-    waited = "unix_micros(moment) - unix_micros(last.moment)"
+    just_arrived = f"unix_micros(moment) - unix_micros(last.moment) <= {wait * MICROS}"
     return (
         stack(arrivals, departures)
         .withColumn("last", F.max("arrival").over(so_far))
         .where("arrival IS NULL")
-        .selectExpr("trip_id", f"if({waited} <= {wait * MICROS}, last.trip_id, NULL) AS cause_trip_id")
+        .selectExpr("trip_id", f"if({just_arrived}, last.trip_id, NULL) AS cause_trip_id")
     )
 
 
@@ -65,7 +65,10 @@ def journeys_from_hub(trips: DataFrame) -> DataFrame:
     legs = (
         usable.withColumn("travel_date", utc_date("scheduled_departure"))
         .selectExpr(
-            "travel_date", "origin_station_id AS origin", "destination_station_id AS destination", times
+            "travel_date",
+            "origin_station_id AS origin",
+            "destination_station_id AS destination",
+            times,
         )
         .groupBy("travel_date", "planned", "origin", "destination", "departure")
         .agg(F.min("arrival").alias("arrival"))

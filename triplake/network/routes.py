@@ -19,7 +19,11 @@ def with_station(rows: DataFrame, stations: DataFrame, id_column: str, name: str
 def by_route(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Punctuality per origin and destination, with their names and the distance between them."""
     ends = ["origin_station_id", "destination_station_id"]
-    figures = {"trips": F.count("*"), "on_time_pct": on_time_pct(), "avg_delay_minutes": mean_delay()}
+    figures = {
+        "trips": F.count("*"),
+        "on_time_pct": on_time_pct(),
+        "avg_delay_minutes": mean_delay(),
+    }
     return (
         trips.dropna(subset=ends)
         .groupBy(*ends)
@@ -41,7 +45,9 @@ def segment_gains(raw_events: DataFrame) -> DataFrame:
     """The change in delay between a trip's consecutive reports, per pair of different stations."""
     events = coherent_events(raw_events).where(F.isnotnull(delay_seconds()))
     reports = one_event_per_instant(events).select(
-        "trip_id", "event_timestamp", *named(station=F.col("current_station_id"), delay=delay_seconds())
+        "trip_id",
+        "event_timestamp",
+        *named(station=F.col("current_station_id"), delay=delay_seconds()),
     )
     return (
         trip_timeline()

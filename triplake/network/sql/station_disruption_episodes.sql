@@ -1,7 +1,8 @@
 WITH spaced AS (
     SELECT *,
            event_timestamp
-               - lag(event_timestamp) OVER (PARTITION BY current_station_id ORDER BY event_timestamp)
+               - lag(event_timestamp)
+                   OVER (PARTITION BY current_station_id ORDER BY event_timestamp)
                AS gap
     FROM stored_trips
     WHERE delay_status = 'DELAYED' AND event_timestamp IS NOT NULL),

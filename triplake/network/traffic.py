@@ -59,7 +59,8 @@ def disruption_episodes(trips: DataFrame, gap_minutes: int = 30) -> DataFrame:
     gap = gap_minutes * MINUTE
     spans = (
         trips.where(f"delay_status = '{DELAYED}' AND event_timestamp IS NOT NULL")
-        .groupBy("current_station_id", "operator", period_no("event_timestamp", gap).alias("period"))
+        .withColumn("period", period_no("event_timestamp", gap))
+        .groupBy("current_station_id", "period", "operator")
         .agg(
             *named(
                 started_at=F.min("event_timestamp"),

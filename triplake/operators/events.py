@@ -1,6 +1,6 @@
 """From stored events to trips: read the times, guard them, keep the latest and apply the rules."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from triplake.functions import rules
 from triplake.functions.times import HOUR, audit_text, parse_time, period_no, utc_date
-from triplake.operators.frames import named, with_costly_columns
+from triplake.operators.frames import computed_once, named
 from triplake.operators.ordered import SlicedOrder
 from triplake.schema import EVENT_FIELDS, RECENCY_ORDER, SILVER_COLUMNS, TIME_FIELDS
 
 TEMPORAL_VIOLATION = "TEMPORAL_LOGIC_VIOLATION"
 
 
-def read_times(raw_events: DataFrame, fields: Iterable[str] = TIME_FIELDS) -> DataFrame:
+def read_times(raw_events: DataFrame, fields: Sequence[str] = TIME_FIELDS) -> DataFrame:
     """Turn time text into instants; unreadable text becomes null."""
-    return with_costly_columns(raw_events, {name: parse_time(name) for name in fields})
+    events = raw_events.withColumns({name: parse_time(name) for name in fields})
+    return computed_once(events, fields)
 
 
 def coherent_events(raw_events: DataFrame) -> DataFrame:

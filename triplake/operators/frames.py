@@ -1,6 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -19,16 +19,16 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, but each expression runs once per row whatever is filtered later.
+def computed_once(rows: DataFrame, costly: Sequence[str]) -> DataFrame:
+    """The same rows, but the `costly` columns are computed once whatever is filtered later.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse the same text several times. Filters stop at a generator, so the columns come out
-    of a generator of exactly one row.
+    would parse the same text several times. Filters stop at a generator, so the columns are passed
+    through a generator of exactly one row.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    generated = rows.select(*kept, F.inline(F.array(F.struct(*named(**columns)))))
-    return generated.select(*dict.fromkeys([*rows.columns, *columns]))
+    others = [f"`{name}`" for name in rows.columns if name not in costly]
+    generated = rows.selectExpr(*others, f"inline(array(struct({', '.join(costly)})))")
+    return generated.selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
 def literal_row(spark: SparkSession, schema: StructType, values: Mapping[str, Any]) -> DataFrame:

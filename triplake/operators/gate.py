@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.text import strip
 from triplake.functions.times import parse_epoch, parse_time, within_calendar
-from triplake.operators.frames import with_costly_columns
+from triplake.operators.frames import computed_once
 from triplake.operators.payloads import split_elements
 from triplake.schema import EVENT_CONTRACT, EVENT_FIELDS, TIME_FIELDS, Field, Kind
 
@@ -65,15 +65,14 @@ def validate(elements: DataFrame, repairs: Mapping[str, Column] | None = None) -
     reason = f"""CASE WHEN _json IS NULL THEN '{MALFORMED}'
                       WHEN coalesce({any_error}) IS NOT NULL THEN '{SCHEMA_FAILED}' END"""
     entries = ", ".join(_error_entry(name) for name in EVENT_FIELDS)
-    verdict = {
-        "reason_code": reason,
-        "errors": f"if({reason} = '{SCHEMA_FAILED}', array_compact(array({entries})), NULL)",
-        "original_payload": f"if({reason} IS NULL, NULL, coalesce(whole_body, to_json(element)))",
-    } | {name: name for name in EVENT_FIELDS}
-
-    carried = [name for name in elements.columns if name not in ("element", "whole_body")]
-    judged = with_costly_columns(rows, {name: F.expr(sql) for name, sql in verdict.items()})
-    return judged.select(*carried, *verdict)
+    verdicts = rows.withColumn("reason_code", F.expr(reason)).selectExpr(
+        *(name for name in elements.columns if name not in ("element", "whole_body")),
+        "reason_code",
+        f"if(reason_code = '{SCHEMA_FAILED}', array_compact(array({entries})), NULL) AS errors",
+        "if(reason_code IS NULL, NULL, nvl(whole_body, to_json(element))) AS original_payload",
+        *EVENT_FIELDS,
+    )
+    return computed_once(verdicts, ["reason_code", "errors", "original_payload", *EVENT_FIELDS])
 
 
 def accepted_events(verdicts: DataFrame) -> DataFrame:
@@ -116,7 +115,8 @@ def _normal_form(field: Field) -> Column:
             return F.expr(
                 f"""CASE WHEN {json_type} = 'BOOLEAN' THEN if({text} = 'true', 1L, 0L)
                          WHEN {json_type} = 'BIGINT' THEN try_cast({text} AS BIGINT)
-                         WHEN {number} % 1 = 0 THEN try_cast({number} AS BIGINT) END"""
+                         WHEN {number} % 1 = 0 AND try_cast({text} AS DOUBLE) % 1 = 0
+                         THEN try_cast({number} AS BIGINT) END"""
             )
 
 

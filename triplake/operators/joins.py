@@ -11,7 +11,7 @@ _BYTES_PER_HASHED_KEY = 64
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach to each row the columns of its group. As in `groupBy`, null is a key like any other."""
+    """Attach to each row the columns of its group. As in `groupBy`, null keys are equal."""
     group = F.struct(*keys)
     keyed_groups = groups.withColumn("_group", group).drop(*keys)
     return rows.withColumn("_group", group).join(keyed_groups, "_group").drop("_group")

@@ -79,7 +79,9 @@ class SlicedOrder:
         )
         # ... and tells the other rows of its slice.
         same_slice = Window.partitionBy(*self.keys, "_slice")
-        told = {name: F.expr(f"max(if(_is_last, {name}, NULL))").over(same_slice) for name in carried}
+        told = {
+            name: F.expr(f"max(if(_is_last, {name}, NULL))").over(same_slice) for name in carried
+        }
 
         return (
             local.where(f"_is_last OR ({keep})")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.frames import with_costly_columns
+from triplake.operators.frames import computed_once
 
 # JSON types by the first three letters of the SQL type that Spark gives a variant.
 _JSON_TYPES = """map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
@@ -38,7 +38,8 @@ def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
         f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'BIGINT') = xxhash64({text})
                  THEN variant_get(_sealed, '$[0]') END"""
     )
-    return with_costly_columns(rows.withColumn("_sealed", sealed), {name: value}).drop("_sealed")
+    parsed = rows.withColumn("_sealed", sealed).withColumn(name, value).drop("_sealed")
+    return computed_once(parsed, [name])
 
 
 def split_elements(requests: DataFrame, keep_empty_lists: bool = False) -> DataFrame:

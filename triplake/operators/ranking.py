@@ -20,7 +20,7 @@ def ranked(summary: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def top(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:
-    """The first `limit` rows, ranked. Each task keeps its own best rows; nothing is fully sorted."""
+    """The first `limit` rows, ranked. Each task keeps its own best; there is no full sort."""
     return ranked(rows.orderBy(*order).limit(limit), *order)
 
 

@@ -6,4 +6,4 @@ SELECT request_id, element_no, received_at, member.key AS key_name,
        member.value ->> '$' AS text
 FROM (SELECT * FROM request_elements WHERE json_type(element) = 'OBJECT'),
      json_each(element) AS member
-QUALIFY row_number() OVER (PARTITION BY request_id, element_no, key_name ORDER BY member.id DESC) = 1
+QUALIFY member.id = max(member.id) OVER (PARTITION BY request_id, element_no, key_name)

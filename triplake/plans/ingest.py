@@ -29,8 +29,10 @@ def route(
     """Write verdicts to their two destinations by `received_at`, judging each element only once."""
     with Scratch(verdicts.sparkSession) as scratch:
         judged = scratch.keep(verdicts).withColumn("ingest_date", utc_date("received_at"))
-        bronze.write(accepted_events(judged).withColumnRenamed("received_at", "ingested_at"), batch_id)
-        errors.write(dead_letters(judged).withColumnRenamed("received_at", "rejected_at"), batch_id)
+        events = accepted_events(judged).withColumnRenamed("received_at", "ingested_at")
+        envelopes = dead_letters(judged).withColumnRenamed("received_at", "rejected_at")
+        bronze.write(events, batch_id)
+        errors.write(envelopes, batch_id)
 
 
 def issue_receipts(requests: DataFrame, lake: Lake, batch_id: str) -> DataFrame:

@@ -95,7 +95,7 @@ def load(
         if counts.events_read:
             latest = condensed.where("reason_human IS NULL")
             trips = to_silver(latest, settings.threshold, settings.processed_at)
-            lake.silver.merge(trips, precedence, scratch)
+            lake.silver.merge(trips, precedence)
     log.info("loaded into %s: %s", lake.silver.name, counts)
     return counts
 

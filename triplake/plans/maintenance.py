@@ -31,7 +31,7 @@ def reclassify(silver: SilverTable, threshold: float) -> set[Day]:
 
 
 def compact_bronze(raw_events: DataFrame, archive: DatedTable) -> None:
-    """Replace the archive by the distinct events, typed, under the date of their first ingestion."""
+    """Replace the archive by the distinct events, typed, by the date of their first ingestion."""
     events = distinct_events(raw_events)
     archive.prepare()
     archive.overwrite_days(

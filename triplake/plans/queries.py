@@ -170,7 +170,8 @@ def gold_daily_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def schema_reject_replay(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Replay the dead letters with restored station ids; return the fate of each."""
     snapshot, lake = Snapshot(spark, snapshot_dir), Lake.sandbox(spark)
-    recovery.replay_schema_rejects(snapshot.schema_rejects.read(), snapshot.stations.read(), lake)
+    envelopes = snapshot.schema_rejects.read_spread("rejected_at", "reject_id")
+    recovery.replay_schema_rejects(envelopes, snapshot.stations.read(), lake)
     recovered = lake.bronze.read().withColumn("event_timestamp", parse_time("event_timestamp"))
     return stack(
         recovered.selectExpr(

@@ -7,10 +7,11 @@ from triplake.functions.text import is_blank
 from triplake.operators.events import latest_events, read_times, to_silver
 from triplake.operators.frames import named
 from triplake.operators.gate import validate
-from triplake.operators.merge import Precedence
+from triplake.operators.merge import Precedence, winning_changes
 from triplake.operators.payloads import string_member, with_json
 from triplake.plans.ingest import route
 from triplake.plans.load import DEFAULT_SETTINGS, LoadSettings
+from triplake.schema import SILVER_COLUMNS
 from triplake.sources.lake import Lake
 from triplake.sources.scratch import Scratch
 
@@ -70,4 +71,7 @@ def repair_temporal_rejects(
     latest = latest_events(swap_inverted_times(read_times(rejects)))
     scratch = Scratch(lake.spark)
     trips = scratch.keep(to_silver(latest, settings.threshold, settings.processed_at))
-    return lake.silver.merge(trips, Precedence.LATER_TIME, scratch)
+    lake.silver.prepare()
+    changes = scratch.keep(winning_changes(trips, lake.silver.read(), Precedence.LATER_TIME))
+    lake.silver.merge(changes.selectExpr(*SILVER_COLUMNS))
+    return changes

@@ -1,7 +1,8 @@
 WITH guarded AS (
     SELECT *,
            if(outcome = 'ACCEPTED'
-                  AND (actual_arrival < actual_departure OR scheduled_arrival < scheduled_departure),
+                  AND (actual_arrival < actual_departure
+                       OR scheduled_arrival < scheduled_departure),
               'INCOHERENT', outcome) AS fate
     FROM gate_verdicts),
 placed AS (

@@ -16,7 +16,8 @@ FROM (
                       OR (delay_minutes IS NULL) != (due_delay IS NULL), 'delay', NULL),
                if(is_delayed IS DISTINCT FROM (delay_minutes > 5), 'flag', NULL),
                if(delay_status IS DISTINCT FROM due_status, 'status', NULL),
-               if(trip_date IS DISTINCT FROM event_timestamp::DATE, 'trip_date', NULL)]) AS rule_name,
+               if(trip_date IS DISTINCT FROM event_timestamp::DATE, 'trip_date', NULL)])
+               AS rule_name,
            processed_at
     FROM derived)
 WHERE rule_name IS NOT NULL

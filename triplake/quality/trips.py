@@ -9,7 +9,7 @@ from triplake.functions import rules
 from triplake.functions.text import strip
 from triplake.functions.times import utc_date
 from triplake.operators.events import read_times, recency
-from triplake.operators.frames import named, stack, with_costly_columns
+from triplake.operators.frames import computed_once, named, stack
 from triplake.operators.merge import beside_stored, stored_recency
 from triplake.operators.payloads import string_member, with_json
 from triplake.schema import JOURNEY_TIMES
@@ -77,10 +77,10 @@ def change_feed(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 def rule_violations(trips: DataFrame) -> DataFrame:
     """One row per stored trip and official rule that it breaks; the table itself enforces none."""
-    stored_delay, delay = F.col("delay_minutes"), rules.delay_minutes()
+    stored, due = F.col("delay_minutes"), rules.delay_minutes()
     holds = {
         "time_order": rules.is_coherent(),
-        "delay": F.coalesce(F.abs(stored_delay - delay) <= 0.001, F.equal_null(stored_delay, delay)),
+        "delay": F.coalesce(F.abs(stored - due) <= 0.001, F.equal_null(stored, due)),
         "flag": F.equal_null("is_delayed", rules.is_delayed()),
         "status": F.equal_null("delay_status", rules.delay_status()),
         "trip_date": F.equal_null("trip_date", utc_date("event_timestamp")),
@@ -99,10 +99,10 @@ def missing_trips(
     """Trips that no figure includes because every event they sent was rejected."""
     payloads = with_json(envelopes.select("original_payload"), "element", "original_payload")
     sent_ids = payloads.select(string_member("element", "trip_id").alias("trip_id"))
-    refused = with_costly_columns(sent_ids, {"trip_id": strip("trip_id")}).where("trip_id != ''")
+    refused = computed_once(sent_ids.withColumn("trip_id", strip("trip_id")), ["trip_id"])
     in_bronze = F.when(rules.is_coherent(), "sound").otherwise("bronze_incoherent")
     sightings = stack(
-        refused.selectExpr("trip_id", "'schema_rejected' AS seen"),
+        refused.where("trip_id != ''").selectExpr("trip_id", "'schema_rejected' AS seen"),
         temporal_rejects.selectExpr("trip_id", "'temporal_rejected' AS seen"),
         read_times(raw_events, JOURNEY_TIMES).select("trip_id", in_bronze.alias("seen")),
         trips.selectExpr("trip_id", "'sound' AS seen"),

@@ -26,6 +26,8 @@ class Layer(Protocol):
 
     def exists(self) -> bool: ...
 
+    def refresh(self) -> None: ...
+
     def read(self) -> DataFrame: ...
 
 
@@ -58,12 +60,13 @@ def layer_status(
 ) -> DataFrame:
     """One row with the current number of rows in each layer. A missing layer is not an error."""
     logs = {"bronze": bronze, "schema": schema_rejects, "temporal": temporal_rejects}
-    counts = [
-        layer.read().selectExpr(f"'{name}' AS layer", "count(*) AS rows")
-        for name, layer in logs.items()
-        if layer.exists()
-    ]
+    counts = []
+    for name, layer in logs.items():
+        if layer.exists():
+            layer.refresh()
+            counts.append(layer.read().selectExpr(f"'{name}' AS layer", "count(*) AS rows"))
     try:
+        silver.refresh()
         trips = silver.read_pinned().selectExpr("count(*) AS rows", "max(processed_at) AS loaded")
     except TableNotReady:
         trips = silver.spark.sql("SELECT NULL::BIGINT AS rows, NULL::TIMESTAMP_LTZ AS loaded")

@@ -6,7 +6,8 @@ SELECT operator, train_number,
        max(delay_minutes) AS max_delay_minutes
 FROM (
     SELECT *,
-           trip_date - dense_rank() OVER (PARTITION BY operator, train_number ORDER BY trip_date)::INT
+           trip_date
+               - dense_rank() OVER (PARTITION BY operator, train_number ORDER BY trip_date)::INT
                AS streak
     FROM stored_trips
     WHERE delay_status = 'DELAYED' AND train_number IS NOT NULL AND trip_date IS NOT NULL)

@@ -14,9 +14,10 @@ MAX_SAMPLE_SIZE = 1000
 
 def exact_percentiles(trips: DataFrame) -> DataFrame:
     """The exact median and tail delays of each operator and of the whole network."""
+    per_operator, overall = ["operator", "delay_minutes"], ["delay_minutes"]
     histogram = (
         trips.where("delay_minutes IS NOT NULL")
-        .groupingSets([["operator", "delay_minutes"], ["delay_minutes"]], "operator", "delay_minutes")
+        .groupingSets([per_operator, overall], *per_operator)
         .agg(
             F.expr("if(grouping(operator) = 0, 'operator', 'all') AS scope"),
             F.count("*").alias("trips"),

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Recommended session settings. The library itself works with any session."""
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +15,8 @@ SETTINGS = {
 def session_builder(app_name: str = "triplake") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and sizing are left to `spark-submit`."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -47,6 +47,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """The value in one small JSON file."""
     file_system, path = _resolve(spark, location)

@@ -4,6 +4,7 @@ Each holds JSON Lines with explicit nulls under `ingest_date=.../batch_id=...`.
 replaces only that batch's own folders, so a new batch is an append and a repeated one is harmless.
 """
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from triplake import schema
 from triplake.functions.times import iso_text
-from triplake.schema import BIGINT, DATE, INT, STRING, record
+from triplake.schema import BIGINT, DATE, INT, STRING, TIMESTAMP, record
 from triplake.sources import files
 from triplake.sources.files import Day
 
@@ -32,27 +33,37 @@ class JsonFolder:
     def exists(self) -> bool:
         return files.exists(self.spark, self.location)
 
+    def refresh(self) -> None:
+        """Drop whatever the session has cached of this folder."""
+        self.spark.catalog.refreshByPath(self.location)
+
     def write(self, rows: DataFrame, batch_id: str) -> None:
         """Store a batch. Record columns that the rows lack are left out and read back as null."""
+        if not re.fullmatch(r"[\w.-]+", batch_id):
+            raise ValueError(f"a batch id must be usable as a folder name, unlike {batch_id!r}")
         columns = [name for name in self.RECORD.names if name in rows.columns]
         (
             self._encode(rows)
             .selectExpr(*columns, *self.PARTITIONS.names)
             .withColumn("batch_id", F.lit(batch_id))
-            .write.options(partitionOverwriteMode="dynamic", ignoreNullFields=False, **_JSON_OPTIONS)
+            .write.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
             .partitionBy(*self.PARTITIONS.names, "batch_id")
-            .json(self.location, mode="overwrite")
+            .json(self.location, mode="overwrite", ignoreNullFields=False)
         )
 
     def read(self, batch_id: str | None = None) -> DataFrame:
         """All rows, or those of one batch, each with the `location` of its file."""
-        rows = (
+        pattern = self.location
+        if batch_id is not None:
+            pattern += "".join(f"/{name}=*" for name in self.PARTITIONS.names)
+            pattern += f"/batch_id={batch_id}"
+        folders = files.matching(self.spark, pattern)
+        return (
             self.spark.read.schema(record(self.RECORD, self.PARTITIONS, batch_id=STRING))
-            .options(mode="FAILFAST", **_JSON_OPTIONS)
-            .json([self.location] if self.exists() else [])
+            .options(**_JSON_OPTIONS, **({"basePath": self.location} if folders else {}))
+            .json(folders, mode="FAILFAST")
             .withColumn("location", F.col("_metadata.file_path"))
         )
-        return rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -93,8 +104,9 @@ class BronzeFolder(JsonFolder):
         return files.partition_versions(self.events(), "ingest_date")
 
     def _encode(self, rows: DataFrame) -> DataFrame:
-        instants = {name for name, sql_type in rows.dtypes if sql_type == "timestamp"}
-        return rows.withColumns({name: iso_text(name) for name in instants & set(schema.TIME_FIELDS)})
+        """Spell out times that are instants; times that are still text are stored as they are."""
+        instants = [name for name in schema.TIME_FIELDS if rows.schema[name].dataType == TIMESTAMP]
+        return rows.withColumns({name: iso_text(name) for name in instants})
 
 
 class SchemaRejectFolder(JsonFolder):

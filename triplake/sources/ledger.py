@@ -15,13 +15,16 @@ class Ledger:
         self.spark, self.location = spark, location
 
     def read(self) -> dict[Day, str]:
-        entries = self._entries()
-        return dict(files.read_json(self.spark, f"{self.location}/{entries[-1]}")) if entries else {}
+        last = self._last_entry_no()
+        return dict(files.read_json(self.spark, self._entry(last))) if last else {}
 
     def write(self, versions: Mapping[Day, str]) -> None:
-        entries = self._entries()
-        entry_no = int(entries[-1].removesuffix(".json")) + 1 if entries else 0
-        files.create_json(self.spark, f"{self.location}/{entry_no:010}.json", list(versions.items()))
+        entry = self._entry(self._last_entry_no() + 1)
+        files.create_json(self.spark, entry, list(versions.items()))
 
-    def _entries(self) -> list[str]:
-        return [name for name in files.children(self.spark, self.location) if name.endswith(".json")]
+    def _entry(self, entry_no: int) -> str:
+        return f"{self.location}/{entry_no:010}.json"
+
+    def _last_entry_no(self) -> int:
+        stems = (name.removesuffix(".json") for name in files.children(self.spark, self.location))
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)

@@ -1,5 +1,6 @@
 """A long-lived reader's access to Silver."""
 
+import threading
 from collections.abc import Mapping
 from typing import Any, Protocol
 
@@ -10,14 +11,15 @@ from triplake.errors import StatementFailed
 
 VIEW = "train_events"
 
+# Readers of different tables may share a session, and with it the name of the view.
+_view_lock = threading.RLock()
+
 
 class StoredTrips(Protocol):
     """Silver as a lake's table or as a Parquet export."""
 
     spark: SparkSession
 
-    def exists(self) -> bool: ...
-
     def read(self) -> DataFrame: ...
 
     def read_pinned(self) -> DataFrame: ...
@@ -35,15 +37,17 @@ class SilverReader:
         """The view. Loads by other sessions become visible with `refresh`."""
         if refresh:
             self.silver.refresh()
-        self.silver.read().createOrReplaceTempView(VIEW)
-        return self.silver.spark.table(VIEW)
+        with _view_lock:
+            self.silver.read().createOrReplaceTempView(VIEW)
+            return self.silver.spark.table(VIEW)
 
     def sql(
         self, statement: str, parameters: Mapping[str, Any] | None = None, refresh: bool = False
     ) -> DataFrame:
         """Run a statement in Spark SQL. Parameters, written `:name`, are bound as values."""
-        self.trips(refresh)
-        try:
-            return self.silver.spark.sql(statement, args=dict(parameters or {}))
-        except AnalysisException as error:
-            raise StatementFailed(error.getMessage()) from error
+        with _view_lock:
+            self.trips(refresh)
+            try:
+                return self.silver.spark.sql(statement, args=dict(parameters or {}))
+            except AnalysisException as error:
+                raise StatementFailed(error.getMessage()) from error

@@ -9,27 +9,39 @@ from triplake.sources.tables import DatedTable, days_of, on_days, to_days
 
 
 class SilverTable(DatedTable):
+    # Parquet's page index then lets a lookup skip nearly all of every file.
+    SORTED_BY = ("trip_id",)
+
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         super().__init__(spark, name, location, SILVER, "trip_date")
 
-    def merge(self, trips: DataFrame, precedence: Precedence, scratch: Scratch) -> DataFrame:
-        """Insert or replace trips, given as one Silver row each, and return the changes made.
+    def merge(self, trips: DataFrame, precedence: Precedence = Precedence.ALWAYS) -> None:
+        """Insert or replace trips, given as one Silver row each. They are read more than once.
 
-        Only dates that gain, lose or change a trip are rewritten. Nothing is ever deleted, and
-        merging the same trips again gives the same table. The changes, as `winning_changes`
-        describes them, are kept in `scratch`.
+        Only dates that gain, lose or change a trip are rewritten. No trip is ever deleted, and
+        merging the same trips again gives the same table.
         """
         self.prepare()
+        stored_days = self.stored_days()
+        if not stored_days:
+            self.overwrite_days(trips)
+            return
+
         stored = self.read()
-        changes, touched = scratch.keep_and_measure(
-            winning_changes(trips, stored, precedence),
-            entered=days_of("trip_date"),
-            left=days_of("if(change_type = 'update', previous_date, trip_date)"),
-        )
-        days = to_days(*touched.values())
-        winners = changes.selectExpr(*SILVER_COLUMNS)
-        if days.intersection(self.stored_days()):
-            self.rewrite_days(upsert(stored.where(on_days("trip_date", days)), winners), days)
-        elif days:
-            self.overwrite_days(winners)
-        return changes
+        changes = winning_changes(trips, stored, precedence)
+        dates = {
+            "entered": days_of("trip_date"),
+            "left": days_of("if(change_type = 'update', previous_date, trip_date)"),
+        }
+        with Scratch(self.spark) as scratch:
+            if precedence is Precedence.ALWAYS:
+                # Every trip wins, so only keys and dates need to be compared with the table.
+                days = to_days(*changes.agg(*dates.values()).first())
+            else:
+                changes, touched = scratch.keep_and_measure(changes, **dates)
+                trips, days = changes.selectExpr(*SILVER_COLUMNS), to_days(*touched.values())
+
+            if days & stored_days:
+                self.rewrite_days(upsert(stored.where(on_days("trip_date", days)), trips), days)
+            elif days:
+                self.overwrite_days(trips)

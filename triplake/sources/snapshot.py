@@ -14,7 +14,7 @@ from triplake.sources import files
 from triplake.sources.files import Day
 from triplake.sources.tables import days_of, to_days
 
-MEGABYTE = 1 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 class Export:
@@ -37,15 +37,15 @@ class Export:
     def refresh(self) -> None:
         self.spark.catalog.refreshByPath(self.location)
 
-    def read_spread(self, by: str, bytes_per_core: int) -> DataFrame:
-        """Read for heavy work on each row.
+    def read_spread(self, *order: str) -> DataFrame:
+        """Read for work that costs far more than a shuffle, such as parsing JSON.
 
-        A small export has fewer row groups than the cluster has cores, so it is dealt out first.
-        One that reaches `bytes_per_core` is spread by the scan and is not shuffled.
+        A small export has fewer row groups than the cluster has cores, so it is first dealt out in
+        ranges of `order`. A large one is spread by the scan and is not shuffled.
         """
         rows, cores = self.read(), self.spark.sparkContext.defaultParallelism
-        is_small = files.size_in_bytes(self.spark, self.location) < cores * bytes_per_core
-        return rows.repartition(cores, by) if is_small else rows
+        is_small = files.size_in_bytes(self.spark, self.location) < cores * _ROW_GROUP_BYTES
+        return rows.repartitionByRange(cores, *order) if is_small else rows
 
 
 class RequestExport(Export):
@@ -54,7 +54,7 @@ class RequestExport(Export):
 
     def requests(self) -> DataFrame:
         """The requests, spread out for the gate."""
-        return self.read_spread("request_id", 128 * MEGABYTE)
+        return self.read_spread("received_at", "request_id")
 
 
 class BronzeExport(Export):
@@ -63,8 +63,7 @@ class BronzeExport(Export):
 
     def events(self, days: Collection[Day] | None = None) -> DataFrame:
         """The 15 fields, times as text, `ingested_at` and `ingest_date`, of all or some dates."""
-        rows = self.read_spread("ingested_at", 4 * MEGABYTE)
-        rows = rows.withColumn("ingest_date", utc_date("ingested_at"))
+        rows = self.read().withColumn("ingest_date", utc_date("ingested_at"))
         if days is None:
             return rows
         # Ranges of the stored column, unlike its date, let the scan skip files and row groups.
@@ -88,7 +87,9 @@ class Snapshot:
         self.ingest = RequestExport(spark, f"{folder}/ingest_requests.parquet")
         self.bronze = BronzeExport(spark, f"{folder}/bronze_events.parquet")
         self.silver = Export(spark, f"{folder}/silver_trips.parquet", schema.SILVER)
-        self.schema_rejects = Export(spark, f"{folder}/schema_rejects.parquet", schema.SCHEMA_REJECT)
+        self.schema_rejects = Export(
+            spark, f"{folder}/schema_rejects.parquet", schema.SCHEMA_REJECT
+        )
         self.temporal_rejects = Export(
             spark, f"{folder}/temporal_rejects.parquet", schema.TEMPORAL_REJECT
         )

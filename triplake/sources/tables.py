@@ -1,5 +1,6 @@
 """Catalog tables on Parquet that are partitioned by a date and rewritten date by date."""
 
+import json
 import logging
 from collections.abc import Collection
 
@@ -45,6 +46,9 @@ def _string_literal(text: str) -> str:
 class DatedTable:
     """An external table `namespace.name`, for any number of readers and one writer at a time."""
 
+    # The order of rows within each file.
+    SORTED_BY: tuple[str, ...] = ()
+
     def __init__(
         self, spark: SparkSession, name: str, location: str, schema: StructType, date_column: str
     ) -> None:
@@ -91,7 +95,8 @@ class DatedTable:
         for folder in self._unfinished_rewrites():
             log.warning("finishing the stopped rewrite in %s; it can be removed afterwards", folder)
             self._register()
-            self.overwrite_days(self._staged(folder), files.read_json(self.spark, f"{folder}/{_PLAN}"))
+            days = files.read_json(self.spark, f"{folder}/{_PLAN}")
+            self.overwrite_days(self._staged(folder), days)
             files.create_json(self.spark, f"{folder}/{_FINISHED}", True)
         self.refresh()
 
@@ -106,6 +111,7 @@ class DatedTable:
             # Few files for a quiet date, several tasks for a busy one.
             .hint("rebalance", self.date_column)
             .observe(written, days_of(self.date_column).alias("days"))
+            .sortWithinPartitions(self.date_column, *self.SORTED_BY)
             .write.insertInto(self.name, overwrite=True)
         )
         # A dynamic overwrite leaves alone any date for which it has no rows.
@@ -151,9 +157,13 @@ class DatedTable:
 
     def _register(self) -> bool:
         """Enter the table and its stored dates in the catalog; false if it was already there."""
+        location = files.absolute(self.spark, self.location)
         if self.spark.catalog.tableExists(self.name):
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
+            registered = json.loads(described).get("location")
+            if registered != location:
+                raise ValueError(f"{self.name} is stored in {registered}, not in {location}")
             return False
-        location = files.absolute(self.spark, self.location)
         if namespace := self.name.rpartition(".")[0]:
             parent = _string_literal(location.rpartition("/")[0])
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {parent}")

@@ -28,7 +28,8 @@ def sql_specs() -> dict[str, str]:
         return [relation for name in used for relation in (*relations_of(shared[name]), name)]
 
     def complete(statement: str) -> str:
-        definitions = [f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(relations_of(statement))]
-        return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})" if definitions else statement
+        used = dict.fromkeys(relations_of(statement))
+        definitions = ", ".join(f"{name} AS (\n{shared[name]})" for name in used)
+        return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if used else statement
 
     return {name: complete(text) for name, text in sorted(_statements(*_PACKAGES).items())}

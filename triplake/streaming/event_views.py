@@ -138,7 +138,7 @@ class OverdueTrips(LiveView):
         self.underway = BatchFolder(spark, f"{folder}/underway")
 
     def _aggregate(self, arriving: DataFrame) -> DataFrame:
-        at_destination = "actual_arrival IS NOT NULL AND current_station_id <=> destination_station_id"
+        arrives = "actual_arrival IS NOT NULL AND current_station_id <=> destination_station_id"
         return (
             read_times(arriving, JOURNEY_TIMES)
             .withColumn("coherent", is_coherent())
@@ -148,7 +148,7 @@ class OverdueTrips(LiveView):
                     departed_at=F.expr("min(if(coherent, actual_departure, NULL))"),
                     due_at=F.expr("max(if(coherent, scheduled_arrival, NULL))"),
                     last_heard_at=F.expr("max(if(coherent, ingested_at, NULL))"),
-                    arrived=F.expr(f"bool_or(coherent AND {at_destination})"),
+                    arrived=F.expr(f"bool_or(coherent AND {arrives})"),
                     clock=F.max("ingested_at"),
                 )
             )

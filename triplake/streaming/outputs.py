@@ -81,13 +81,13 @@ class Changelog:
         self, bases_before: float, before: float, only: DataFrame | None = None
     ) -> DataFrame | None:
         base = self.bases.batch_nos(bases_before)[-1:]
-        later = [number for number in self.changes.batch_nos(before) if number > max(base, default=-1)]
-        parts = [rows for rows in (self.bases.read(base), self.changes.read(later)) if rows is not None]
-        if not parts:
+        later = [no for no in self.changes.batch_nos(before) if no > max(base, default=-1)]
+        parts = [folder.read(nos) for folder, nos in ((self.bases, base), (self.changes, later))]
+        if not base and not later:
             return None
-        versions = stack(*parts)
+        versions = stack(*(part for part in parts if part is not None))
         if only is not None:
             versions = versions.join(only.select(*self.keys), self.keys, "left_semi")
-        values = F.struct(*(name for name in versions.columns if name not in [*self.keys, "batch_no"]))
+        values = F.struct(*versions.drop(*self.keys, "batch_no").columns)
         newest = versions.groupBy(*self.keys).agg(F.max_by(values, "batch_no").alias("newest"))
         return newest.select(*self.keys, "newest.*")

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from triplake.session import is_local
 from triplake.sources import files
 from triplake.sources.scratch import Scratch
 from triplake.sources.snapshot import Export
@@ -31,7 +32,11 @@ def start_stream(
     off what is there and ends. After a restart the last batch may be handed over a second time.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _unless_configured(rows.sparkSession, _STATE_SETTINGS):
+    spark, settings = rows.sparkSession, dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _unless_configured(spark, settings):
         return (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{folder}/checkpoint")
@@ -56,7 +61,8 @@ def replay(export: Export, batches: int = 3) -> DataFrame:
     stored = export.read()
     if len(stored.inputFiles()) < batches:
         location = f"{Scratch(spark).location}/feed"
-        stored.repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(location)
+        rows_per_file = math.ceil(stored.count() / batches / spark.sparkContext.defaultParallelism)
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
         stored = Export(spark, location, export.schema).read()
     files_per_batch = math.ceil(len(stored.inputFiles()) / batches)
     reader = spark.readStream.schema(export.schema).option("maxFilesPerTrigger", files_per_batch)

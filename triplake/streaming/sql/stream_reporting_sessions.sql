@@ -1,6 +1,7 @@
 WITH spaced AS (
     SELECT trip_id, event_timestamp,
-           event_timestamp - lag(event_timestamp) OVER (PARTITION BY trip_id ORDER BY recency) AS gap
+           event_timestamp - lag(event_timestamp) OVER (PARTITION BY trip_id ORDER BY recency)
+               AS gap
     FROM ruled_events
     WHERE event_timestamp IS NOT NULL),
 numbered AS (
