@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         session_builder("triplake-tests")
-        .master("local[*]")
+        # Tasks get a second attempt, as on a cluster.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config(map=LOW_OVERHEAD)
         .config("spark.driver.memory", "4g")

@@ -5,6 +5,7 @@ from itertools import count
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 
 @contextmanager
@@ -21,3 +22,14 @@ def stopping_at(owner, method, call_no=1, after=False):
 
     with mock.patch.object(owner, method, stop), pytest.raises(Exception, match="simulated stop"):
         yield
+
+
+def failing_once(rows):
+    """The same rows, but each task that reads them dies at the end of its first attempt."""
+
+    def pass_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of a task")
+
+    return rows.mapInArrow(pass_then_fail, rows.schema)

@@ -5,9 +5,10 @@ import os
 
 import pytest
 
-from tests.builders import at, payload, request_rows, write_parquet
+from tests.builders import at, payload, request_rows, rows, write_parquet
 from triplake import schema
 from triplake.cli import main
+from triplake.reports.queries import layer_status_board
 
 
 @pytest.fixture
@@ -71,12 +72,20 @@ def test_locations_can_be_chosen_and_the_same_files_are_ingested_once(command, l
     assert not lake.bronze.exists()
 
 
-def test_the_stream_takes_each_file_once(command, bodies, lake):
-    command("stream", bodies, "--format", "bodies")
-    (bodies / "another.json").write_text(json.dumps(payload("another")))
-    command("stream", bodies, "--format", "bodies")
+def test_streams_take_each_file_once_from_requests_to_silver(spark, command, bodies, lake):
+    for sender in ("first", "second"):
+        (bodies / f"{sender}.json").write_text(json.dumps(payload(sender)))
+        command("stream-ingest", bodies, "--format", "bodies")
+        command("stream-load")
     command("archive")
-    assert lake.bronze.events().count() == lake.archive.read().count() == 3
+    assert lake.bronze.events().count() == lake.archive.read().count() == 4
+    assert {alert["trip_id"] for alert in command("watch", "alerts")} == {"late", "first", "second"}
+    command("watch", "reject-rate", exit_code=2)
+
+    command("export", f"{lake.root}/snapshot")
+    board = layer_status_board(spark, f"{lake.root}/snapshot")
+    counts = "raw_events", "silver_rows", "schema_rejected", "temporal_rejected"
+    assert rows(board, *counts) == [(4, 3, 1, 1)]
 
 
 def test_a_named_query_can_be_written_as_parquet(spark, rough_snapshot, tmp_path):

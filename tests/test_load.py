@@ -8,11 +8,13 @@ from pathlib import Path
 import pytest
 
 from tests.builders import at, bronze, data_files, event, incoherent, payload, rows, silver, trip
-from tests.faults import stopping_at
+from tests.faults import failing_once, stopping_at
 from triplake.errors import TableNotReady
-from triplake.plans import load as load_module
+from triplake.plans.gold import refresh_gold
 from triplake.plans.load import (
+    MAX_RESTORED_REPEATS,
     ControlTotals,
+    LoadCounts,
     LoadSettings,
     load,
     load_everything,
@@ -42,6 +44,30 @@ def test_a_full_load_creates_the_table_and_a_rerun_changes_nothing(spark, lake):
     assert lake.temporal_rejects.read().count() == 2
 
 
+def test_tasks_that_are_lost_and_retried_count_once(spark, lake):
+    events = bronze(spark, event(), event(), event("T2"), incoherent())
+    lake.bronze.write(failing_once(events), "first")
+    assert load(failing_once(lake.bronze.events()), lake) == LoadCounts(4, 1, 2)
+
+
+def test_trips_move_between_the_dates_of_wildly_wrong_clocks(spark, lake):
+    clocks = {
+        "0001-01-01T00:00+01:00": "0000-12-31",
+        "1582-10-10": "1582-10-10",
+        "9999-12-31T23:00-02:00": "+10000-01-01",
+        "2026-03-02": "2026-03-02",
+    }
+    for clock in clocks:
+        staying = event(clock, event_timestamp=clock)
+        load(bronze(spark, staying, event("moving", event_timestamp=clock)), lake)
+        refresh_gold(lake)
+
+    assert dict(rows(lake.silver.read(), "trip_id", "string(trip_date)")) == clocks | {
+        "moving": "2026-03-02"
+    }
+    assert rows(lake.gold.read(), "sum(trips)") == [(5,)]
+
+
 def test_the_threshold_is_a_setting(spark, lake):
     load(bronze(spark, event()), lake, LoadSettings(threshold=11))
     assert rows(lake.silver.read(), "delay_minutes", "delay_status") == [(11.0, "ON_TIME")]
@@ -157,7 +183,7 @@ def test_a_date_that_receives_more_files_is_loaded_again(spark, lake):
 
 
 def test_a_flood_of_identical_rejects_is_kept_whole(spark, lake):
-    flood = load_module.MAX_RESTORED_REPEATS + 1
+    flood = MAX_RESTORED_REPEATS + 1
     events = bronze(spark, incoherent()).selectExpr("*", f"explode(sequence(1, {flood}))")
     assert load(events, lake).temporal_rejected == flood
     assert lake.temporal_rejects.read().count() == flood

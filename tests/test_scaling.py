@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from triplake.operators.events import coherent_events, latest_events, trip_timeline
+from triplake.operators.events import TRIP_TIMELINE, coherent_events, latest_events
 from triplake.operators.gate import accepted_events, judge_requests
 from triplake.operators.joins import look_up
 from triplake.queries import snapshot_queries
@@ -92,8 +92,8 @@ def test_the_rows_of_a_single_key_are_spread_over_all_tasks(plain_spark, operati
         "id", "if(id < 0, '', 'hot') AS trip_id", "timestamp_seconds(60 * id) AS event_timestamp"
     )
     result = {
-        "neighbours": trip_timeline().neighbours(events, ["id"]),
-        "running": trip_timeline().running(events, sums={"sum": "id"}),
+        "neighbours": TRIP_TIMELINE.neighbours(events, ["id"]),
+        "running": TRIP_TIMELINE.running(events, sums={"sum": "id"}),
         "look_up": look_up(events, events.where("id = 0"), "trip_id", "id"),
     }[operation]
     tasks = result.withColumn("task", F.spark_partition_id()).toPandas()["task"]

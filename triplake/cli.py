@@ -26,13 +26,36 @@ from triplake.sources.lake import DEFAULT_TABLE, Lake
 from triplake.sources.reader import SilverReader
 from triplake.sources.requests import REQUEST_FORMATS, batch_id_of, read_requests
 from triplake.sources.snapshot import Export
-from triplake.streaming.layers import start_ingest
+from triplake.streaming import event_views, request_views
+from triplake.streaming.layers import start_ingest, start_load
 
 log = logging.getLogger(__name__)
 
 EXIT_CODES = {ValueError: 2, TableNotReady: 3, TripNotFound: 4, StatementFailed: 5}
 _LOCATIONS = ("bronze", "schema_rejects", "temporal_rejects", "silver")
 
+# Each standing report, with the options that it takes.
+_REPORTS = {
+    "punctuality": (punctuality.kpis, ()),
+    "bands": (punctuality.delay_bands, ()),
+    "operators": (punctuality.operators_by_volume, ()),
+    "operator-delays": (punctuality.operators_by_delay, ()),
+    "stations": (punctuality.stations_by_delay, ("limit",)),
+    "worst": (punctuality.worst_trips, ("limit",)),
+    "delayed": (punctuality.late_trips, ("limit", "min_delay")),
+}
+_REQUEST_VIEWS = {
+    "punctuality": request_views.LivePunctuality,
+    "reject-rate": request_views.RejectRate,
+}
+_EVENT_VIEWS = {
+    "events": event_views.DistinctEvents,
+    "stations": event_views.StationBoard,
+    "alerts": event_views.DelayAlerts,
+    "sessions": event_views.ReportingSessions,
+    "overdue": event_views.OverdueTrips,
+}
+
 Result = DataFrame | dict[str, Any] | None
 
 
@@ -53,7 +76,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> Result:
     return issue_receipts(requests, lake, batch_id)
 
 
-def _stream(spark: SparkSession, args: Namespace) -> Result:
+def _stream_ingest(spark: SparkSession, args: Namespace) -> Result:
     """Ingest the files of a folder as they arrive, each exactly once."""
     requests = read_requests(spark.readStream, args.requests, args.format)
     start_ingest(requests, _lake(spark, args), args.interval).awaitTermination()
@@ -68,6 +91,27 @@ def _load(spark: SparkSession, args: Namespace) -> Result:
     return vars(load_everything(lake, settings))
 
 
+def _stream_load(spark: SparkSession, args: Namespace) -> Result:
+    """Merge Bronze into Silver as it is written."""
+    lake, settings = _lake(spark, args), LoadSettings(args.threshold)
+    start_load(lake.bronze.stream(), lake, settings, args.interval).awaitTermination()
+    return None
+
+
+def _watch(spark: SparkSession, args: Namespace) -> Result:
+    """Run a live view over Bronze or over arriving requests, and show it once it has caught up."""
+    lake = _lake(spark, args)
+    if args.view in _EVENT_VIEWS:
+        arriving = lake.bronze.stream()
+    elif args.requests:
+        arriving = read_requests(spark.readStream, args.requests, args.format)
+    else:
+        raise ValueError(f"the view {args.view} needs a folder of requests")
+    view = (_EVENT_VIEWS | _REQUEST_VIEWS)[args.view](spark, lake.stream_folder(args.view))
+    view.start(arriving, args.interval).awaitTermination()
+    return view.read()
+
+
 def _run(spark: SparkSession, args: Namespace) -> Result:
     """Ingest requests if any are given, load, and report the headline figures."""
     requests = read_requests(spark.read, args.requests, args.format) if args.requests else None
@@ -95,6 +139,12 @@ def _archive(spark: SparkSession, args: Namespace) -> Result:
     return None
 
 
+def _export(spark: SparkSession, args: Namespace) -> Result:
+    """Copy the lake's layers into a new snapshot folder."""
+    maintenance.export_snapshot(_lake(spark, args), args.snapshot)
+    return None
+
+
 def _replay(spark: SparkSession, args: Namespace) -> Result:
     """Return dead letters to Bronze whose station id can be restored from its name."""
     lake, stations = _lake(spark, args), Export(spark, args.stations, schema.STATION).read()
@@ -121,18 +171,6 @@ def _dashboard(spark: SparkSession, args: Namespace) -> Result:
     return dashboard.panels(_lake(spark, args).silver)
 
 
-# Each standing report, with the options that it takes.
-_REPORTS = {
-    "punctuality": (punctuality.kpis, ()),
-    "bands": (punctuality.delay_bands, ()),
-    "operators": (punctuality.operators_by_volume, ()),
-    "operator-delays": (punctuality.operators_by_delay, ()),
-    "stations": (punctuality.stations_by_delay, ("limit",)),
-    "worst": (punctuality.worst_trips, ("limit",)),
-    "delayed": (punctuality.late_trips, ("limit", "min_delay")),
-}
-
-
 def _report(spark: SparkSession, args: Namespace) -> Result:
     """Give one of the standing punctuality reports."""
     report, options = _REPORTS[args.name]
@@ -168,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     rule.add_argument("--threshold", type=float, default=DELAY_THRESHOLD, help="in minutes")
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--format", choices=REQUEST_FORMATS, default="parquet")
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
 
     parser = argparse.ArgumentParser(prog="triplake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -183,9 +223,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("ingest", _ingest, lake, source)
     sub.add_argument("requests")
     sub.add_argument("--batch-id", help="by default derived from the names of the input files")
-    sub = command("stream", _stream, lake, source)
-    sub.add_argument("requests")
-    sub.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
+    command("stream-ingest", _stream_ingest, lake, source, stream).add_argument("requests")
+    command("stream-load", _stream_load, lake, rule, stream)
+    sub = command("watch", _watch, lake, source, stream)
+    sub.add_argument("view", choices=_EVENT_VIEWS | _REQUEST_VIEWS)
+    sub.add_argument("requests", nargs="?")
     sub = command("load", _load, lake, rule)
     sub.add_argument("--incremental", action="store_true", help="only new ingest dates")
     sub = command("run", _run, lake, rule, source)
@@ -194,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", _gold, lake)
     command("reclassify", _reclassify, lake, rule)
     command("archive", _archive, lake)
+    command("export", _export, lake).add_argument("snapshot")
     command("replay", _replay, lake).add_argument("stations", help="Parquet station catalogue")
     command("repair", _repair, lake, rule)
     command("status", _status, lake)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.geo import distance_km
 from triplake.functions.rules import is_coherent
-from triplake.functions.times import HOUR, MINUTE, period_no, seconds_between
+from triplake.functions.times import HOUR, MINUTE, seconds_between
 from triplake.network.routes import with_station
 from triplake.operators.events import distinct_events
 from triplake.operators.frames import named
@@ -54,7 +54,7 @@ def signals(raw_events: DataFrame, stations: DataFrame) -> DataFrame:
         ),
     )
     places = stations.select("station_id", "lat", "lon")
-    timeline = SlicedOrder(["trip_id"], ["moment", "tie_break"], period_no("moment", HOUR))
+    timeline = SlicedOrder(["trip_id"], ["moment", "tie_break"])
     linked = timeline.neighbours(
         with_station(events, places, "current_station_id", "place"), ["moment", "place"]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from triplake.functions.geo import distance_km
 from triplake.functions.measures import mean_delay, on_time_pct
 from triplake.functions.rules import delay_seconds
-from triplake.operators.events import coherent_events, one_event_per_instant, trip_timeline
+from triplake.operators.events import TRIP_TIMELINE, coherent_events, one_event_per_instant
 from triplake.operators.frames import named
 
 
@@ -50,8 +50,7 @@ def segment_gains(raw_events: DataFrame) -> DataFrame:
         *named(station=F.col("current_station_id"), delay=delay_seconds()),
     )
     return (
-        trip_timeline()
-        .neighbours(reports, ["station", "delay"])
+        TRIP_TIMELINE.neighbours(reports, ["station", "delay"])
         .where("previous.station != station")
         .selectExpr(
             "previous.station AS from_station_id",

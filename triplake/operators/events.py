@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions import rules
-from triplake.functions.times import HOUR, audit_text, parse_time, period_no, utc_date
+from triplake.functions.times import audit_text, parse_time, utc_date
 from triplake.operators.frames import computed_once, named
 from triplake.operators.ordered import SlicedOrder
 from triplake.schema import EVENT_FIELDS, RECENCY_ORDER, SILVER_COLUMNS, TIME_FIELDS
 
 TEMPORAL_VIOLATION = "TEMPORAL_LOGIC_VIOLATION"
 
+# Each trip's events in the order in which they were sent.
+TRIP_TIMELINE = SlicedOrder(["trip_id"], ["event_timestamp"])
+
 
 def read_times(raw_events: DataFrame, fields: Sequence[str] = TIME_FIELDS) -> DataFrame:
     """Turn time text into instants; unreadable text becomes null."""
@@ -62,11 +65,6 @@ def one_event_per_instant(events: DataFrame) -> DataFrame:
     return latest_events(timed, per=("trip_id", "event_timestamp"))
 
 
-def trip_timeline() -> SlicedOrder:
-    """Each trip's events in the order in which they were sent."""
-    return SlicedOrder(["trip_id"], ["event_timestamp"], period_no("event_timestamp", HOUR))
-
-
 def condense(events: DataFrame) -> DataFrame:
     """Reduce dated events, in one pass, to everything that a load needs of them.
 

@@ -1,8 +1,8 @@
 """Order-dependent computations that stay parallel when one key holds much of the data.
 
-A plain window sends all rows of a key to one task. Here each key's sequence is cut into slices,
-such as hours, that are worked on separately. Only the rows at the ends of slices meet in one task
-per key, to hand on what crosses the cuts. The results equal those of the plain window.
+A plain window sends all rows of a key to one task. Here each key's sequence is cut into slices
+that are worked on separately. Only the rows at the ends of slices meet in one task per key, to
+hand on what crosses the cuts. The results equal those of the plain window.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,24 +11,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from triplake.functions.times import MICROS
+from triplake.functions.times import DAY, HOUR, MICROS, MINUTE, period_no
 from triplake.operators.frames import named
 
 
 @dataclass(frozen=True)
 class SlicedOrder:
-    """Rows in ascending `order` within `keys`. `slice_no` is never null and never falls."""
+    """Rows in ascending `order` within `keys`.
+
+    `slice_no` must never be null and never fall along the order. Without one, the first order
+    column must be an instant. A day is then cut into about as many slices as there are shuffle
+    partitions, each from a minute to an hour long, so one key can keep the whole cluster busy.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_no: Column
+    slice_no: Column | None = None
 
     def neighbours(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the structs `previous` and `next`: `columns` of the adjacent rows, or null."""
         value, within = F.struct(*columns), self._within_slice()
         across = self._across_slices(F.expr("previous IS NULL OR next IS NULL"))
         return (
-            rows.withColumn("_slice", self.slice_no)
+            self._sliced(rows)
             .withColumns(
                 {
                     "previous": F.lag(value).over(within),
@@ -61,7 +66,7 @@ class SlicedOrder:
         sums, maxima = sums or {}, maxima or {}
         within = self._within_slice()
         so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = rows.withColumn("_slice", self.slice_no).withColumns(
+        local = self._sliced(rows).withColumns(
             {name: F.sum(F.expr(f"nvl({value}, 0)")).over(so_far) for name, value in sums.items()}
             | {name: F.max(F.expr(value)).over(so_far) for name, value in maxima.items()}
             | {"_place": F.row_number().over(within)}
@@ -95,6 +100,13 @@ class SlicedOrder:
             .drop("_slice", "_place", "_is_last", *(f"_{name}_before" for name in sums | maxima))
         )
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if self.slice_no is not None:
+            return rows.withColumn("_slice", self.slice_no)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        seconds = min(max(DAY // partitions, MINUTE), HOUR)
+        return rows.withColumn("_slice", period_no(self.order[0], seconds))
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 

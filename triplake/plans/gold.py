@@ -17,6 +17,7 @@ def refresh_gold(lake: Lake) -> set[Day]:
     current, summarized = files.partition_versions(trips, "trip_date"), lake.summarized_dates.read()
     days = {day for day in current | summarized if current.get(day) != summarized.get(day)}
     lake.gold.prepare()
+    days |= lake.gold.stored_days() - current.keys()
     if days:
         lake.gold.overwrite_days(daily_summary(trips.where(on_days("trip_date", days))), days)
         lake.summarized_dates.write(current)

@@ -1,4 +1,4 @@
-"""Housekeeping on stored layers: a changed threshold, and compaction."""
+"""Housekeeping on stored layers: a changed threshold, compaction and export."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from triplake.operators.events import classify, distinct_events
 from triplake.operators.frames import named
 from triplake.schema import BIGINT, TEMPORAL_REJECT, record
 from triplake.sources.files import Day
+from triplake.sources.lake import Lake
 from triplake.sources.silver import SilverTable
+from triplake.sources.snapshot import Snapshot
 from triplake.sources.tables import DatedTable, days_of, on_days, to_days
 
 
@@ -48,3 +50,15 @@ def compact_temporal_rejects(rejects: DataFrame, new_location: str) -> DataFrame
     distinct.write.json(new_location, ignoreNullFields=False)
     reader = rejects.sparkSession.read.schema(record(TEMPORAL_REJECT, copies=BIGINT))
     return reader.json(new_location, mode="FAILFAST")
+
+
+def export_snapshot(lake: Lake, new_folder: str) -> None:
+    """Copy the lake's four layers into a snapshot, on which queries and loads can be tried."""
+    snapshot = Snapshot(lake.spark, new_folder)
+    for rows, export in (
+        (lake.bronze.events(), snapshot.bronze),
+        (lake.silver.read_pinned(), snapshot.silver),
+        (lake.schema_rejects.read(), snapshot.schema_rejects),
+        (lake.temporal_rejects.read(), snapshot.temporal_rejects),
+    ):
+        rows.select(*export.schema.names).write.parquet(export.location)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from triplake.functions.measures import STATUS_COLUMNS
 from triplake.functions.rules import is_coherent
 from triplake.operators.events import (
+    TRIP_TIMELINE,
     coherent_events,
     one_event_per_instant,
     read_times,
     recency,
-    trip_timeline,
     with_delay,
 )
 from triplake.operators.frames import named
@@ -19,8 +19,7 @@ from triplake.operators.frames import named
 def status_periods(raw_events: DataFrame) -> DataFrame:
     """Each trip's successive delay statuses, with the period in which each held."""
     reports = with_delay(one_event_per_instant(coherent_events(raw_events)))
-    timeline = trip_timeline()
-    linked = timeline.neighbours(
+    linked = TRIP_TIMELINE.neighbours(
         reports.select("trip_id", "event_timestamp", "delay_minutes", "delay_status"),
         ["event_timestamp", "delay_status"],
     )
@@ -31,7 +30,7 @@ def status_periods(raw_events: DataFrame) -> DataFrame:
         }
     ).drop("previous", "next")
     return (
-        timeline.running(marked, sums={"periods": "opens_period"})
+        TRIP_TIMELINE.running(marked, sums={"periods": "opens_period"})
         .groupBy("trip_id", F.expr("CAST(periods AS INT) AS version_no"), "delay_status")
         .agg(
             *named(

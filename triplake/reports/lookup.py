@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.times import HOUR, period_no
 from triplake.operators.events import coherent_events, recency, with_delay
 from triplake.operators.frames import named, stack
 from triplake.operators.joins import look_up, narrow_to_keys
@@ -39,7 +38,7 @@ def states_as_of(raw_events: DataFrame, lookups: DataFrame) -> DataFrame:
     )
     questions = lookups.selectExpr("trip_id", "requested_at AS moment", "lookup_id")
     # Events have no lookup id and so come before the lookups of the same moment.
-    timeline = SlicedOrder(["trip_id"], ["moment", "lookup_id"], period_no("moment", HOUR))
+    timeline = SlicedOrder(["trip_id"], ["moment", "lookup_id"])
     answers = timeline.running(
         stack(arrivals, questions),
         sums={"known_events": "events"},

@@ -31,6 +31,7 @@ class JsonFolder:
         self.spark, self.location = spark, location
 
     def exists(self) -> bool:
+        """Whether anything has been written yet."""
         return files.exists(self.spark, self.location)
 
     def refresh(self) -> None:
@@ -82,26 +83,35 @@ class BronzeFolder(JsonFolder):
         spelling and is ignored, and the file's age stands in for `ingested_at`. A file that is not
         valid JSON fails the read.
         """
+        lines, documents = (self._read_files(days, multi_line) for multi_line in (False, True))
+        return lines.unionByName(documents)
+
+    def stream(self) -> DataFrame:
+        """The events of ingested batches as they appear. A batch that is repeated comes again."""
+        return (
+            self.spark.readStream.schema(schema.BRONZE_EVENT)
+            .options(recursiveFileLookup=True, pathGlobFilter="part-*", ignoreMissingFiles=True)
+            .json(self.location, mode="FAILFAST")
+        )
+
+    def versions(self) -> dict[Day, str]:
+        """A value per ingest date that changes whenever the date receives files."""
+        return files.partition_versions(self._read_files(None, multi_line=False), "ingest_date")
+
+    def _read_files(self, days: Collection[Day] | None, multi_line: bool) -> DataFrame:
+        """List all files of the dates, and read those inside trip folders or those outside."""
         stored = files.partition_days(self.spark, self.location, "ingest_date")
         chosen = stored if days is None else stored.intersection(days)
         folders = [f"{self.location}/ingest_date={day}" for day in sorted(chosen)]
         in_trip_folder = F.col("_metadata.file_path").rlike("/trip_id=[^/]*/[^/]+$")
         day = "CAST(left(substring_index(_metadata.file_path, '/ingest_date=', -1), 10) AS DATE)"
         stored_at = F.coalesce("ingested_at", "_metadata.file_modification_time")
-
-        def read(multi_line: bool) -> DataFrame:
-            return (
-                self.spark.read.schema(schema.BRONZE_EVENT)
-                .json(folders, mode="FAILFAST", recursiveFileLookup=True, multiLine=multi_line)
-                .where(in_trip_folder == multi_line)
-                .withColumns({"ingested_at": stored_at, "ingest_date": F.expr(day)})
-            )
-
-        return read(multi_line=False).unionByName(read(multi_line=True))
-
-    def versions(self) -> dict[Day, str]:
-        """A value per ingest date that changes whenever the date receives files."""
-        return files.partition_versions(self.events(), "ingest_date")
+        return (
+            self.spark.read.schema(schema.BRONZE_EVENT)
+            .json(folders, mode="FAILFAST", recursiveFileLookup=True, multiLine=multi_line)
+            .where(in_trip_folder == multi_line)
+            .withColumns({"ingested_at": stored_at, "ingest_date": F.expr(day)})
+        )
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         """Spell out times that are instants; times that are still text are stored as they are."""

@@ -57,14 +57,14 @@ def replay(export: Export, batches: int = 3) -> DataFrame:
 
     The files are streamed where they lie. Only an export with too few files is first split up.
     """
-    spark, location = export.spark, export.location
-    stored = export.read()
-    if len(stored.inputFiles()) < batches:
+    spark, location, stored = export.spark, export.location, export.read()
+    file_count = len(stored.inputFiles())
+    if file_count < batches:
         location = f"{Scratch(spark).location}/feed"
         rows_per_file = math.ceil(stored.count() / batches / spark.sparkContext.defaultParallelism)
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
-        stored = Export(spark, location, export.schema).read()
-    files_per_batch = math.ceil(len(stored.inputFiles()) / batches)
+        file_count = len(files.matching(spark, f"{location}/*.parquet"))
+    files_per_batch = math.ceil(file_count / batches)
     reader = spark.readStream.schema(export.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location)
 
