@@ -16,7 +16,7 @@ def read_requests(
 
     `parquet` is a request log with those columns. `bodies` is a folder in which every file is one
     raw body; its path identifies the request and its modification time dates it, so a repeated run
-    files it under the same ingest date.
+    files it under the same ingest date. Spark skips files of zero bytes.
     """
     if request_format not in REQUEST_FORMATS:
         raise ValueError(f"request format must be one of {REQUEST_FORMATS}, not {request_format!r}")
