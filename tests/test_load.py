@@ -182,6 +182,12 @@ def test_a_date_that_receives_more_files_is_loaded_again(spark, lake):
     assert rows(lake.temporal_rejects.read(), "trip_id") == [("first",), ("second",)]
 
 
+def test_events_without_an_ingest_time_are_loaded_last(spark, lake):
+    lake.bronze.write(bronze(spark, event("dated"), event("undated", ingested_at=None)), "first")
+    assert load_new_dates(lake.bronze, lake) == ["2026-03-02", None]
+    assert lake.silver.read().count() == 2
+
+
 def test_a_flood_of_identical_rejects_is_kept_whole(spark, lake):
     flood = MAX_RESTORED_REPEATS + 1
     events = bronze(spark, incoherent()).selectExpr("*", f"explode(sequence(1, {flood}))")

@@ -46,6 +46,13 @@ def test_a_table_name_cannot_be_reused_for_another_location(spark, lake, tmp_pat
     assert lake.silver.read().isEmpty()
 
 
+def test_a_table_that_would_be_overwritten_whole_is_refused(spark, tmp_path):
+    stored = silver(spark, trip(trip_date=date(2026, 3, 1)))
+    stored.write.partitionBy("trip_date").saveAsTable("foreign", path=str(tmp_path / "silver"))
+    with pytest.raises(ValueError, match="partitionOverwriteMode"):
+        load(bronze(spark, event("T2")), Lake(spark, str(tmp_path), table="foreign"))
+
+
 def test_parameters_are_values_and_bad_statements_are_told_apart(spark):
     # An injection attempt, made up for the test.
     hostile = "x' OR '1'='1"

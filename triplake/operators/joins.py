@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 256
+from triplake.session import shuffle_partitions
+from triplake.sources.scratch import Scratch
+
+MIN_SALTS = 256
 BROADCAST_LIMIT_BYTES = 64 << 20
 _BYTES_PER_HASHED_KEY = 64
 
@@ -20,11 +23,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Data
 def look_up(questions: DataFrame, table: DataFrame, key: str, question_id: str) -> DataFrame:
     """Add to each question the struct `answer`: the table's row for its key, or null.
 
-    Questions about one key are spread over up to `SALTS` tasks. A table row is copied only for the
+    Questions about one key are spread over all tasks by a salt. A table row is copied only for the
     salts that really ask for it, so rare keys cost nothing extra. Should the table hold several
     rows for a key, the greatest is the answer.
     """
-    salted = questions.withColumn("_salt", F.pmod(F.xxhash64(question_id), F.lit(SALTS)))
+    salts = max(MIN_SALTS, shuffle_partitions(questions.sparkSession))
+    salted = questions.withColumn("_salt", F.pmod(F.xxhash64(question_id), F.lit(salts)))
     answers = (
         table.selectExpr(key, "struct(*) AS answer")
         .join(salted.select(key, "_salt").distinct(), key)
@@ -46,6 +50,8 @@ def narrow_to_keys(
     The wanted keys are measured first. If they are too many to broadcast, all rows are returned,
     so this is only a short cut ahead of a step that matches keys exactly.
     """
-    keys = wanted.select(key).distinct()
-    size = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_KEY)).first()[0] or 0
-    return rows.join(F.broadcast(keys), key, "left_semi") if size <= limit_bytes else rows
+    keys, measured = Scratch(rows.sparkSession).keep_and_measure(
+        wanted.select(key).distinct(), size=F.sum(F.octet_length(key) + _BYTES_PER_HASHED_KEY)
+    )
+    fits = (measured["size"] or 0) <= limit_bytes
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits else rows

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.times import DAY, HOUR, MICROS, MINUTE, period_no
 from triplake.operators.frames import named
+from triplake.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -103,8 +104,7 @@ class SlicedOrder:
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if self.slice_no is not None:
             return rows.withColumn("_slice", self.slice_no)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        seconds = min(max(DAY // partitions, MINUTE), HOUR)
+        seconds = min(max(DAY // shuffle_partitions(rows.sparkSession), MINUTE), HOUR)
         return rows.withColumn("_slice", period_no(self.order[0], seconds))
 
     def _within_slice(self) -> WindowSpec:

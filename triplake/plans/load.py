@@ -128,7 +128,8 @@ def load_new_dates(
     last; a run that stops before that is repeated by the next one.
     """
     loaded, available = lake.loaded_dates.read(), bronze.versions()
-    days = sorted(day for day in available if loaded.get(day) != available[day])[:max_dates]
+    pending = (day for day in available if loaded.get(day) != available[day])
+    days = sorted(pending, key=str)[:max_dates]
     if days:
         load(bronze.events(days), lake, settings, Precedence.LATER_EVENT)
         lake.loaded_dates.write(loaded | {day: available[day] for day in days})

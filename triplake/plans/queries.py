@@ -111,6 +111,7 @@ def load_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def requests_to_punctuality(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Take the raw requests through every layer and return the headline figures."""
     lake = Lake.sandbox(spark)
+    # Created up front, so that requests without a single valid event report zero trips.
     lake.silver.prepare()
     return run_end_to_end(lake, Snapshot(spark, snapshot_dir).ingest.requests())
 

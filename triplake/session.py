@@ -20,3 +20,8 @@ def session_builder(app_name: str = "triplake") -> SparkSession.Builder:
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle: its measure of the work to expect."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -85,6 +85,11 @@ def _day(partition_value: str) -> Day:
     return None if partition_value == _NULL_PARTITION else partition_value
 
 
+def partition_folder(folder: str, date_column: str, day: Day) -> str:
+    """Where a folder keeps the rows of a date."""
+    return f"{folder}/{date_column}={day or _NULL_PARTITION}"
+
+
 def partition_days(spark: SparkSession, folder: str, date_column: str) -> set[Day]:
     """The dates for which a folder has a partition."""
     partitions = (name.partition("=") for name in children(spark, folder))

@@ -102,15 +102,15 @@ class BronzeFolder(JsonFolder):
         """List all files of the dates, and read those inside trip folders or those outside."""
         stored = files.partition_days(self.spark, self.location, "ingest_date")
         chosen = stored if days is None else stored.intersection(days)
-        folders = [f"{self.location}/ingest_date={day}" for day in sorted(chosen)]
+        folders = [files.partition_folder(self.location, "ingest_date", day) for day in chosen]
         in_trip_folder = F.col("_metadata.file_path").rlike("/trip_id=[^/]*/[^/]+$")
-        day = "CAST(left(substring_index(_metadata.file_path, '/ingest_date=', -1), 10) AS DATE)"
+        day = F.expr("left(substring_index(_metadata.file_path, '/ingest_date=', -1), 10)")
         stored_at = F.coalesce("ingested_at", "_metadata.file_modification_time")
         return (
             self.spark.read.schema(schema.BRONZE_EVENT)
             .json(folders, mode="FAILFAST", recursiveFileLookup=True, multiLine=multi_line)
             .where(in_trip_folder == multi_line)
-            .withColumns({"ingested_at": stored_at, "ingest_date": F.expr(day)})
+            .withColumns({"ingested_at": stored_at, "ingest_date": day.try_cast(DATE)})
         )
 
     def _encode(self, rows: DataFrame) -> DataFrame:

@@ -159,10 +159,7 @@ class DatedTable:
         """Enter the table and its stored dates in the catalog; false if it was already there."""
         location = files.absolute(self.spark, self.location)
         if self.spark.catalog.tableExists(self.name):
-            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
-            registered = json.loads(described).get("location")
-            if registered != location:
-                raise ValueError(f"{self.name} is stored in {registered}, not in {location}")
+            self._check_catalog_entry(location)
             return False
         if namespace := self.name.rpartition(".")[0]:
             parent = _string_literal(location.rpartition("/")[0])
@@ -174,3 +171,13 @@ class DatedTable:
         )
         self.spark.catalog.recoverPartitions(self.name)
         return True
+
+    def _check_catalog_entry(self, location: str) -> None:
+        """Refuse an entry through which a write would reach other data, or replace every date."""
+        (described,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()
+        entry = json.loads(described)
+        if entry.get("location") != location:
+            raise ValueError(f"{self.name} is stored in {entry.get('location')}, not in {location}")
+        options = {key.lower(): value for key, value in entry.get("storage_properties", {}).items()}
+        if options.get("partitionoverwritemode") != "dynamic":
+            raise ValueError(f"{self.name} lacks the table option partitionOverwriteMode 'dynamic'")

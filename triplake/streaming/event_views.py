@@ -12,13 +12,15 @@ from triplake.operators.ordered import join_spans
 from triplake.schema import EVENT_FIELDS, JOURNEY_TIMES
 from triplake.sources.scratch import Scratch
 from triplake.streaming.outputs import BatchFolder
-from triplake.streaming.view import LiveView
+from triplake.streaming.view import KeyedView, LiveView
 
 
 class DistinctEvents(LiveView):
     """Each event exactly once, appended in the batch in which it first appears."""
 
-    KEYS = EVENT_FIELDS
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.output = BatchFolder(spark, f"{folder}/events")
 
     def _aggregate(self, arriving: DataFrame) -> DataFrame:
         # `dropDuplicates` would send every copy of an event to one task. The aggregate remembers
@@ -27,23 +29,20 @@ class DistinctEvents(LiveView):
         return (
             read_times(arriving)
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*self.KEYS)
+            .groupBy(*EVENT_FIELDS)
             .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
             .where("is_new")
             .drop("is_new")
         )
 
     def _publish(self, changed: DataFrame, batch_no: int) -> None:
-        self.changelog.changes.write(changed, batch_no)
+        self.output.write(changed, batch_no)
 
     def _published(self) -> DataFrame | None:
-        return self.changelog.changes.read(self.changelog.changes.batch_nos())
+        return self.output.all()
 
-    def _present(self, published: DataFrame) -> DataFrame:
-        return published.drop("batch_no")
 
-
-class StationBoard(LiveView):
+class StationBoard(KeyedView):
     """Reports and delays per station and hour of event time, corrected by late telemetry."""
 
     KEYS = ("current_station_id", "window_start")
@@ -64,7 +63,7 @@ class StationBoard(LiveView):
         )
 
 
-class DelayAlerts(LiveView):
+class DelayAlerts(KeyedView):
     """One alert per trip and band limit that its delay has passed, cleared when it recovers."""
 
     KEYS = ("trip_id", "level_minutes")
@@ -94,7 +93,7 @@ class DelayAlerts(LiveView):
             self.changelog.publish(alerts.join(before, alerts.columns, "left_anti"), batch_no)
 
 
-class ReportingSessions(LiveView):
+class ReportingSessions(KeyedView):
     """Each trip's periods of unbroken contact.
 
     The state is one span of reports per trip and half hour, inside which no session can end. Spans
@@ -119,8 +118,8 @@ class ReportingSessions(LiveView):
             )
         )
 
-    def _present(self, published: DataFrame) -> DataFrame:
-        return join_spans(published, ["trip_id"], self.GAP, reports=F.sum("reports"))
+    def read(self) -> DataFrame:
+        return join_spans(super().read(), ["trip_id"], self.GAP, reports=F.sum("reports"))
 
 
 class OverdueTrips(LiveView):
@@ -130,8 +129,6 @@ class OverdueTrips(LiveView):
     every batch carries the list of trips still under way forward and marks it by the new clock.
     """
 
-    KEYS = ("trip_id",)
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.clocks = BatchFolder(spark, f"{folder}/clock")
@@ -168,5 +165,5 @@ class OverdueTrips(LiveView):
     def _published(self) -> DataFrame | None:
         return self.underway.last()
 
-    def _present(self, published: DataFrame) -> DataFrame:
-        return published.where("due_at < clock - INTERVAL 1 HOUR").drop("arrived", "clock")
+    def read(self) -> DataFrame:
+        return super().read().where("due_at < clock - INTERVAL 1 HOUR").drop("arrived", "clock")

@@ -25,23 +25,26 @@ class BatchFolder:
 
     def batch_nos(self, before: float = math.inf) -> list[int]:
         """The numbers of the completely written batches, in order."""
-        names = files.children(self.spark, self.location)
-        numbers = sorted(int(name.removeprefix("batch_no=")) for name in names)
+        folders = files.matching(self.spark, f"{self.location}/batch_no=*")
+        numbers = sorted(int(folder.rpartition("=")[2]) for folder in folders)
         # Batches are written one after another, so only the last can be incomplete.
         if numbers and not files.exists(self.spark, f"{self._of(numbers[-1])}/_SUCCESS"):
             numbers.pop()
         return [number for number in numbers if number < before]
 
-    def read(self, batch_nos: Sequence[int]) -> DataFrame | None:
-        """The rows of these batches, each with its `batch_no`; None for no batches."""
-        if not batch_nos:
-            return None
+    def read(self, batch_nos: Sequence[int]) -> DataFrame:
+        """The rows of one or more batches, each with its `batch_no`."""
         return self.spark.read.option("basePath", self.location).parquet(*map(self._of, batch_nos))
 
+    def all(self) -> DataFrame | None:
+        """The rows of all batches, if there are any."""
+        numbers = self.batch_nos()
+        return self.read(numbers).drop("batch_no") if numbers else None
+
     def last(self, before: float = math.inf) -> DataFrame | None:
         """The rows of the last batch, if there is one."""
-        rows = self.read(self.batch_nos(before)[-1:])
-        return None if rows is None else rows.drop("batch_no")
+        numbers = self.batch_nos(before)
+        return self.read(numbers[-1:]).drop("batch_no") if numbers else None
 
     def _of(self, batch_no: int) -> str:
         return f"{self.location}/batch_no={batch_no}"
@@ -64,30 +67,30 @@ class Changelog:
     def publish(self, changed: DataFrame, batch_no: int) -> DataFrame:
         """Store a batch's changed rows and return them as stored."""
         stored = self.changes.write(changed, batch_no)
-        if (batch_no + 1) % self.fold_every == 0:
-            self.bases.write(self._fold(bases_before=batch_no, before=batch_no + 1), batch_no)
+        if (batch_no + 1) % self.fold_every == 0 and batch_no not in self.bases.batch_nos():
+            self.bases.write(self._newest(stack(*self._history())), batch_no)
         return stored
 
     def current(self) -> DataFrame | None:
         """The newest row of each key; None until a batch has been published."""
-        return self._fold(math.inf, math.inf)
+        history = self._history()
+        return self._newest(stack(*history)) if history else None
 
     def superseded(self, changed: DataFrame, batch_no: int) -> DataFrame:
         """The rows that the keys of `changed` had before this batch."""
-        earlier = self._fold(batch_no, batch_no, only=changed)
-        return changed.limit(0) if earlier is None else earlier
-
-    def _fold(
-        self, bases_before: float, before: float, only: DataFrame | None = None
-    ) -> DataFrame | None:
-        base = self.bases.batch_nos(bases_before)[-1:]
+        history = self._history(before=batch_no)
+        if not history:
+            return changed.limit(0)
+        return self._newest(stack(*history).join(changed, self.keys, "left_semi"))
+
+    def _history(self, before: float = math.inf) -> list[DataFrame]:
+        """The last base and the changes since then, as far as they exist."""
+        base = self.bases.batch_nos(before)[-1:]
         later = [no for no in self.changes.batch_nos(before) if no > max(base, default=-1)]
-        parts = [folder.read(nos) for folder, nos in ((self.bases, base), (self.changes, later))]
-        if not base and not later:
-            return None
-        versions = stack(*(part for part in parts if part is not None))
-        if only is not None:
-            versions = versions.join(only.select(*self.keys), self.keys, "left_semi")
+        parts = (self.bases, base), (self.changes, later)
+        return [folder.read(batch_nos) for folder, batch_nos in parts if batch_nos]
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*versions.drop(*self.keys, "batch_no").columns)
         newest = versions.groupBy(*self.keys).agg(F.max_by(values, "batch_no").alias("newest"))
         return newest.select(*self.keys, "newest.*")

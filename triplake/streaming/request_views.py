@@ -10,10 +10,10 @@ from triplake.operators.frames import named, stack
 from triplake.operators.gate import accepted_events, judge_requests
 from triplake.operators.payloads import OPENS_REQUEST
 from triplake.streaming.outputs import BatchFolder
-from triplake.streaming.view import LiveView
+from triplake.streaming.view import KeyedView
 
 
-class RejectRate(LiveView):
+class RejectRate(KeyedView):
     """The share of elements that the gate refuses, over the last hour, every 15 minutes."""
 
     KEYS = ("window_start",)
@@ -33,7 +33,7 @@ class RejectRate(LiveView):
         )
 
 
-class LivePunctuality(LiveView):
+class LivePunctuality(KeyedView):
     """Trips per operator and status, each trip counted once, by its latest coherent event."""
 
     KEYS = ("trip_id",)

@@ -17,31 +17,44 @@ class LiveView(ABC):
     reaches the state store as one row per task.
     """
 
-    KEYS: tuple[str, ...]
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
-        self.changelog = Changelog(spark, folder, self.KEYS)
 
     def start(self, arriving: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the view's stream, or resume it where it stopped."""
         return start_stream(self._aggregate(arriving), self.folder, self._publish, interval)
 
     def read(self) -> DataFrame:
-        """The view as of the last published batch."""
+        """The view as of the last published batch. Any session can read it at any time."""
         rows = self._published()
         if rows is None:
             raise TableNotReady(f"{self.folder} is not ready: no batch has been published")
-        return self._present(rows)
+        return rows
 
     @abstractmethod
-    def _aggregate(self, arriving: DataFrame) -> DataFrame: ...
+    def _aggregate(self, arriving: DataFrame) -> DataFrame:
+        """The streaming aggregate that holds the view's state."""
+
+    @abstractmethod
+    def _publish(self, changed: DataFrame, batch_no: int) -> None:
+        """Store a batch's changed rows, reading them once. Doing so again must change nothing."""
+
+    @abstractmethod
+    def _published(self) -> DataFrame | None:
+        """What has been stored so far, if anything."""
+
+
+class KeyedView(LiveView):
+    """A live view whose rows, one per `KEYS`, are published as a changelog."""
+
+    KEYS: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.changelog = Changelog(spark, folder, self.KEYS)
 
     def _publish(self, changed: DataFrame, batch_no: int) -> None:
         self.changelog.publish(changed, batch_no)
 
     def _published(self) -> DataFrame | None:
         return self.changelog.current()
-
-    def _present(self, published: DataFrame) -> DataFrame:
-        return published
