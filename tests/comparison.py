@@ -43,6 +43,6 @@ def assert_matches_sql(result: DataFrame, statement: str, snapshot_dir: str) ->
     assert [(field.name, _type_name(field.type)) for field in actual.schema] == [
         (field.name, _type_name(field.type)) for field in expected.schema
     ], f"{actual.schema} != {expected.schema}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}: {snapshot_dir}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+        assert all(map(_same, got, wanted)), f"{got} != {wanted}: {snapshot_dir}"

@@ -1,4 +1,6 @@
-"""Every query against its plain SQL statement."""
+"""Every query on awkward rows, on a sample and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,20 +18,15 @@ def empty_snapshot(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", SPECS)
-def test_query_matches_its_statement_on_rough_rows(spark, rough_snapshot, name):
-    assert_matches_sql(QUERIES[name](spark, rough_snapshot), SPECS[name], rough_snapshot)
+def test_a_query_matches_its_statement(spark, rough_snapshot, data_dir, empty_snapshot, name):
+    def check(snapshot_dir):
+        assert_matches_sql(QUERIES[name](spark, snapshot_dir), SPECS[name], snapshot_dir)
 
+    # Side by side, which also shows that runs in one session do not disturb each other.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [rough_snapshot, str(data_dir / "sf0.001"), empty_snapshot]))
 
-@pytest.mark.parametrize("name", SPECS)
-def test_query_matches_its_statement_on_the_sample(spark, data_dir, name):
-    sample = str(data_dir / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, sample), SPECS[name], sample)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_snapshot, name):
-    result = QUERIES[name](spark, empty_snapshot)
-    if name in SPECS:
-        assert_matches_sql(result, SPECS[name], empty_snapshot)
-    else:
-        assert result.count() == 0
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SPECS.keys()))
+def test_a_query_without_a_statement_gives_no_rows_for_empty_tables(spark, empty_snapshot, name):
+    assert QUERIES[name](spark, empty_snapshot).count() == 0

@@ -88,6 +88,12 @@ def condense(events: DataFrame) -> DataFrame:
     )
 
 
+def incoherent_events(condensed: DataFrame) -> DataFrame:
+    """The incoherent events that `condense` was given, each as often as it occurred."""
+    rejected = condensed.where("reason_human IS NOT NULL")
+    return rejected.withColumn("events", F.expr("explode(sequence(1, events))")).drop("events")
+
+
 def audit_records(events: DataFrame) -> DataFrame:
     """The incoherent ones of dated events, with their reason and their times as UTC text."""
     return (

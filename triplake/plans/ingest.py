@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from triplake.functions.times import utc_date
 from triplake.operators.frames import named, stack
 from triplake.operators.gate import accepted_events, dead_letters, judge_requests
+from triplake.session import run_side_by_side
 from triplake.sources.folders import BronzeFolder, SchemaRejectFolder
 from triplake.sources.lake import Lake
 from triplake.sources.scratch import Scratch
@@ -31,8 +32,11 @@ def route(
         judged = scratch.keep(verdicts).withColumn("ingest_date", utc_date("received_at"))
         events = accepted_events(judged).withColumnRenamed("received_at", "ingested_at")
         envelopes = dead_letters(judged).withColumnRenamed("received_at", "rejected_at")
-        bronze.write(events, batch_id)
-        errors.write(envelopes, batch_id)
+        run_side_by_side(
+            verdicts.sparkSession,
+            lambda: bronze.write(events, batch_id),
+            lambda: errors.write(envelopes, batch_id),
+        )
 
 
 def issue_receipts(requests: DataFrame, lake: Lake, batch_id: str) -> DataFrame:

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from triplake.functions.measures import count_status, sum_if
 from triplake.functions.rules import DELAY_THRESHOLD, DELAYED
-from triplake.operators.events import audit_records, condense, read_times, to_silver
+from triplake.operators.events import (
+    audit_records,
+    condense,
+    incoherent_events,
+    read_times,
+    to_silver,
+)
 from triplake.operators.merge import Precedence
+from triplake.session import run_side_by_side
 from triplake.sources.files import Day
 from triplake.sources.folders import TemporalRejectFolder
 from triplake.sources.lake import Lake
@@ -85,17 +92,20 @@ def load(
         most_repeats = totals.pop("most_repeats")
         counts = LoadCounts(**totals)
 
-        if counts.temporal_rejected:
-            restored = condensed.where("reason_human IS NOT NULL").withColumn(
-                "repeat_no", F.expr("explode(sequence(1, events))")
-            )
-            # A flood of repeats is picked out of the input again instead, which stays parallel.
-            rejects = audit_records(restored if most_repeats <= MAX_RESTORED_REPEATS else events)
-            lake.temporal_rejects.write(rejects.hint("rebalance", "ingest_date"), batch_id)
-        if counts.events_read:
-            latest = condensed.where("reason_human IS NULL")
-            trips = to_silver(latest, settings.threshold, settings.processed_at)
-            lake.silver.merge(trips, precedence)
+        def store_rejects() -> None:
+            if counts.temporal_rejected:
+                # A flood of repeats is picked out of the input again, which stays parallel.
+                is_flood = most_repeats > MAX_RESTORED_REPEATS
+                rejects = audit_records(events if is_flood else incoherent_events(condensed))
+                lake.temporal_rejects.write(rejects.hint("rebalance", "ingest_date"), batch_id)
+
+        def merge_trips() -> None:
+            if counts.events_read:
+                latest = condensed.where("reason_human IS NULL")
+                trips = to_silver(latest, settings.threshold, settings.processed_at)
+                lake.silver.merge(trips, precedence)
+
+        run_side_by_side(lake.spark, store_rejects, merge_trips)
     log.info("loaded into %s: %s", lake.silver.name, counts)
     return counts
 
@@ -104,7 +114,7 @@ def control_totals(counts: LoadCounts, lake: Lake) -> ControlTotals:
     """Complete a load's counts with those of the table as it was written."""
     stored = (0, 0)
     if lake.silver.exists():
-        stored = lake.silver.read().agg(F.count("*"), count_status(DELAYED)).first()
+        stored = lake.silver.read_pinned().agg(F.count("*"), count_status(DELAYED)).first()
     totals = ControlTotals(**vars(counts), silver_rows=stored[0], delayed_trips=stored[1])
     log.info("control totals of %s: %s", lake.silver.name, totals)
     return totals

@@ -72,6 +72,6 @@ def repair_temporal_rejects(
     scratch = Scratch(lake.spark)
     trips = scratch.keep(to_silver(latest, settings.threshold, settings.processed_at))
     lake.silver.prepare()
-    changes = scratch.keep(winning_changes(trips, lake.silver.read(), Precedence.LATER_TIME))
+    changes = scratch.keep(winning_changes(trips, lake.silver.read_pinned(), Precedence.LATER_TIME))
     lake.silver.merge(changes.selectExpr(*SILVER_COLUMNS))
     return changes

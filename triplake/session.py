@@ -1,5 +1,9 @@
-"""Recommended session settings. The library itself works with any session."""
+"""Helpers around the Spark session. The library works with any session."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -25,3 +29,14 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts a shuffle: its measure of the work to expect."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run independent writes together, so that executors are not idle while one of them commits.
+
+    All steps have ended when this returns or raises the first step's error.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for run in runs:
+        run.result()

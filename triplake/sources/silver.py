@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplake.operators.frames import stack
 from triplake.operators.merge import Precedence, upsert, winning_changes
 from triplake.schema import SILVER, SILVER_COLUMNS
 from triplake.sources.scratch import Scratch
@@ -27,18 +28,18 @@ class SilverTable(DatedTable):
             self.overwrite_days(trips)
             return
 
-        stored = self.read()
-        changes = winning_changes(trips, stored, precedence)
-        dates = {
-            "entered": days_of("trip_date"),
-            "left": days_of("if(change_type = 'update', previous_date, trip_date)"),
-        }
+        stored = self.read_pinned()
         with Scratch(self.spark) as scratch:
             if precedence is Precedence.ALWAYS:
-                # Every trip wins, so only keys and dates need to be compared with the table.
-                days = to_days(*changes.agg(*dates.values()).first())
+                # Every trip wins, so only keys and dates need to be read from the table.
+                touching = stack(trips, stored.join(trips, "trip_id", "left_semi"))
+                days = to_days(*touching.agg(days_of("trip_date")).first())
             else:
-                changes, touched = scratch.keep_and_measure(changes, **dates)
+                changes, touched = scratch.keep_and_measure(
+                    winning_changes(trips, stored, precedence),
+                    entered=days_of("trip_date"),
+                    left=days_of("if(change_type = 'update', previous_date, trip_date)"),
+                )
                 trips, days = changes.selectExpr(*SILVER_COLUMNS), to_days(*touched.values())
 
             if days & stored_days:

@@ -66,7 +66,7 @@ class DatedTable:
         return files.partition_days(self.spark, self.location, self.date_column)
 
     def read(self) -> DataFrame:
-        """The table as of this session's last refresh or write."""
+        """The table as this session knows it. Other sessions' writes need a `refresh`."""
         self._check_ready()
         self._register()
         return self.spark.table(self.name).selectExpr(*self.schema.names)
@@ -92,13 +92,12 @@ class DatedTable:
         """Get ready to write: create the table if absent, and finish a rewrite that was stopped."""
         if not self.exists():
             files.create_json(self.spark, f"{self.location}/_schema.json", self.schema.jsonValue())
+        self._register()
         for folder in self._unfinished_rewrites():
             log.warning("finishing the stopped rewrite in %s; it can be removed afterwards", folder)
-            self._register()
             days = files.read_json(self.spark, f"{folder}/{_PLAN}")
             self.overwrite_days(self._staged(folder), days)
             files.create_json(self.spark, f"{folder}/{_FINISHED}", True)
-        self.refresh()
 
     def overwrite_days(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
         """Replace the dates that occur in `rows`, and empty those of `days` that do not.
