@@ -7,6 +7,7 @@ from triplake.functions.rules import DELAYED
 from triplake.functions.times import MICROS, MINUTE, period_no, utc_date
 from triplake.operators.frames import named, stack
 from triplake.operators.graph import earliest_arrivals, find_roots
+from triplake.operators.joins import join_groups
 from triplake.sources.scratch import Scratch
 
 
@@ -17,14 +18,14 @@ def likely_causes(trips: DataFrame, wait_minutes: int = 15) -> DataFrame:
     Arrivals and departures share one timeline, cut into periods of that length. An arrival also
     appears in the following period, so each period can be read on its own.
     """
-    wait = wait_minutes * MINUTE
+    wait, call = wait_minutes * MINUTE, ["operator", "station", "moment"]
     delayed = trips.where(f"delay_status = '{DELAYED}' AND actual_arrival > actual_departure")
     arrivals = (
         delayed.selectExpr(
             "trip_id", "operator", "destination_station_id AS station", "actual_arrival AS moment"
         )
         .dropna(subset=["operator", "station"])
-        .groupBy("operator", "station", "moment")
+        .groupBy(*call)
         .agg(F.expr("struct(moment, min(trip_id) AS trip_id) AS arrival"))
         .withColumn("shift", F.expr("explode(array(0, 1))"))
     )
@@ -34,12 +35,13 @@ def likely_causes(trips: DataFrame, wait_minutes: int = 15) -> DataFrame:
     period = period_no("moment", wait) + F.zeroifnull("shift")
     so_far = Window.partitionBy("operator", "station", period).orderBy("moment")
     just_arrived = f"unix_micros(moment) - unix_micros(last.moment) <= {wait * MICROS}"
-    return (
-        stack(arrivals, departures)
+    causes = (
+        stack(arrivals, departures.select(*call).distinct())
         .withColumn("last", F.max("arrival").over(so_far))
         .where("arrival IS NULL")
-        .selectExpr("trip_id", f"if({just_arrived}, last.trip_id, NULL) AS cause_trip_id")
+        .selectExpr(*call, f"if({just_arrived}, last.trip_id, NULL) AS cause_trip_id")
     )
+    return join_groups(departures, causes, call).select("trip_id", "cause_trip_id")
 
 
 def knock_on_chains(trips: DataFrame, wait_minutes: int = 15) -> DataFrame:

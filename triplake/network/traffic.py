@@ -8,6 +8,7 @@ from triplake.functions.rules import DELAYED
 from triplake.functions.times import DAY, HOUR, MICROS, MINUTE, period_no, period_start
 from triplake.operators.dominance import count_dominated
 from triplake.operators.frames import named
+from triplake.operators.joins import join_groups
 from triplake.operators.ordered import SlicedOrder, join_spans
 
 
@@ -87,27 +88,22 @@ def connections(trips: DataFrame, min_minutes: int = 5, max_minutes: int = 30) -
     after the scheduled arrival. It is missed if it really left less than `min_minutes` after the
     real arrival.
 
-    Arrivals and departures are never paired. The timetable is cut into periods as long as the
-    connection window, so each window is the end of one period and the start of the next. Mirroring
-    time in the first turns both parts into "up to this point" counts.
+    Arrivals and departures are never paired, and those with equal times are counted together. The
+    timetable is cut into periods as long as the connection window, so each window is the end of one
+    period and the start of the next. Mirroring time in the first turns both parts into counts "up
+    to this point".
     """
     change_time = min_minutes * MINUTE * MICROS
     width = (max_minutes - min_minutes) * MINUTE * MICROS
     if width <= 0:
         raise ValueError("max_minutes must be greater than min_minutes")
 
-    def in_both_directions(rows: DataFrame, micros: str, shift: int) -> DataFrame:
-        period, offset = f"({micros} - x) div {width}", f"pmod({micros}, {width})"
-        cells = f"stack(2, true, {period}, -x, false, {period} + {shift}, x)"
-        placed = rows.withColumn("x", F.expr(offset))
-        return placed.selectExpr(*rows.columns, f"{cells} AS (mirrored, period, x)")
-
     departures = trips.dropna(
         subset=["origin_station_id", "scheduled_departure", "actual_departure"]
     ).selectExpr(
         "origin_station_id AS station",
         "unix_micros(scheduled_departure) AS planned",
-        "unix_micros(actual_departure) AS y",
+        "unix_micros(actual_departure) AS actual",
     )
     wait = "unix_micros(scheduled_departure) - unix_micros(scheduled_arrival)"
     meets_itself = f"""origin_station_id = destination_station_id AND actual_departure IS NOT NULL
@@ -119,18 +115,29 @@ def connections(trips: DataFrame, min_minutes: int = 5, max_minutes: int = 30) -
         "trip_id",
         "destination_station_id AS station",
         f"unix_micros(scheduled_arrival) + {change_time} AS planned",
-        f"{ready} AS y",
+        f"{ready} AS actual",
         f"if({meets_itself}, 1, 0) AS itself",
         f"if({meets_itself} AND unix_micros(actual_departure) < {ready}, 1, 0) AS itself_missed",
     )
-    return count_dominated(
-        in_both_directions(departures, "planned", shift=0),
-        in_both_directions(arrivals, "planned", shift=1),
+
+    call = ["station", "planned", "actual"]
+    counts = count_dominated(
+        _in_both_directions(departures.groupBy(*call).agg(F.count("*").alias("weight")), width, 0),
+        _in_both_directions(arrivals.select(*call).distinct(), width, 1),
         cell=["station", "period", "mirrored"],
-        probe_key=["trip_id", "station", "itself", "itself_missed"],
-    ).selectExpr(
+        probe_key=call,
+    )
+    return join_groups(arrivals, counts, call).selectExpr(
         "trip_id",
         "station AS destination_station_id",
         "reached - itself AS connections",
         "dominated - itself_missed AS missed",
     )
+
+
+def _in_both_directions(calls: DataFrame, width: int, periods_ahead: int) -> DataFrame:
+    """Place each call mirrored in its own period, and unmirrored `periods_ahead` periods later."""
+    offset = f"pmod(planned, {width})"
+    period = f"(planned - {offset}) div {width}"
+    cells = f"stack(2, true, {period}, -{offset}, false, {period} + {periods_ahead}, {offset})"
+    return calls.selectExpr("*", f"{cells} AS (mirrored, period, x)", "actual AS y")

@@ -13,8 +13,9 @@ def count_dominated(
 ) -> DataFrame:
     """For each `probe_key`, count points that share a `cell` with one of its probes.
 
-    Points and probes have the non-null columns `x` and `y`. `reached` counts the points whose `x`
-    is at most the probe's; `dominated` counts those of them whose `y` is also below the probe's.
+    Points and probes have the non-null columns `x` and `y`, and a point counts `weight` times.
+    `reached` counts the points whose `x` is at most the probe's; `dominated` counts those of them
+    whose `y` is also below the probe's.
 
     `reached` is a running count in `x` order. For `dominated`, rows are ranked by `x` within their
     cell. One rank is below another exactly when, at the highest bit where they differ, it has the
@@ -23,12 +24,14 @@ def count_dominated(
     running count in `y` order finishes the job. The work is n log n, not n squared.
     """
     rows = stack(
-        points.withColumn("is_point", F.lit(True)), probes.withColumn("is_point", F.lit(False))
+        points.selectExpr("*", "true AS is_point"),
+        probes.selectExpr("*", "false AS is_point", "0L AS weight"),
     )
-    by_x = Window.partitionBy(*cell).orderBy("x", F.desc("is_point"))
+    whole_cell = Window.partitionBy(*cell)
+    by_x = whole_cell.orderBy("x", F.desc("is_point"))
     ranked = rows.withColumns(
-        {"rank": F.dense_rank().over(by_x) - 1, "reached": F.count_if("is_point").over(by_x)}
-    ).withColumn("last_probe", F.expr("max(if(is_point, 0, rank))").over(Window.partitionBy(*cell)))
+        {"rank": F.dense_rank().over(by_x) - 1, "reached": F.sum("weight").over(by_x)}
+    ).withColumn("last_probe", F.expr("max(if(is_point, 0, rank))").over(whole_cell))
 
     bits = "sequence(0, length(bin(last_probe)) - 1)"
     own_bits = f"filter({bits}, bit -> reached > 0 AND getbit(rank, bit) = if(is_point, 0, 1))"
@@ -39,7 +42,7 @@ def count_dominated(
     )
     by_y = Window.partitionBy(*cell, "bit", "higher_bits").orderBy("y", "is_point")
     return (
-        filed.withColumn("dominated", F.count_if("is_point").over(by_y))
+        filed.withColumn("dominated", F.sum("weight").over(by_y))
         .where("NOT is_point")
         .groupBy(*probe_key)
         .agg(

@@ -14,9 +14,13 @@ _BYTES_PER_HASHED_KEY = 64
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach to each row the columns of its group. As in `groupBy`, null keys are equal."""
+    """Attach to each row the columns of its group. As in `groupBy`, null keys are equal.
+
+    Both sides are shuffled afresh on a struct of the keys. That is the shape in which adaptive
+    execution can split a large group over many tasks.
+    """
     group = F.struct(*keys)
-    keyed_groups = groups.withColumn("_group", group).drop(*keys)
+    keyed_groups = groups.withColumn("_group", group).drop(*keys).hint("merge")
     return rows.withColumn("_group", group).join(keyed_groups, "_group").drop("_group")
 
 

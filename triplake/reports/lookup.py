@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators.events import coherent_events, recency, with_delay
 from triplake.operators.frames import named, stack
-from triplake.operators.joins import look_up, narrow_to_keys
+from triplake.operators.joins import join_groups, look_up, narrow_to_keys
 from triplake.operators.ordered import SlicedOrder
 from triplake.quality.trips import report_duplicates
 
@@ -37,15 +37,16 @@ def states_as_of(raw_events: DataFrame, lookups: DataFrame) -> DataFrame:
         .agg(*named(events=F.count("*"), event=F.max(recency())))
     )
     questions = lookups.selectExpr("trip_id", "requested_at AS moment", "lookup_id")
-    # Events have no lookup id and so come before the lookups of the same moment.
-    timeline = SlicedOrder(["trip_id"], ["moment", "lookup_id"])
-    answers = timeline.running(
-        stack(arrivals, questions),
+    moments = questions.selectExpr("trip_id", "moment", "true AS asked").distinct()
+    # `asked` is null for events, which puts them before the question of the same moment.
+    states = SlicedOrder(["trip_id"], ["moment", "asked"]).running(
+        stack(arrivals, moments),
         sums={"known_events": "events"},
         maxima={"latest": "event"},
-        keep="lookup_id IS NOT NULL",
+        keep="asked",
     )
-    return with_delay(answers.select("lookup_id", "known_events", "latest.*")).selectExpr(
+    answers = with_delay(states.select("trip_id", "moment", "known_events", "latest.*"))
+    return join_groups(questions, answers, ["trip_id", "moment"]).selectExpr(
         "lookup_id",
         "known_events",
         "event_timestamp",
