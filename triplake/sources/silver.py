@@ -28,15 +28,15 @@ class SilverTable(DatedTable):
             self.overwrite_days(trips)
             return
 
+        # Of the whole table only the keys are read; all else is confined to the dates found here.
         stored = self.read_pinned()
+        concerned = stack(trips, stored.join(trips, "trip_id", "left_semi"))
+        days = to_days(*concerned.agg(days_of("trip_date")).first())
+
         with Scratch(self.spark) as scratch:
-            if precedence is Precedence.ALWAYS:
-                # Every trip wins, so only keys and dates need to be read from the table.
-                touching = stack(trips, stored.join(trips, "trip_id", "left_semi"))
-                days = to_days(*touching.agg(days_of("trip_date")).first())
-            else:
+            if precedence is not Precedence.ALWAYS and days & stored_days:
                 changes, touched = scratch.keep_and_measure(
-                    winning_changes(trips, stored, precedence),
+                    winning_changes(trips, stored.where(on_days("trip_date", days)), precedence),
                     entered=days_of("trip_date"),
                     left=days_of("if(change_type = 'update', previous_date, trip_date)"),
                 )
