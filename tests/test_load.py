@@ -92,11 +92,13 @@ def test_files_of_one_multi_line_event_are_read_beside_json_lines(spark, lake):
     lake.bronze.write(bronze(spark, event("T1"), event("T2")).coalesce(1), "first")
     _write_event_file(lake, "a_b", json.dumps(payload("a/b"), indent=2))
     _write_event_file(lake, "x=1 100%", json.dumps(payload("x=1 100%"), indent=2))
+    Path(lake.bronze.location, "loose.json").write_text(json.dumps(payload("loose")))
 
     assert rows(lake.bronze.events(), "trip_id", "ingest_date") == [
         ("T1", DAY_2),
         ("T2", DAY_2),
         ("a/b", DAY_1),
+        ("loose", None),
         ("x=1 100%", DAY_1),
     ]
 

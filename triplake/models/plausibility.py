@@ -15,7 +15,6 @@ from triplake.operators.events import distinct_events
 from triplake.operators.frames import named
 from triplake.operators.ordered import SlicedOrder
 from triplake.operators.quantiles import percentile, with_places
-from triplake.schema import EVENT_FIELDS
 from triplake.sources.scratch import Scratch
 
 # An event is implausible if a signal lies this many normal ranges outside its normal range.
@@ -45,7 +44,6 @@ def signals(raw_events: DataFrame, stations: DataFrame) -> DataFrame:
     events = coherent.select(
         *_IDENTITY,
         *named(
-            tie_break=F.xxhash64(*EVENT_FIELDS),
             moment=F.coalesce("event_timestamp", "first_ingested_at"),
             lead=seconds_between("first_ingested_at", "event_timestamp"),
             hours_off_schedule=F.abs(since_due) / HOUR,
@@ -54,7 +52,7 @@ def signals(raw_events: DataFrame, stations: DataFrame) -> DataFrame:
         ),
     )
     places = stations.select("station_id", "lat", "lon")
-    timeline = SlicedOrder(["trip_id"], ["moment", "tie_break"])
+    timeline = SlicedOrder(["trip_id"], ["moment", *events.drop("moment").columns])
     linked = timeline.neighbours(
         with_station(events, places, "current_station_id", "place"), ["moment", "place"]
     )

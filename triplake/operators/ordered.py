@@ -20,6 +20,8 @@ from triplake.session import shuffle_partitions
 class SlicedOrder:
     """Rows in ascending `order` within `keys`.
 
+    Rows that differ must not tie, or a task that is recomputed could pick other rows as the ends.
+
     `slice_no` must never be null and never fall along the order. Without one, the first order
     column must be an instant. A day is then cut into about as many slices as there are shuffle
     partitions, each from a minute to an hour long, so one key can keep the whole cluster busy.

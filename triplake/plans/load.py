@@ -112,10 +112,10 @@ def load(
 
 def control_totals(counts: LoadCounts, lake: Lake) -> ControlTotals:
     """Complete a load's counts with those of the table as it was written."""
-    stored = (0, 0)
+    rows = delayed = 0
     if lake.silver.exists():
-        stored = lake.silver.read_pinned().agg(F.count("*"), count_status(DELAYED)).first()
-    totals = ControlTotals(**vars(counts), silver_rows=stored[0], delayed_trips=stored[1])
+        rows, delayed = lake.silver.read_pinned().agg(F.count("*"), count_status(DELAYED)).first()
+    totals = ControlTotals(**vars(counts), silver_rows=rows, delayed_trips=delayed)
     log.info("control totals of %s: %s", lake.silver.name, totals)
     return totals
 

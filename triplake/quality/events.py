@@ -85,7 +85,7 @@ def lateness(raw_events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     # Among rows ingested together the older come first, so only an earlier ingestion can overtake.
-    as_ingested = SlicedOrder(["trip_id"], ["ingested_at", "event_timestamp"])
+    as_ingested = SlicedOrder(["trip_id"], ["ingested_at", "event_timestamp", "operator"])
     lags = (
         as_ingested.running(arrivals, maxima={"newest": "event_timestamp"})
         .groupBy("operator", seconds_between("event_timestamp", "ingested_at").alias("lag"))

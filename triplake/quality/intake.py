@@ -95,9 +95,9 @@ def error_profile(envelopes: DataFrame) -> DataFrame:
     """Which fields and kinds of error fill the dead-letter folder, and their share of each day."""
     dated = envelopes.withColumn("reject_date", utc_date("rejected_at"))
     day_totals = dated.groupBy("reject_date").agg(F.count("*").alias("day_total"))
-    entries = "zip_with(errors.loc, errors.type, (loc, type) -> struct(get(loc, 0), type))"
+    entries = "array_distinct(zip_with(errors.loc, errors.type, (l, t) -> struct(get(l, 0), t)))"
     return (
-        dated.selectExpr("*", f"inline_outer(array_distinct({entries})) AS (field_name, error_type)")
+        dated.selectExpr("*", f"inline_outer({entries}) AS (field_name, error_type)")
         .groupBy("reject_date", "reason_code", "field_name", "error_type")
         .agg(F.count("*").alias("envelopes"))
         .join(day_totals, "reject_date")

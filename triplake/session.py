@@ -22,8 +22,8 @@ def session_builder(app_name: str = "triplake") -> SparkSession.Builder:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this machine's one JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

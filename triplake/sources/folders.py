@@ -80,8 +80,8 @@ class BronzeFolder(JsonFolder):
 
         Besides its own batches this reads folders `ingest_date=.../trip_id=...` in which every
         file is one event that may span several lines. The trip in such a folder's name is a lossy
-        spelling and is ignored, and the file's age stands in for `ingested_at`. A file that is not
-        valid JSON fails the read.
+        spelling and is ignored, and the file's age stands in for `ingested_at`. Files outside any
+        date folder are part of a full read only. A file that is not valid JSON fails the read.
         """
         lines, documents = (self._read_files(days, multi_line) for multi_line in (False, True))
         return lines.unionByName(documents)
@@ -100,9 +100,11 @@ class BronzeFolder(JsonFolder):
 
     def _read_files(self, days: Collection[Day] | None, multi_line: bool) -> DataFrame:
         """List all files of the dates, and read those inside trip folders or those outside."""
-        stored = files.partition_days(self.spark, self.location, "ingest_date")
-        chosen = stored if days is None else stored.intersection(days)
-        folders = [files.partition_folder(self.location, "ingest_date", day) for day in chosen]
+        if days is None:
+            folders = [self.location] if self.exists() else []
+        else:
+            stored = files.partition_days(self.spark, self.location, "ingest_date") & set(days)
+            folders = [files.partition_folder(self.location, "ingest_date", day) for day in stored]
         in_trip_folder = F.col("_metadata.file_path").rlike("/trip_id=[^/]*/[^/]+$")
         day = F.expr("left(substring_index(_metadata.file_path, '/ingest_date=', -1), 10)")
         stored_at = F.coalesce("ingested_at", "_metadata.file_modification_time")

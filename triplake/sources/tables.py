@@ -58,7 +58,7 @@ class DatedTable:
         self._staging = f"{location}/_staging"
 
     def exists(self) -> bool:
-        """Whether the table has been created, even if this session's catalog has yet to hear."""
+        """Whether the table has been created, by this application or by another."""
         return files.exists(self.spark, self.location)
 
     def stored_days(self) -> set[Day]:
@@ -78,6 +78,7 @@ class DatedTable:
     def read_pinned(self) -> DataFrame:
         """The newest state, listed once, so that every use of the frame reads the same files."""
         self._check_ready()
+        self.spark.catalog.refreshByPath(self.location)
         stored = self.spark.read.schema(self.schema).parquet(self.location)
         return stored.selectExpr(*self.schema.names)
 
