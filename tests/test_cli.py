@@ -80,6 +80,7 @@ def test_streams_take_each_file_once_from_requests_to_silver(spark, command, bod
     command("archive")
     assert lake.bronze.events().count() == lake.archive.read().count() == 4
     assert {alert["trip_id"] for alert in command("watch", "alerts")} == {"late", "first", "second"}
+    assert len(command("watch", "alerts", "--only-query")) == 3
     command("watch", "reject-rate", exit_code=2)
 
     command("export", f"{lake.root}/snapshot")

@@ -101,13 +101,15 @@ def _stream_load(spark: SparkSession, args: Namespace) -> Result:
 def _watch(spark: SparkSession, args: Namespace) -> Result:
     """Run a live view over Bronze or over arriving requests, and show it once it has caught up."""
     lake = _lake(spark, args)
+    view = (_EVENT_VIEWS | _REQUEST_VIEWS)[args.view](spark, lake.stream_folder(args.view))
+    if args.only_query:
+        return view.read()
     if args.view in _EVENT_VIEWS:
         arriving = lake.bronze.stream()
     elif args.requests:
         arriving = read_requests(spark.readStream, args.requests, args.format)
     else:
         raise ValueError(f"the view {args.view} needs a folder of requests")
-    view = (_EVENT_VIEWS | _REQUEST_VIEWS)[args.view](spark, lake.stream_folder(args.view))
     view.start(arriving, args.interval).awaitTermination()
     return view.read()
 
@@ -228,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("watch", _watch, lake, source, stream)
     sub.add_argument("view", choices=_EVENT_VIEWS | _REQUEST_VIEWS)
     sub.add_argument("requests", nargs="?")
+    sub.add_argument("--only-query", action="store_true", help="show a view that runs elsewhere")
     sub = command("load", _load, lake, rule)
     sub.add_argument("--incremental", action="store_true", help="only new ingest dates")
     sub = command("run", _run, lake, rule, source)

@@ -15,6 +15,8 @@ from triplake.functions.times import DAY, HOUR, MICROS, MINUTE, period_no
 from triplake.operators.frames import named
 from triplake.session import shuffle_partitions
 
+_WORKING_COLUMNS = ("_slice", "_place", "_lane", "_is_last")
+
 
 @dataclass(frozen=True)
 class SlicedOrder:
@@ -33,8 +35,7 @@ class SlicedOrder:
 
     def neighbours(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the structs `previous` and `next`: `columns` of the adjacent rows, or null."""
-        value, within = F.struct(*columns), self._within_slice()
-        across = self._across_slices(F.expr("previous IS NULL OR next IS NULL"))
+        value, within, across = F.struct(*columns), self._within_slice(), self._across_slices()
         return (
             self._sliced(rows)
             .withColumns(
@@ -44,13 +45,14 @@ class SlicedOrder:
                     "_place": F.row_number().over(within),
                 }
             )
+            .withColumn("_lane", _lane("previous IS NULL OR next IS NULL"))
             .withColumns(
                 {
                     "previous": F.coalesce("previous", F.lag(value).over(across)),
                     "next": F.coalesce("next", F.lead(value).over(across)),
                 }
             )
-            .drop("_slice", "_place")
+            .drop(*_WORKING_COLUMNS)
         )
 
     def running(
@@ -77,7 +79,7 @@ class SlicedOrder:
         )
 
         # The last row of each slice learns what the earlier slices add up to ...
-        across = self._across_slices(F.col("_is_last"))
+        across = self._across_slices()
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carried = (
@@ -93,6 +95,7 @@ class SlicedOrder:
 
         return (
             local.where(f"_is_last OR ({keep})")
+            .withColumn("_lane", _lane("_is_last"))
             .withColumns(carried)
             .withColumns(told)
             .where(keep)
@@ -100,7 +103,38 @@ class SlicedOrder:
                 {name: F.expr(f"{name} + nvl(_{name}_before, 0)") for name in sums}
                 | {name: F.greatest(name, f"_{name}_before") for name in maxima}
             )
-            .drop("_slice", "_place", "_is_last", *(f"_{name}_before" for name in sums | maxima))
+            .drop(*_WORKING_COLUMNS, *(f"_{name}_before" for name in sums | maxima))
+        )
+
+    def runs(self, rows: DataFrame, value: str, **measures: Column) -> DataFrame:
+        """Reduce each run of equal `value` to one piece per slice that it touches.
+
+        A piece has the keys, `value`, `measures`, the `run_no` of its run (from 1) and `start`, its
+        first position. The last piece of a run also has `next_start`, where the next run begins.
+        """
+        within, slice_keys = self._within_slice(), [*self.keys, "_slice"]
+        changed = ~F.equal_null(F.struct(value), F.lag(F.struct(value)).over(within))
+        piece_order = Window.partitionBy(*slice_keys).orderBy("_place")
+        pieces = (
+            self._sliced(rows)
+            .withColumn("_changed", changed)
+            .withColumn("_place", F.count_if("_changed").over(within))
+            .groupBy(*slice_keys, "_place", value)
+            .agg(*named(start=F.min(self.order[0]), **measures))
+            .withColumn("next_start", F.lead("start").over(piece_order))
+        )
+
+        # Only the first piece of a slice can continue a run. It then numbers the others.
+        across = self._across_slices()
+        opens = ~F.equal_null(F.struct(value), F.lag(F.struct(value)).over(across))
+        closes = ~F.equal_null(value, F.lead(value).over(across))
+        return (
+            pieces.withColumn("_lane", _lane("_place = 1 OR next_start IS NULL"))
+            .withColumns({"_opens": opens, "_beyond": F.when(closes, F.lead("start").over(across))})
+            .withColumn("_no", F.expr("sum(if(_place = 1, int(_opens), _place - 1))").over(across))
+            .withColumn("run_no", F.first("_no").over(piece_order) + F.col("_place") - 1)
+            .withColumn("next_start", F.coalesce("next_start", "_beyond"))
+            .select(*self.keys, value, "run_no", "start", "next_start", *measures)
         )
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
@@ -112,10 +146,13 @@ class SlicedOrder:
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 
-    def _across_slices(self, is_end: Column) -> WindowSpec:
-        """One group per key for the rows at the ends of slices; other rows stay in their slice."""
-        lane = F.when(~is_end, F.col("_slice"))
-        return Window.partitionBy(*self.keys, lane).orderBy("_slice", "_place")
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, "_lane").orderBy("_slice", "_place")
+
+
+def _lane(is_end: str) -> Column:
+    """One group per key for the rows at the ends of slices; other rows stay in their slice."""
+    return F.expr(f"if({is_end}, NULL, _slice)")
 
 
 def join_spans(

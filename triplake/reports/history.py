@@ -19,26 +19,15 @@ from triplake.operators.frames import named
 def status_periods(raw_events: DataFrame) -> DataFrame:
     """Each trip's successive delay statuses, with the period in which each held."""
     reports = with_delay(one_event_per_instant(coherent_events(raw_events)))
-    linked = TRIP_TIMELINE.neighbours(
-        reports.select("trip_id", "event_timestamp", "delay_minutes", "delay_status"),
-        ["event_timestamp", "delay_status"],
+    pieces = TRIP_TIMELINE.runs(
+        reports, "delay_status", reports=F.count("*"), worst=F.max("delay_minutes")
     )
-    marked = linked.withColumns(
-        {
-            "opens_period": F.expr("if(previous.delay_status = delay_status, 0, 1)"),
-            "ends_at": F.expr("if(next.delay_status != delay_status, next.event_timestamp, NULL)"),
-        }
-    ).drop("previous", "next")
-    return (
-        TRIP_TIMELINE.running(marked, sums={"periods": "opens_period"})
-        .groupBy("trip_id", F.expr("CAST(periods AS INT) AS version_no"), "delay_status")
-        .agg(
-            *named(
-                valid_from=F.min("event_timestamp"),
-                valid_to=F.max("ends_at"),
-                reports=F.count("*"),
-                max_delay_minutes=F.max("delay_minutes"),
-            )
+    return pieces.groupBy("trip_id", F.expr("int(run_no) AS version_no"), "delay_status").agg(
+        *named(
+            valid_from=F.min("start"),
+            valid_to=F.max("next_start"),
+            reports=F.sum("reports"),
+            max_delay_minutes=F.max("worst"),
         )
     )
 
