@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from triplake.functions.rules import DELAYED, ON_TIME, UNKNOWN
 
 STATUS_COLUMNS = {"delayed_trips": DELAYED, "on_time_trips": ON_TIME, "unknown_trips": UNKNOWN}
-DELAY_HUNDREDTHS = "CAST(rint(delay_minutes * 100) AS BIGINT)"
+_DELAY_HUNDREDTHS = "CAST(rint(delay_minutes * 100) AS BIGINT)"
 
 
 def mean_of_hundredths(total: str, count: str) -> Column:
@@ -26,7 +26,7 @@ def percentage(part: str, whole: str) -> Column:
 
 def mean_delay() -> Column:
     """The mean of a group's known delays, early trains included."""
-    return mean_of_hundredths(f"sum({DELAY_HUNDREDTHS})", "count(delay_minutes)")
+    return mean_of_hundredths(f"sum({_DELAY_HUNDREDTHS})", "count(delay_minutes)")
 
 
 def on_time_pct() -> Column:
@@ -44,6 +44,22 @@ def status_counts() -> list[Column]:
     return [count_status(status).alias(name) for name, status in STATUS_COLUMNS.items()]
 
 
+def tallies() -> list[Column]:
+    """Counts and sums of a group that can be added up again into the figures of larger groups."""
+    return [
+        F.count("*").alias("total"),
+        count_status(DELAYED).alias("delayed"),
+        count_status(ON_TIME).alias("on_time"),
+        F.expr(f"sum({_DELAY_HUNDREDTHS}) AS hundredths"),
+        F.count("delay_minutes").alias("known"),
+    ]
+
+
+def mean_delay_of_tallies() -> Column:
+    """Like `mean_delay`, for a group of rows that hold `tallies`."""
+    return mean_of_hundredths("sum(hundredths)", "sum(known)")
+
+
 def sum_if(condition: str, amount: str) -> Column:
     """The sum of `amount` over a group's rows that meet the condition, 0 if there are none."""
     return F.expr(f"coalesce(sum(CASE WHEN {condition} THEN {amount} END), 0)")

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from triplake.functions import rules
 from triplake.functions.measures import (
-    DELAY_HUNDREDTHS,
     count_status,
     mean_delay,
-    mean_of_hundredths,
+    mean_delay_of_tallies,
     on_time_pct,
     percentage,
     sum_if,
+    tallies,
 )
 from triplake.functions.times import utc_hour, utc_weekday
 from triplake.operators.frames import named
@@ -27,21 +27,13 @@ def cube(trips: DataFrame) -> DataFrame:
     cells = (
         trips.withColumn("week_start", F.expr("date_sub(trip_date, weekday(trip_date))"))
         .groupBy(*dimensions)
-        .agg(
-            *named(
-                total=F.count("*"),
-                delayed=count_status(rules.DELAYED),
-                on_time=count_status(rules.ON_TIME),
-                hundredths=F.expr(f"sum({DELAY_HUNDREDTHS})"),
-                known=F.count("delay_minutes"),
-            )
-        )
+        .agg(*tallies())
     )
     figures = {
         "trips": F.sum("total"),
         "delayed_trips": F.sum("delayed"),
         "on_time_pct": percentage("sum(on_time)", "sum(total)"),
-        "avg_delay_minutes": mean_of_hundredths("sum(hundredths)", "sum(known)"),
+        "avg_delay_minutes": mean_delay_of_tallies(),
     }
     return (
         cells.cube(*dimensions)

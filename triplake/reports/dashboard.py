@@ -34,7 +34,8 @@ class Layer(Protocol):
 def panels(silver: StoredTrips) -> DataFrame:
     """All four panels as `panel`, `item` and `amount`, from one listing of the newest Silver."""
     silver.refresh()
-    trips = silver.read_pinned()
+    # No panel shows station names, so they are not read.
+    trips = silver.read_pinned().withColumn("current_station_name", F.lit(""))
     items = {
         "kpi": punctuality.kpis(trips).unpivot([], list(KPI_ITEMS), "item", "amount"),
         "bands": punctuality.delay_bands(trips),

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.measures import count_status, mean_delay, on_time_pct, status_counts
-from triplake.functions.rules import DELAY_THRESHOLD, DELAYED, band_label, band_no
+from triplake.functions.measures import (
+    mean_delay,
+    mean_delay_of_tallies,
+    on_time_pct,
+    status_counts,
+    tallies,
+)
+from triplake.functions.rules import DELAY_THRESHOLD, band_label, band_no
 from triplake.operators.frames import named
 from triplake.operators.ranking import check_limit, ranked, top, top_per_group
 
@@ -76,12 +82,14 @@ def worst_trips_per_station(trips: DataFrame, limit: int = 3) -> DataFrame:
 def stations_by_delay(trips: DataFrame, limit: int = 20) -> DataFrame:
     """Stations by the mean delay of the trips last reported there, worst first."""
     check_limit(limit, MAX_LISTED_STATIONS)
-    stations = trips.groupBy("current_station_id").agg(
+    # The minimum of a text makes Spark sort its input, so it is taken over spellings, not trips.
+    spellings = trips.groupBy("current_station_id", "current_station_name").agg(*tallies())
+    stations = spellings.groupBy("current_station_id").agg(
         *named(
             station_name=F.min("current_station_name"),
-            trips=F.count("*"),
-            avg_delay_minutes=mean_delay(),
-            delayed=count_status(DELAYED),
+            trips=F.sum("total"),
+            avg_delay_minutes=mean_delay_of_tallies(),
+            delayed=F.sum("delayed"),
         )
     )
     return top(stations, limit, F.desc_nulls_last("avg_delay_minutes"), "current_station_id")
