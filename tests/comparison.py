@@ -7,15 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.builders import SNAPSHOT_SCHEMAS
-
 
 def run_sql(statement: str, snapshot_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SNAPSHOT_SCHEMAS:
-            path = Path(snapshot_dir, f"{table}.parquet")
+        for path in Path(snapshot_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(pattern)).create_view(table)
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

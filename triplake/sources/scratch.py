@@ -46,6 +46,9 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
