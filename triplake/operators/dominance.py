@@ -40,9 +40,12 @@ def count_dominated(
         .selectExpr("*", f"posexplode_outer({own_bits}) AS (copy_no, bit)")
         .withColumn("higher_bits", F.expr("shiftright(rank, bit + 1)"))
     )
-    by_y = Window.partitionBy(*cell, "bit", "higher_bits").orderBy("y", "is_point")
+    file = [*cell, "bit", "higher_bits"]
+    by_y = Window.partitionBy(*file).orderBy("y", "is_point")
     return (
-        filed.withColumn("dominated", F.sum("weight").over(by_y))
+        # Without this, all files of a busy cell would stay in the task that ranked it.
+        filed.repartition(*file)
+        .withColumn("dominated", F.sum("weight").over(by_y))
         .where("NOT is_point")
         .groupBy(*probe_key)
         .agg(

@@ -1,7 +1,9 @@
 """Helpers around the Spark session. The library works with any session."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,12 +33,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+def run_side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent writes together, so that executors are not idle while one of them commits.
 
-    All steps have ended when this returns or raises the first step's error.
+    All steps have ended when this returns their results or raises the first step's error.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for run in runs:
-        run.result()
+    return [run.result() for run in runs]
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a `with` block, those settings that the user has left open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -3,6 +3,8 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from typing import Any, Self
 
@@ -67,3 +69,29 @@ class Scratch:
         """Like `keep`, and aggregate `measures` over the rows while they are written."""
         observation = Observation()
         return self.keep(rows.observe(observation, *named(**measures))), observation.get
+
+
+class Succession:
+    """Results of which each replaces the one before it, as in an iteration."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._held: Scratch | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like `Scratch.keep`. The previous result is then removed."""
+        with self._next() as scratch:
+            return scratch.keep(rows)
+
+    def keep_and_measure(
+        self, rows: DataFrame, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        with self._next() as scratch:
+            return scratch.keep_and_measure(rows, **measures)
+
+    @contextmanager
+    def _next(self) -> Iterator[Scratch]:
+        previous, self._held = self._held, Scratch(self._spark)
+        yield self._held
+        if previous:
+            previous.remove()
