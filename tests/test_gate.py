@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests import plain_gate
 from tests.builders import ABSENT, at, payload, records, requests, rows
+from triplake.operators import odd_json, payloads
 from triplake.operators.gate import dead_letters, judge_requests
 from triplake.quality.intake import element_inventory, field_errors
 from triplake.schema import EVENT_FIELDS
@@ -135,6 +136,48 @@ def test_of_a_repeated_key_the_last_counts(spark):
     ]
 
 
+# Items beyond the limits of Spark's parser, or that it would alter.
+EXTREME_ITEMS = {
+    "long number": "1" * 1001,
+    "long key": json.dumps({"k" * 60_000: 1}),
+    "deep list": "[" * 1000 + "]" * 1000,
+    "very deep object": '{"a": [' * 20_000 + '"]}"' + "]}" * 20_000,
+    "infinite": '{"x": -1e999}',
+    "long count": json.dumps(payload(passengers_count=10**40 + 1)),
+    "long fraction": "0." + "123456789" * 5,
+    "half a pair": r'["\ud83d", "\\ud83d\ude00"]',
+}
+
+
+@pytest.mark.parametrize("item", EXTREME_ITEMS.values(), ids=EXTREME_ITEMS)
+def test_an_extreme_item_keeps_its_text_and_spoils_nothing_else(spark, item):
+    valid = json.dumps(payload())
+    sent = requests(spark, f"[{valid}, {item} ]", f'{valid[:-1]}, "x": {item}}}', f"[{item},]")
+    assert rows(judge_requests(sent), "request_id", "element_no", "original_payload") == [
+        (0, 0, None),
+        (0, 1, item),
+        (1, 0, None),
+        (2, 0, f"[{item},]"),
+    ]
+
+
+def test_a_flaw_deep_inside_still_breaks_the_whole_body(spark):
+    bodies = [f"[{{}}, {'[' * 2000}{flaw}{']' * 2000}]" for flaw in ("1 2", "}", "[", '"', "1]")]
+    assert rows(judge_requests(requests(spark, *bodies)), "original_payload") == sorted(zip(bodies))
+
+
+def test_ordinary_bodies_never_reach_python_and_no_setting_changes(spark, monkeypatch):
+    def refuse_any_text(texts, split_lists):
+        if texts.null_count < len(texts):
+            raise AssertionError(texts)
+        return odd_json.read_pieces(texts, split_lists)
+
+    monkeypatch.setattr(payloads, "read_pieces", refuse_any_text)
+    ordinary = [payload("🙂", event_id="4e5", passengers_count=2**63), 0.5, [[]]]
+    assert len(rows(judge_requests(requests(spark, ordinary, payload(), None, [])))) == 5
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 _time_texts = st.from_regex(
     r"(0000|0001|1969|2026|9999)-(02|12|13)-(01|29|31)"
     r"([Tt ](00|23|24):(00|59|60)(:(00|59|60)(\.[0-9]{0,9})?)?"
@@ -156,15 +199,16 @@ _changes = st.dictionaries(_keys, _values | st.just(ABSENT), max_size=2)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(_changes, min_size=100, max_size=100))
-def test_the_gate_agrees_with_the_contract_in_plain_python(spark, changes):
-    body = json.dumps([payload(**change) for change in changes], ensure_ascii=False)
+@given(changes=st.lists(_changes, min_size=100, max_size=100))
+@pytest.mark.parametrize("last_item", [0, 1e300], ids=["ordinary", "odd"])
+def test_the_gate_agrees_with_the_contract_in_plain_python(spark, last_item, changes):
+    body = json.dumps([*(payload(**change) for change in changes), last_item], ensure_ascii=False)
     verdicts = records(judge_requests(requests(spark, body)).orderBy("element_no"))
     for element, verdict in zip(plain_gate.elements_of(body), verdicts, strict=True):
         reason, failed, event = plain_gate.judge(element)
         assert verdict["reason_code"] == reason, element
         if reason:
-            assert [error["loc"][0] for error in verdict["errors"]] == failed
+            assert [error["loc"][0] for error in verdict["errors"] or []] == (failed or [])
             assert plain_gate.parse(verdict["original_payload"]) == element
         else:
             assert {name: verdict[name] for name in EVENT_FIELDS} == event

@@ -1,7 +1,7 @@
 """The contract gate: judge every JSON element against the event contract.
 
-The gate is a projection. It never shuffles, never calls Python and never fails on bad input, and
-it works the same on a batch and on a stream.
+The gate is a projection. It never shuffles and never fails on bad input, and it works the same on a
+batch and on a stream.
 """
 
 from collections.abc import Mapping
@@ -39,7 +39,7 @@ def judge_requests(requests: DataFrame, keep_empty_lists: bool = False) -> DataF
 
 
 def validate(elements: DataFrame, repairs: Mapping[str, Column] | None = None) -> DataFrame:
-    """Replace the columns `element` and `whole_body` by the verdict on the element.
+    """Replace the columns `element` and `own_text` by the verdict on the element.
 
     A valid event has a null `reason_code` and its 15 fields in normal form. A refused element has
     its `reason_code`, its text as `original_payload` and, if it is an object, `errors`: one entry
@@ -66,10 +66,10 @@ def validate(elements: DataFrame, repairs: Mapping[str, Column] | None = None) -
                       WHEN coalesce({any_error}) IS NOT NULL THEN '{SCHEMA_FAILED}' END"""
     entries = ", ".join(_error_entry(name) for name in EVENT_FIELDS)
     verdicts = rows.withColumn("reason_code", F.expr(reason)).selectExpr(
-        *(name for name in elements.columns if name not in ("element", "whole_body")),
+        *(name for name in elements.columns if name not in ("element", "own_text")),
         "reason_code",
         f"if(reason_code = '{SCHEMA_FAILED}', array_compact(array({entries})), NULL) AS errors",
-        "if(reason_code IS NULL, NULL, nvl(whole_body, to_json(element))) AS original_payload",
+        "if(reason_code IS NULL, NULL, nvl(own_text, to_json(element))) AS original_payload",
         *EVENT_FIELDS,
     )
     return computed_once(verdicts, ["reason_code", "errors", "original_payload", *EVENT_FIELDS])

@@ -1,14 +1,22 @@
 """Turn raw request bodies into JSON elements, held as Spark variants."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.operators.frames import computed_once
+from triplake.operators.odd_json import read_pieces
 
 # JSON types by the first three letters of the SQL type that Spark gives a variant.
 _JSON_TYPES = """map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
                      'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object')"""
 
+# A number with an exponent or over 38 digits, or half of a surrogate pair.
+_MAY_BE_ALTERED = (
+    r"\d(?:[\d.]{38}|[eE][+-]?\d++\s*+[,\]}])"
+    r"|\\u[dD](?:[89abAB]..(?!\\u[dD][c-fC-F])|(?<![^\\]\\u[dD][89abAB]..\\u[dD])[c-fC-F])"
+)
+
 # True for exactly one row of each request, provided that empty lists are kept.
 OPENS_REQUEST = "nvl(element_no, 0) = 0"
 
@@ -27,19 +35,11 @@ def string_member(value: str, key: str) -> Column:
 def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add the column `name`: the variant that the column `text` spells, null if it is not JSON.
 
-    Of a repeated key the last counts; this switches that behaviour on for the session. Spark's
-    parser ignores whatever follows the first value, so the text is parsed as the first item of a
-    list whose second item is the text's hash. Only text that is exactly one value leaves the hash
-    in second place.
+    Of a repeated key the last counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = F.expr(f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')")
-    value = F.expr(
-        f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'BIGINT') = xxhash64({text})
-                 THEN variant_get(_sealed, '$[0]') END"""
-    )
-    parsed = rows.withColumn("_sealed", sealed).withColumn(name, value).drop("_sealed")
-    return computed_once(parsed, [name])
+    pieces = _odd_pieces(F.when(F.isnull("_parsed"), F.col(text)), split_lists=False)
+    value = F.coalesce("_parsed", F.try_parse_json(pieces[0]["stand_in"]))
+    return computed_once(_parsed(rows, text).withColumn(name, value).drop("_parsed"), [name])
 
 
 def split_elements(requests: DataFrame, keep_empty_lists: bool = False) -> DataFrame:
@@ -47,19 +47,48 @@ def split_elements(requests: DataFrame, keep_empty_lists: bool = False) -> DataF
 
     A JSON list has one element per item, one level deep. Any other body is one element, even if
     it is null or broken. In place of `body` come `element_no` (from 0), the variant `element` and
-    `whole_body`, the body's text if it is not a list. With `keep_empty_lists`, a request without
-    elements leaves one row whose `element_no` is null.
+    `own_text`: the element as it was sent, or null where the variant holds a list's item exactly.
+    With `keep_empty_lists`, a request without elements leaves one row whose `element_no` is null.
+
+    Only bodies that Spark's parser refuses or might alter are passed to Python.
     """
     carried = [name for name in requests.columns if name != "body"]
+    is_odd = F.isnull("_parsed") | (F.isnotnull("items") & F.col("body").rlike(_MAY_BE_ALTERED))
+    stand_ins = "transform(odd.stand_in, text -> try_parse_json(text))"
+    values = f"coalesce({stand_ins}, items, array(_parsed))"
+    # A list's text is dropped before the split, or each of its items would carry a copy.
+    texts = "coalesce(odd.own_text, array(if(items IS NULL, body, NULL)))"
     elements = (
-        with_json(requests, "document", "body")
-        .withColumn("items", F.expr("try_cast(document AS ARRAY<VARIANT>)"))
-        # A list's text is dropped before the split, or each of its items would carry a copy.
-        .withColumn("whole_body", F.expr("if(items IS NULL, body, NULL)"))
-        .selectExpr(
-            *carried,
-            "posexplode_outer(coalesce(items, array(document))) AS (element_no, element)",
-            "whole_body",
-        )
+        _parsed(requests, "body")
+        .withColumn("items", F.expr("try_cast(_parsed AS ARRAY<VARIANT>)"))
+        .withColumn("odd", _odd_pieces(F.when(is_odd, F.col("body")), split_lists=True))
+        .selectExpr(*carried, f"{values} AS element", f"{texts} AS own_text")
+        .withColumn("own_text", F.slice("own_text", 1, F.size("element")))
+        .select(*carried, F.posexplode_outer(F.arrays_zip("element", "own_text")))
+        .selectExpr(*carried, "pos AS element_no", "col.*")
     )
     return elements if keep_empty_lists else elements.where("element_no IS NOT NULL")
+
+
+def _parsed(rows: DataFrame, text: str) -> DataFrame:
+    """Add `_parsed`: what Spark's parser makes of the column `text`, or null.
+
+    That parser ignores whatever follows the first value, so the text is parsed as the first item of
+    a list whose second item is the text's hash. Only text that is exactly one value leaves the hash
+    in second place.
+    """
+    sealed = F.expr(f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')")
+    value = F.expr(
+        f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'BIGINT') = xxhash64({text})
+                 THEN variant_get(_sealed, '$[0]') END"""
+    )
+    parsed = rows.withColumn("_sealed", sealed).withColumn("_parsed", value).drop("_sealed")
+    return computed_once(parsed, ["_parsed"])
+
+
+def _odd_pieces(text: Column, split_lists: bool) -> Column:
+    @F.arrow_udf("array<struct<own_text: string, stand_in: string>>")
+    def read_odd_json(texts: pa.Array) -> pa.Array:
+        return read_pieces(texts, split_lists)
+
+    return read_odd_json(text)

@@ -17,7 +17,7 @@ def element_inventory(requests: DataFrame) -> DataFrame:
     return split_elements(requests).select(
         "request_id",
         "element_no",
-        *named(json_type=json_type("element"), payload=F.expr("nvl(whole_body, to_json(element))")),
+        *named(json_type=json_type("element"), payload=F.expr("nvl(own_text, to_json(element))")),
     )
 
 
