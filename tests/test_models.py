@@ -4,6 +4,7 @@ import json
 import math
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,9 +35,16 @@ def test_a_model_beats_its_baseline_without_seeing_the_outcomes(
     trips, tmp_path, model, share, outcome, changed
 ):
     scored = model.backtest(trips, HOLD_OUT_FROM, str(tmp_path / "real"))
-    quality = json.loads((tmp_path / "real" / "quality.json").read_text())
-    assert quality["model_error"] <= share * quality["baseline_error"]
-    assert quality.get("area_under_roc", 1) >= 0.58
+    known = scored.toPandas().iloc[:, -2:].dropna().astype(float).to_numpy()
+    real, estimated = known[known[:, 0] <= passengers.MAX_PASSENGERS].T
+    if model is delay_risk:
+        error, baseline = np.mean((real - estimated) ** 2), real.var()
+        assert np.mean(estimated[real == 1][:, None] > estimated[real == 0]) >= 0.58
+    else:
+        error, baseline = np.mean(abs(real - estimated)), np.mean(abs(real - np.median(real)))
+    assert error <= share * baseline
+    reported = json.loads((tmp_path / "real" / "quality.json").read_text())
+    assert reported["model_error"] == pytest.approx(error)
 
     held_out = F.col("scheduled_departure") >= F.lit(HOLD_OUT_FROM)
     altered = trips.withColumn(outcome, F.when(held_out, F.expr(changed)).otherwise(F.col(outcome)))
@@ -97,7 +105,20 @@ def test_the_forecast_is_close_and_ignores_the_days_it_forecasts(spark, data_dir
     assert trips_error <= 0.15 and pct_error <= 1.1
 
 
-def test_planted_oddities_are_the_only_implausible_events(spark):
+def test_a_history_that_lies_further_back_gives_the_same_forecast(trips):
+    past = trips.where(F.col("trip_date") < F.lit(FORECAST_FROM))
+    moved = past.withColumn("trip_date", F.date_sub("trip_date", 42))
+    assert rows(forecast_days(moved, FORECAST_FROM)) == rows(forecast_days(past, FORECAST_FROM))
+
+
+def test_an_operator_with_only_old_trips_is_still_expected(spark):
+    days = {"Old": FORECAST_FROM - timedelta(days=119), "New": FORECAST_FROM - timedelta(days=7)}
+    stored = silver(spark, *(trip(operator=name, trip_date=day) for name, day in days.items()))
+    forecast = forecast_days(stored, FORECAST_FROM, days=1, half_life_days=56)
+    assert rows(forecast, "operator", "forecast_trips") == [("New", 0.8), ("Old", 0.2)]
+
+
+def test_planted_oddities_are_the_only_implausible_events(spark, tmp_path):
     def report(trip_id, minutes=0, **changes):
         sent = at("10:00") + timedelta(minutes=minutes)
         usual = {"event_timestamp": sent, "ingested_at": sent, "passengers_count": 80 + minutes}
@@ -117,11 +138,14 @@ def test_planted_oddities_are_the_only_implausible_events(spark):
     catalogue = ({"station_id": name, "lat": lat, "lon": 0.0} for name, lat in places.items())
     stations = frame(spark, STATION, catalogue)
 
-    scores = score_events(bronze(spark, *normal, *odd), stations)
-    flagged = rows(scores.where("implausible"), "event_id", "reason")
-    assert flagged == [(reason, reason) for reason in sorted(planted)]
+    # The second time, what is normal can only come from the saved ranges.
+    for usual in (normal, normal[::60]):
+        scores = score_events(bronze(spark, *usual, *odd), stations, str(tmp_path))
+        flagged = rows(scores.where("implausible"), "event_id", "reason")
+        assert flagged == [(reason, reason) for reason in sorted(planted)]
 
 
-def test_every_rough_event_gets_a_finite_score(spark, rough_snapshot):
-    scores = rows(queries.implausible_event_scores(spark, rough_snapshot), "score")
-    assert scores and all(math.isfinite(score) and score >= 0 for (score,) in scores)
+def test_every_rough_event_gets_a_key_and_a_finite_score(spark, rough_snapshot):
+    scores = rows(queries.implausible_event_scores(spark, rough_snapshot), "event_key", "score")
+    assert len(dict(scores)) == len(scores) > 0
+    assert all(math.isfinite(score) and score >= 0 for _, score in scores)

@@ -1,30 +1,34 @@
 """Linear models in which each operator, service, route and time of day adds its own effect.
 
-Features are hashed, so a model has a fixed size however many services exist, unseen values need no
-special case, and scoring needs no join. Trips with equal features are merged before fitting, so
-the solver iterates over the timetable rather than over the whole history.
+Features are hashed, so unseen values need no special case and scoring needs no join. Every feature
+has columns of its own, as many as its number of values calls for, and that width is saved with the
+model. Trips with equal features are merged before fitting, so the solver iterates over the
+timetable rather than over the whole history.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.times import utc_hour, utc_weekday
 from triplake.operators.frames import named, stack
+from triplake.schema import record
 from triplake.sources import files
 from triplake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 TIMETABLE_FEATURES = ("operator", "service", "train_class", "route", "hour", "weekday")
-_HASH_BUCKETS = 1 << 16
-_SOLVER = {"maxIter": 15, "standardization": False, "weightCol": "weight"}
+_LEAST_WIDTH = 1 << 12
+# The solver stops when the loss has settled. The limit only ends a fit that never does.
+_SOLVER = {"tol": 1e-4, "maxIter": 1000, "standardization": False, "weightCol": "weight"}
 
 
 def with_timetable_features(trips: DataFrame) -> DataFrame:
@@ -44,13 +48,20 @@ class EffectsModel:
     """A model of the column `label`, stored in `folder`: an amount, or if `binary` a probability.
 
     The greater `shrinkage`, the more examples a feature value needs before its effect counts.
+    With `buckets_per_value`, the share of values that collide is the same at any size.
     """
 
     def __init__(
-        self, folder: str, features: Sequence[str], shrinkage: float, binary: bool = False
+        self,
+        folder: str,
+        features: Sequence[str],
+        shrinkage: float,
+        binary: bool = False,
+        buckets_per_value: int = 16,
     ) -> None:
         self.location, self.features = f"{folder}/model", list(features)
-        self.shrinkage, self.binary = shrinkage, binary
+        self.shrinkage, self.binary, self.buckets_per_value = shrinkage, binary, buckets_per_value
+        self._saved_widths = f"{folder}/hash_widths.json"
 
     def fit(self, examples: DataFrame) -> None:
         """Learn from labelled examples and save the result. An earlier model is never replaced."""
@@ -66,10 +77,18 @@ class EffectsModel:
         prior = labels.selectExpr("id AS label", "1e-3 AS weight")
 
         with Scratch(spark) as scratch:
-            stored, totals = scratch.keep_and_measure(stack(cells, prior), weight=F.sum("weight"))
+            values = {name: F.approx_count_distinct(name) for name in self.features}
+            stored, totals = scratch.keep_and_measure(
+                stack(cells, prior), weight=F.sum("weight"), **values
+            )
+            widths = {name: _LEAST_WIDTH + self.buckets_per_value * totals[name] for name in values}
             solver = LogisticRegression if self.binary else LinearRegression
             penalty = self.shrinkage / totals["weight"]
-            solver(regParam=penalty, **_SOLVER).fit(self._hashed(stored)).save(self.location)
+            model = solver(regParam=penalty, **_SOLVER).fit(_hashed(stored, widths))
+            if model.summary.totalIterations >= _SOLVER["maxIter"]:
+                log.warning("the model for %s has not converged", self.location)
+            model.save(self.location)
+        files.create_json(spark, self._saved_widths, widths)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the saved model's `estimate` of the label."""
@@ -78,11 +97,23 @@ class EffectsModel:
             estimate = vector_to_array("probability")[1]
         else:
             model, estimate = LinearRegressionModel.load(self.location), F.col("prediction")
-        return model.transform(self._hashed(rows)).select(*rows.columns, estimate.alias("estimate"))
+        widths = files.read_json(rows.sparkSession, self._saved_widths)
+        scored = model.transform(_hashed(rows, widths))
+        return scored.select(*rows.columns, estimate.alias("estimate"))
+
 
-    def _hashed(self, rows: DataFrame) -> DataFrame:
-        hasher = FeatureHasher(inputCols=self.features, numFeatures=_HASH_BUCKETS)
-        return hasher.setOutputCol("features").transform(rows)
+def _hashed(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """Add the sparse vector `features`, with a 1 in the range of each feature that is not null."""
+    *starts, size = accumulate(widths.values(), initial=0)
+    indices = (
+        start + F.pmod(F.xxhash64(name), F.lit(widths[name])) for name, start in zip(widths, starts)
+    )
+    values = (F.isnotnull(name).cast("double") for name in widths)
+    # Spark has no function that builds a sparse vector, but it reads one from JSON.
+    fields = named(type=F.lit(0), size=F.lit(size), indices=F.array(*indices))
+    vector = F.struct(*fields, F.array(*values).alias("values")).alias("vector")
+    parsed = F.from_json(F.to_json(F.struct(vector)), record(vector=VectorUDT()))
+    return rows.withColumn("features", parsed["vector"])
 
 
 def absolute_errors(

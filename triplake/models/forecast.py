@@ -9,45 +9,52 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.measures import count_status, sum_if
+from triplake.functions.measures import count_status
 from triplake.functions.rules import ON_TIME
 from triplake.operators.frames import named
 from triplake.sources.scratch import Scratch
 
-RECENT_DAYS = 42
 # An operator's share on time is blended with this many trips at the network's share.
 _PRIOR_TRIPS = 10
 # A few weeks are thin evidence for a weekday's punctuality, so only part of its lift is trusted.
 _LIFT_TRUST = 0.5
+# The weight of the latest date. Weights are whole numbers, as a weighted median needs them.
+_FULL_WEIGHT = 1_000_000
 
 
-def forecast_days(trips: DataFrame, first_day: date, days: int = 7) -> DataFrame:
-    """Per named operator and day from `first_day`, a forecast made from earlier dates alone."""
-    recent = F.col("trip_date") >= F.lit(first_day - timedelta(days=RECENT_DAYS))
+def forecast_days(
+    trips: DataFrame, first_day: date, days: int = 7, half_life_days: float = 56
+) -> DataFrame:
+    """Per named operator and day from `first_day`, a forecast made from all earlier dates.
+
+    For volume and rhythm, a date counts half as much as one that is `half_life_days` later.
+    """
     daily, network = Scratch(trips.sparkSession).keep_and_measure(
         trips.where(F.isnotnull("operator") & (F.col("trip_date") < F.lit(first_day)))
         .groupBy("operator", "trip_date")
-        .agg(*named(recent=recent, trips=F.count("*"), on_time=count_status(ON_TIME))),
-        recent_trips=sum_if("recent", "trips"),
+        .agg(*named(trips=F.count("*"), on_time=count_status(ON_TIME))),
+        last_day=F.expr("nvl(max(unix_date(trip_date)), 0)"),
         share=F.expr("nvl(try_divide(sum(on_time), sum(trips)), 0)"),
     )
+    age = network["last_day"] - F.unix_date("trip_date")
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * F.pow(0.5, age / half_life_days)), F.lit(1))
+    traffic = F.sum(weight * F.col("trips").cast("decimal(18, 0)")).cast("double")
 
     operators = daily.groupBy("operator").agg(
         *named(
-            traffic_share=sum_if("recent", "trips") / max(network["recent_trips"], 1),
+            traffic_share=traffic / daily.agg(traffic).scalar(),
             on_time_share=(F.sum("on_time") + _PRIOR_TRIPS * network["share"])
             / (F.sum("trips") + _PRIOR_TRIPS),
         )
     )
     weekdays = (
-        daily.where("recent")
-        .groupBy("trip_date")
+        daily.groupBy("trip_date")
         .agg(*named(trips=F.sum("trips"), share=F.sum("on_time") / F.sum("trips")))
         .groupBy(F.weekday("trip_date").alias("weekday"))
         .agg(
             *named(
-                usual_trips=F.median("trips"),
-                lift=_LIFT_TRUST * (F.median("share") - network["share"]),
+                usual_trips=F.percentile("trips", 0.5, weight),
+                lift=_LIFT_TRUST * (F.percentile("share", 0.5, weight) - network["share"]),
             )
         )
     )

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from triplake.functions.geo import distance_km
 from triplake.functions.rules import is_coherent
-from triplake.functions.times import HOUR, MINUTE, seconds_between
+from triplake.functions.times import HOUR, MINUTE, iso_text, seconds_between
 from triplake.network.routes import with_station
 from triplake.operators.events import distinct_events
 from triplake.operators.frames import named
 from triplake.operators.ordered import SlicedOrder
 from triplake.operators.quantiles import percentile, with_places
+from triplake.schema import EVENT_FIELDS, TIME_FIELDS
+from triplake.sources import files
 from triplake.sources.scratch import Scratch
 
 # An event is implausible if a signal lies this many normal ranges outside its normal range.
@@ -23,7 +25,7 @@ _NORMAL_PERCENTS = (5, 95)
 # On a signal's scale, no normal range is taken to be narrower than this.
 _MIN_RANGE = 1.0
 
-_IDENTITY = ("trip_id", "event_id", "event_timestamp", "current_station_id")
+_IDENTITY = ("event_key", "trip_id", "event_id", "event_timestamp", "current_station_id")
 
 # Each signal, and the scale on which it is judged: even around usual values, logarithmic beyond.
 SIGNALS = {
@@ -36,12 +38,16 @@ SIGNALS = {
 
 
 def signals(raw_events: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per distinct coherent event, with its `SIGNALS`; null where one cannot be told."""
+    """One row per distinct coherent event, with its `SIGNALS`; null where one cannot be told.
+
+    `event_key`, a digest of all 15 fields, identifies the event, which its id does not.
+    """
+    spelled = (iso_text(name).alias(name) if name in TIME_FIELDS else name for name in EVENT_FIELDS)
     planned_run = seconds_between("scheduled_departure", "scheduled_arrival")
     actual_run = seconds_between("actual_departure", "actual_arrival")
     since_due = seconds_between("scheduled_departure", "event_timestamp")
     coherent = distinct_events(raw_events).where(is_coherent())
-    events = coherent.select(
+    events = coherent.withColumn("event_key", F.md5(F.to_json(F.struct(*spelled)))).select(
         *_IDENTITY,
         *named(
             moment=F.coalesce("event_timestamp", "first_ingested_at"),
@@ -52,7 +58,7 @@ def signals(raw_events: DataFrame, stations: DataFrame) -> DataFrame:
         ),
     )
     places = stations.select("station_id", "lat", "lon")
-    timeline = SlicedOrder(["trip_id"], ["moment", *events.drop("moment").columns])
+    timeline = SlicedOrder(["trip_id"], ["moment", "event_id", "event_key"])
     linked = timeline.neighbours(
         with_station(events, places, "current_station_id", "place"), ["moment", "place"]
     )
@@ -95,7 +101,14 @@ def score(described: DataFrame, normal_ranges: dict[str, tuple[float, float]]) -
     )
 
 
-def score_events(raw_events: DataFrame, stations: DataFrame) -> DataFrame:
-    """Learn what is normal from these events, and score each of them against it."""
-    described = Scratch(raw_events.sparkSession).keep(signals(raw_events, stations))
-    return score(described, learn_normal_ranges(described))
+def score_events(raw_events: DataFrame, stations: DataFrame, folder: str) -> DataFrame:
+    """Score each event against the normal ranges that are saved in `folder`.
+
+    If there are none yet, they are learned from these events and saved there.
+    """
+    spark, saved = raw_events.sparkSession, f"{folder}/normal_ranges.json"
+    described = signals(raw_events, stations)
+    if not files.exists(spark, saved):
+        described = Scratch(spark).keep(described)
+        files.create_json(spark, saved, learn_normal_ranges(described))
+    return score(described, files.read_json(spark, saved))

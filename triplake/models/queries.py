@@ -57,4 +57,5 @@ def punctuality_forecast(
 def implausible_event_scores(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How far each accepted, coherent event lies from normal telemetry, and in what."""
     snapshot = Snapshot(spark, snapshot_dir)
-    return plausibility.score_events(snapshot.bronze.events(), snapshot.stations.read())
+    events, stations = snapshot.bronze.events(), snapshot.stations.read()
+    return plausibility.score_events(events, stations, Scratch(spark).location)
