@@ -1,16 +1,29 @@
 """Joins for keys that may be null or very frequent."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake.operators.frames import named
 from triplake.session import shuffle_partitions
 from triplake.sources.scratch import Scratch
 
 MIN_SALTS = 256
-BROADCAST_LIMIT_BYTES = 64 << 20
-_BYTES_PER_HASHED_KEY = 64
+
+
+class Duplicates(NamedTuple):
+    """How many keys have several rows, and one of them."""
+
+    keys: int
+    example: str | None
+
+    @staticmethod
+    def measures(key: str, rows: str) -> dict[str, Column]:
+        """The aggregates that find them in a table with each key's number of `rows`."""
+        repeated = F.when(F.col(rows) > 1, F.col(key))
+        return {"keys": F.count(repeated), "example": F.min(repeated)}
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,38 +37,24 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Data
     return rows.withColumn("_group", group).join(keyed_groups, "_group").drop("_group")
 
 
-def look_up(questions: DataFrame, table: DataFrame, key: str, question_id: str) -> DataFrame:
+def look_up(
+    questions: DataFrame, table: DataFrame, key: str, question_id: str
+) -> tuple[DataFrame, Duplicates]:
     """Add to each question the struct `answer`: the table's row for its key, or null.
 
     Questions about one key are spread over all tasks by a salt. A table row is copied only for the
     salts that really ask for it, so rare keys cost nothing extra. Should the table hold several
-    rows for a key, the greatest is the answer.
+    rows for a key, the greatest is the answer, and the key is counted as a duplicate. The table is
+    read once, right away.
     """
     salts = max(MIN_SALTS, shuffle_partitions(questions.sparkSession))
     salted = questions.withColumn("_salt", F.pmod(F.xxhash64(question_id), F.lit(salts)))
-    answers = (
+    matches, measured = Scratch(questions.sparkSession).keep_and_measure(
         table.selectExpr(key, "struct(*) AS answer")
-        .join(salted.select(key, "_salt").distinct(), key)
-        .groupBy(F.struct(key, "_salt").alias("_salted_key"))
-        .agg(F.max("answer").alias("answer"))
-    )
-    return (
-        salted.withColumn("_salted_key", F.struct(key, "_salt"))
-        .join(answers, "_salted_key", "left")
-        .drop("_salted_key", "_salt")
-    )
-
-
-def narrow_to_keys(
-    rows: DataFrame, wanted: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
-    """Skip rows whose text `key` is not wanted, if that can be done without a shuffle.
-
-    The wanted keys are measured first. If they are too many to broadcast, all rows are returned,
-    so this is only a short cut ahead of a step that matches keys exactly.
-    """
-    keys, measured = Scratch(rows.sparkSession).keep_and_measure(
-        wanted.select(key).distinct(), size=F.sum(F.octet_length(key) + _BYTES_PER_HASHED_KEY)
+        .join(salted.groupBy(key).agg(F.collect_set("_salt").alias("salts")), key)
+        .groupBy(key)
+        .agg(*named(answer=F.max("answer"), salts=F.first("salts"), rows=F.count("*"))),
+        **Duplicates.measures(key, "rows"),
     )
-    fits = (measured["size"] or 0) <= limit_bytes
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits else rows
+    answers = matches.select(key, "answer", F.explode("salts").alias("_salt"))
+    return salted.join(answers, [key, "_salt"], "left").drop("_salt"), Duplicates(**measured)

@@ -9,7 +9,6 @@ from triplake.functions.text import is_blank
 from triplake.functions.times import DAY, HOUR, parse_time, period_no, seconds_between, utc_date
 from triplake.operators.events import distinct_events, read_times, with_delay
 from triplake.operators.frames import named, stack
-from triplake.operators.joins import narrow_to_keys
 from triplake.operators.ordered import SlicedOrder
 from triplake.operators.quantiles import percentile, with_places
 from triplake.schema import EVENT_FIELDS, TIME_FIELDS
@@ -61,7 +60,7 @@ def id_conflicts(raw_events: DataFrame) -> DataFrame:
     identified = raw_events.where("event_id != ''")
     repeated_ids = identified.groupBy("event_id").count().where("count > 1")
     return (
-        distinct_events(narrow_to_keys(identified, repeated_ids, "event_id"))
+        distinct_events(identified.join(repeated_ids, "event_id", "left_semi"))
         .groupBy("event_id")
         .agg(
             *named(

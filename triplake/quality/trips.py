@@ -10,25 +10,19 @@ from triplake.functions.text import strip
 from triplake.functions.times import utc_date
 from triplake.operators.events import read_times, recency
 from triplake.operators.frames import computed_once, named, stack
+from triplake.operators.joins import Duplicates
 from triplake.operators.merge import beside_stored, stored_recency
 from triplake.operators.payloads import string_member, with_json
 from triplake.schema import JOURNEY_TIMES
+from triplake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 
-def occurrences(trips: DataFrame) -> DataFrame:
-    """The number of rows of each trip, which in Silver must be 1."""
-    return trips.groupBy("trip_id").agg(F.count("*").alias("occurrences"))
-
-
-def report_duplicates(trips: DataFrame) -> int:
-    """Log an integrity error if any trip has several rows, and return the number of such trips."""
-    repeated = occurrences(trips).where("occurrences > 1")
-    count, example = repeated.agg(F.count("*"), F.min("trip_id")).first()
-    if count:
-        log.error("integrity error: %d trips have several rows, among them %r", count, example)
-    return count
+def report_duplicates(trips: Duplicates) -> None:
+    """Log an integrity error if any trip has several rows."""
+    if trips.keys:
+        log.error("integrity error: %d trips have several rows, among them %r", *trips)
 
 
 def prove_single_records(after: DataFrame, before: DataFrame, raw_events: DataFrame) -> DataFrame:
@@ -36,20 +30,24 @@ def prove_single_records(after: DataFrame, before: DataFrame, raw_events: DataFr
 
     A trip that the load lost would show with 0 occurrences; duplicates are also logged.
     """
-    report_duplicates(after)
     updates = read_times(raw_events, JOURNEY_TIMES).where(rules.is_coherent())
     sightings = stack(
         after.selectExpr("trip_id", "'after' AS seen"),
         updates.selectExpr("trip_id", "'update' AS seen"),
         before.selectExpr("trip_id", "'before' AS seen"),
     )
-    return sightings.groupBy("trip_id").agg(
+    counts = sightings.groupBy("trip_id").agg(
         *named(
             occurrences=F.expr("count_if(seen = 'after')"),
             updates=F.expr("count_if(seen = 'update')"),
             was_stored=F.expr("bool_or(seen = 'before')"),
         )
     )
+    proof, duplicates = Scratch(after.sparkSession).keep_and_measure(
+        counts, **Duplicates.measures("trip_id", "occurrences")
+    )
+    report_duplicates(Duplicates(**duplicates))
+    return proof
 
 
 def change_feed(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators.events import coherent_events, recency, with_delay
 from triplake.operators.frames import named, stack
-from triplake.operators.joins import join_groups, look_up, narrow_to_keys
+from triplake.operators.joins import Duplicates, join_groups, look_up
 from triplake.operators.ordered import SlicedOrder
 from triplake.quality.trips import report_duplicates
 
@@ -13,14 +13,15 @@ from triplake.quality.trips import report_duplicates
 def find_trip(trips: DataFrame, trip_id: str) -> DataFrame:
     """The stored row of exactly this id, or no row. Duplicates are logged and one is returned."""
     matches = trips.where(F.col("trip_id") == F.lit(trip_id))
-    report_duplicates(matches)
+    report_duplicates(Duplicates(int(matches.count() > 1), trip_id))
     return matches.orderBy(F.desc(recency())).limit(1)
 
 
 def find_trips(trips: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each lookup, whether its exact id was `found`, and the stored row if so."""
-    report_duplicates(trips.join(lookups.select("trip_id").distinct(), "trip_id", "left_semi"))
-    answers = look_up(lookups.select("lookup_id", "trip_id"), trips, "trip_id", "lookup_id")
+    questions = lookups.select("lookup_id", "trip_id")
+    answers, duplicates = look_up(questions, trips, "trip_id", "lookup_id")
+    report_duplicates(duplicates)
     details = [f"answer.{name}" for name in trips.columns if name != "trip_id"]
     return answers.selectExpr("lookup_id", "answer IS NOT NULL AS found", "trip_id", *details)
 
@@ -31,8 +32,9 @@ def states_as_of(raw_events: DataFrame, lookups: DataFrame) -> DataFrame:
     Lookups and events are not joined, which for a busy trip would pair each with all the others.
     They are sorted into one timeline per trip, along which the count and the latest event run.
     """
+    asked_for = lookups.select("trip_id").distinct()
     arrivals = (
-        coherent_events(narrow_to_keys(raw_events, lookups, "trip_id"))
+        coherent_events(raw_events.join(asked_for, "trip_id", "left_semi"))
         .groupBy("trip_id", F.col("ingested_at").alias("moment"))
         .agg(*named(events=F.count("*"), event=F.max(recency())))
     )
