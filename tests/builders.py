@@ -132,4 +132,14 @@ def rows(result, *columns):
 def data_files(location):
     """The data files under a local folder."""
     folder = Path(location.removeprefix("file:"))
-    return {path for path in folder.rglob("part-*") if "_staging" not in path.parts}
+    hidden = set(folder.glob("_*/**/part-*"))
+    return set(folder.rglob("part-*")) - hidden
+
+
+def write_event_file(lake, trip_folder, text, day="2026-03-01"):
+    """A file of one event in Bronze, as another writer would leave it."""
+    folder = Path(lake.bronze.location, f"ingest_date={day}", f"trip_id={trip_folder}")
+    folder.mkdir(parents=True, exist_ok=True)
+    path = folder / f"{len(list(folder.iterdir()))}.json"
+    path.write_text(text)
+    return path

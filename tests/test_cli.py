@@ -58,6 +58,10 @@ def test_from_raw_bodies_to_reports_and_recovery(command, bodies, tmp_path):
     statement = "SELECT count(*) AS n FROM train_events WHERE delay_status = :status"
     assert command("sql", statement, "--params", '{"status": "ON_TIME"}') == [{"n": 3}]
 
+    assert command("expire", "2026-03-03") == [{"rewritten_dates": ["2026-03-02"]}]
+    withdrawn = {row["trip_id"]: row["change_type"] for row in command("withdraw", "2026-03-02")}
+    assert withdrawn == {"late": "deleted", "no station": "deleted"}
+
 
 def test_locations_can_be_chosen_and_the_same_files_are_ingested_once(command, lake, tmp_path):
     log, elsewhere = tmp_path / "requests.parquet", tmp_path / "it's elsewhere"

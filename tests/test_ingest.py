@@ -1,7 +1,9 @@
 """Ingestion into Bronze and the error folder, and the replay of dead letters."""
 
 import json
+import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,9 +12,10 @@ from tests.builders import ABSENT, at, data_files, frame, payload, records, requ
 from tests.faults import stopping_at
 from triplake import schema
 from triplake.plans import queries
-from triplake.plans.ingest import ingest, issue_receipts
+from triplake.plans.ingest import ingest, issue_receipts, receipt_entries
 from triplake.plans.recovery import replay_schema_rejects
-from triplake.sources.requests import batch_id_of
+from triplake.sources import files
+from triplake.sources.requests import read_requests
 from triplake.sources.snapshot import Snapshot
 
 MIXED_BATCH = [
@@ -35,16 +38,43 @@ def test_receipts_count_and_locate_the_elements_of_each_request(spark, lake):
     ingest(sent, lake, "first")
     receipts = issue_receipts(sent, lake, "first")
 
-    counts = "received", "accepted", "rejected", "size(bronze_locations)", "size(error_locations)"
+    counts = "received", "accepted", "rejected", "size(bronze_keys)", "size(dlq_keys)"
     assert rows(receipts, "request_id", *counts) == [
         (0, 1, 1, 0, 1, 0),
         (1, 1, 0, 1, 0, 1),
         (2, 1, 1, 0, 1, 0),
-        (3, 5, 2, 3, 1, 2),
+        (3, 5, 2, 3, 2, 3),
         (4, 0, 0, 0, 0, 0),
     ]
-    ((location,),) = rows(receipts.where("request_id = 1"), "error_locations[0]")
-    assert "/ingest_date=2026-03-02/reason=SCHEMA_VALIDATION_FAILED/batch_id=first/" in location
+    ((location,),) = rows(receipts.where("request_id = 1"), "dlq_keys[0].location")
+    assert location.startswith("ingest_date=2026-03-02/reason=SCHEMA_VALIDATION_FAILED/batch_id=")
+
+
+def test_every_element_is_in_the_file_on_its_receipt_also_after_later_ingests(spark, lake):
+    sent = requests(spark, MIXED_BATCH[::-1], [], None)
+    ingest(sent, lake, "first")
+    entries = rows(receipt_entries(issue_receipts(sent, lake, "first")))
+    for batch_id in ("first", "second"):
+        ingest(sent, lake, batch_id)
+    assert rows(receipt_entries(issue_receipts(sent, lake, "first"))) == entries
+
+    day = "ingest_date=2026-03-02"
+    malformed, failed = f"{day}/reason=MALFORMED_PAYLOAD", f"{day}/reason=SCHEMA_VALIDATION_FAILED"
+    assert [entry[:5] for entry in entries] == [
+        (0, 0, "dlq_keys", 0, malformed),
+        (0, 1, "dlq_keys", 1, failed),
+        (0, 2, "dlq_keys", 2, failed),
+        (0, 3, "bronze_keys", 0, day),
+        (0, 4, "bronze_keys", 1, day),
+        (1, None, None, None, None),
+        (2, 0, "dlq_keys", 0, malformed),
+    ]
+    layers = {"bronze_keys": lake.bronze, "dlq_keys": lake.schema_rejects}
+    for request_id, element_no, list_name, *_, location in entries:
+        if location:
+            lines = Path(layers[list_name].location, location).read_text().splitlines()
+            held = [(line["request_id"], line["element_no"]) for line in map(json.loads, lines)]
+            assert held.count((request_id, element_no)) == 1
 
 
 def test_bronze_is_utf8_json_with_explicit_nulls_under_the_utc_date(spark, lake):
@@ -61,7 +91,7 @@ def test_bronze_is_utf8_json_with_explicit_nulls_under_the_utc_date(spark, lake)
 def test_a_repeated_batch_writes_nothing_twice_and_other_batches_stay(spark, lake):
     ingest(requests(spark, payload("earlier")), lake, "first")
     batch = requests(spark, MIXED_BATCH)
-    with stopping_at(lake.schema_rejects, "write"):
+    with stopping_at(lake.schema_rejects, "add"):
         ingest(batch, lake, "second")
     ingest(batch, lake, "second")
 
@@ -69,9 +99,47 @@ def test_a_repeated_batch_writes_nothing_twice_and_other_batches_stay(spark, lak
     assert lake.schema_rejects.read().count() == 3
 
 
-def test_requests_that_are_not_files_need_a_batch_id(spark):
+def test_requests_that_are_not_files_need_a_batch_id(spark, lake):
     with pytest.raises(ValueError, match="explicit batch id"):
-        batch_id_of(requests(spark, payload()))
+        ingest(requests(spark, payload()), lake)
+
+
+class Inbox:
+    """A folder of bodies, all modified at the same moment."""
+
+    def __init__(self, lake, folder):
+        self.lake, self.folder = lake, folder
+
+    def put(self, name, trip_id):
+        (self.folder / name).write_text(json.dumps([payload(trip_id), trip_id]))
+        os.utime(self.folder / name, (at("12:00").timestamp(),) * 2)
+
+    def ingest(self):
+        """The trips in Bronze afterwards, each of which must have its one dead letter too."""
+        ingest(read_requests(self.lake.spark.read, str(self.folder), "bodies"), self.lake)
+        trips = rows(self.lake.bronze.events(), "trip_id")
+        assert rows(self.lake.schema_rejects.read(), "trim('\"' FROM original_payload)") == trips
+        return "".join(trip_id for (trip_id,) in trips)
+
+
+def test_a_reused_name_keeps_both_events_and_a_grown_inbox_adds_only_new_files(lake, tmp_path):
+    inbox = Inbox(lake, tmp_path)
+    inbox.put("body.json", "A")
+    assert inbox.ingest() == "A"
+    inbox.put("body.json", "B")
+    assert inbox.ingest() == "AB"
+    inbox.put("other.json", "C")
+    assert inbox.ingest() == inbox.ingest() == "ABC"
+
+
+@pytest.mark.parametrize(("step", "call_no"), [("create_json", 1), ("move", 2), ("move", 4)])
+def test_a_file_that_arrives_between_stop_and_rerun_doubles_nothing(lake, tmp_path, step, call_no):
+    inbox = Inbox(lake, tmp_path)
+    inbox.put("first.json", "A")
+    with stopping_at(files, step, call_no):
+        inbox.ingest()
+    inbox.put("second.json", "B")
+    assert inbox.ingest() == "AB"
 
 
 def test_dead_letters_hold_every_refused_element(spark, snapshot_dir):
@@ -138,3 +206,26 @@ def test_replay_restores_only_certain_ids_and_adds_nothing_the_second_time(spark
     ]
     remaining = rows(lake.unrecovered.read(), "flatten(errors.loc)")
     assert remaining == [(["current_station_id"],)] * 3 + [(["passengers_count"],)]
+
+
+def test_later_replays_add_to_earlier_ones_and_clear_what_they_recover(spark, lake):
+    def replay(trips, *names):
+        catalogue = ({"station_id": name, "station_name": name} for name in names)
+        envelopes = lake.schema_rejects.read().where(f"original_payload RLIKE '\"({trips})\"'")
+        replay_schema_rejects(envelopes, frame(spark, schema.STATION, catalogue), lake)
+        remaining = rows(lake.unrecovered.read(), "get_json_object(original_payload, '$.trip_id')")
+        return sum(rows(lake.bronze.events(), "trip_id"), ()), sum(remaining, ())
+
+    names = {"T1": "Old", "T2": "New", "T3": "Newest"}
+    refused = [
+        payload(trip_id, current_station_id=None, current_station_name=name)
+        for trip_id, name in names.items()
+    ]
+    ingest(requests(spark, refused), lake, "first")
+
+    assert replay("T1|T2", "Old") == (("T1",), ("T2",))
+    assert replay("T3", "Old") == (("T1",), ("T2", "T3"))
+    with stopping_at(files, "move", call_no=2):
+        replay("T1|T2", "Old", "New")
+    assert replay("T1|T2", "Old", "New") == (("T1", "T2"), ("T3",))
+    assert replay("T3", "Newest") == (("T1", "T2", "T3"), ())

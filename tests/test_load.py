@@ -1,18 +1,27 @@
 """Loads into Silver, including reruns and runs that stop midway."""
 
 import json
-import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.builders import at, bronze, data_files, event, incoherent, payload, rows, silver, trip
+from tests.builders import (
+    at,
+    bronze,
+    data_files,
+    event,
+    incoherent,
+    payload,
+    rows,
+    silver,
+    trip,
+    write_event_file,
+)
 from tests.faults import failing_once, stopping_at
 from triplake.errors import TableNotReady
 from triplake.plans.gold import refresh_gold
 from triplake.plans.load import (
-    MAX_RESTORED_REPEATS,
     ControlTotals,
     LoadCounts,
     LoadSettings,
@@ -82,16 +91,10 @@ def test_missing_or_empty_bronze_creates_no_table(lake, folder_exists):
     assert not lake.silver.exists()
 
 
-def _write_event_file(lake, trip_folder, text):
-    folder = Path(lake.bronze.location, "ingest_date=2026-03-01", f"trip_id={trip_folder}")
-    folder.mkdir(parents=True)
-    (folder / "event.json").write_text(text)
-
-
 def test_files_of_one_multi_line_event_are_read_beside_json_lines(spark, lake):
     lake.bronze.write(bronze(spark, event("T1"), event("T2")).coalesce(1), "first")
-    _write_event_file(lake, "a_b", json.dumps(payload("a/b"), indent=2))
-    _write_event_file(lake, "x=1 100%", json.dumps(payload("x=1 100%"), indent=2))
+    write_event_file(lake, "a_b", json.dumps(payload("a/b"), indent=2))
+    write_event_file(lake, "x=1 100%", json.dumps(payload("x=1 100%"), indent=2))
     Path(lake.bronze.location, "loose.json").write_text(json.dumps(payload("loose")))
 
     assert rows(lake.bronze.events(), "trip_id", "ingest_date") == [
@@ -101,11 +104,21 @@ def test_files_of_one_multi_line_event_are_read_beside_json_lines(spark, lake):
         ("loose", None),
         ("x=1 100%", DAY_1),
     ]
+    assert load_new_dates(lake.bronze, lake) == ["2026-03-01", "2026-03-02", None]
+    write_event_file(lake, "a_b", json.dumps(payload("a_b")))
+    assert load_new_dates(lake.bronze, lake) == ["2026-03-01"]
+    assert lake.silver.read().count() == 6
+
+
+def test_events_are_parted_however_they_are_laid_out(lake):
+    compact, spread = json.dumps(payload("}\n{")), json.dumps(payload("}\n{"), indent=0)
+    write_event_file(lake, "T1", f"\n{compact}\r\n{spread}\n\n  {compact}\n\t{spread}\n{compact}\n")
+    assert rows(lake.bronze.events(), "trip_id") == [("}\n{",)] * 5
 
 
 def test_a_corrupt_bronze_file_fails_the_load(lake):
     # A file cut off in the middle, made up for the test.
-    _write_event_file(lake, "T1", '{"trip_id": "T1", "current_st')
+    write_event_file(lake, "T1", '{"trip_id": "T1", "current_st')
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         load_everything(lake)
     assert not lake.silver.exists()
@@ -134,20 +147,31 @@ def test_a_merge_moves_trips_and_rewrites_only_the_dates_it_touches(spark):
     assert files.children(spark, f"{lake.silver.location}/_staging") == []
 
 
-@pytest.mark.parametrize("stop", ["while staging", "with a date lost", "before tidying up"])
-def test_a_stopped_merge_is_finished_by_the_next(spark, stop):
+def test_a_merge_neither_lists_nor_reads_the_dates_that_it_does_not_concern(spark):
+    lake = Lake.sandbox(spark, silver(spark, trip("other", trip_date=DAY_1), trip(trip_date=DAY_3)))
+    # A stray folder and a corrupt file, made up for the test.
+    trap = Path(lake.silver.location, f"trip_date={DAY_1}", "stray=1")
+    trap.mkdir()
+    (trap / "part-0.parquet").write_text("not Parquet")
+
+    load(bronze(spark, event()), lake)
+    assert rows(lake.silver.read_pinned([str(DAY_2), str(DAY_3)]), "trip_date") == [(DAY_2,)]
+
+
+@pytest.mark.parametrize("moves_made", [None, 0, 1, 2, 3, 4, 5])
+def test_a_stopped_merge_is_finished_by_the_next(spark, moves_made):
     lake = Lake.sandbox(spark, silver(spark, trip("bystander"), trip("T1", trip_date=DAY_1)))
     events = bronze(spark, event("T1"))
-    if stop == "while staging":
-        fault = stopping_at(files, "create_json")
+    if moves_made is None:
+        fault = stopping_at(files, "create_json", call_no=3)
     else:
-        fault = stopping_at(lake.silver, "overwrite_days", after=stop == "before tidying up")
+        fault = stopping_at(files, "move", max(moves_made, 1), after=moves_made > 0)
     with fault:
         load(events, lake)
-    if stop == "with a date lost":
-        shutil.rmtree(f"{lake.silver.location}/trip_date={DAY_2}")
+    if moves_made is not None:
         with pytest.raises(TableNotReady):
             lake.silver.read()
+    assert rows(lake.silver.read_committed(), "trip_id") == [("T1",), ("bystander",)]
 
     load(events, lake)
     load(bronze(spark, event("later")), lake)
@@ -191,7 +215,7 @@ def test_events_without_an_ingest_time_are_loaded_last(spark, lake):
 
 
 def test_a_flood_of_identical_rejects_is_kept_whole(spark, lake):
-    flood = MAX_RESTORED_REPEATS + 1
+    flood = 30_001
     events = bronze(spark, incoherent()).selectExpr("*", f"explode(sequence(1, {flood}))")
     assert load(events, lake).temporal_rejected == flood
     assert lake.temporal_rejects.read().count() == flood

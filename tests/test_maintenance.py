@@ -13,6 +13,7 @@ from triplake.plans.maintenance import compact_bronze, compact_temporal_rejects,
 from triplake.plans.recovery import repair_temporal_rejects
 from triplake.reports.punctuality import daily_summary
 from triplake.schema import TEMPORAL_REJECT
+from triplake.sources import files
 from triplake.sources.lake import Lake
 
 
@@ -40,7 +41,7 @@ def test_reclassifying_keeps_other_columns_and_survives_a_stop(spark):
         trip("unknown", None),
     )
     lake = Lake.sandbox(spark, stored)
-    with stopping_at(lake.silver, "overwrite_days"):
+    with stopping_at(files, "move", call_no=2):
         reclassify(lake.silver, 15)
     assert reclassify(lake.silver, 15) == set()
     assert rows(lake.silver.read(), "trip_id", "is_delayed", "delay_status") == [

@@ -5,21 +5,21 @@ import io
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from triplake.operators.events import TRIP_TIMELINE, coherent_events, latest_events
 from triplake.operators.gate import accepted_events, judge_requests
 from triplake.operators.joins import look_up
 from triplake.queries import snapshot_queries
-from triplake.sources.scratch import Scratch, shared_folder
+from triplake.sources.scratch import Scratch, Succession, shared_folder
 from triplake.sources.snapshot import Snapshot, bronze_events
 
 QUERIES = snapshot_queries()
-REPORTS_AND_AUDITS = [
-    name for name, query in QUERIES.items() if re.search("reports|quality", query.__module__)
-]
+BATCH_QUERIES = [name for name, query in QUERIES.items() if "streaming" not in query.__module__]
 # Their one global window runs over a top list, or over a row per operator or per calendar day.
 GLOBAL_WINDOWS = {
     "delayed_trips",
@@ -47,17 +47,29 @@ def plain_spark(spark):
     return session
 
 
-@pytest.mark.parametrize("name", REPORTS_AND_AUDITS)
+def _all_plans(spark, snapshot_dir, name):
+    """The plans of a query's result and of everything that it writes on the way."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        create_writer(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", note_plan):
+        return "\n".join([_plan(QUERIES[name](spark, snapshot_dir)), *plans])
+
+
+@pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_no_plan_leaves_the_jvm_pairs_all_rows_or_sorts_in_one_task(spark, rough_snapshot, name):
-    plan = _plan(QUERIES[name](spark, rough_snapshot))
-    assert not re.search("Python|InPandas|CartesianProduct|NestedLoop", plan)
+    plan = _all_plans(spark, rough_snapshot, name)
+    assert not re.search(r"Python(?! \[read_odd_json)|InPandas|CartesianProduct|NestedLoop", plan)
     assert name in GLOBAL_WINDOWS or not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
 def test_the_gate_parses_once_and_does_not_shuffle(spark, rough_snapshot):
     plan = _plan(accepted_events(judge_requests(Snapshot(spark, rough_snapshot).ingest.read())))
     assert "Exchange" not in plan
-    assert plan.count("parseJson") == 1
+    assert len(re.findall(r"parseJson\((?!lambda)", plan)) == 1
 
 
 def test_the_latest_events_take_one_shuffle_and_compilable_code(plain_spark, rough_snapshot):
@@ -81,6 +93,15 @@ def test_groups_are_cut_down_before_the_shuffle(spark, rough_snapshot, name):
     assert re.search(r"WindowGroupLimit .*Partial", _plan(QUERIES[name](spark, rough_snapshot)))
 
 
+def test_the_files_of_a_busy_station_are_dealt_out_again(plain_spark, rough_snapshot):
+    plan = _plan(QUERIES["missed_connections"](plain_spark, rough_snapshot))
+    assert re.search(r"Exchange hashpartitioning\(.*higher_bits", plan)
+
+
+def test_lookups_read_silver_once(spark, rough_snapshot):
+    assert _all_plans(spark, rough_snapshot, "trip_lookup").count("FileScan parquet [trip_id#") == 2
+
+
 def test_loading_some_dates_filters_at_the_scan(spark, rough_snapshot):
     plan = _plan(Snapshot(spark, rough_snapshot).bronze.events(["2026-03-08"]), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ingested_at", plan)
@@ -94,7 +115,7 @@ def test_the_rows_of_a_single_key_are_spread_over_all_tasks(plain_spark, operati
     result = {
         "neighbours": TRIP_TIMELINE.neighbours(events, ["id"]),
         "running": TRIP_TIMELINE.running(events, sums={"sum": "id"}),
-        "look_up": look_up(events, events.where("id = 0"), "trip_id", "id"),
+        "look_up": look_up(events, events.where("id = 0"), "trip_id", "id")[0],
     }[operation]
     tasks = result.withColumn("task", F.spark_partition_id()).toPandas()["task"]
     assert len(tasks) == 40_000
@@ -109,6 +130,14 @@ def test_scratch_lies_in_the_configured_folder_and_removes_only_itself(spark):
     assert shared.exists() and not Path(scratch.location).exists()
 
 
+def test_an_iteration_keeps_only_its_last_state_on_disk(spark):
+    states, numbers, written = Succession(spark), spark.range(3, numPartitions=1), []
+    for _ in range(3):
+        numbers = states.keep(numbers.selectExpr("id + 1 AS id"))
+        written += numbers.inputFiles()
+    assert [Path(name.removeprefix("file:")).exists() for name in written] == [False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,18 +1,32 @@
 """Reading Silver: readiness, refresh, SQL, lookups and the status board."""
 
+import json
 from datetime import date
 
 import pytest
 
-from tests.builders import at, bronze, event, frame, payload, requests, rows, silver, trip
+from tests.builders import (
+    at,
+    bronze,
+    event,
+    frame,
+    payload,
+    requests,
+    rows,
+    silver,
+    trip,
+    write_event_file,
+)
 from tests.faults import stopping_at
 from triplake.errors import StatementFailed, TableNotReady
 from triplake.plans.end_to_end import run_end_to_end
-from triplake.plans.load import load
+from triplake.plans.load import LoadSettings, load
+from triplake.quality.trips import prove_single_records
 from triplake.reports import punctuality, queries
 from triplake.reports.dashboard import layer_status, panels
 from triplake.reports.lookup import find_trip, find_trips
 from triplake.schema import LOOKUP
+from triplake.sources import files
 from triplake.sources.lake import Lake
 from triplake.sources.reader import SilverReader
 
@@ -46,11 +60,12 @@ def test_a_table_name_cannot_be_reused_for_another_location(spark, lake, tmp_pat
     assert lake.silver.read().isEmpty()
 
 
-def test_a_table_that_would_be_overwritten_whole_is_refused(spark, tmp_path):
-    stored = silver(spark, trip(trip_date=date(2026, 3, 1)))
+def test_a_table_that_another_writer_made_is_merged_without_loss(spark, tmp_path):
+    stored = silver(spark, trip(trip_date=date(2026, 3, 1)), trip("T2", trip_date=date(2026, 2, 1)))
     stored.write.partitionBy("trip_date").saveAsTable("foreign", path=str(tmp_path / "silver"))
-    with pytest.raises(ValueError, match="partitionOverwriteMode"):
-        load(bronze(spark, event("T2")), Lake(spark, str(tmp_path), table="foreign"))
+    lake = Lake(spark, str(tmp_path), table="foreign")
+    load(bronze(spark, event("T2")), lake)
+    assert rows(spark.table("foreign"), "trip_id", "day(trip_date)") == [("T1", 1), ("T2", 2)]
 
 
 def test_parameters_are_values_and_bad_statements_are_told_apart(spark):
@@ -81,6 +96,13 @@ def test_a_duplicated_trip_is_logged_and_answered_once(spark, caplog):
     assert caplog.text.count("integrity error") == 2
 
 
+def test_the_proof_shows_doubled_and_lost_trips(spark, caplog):
+    after, before = silver(spark, trip(), trip(), trip("T2")), silver(spark, trip("lost"))
+    proof = prove_single_records(after, before, bronze(spark, event(), event()))
+    assert rows(proof) == [("T1", 2, 2, False), ("T2", 1, 0, False), ("lost", 0, 0, True)]
+    assert "integrity error: 1 trips have several rows, among them 'T1'" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("report", "limit"),
     [
@@ -115,20 +137,25 @@ def test_the_status_board_counts_the_newest_rows_and_never_fails(spark, lake):
     lake.silver.overwrite_days(silver(spark, trip()))
     lake.bronze.write(bronze(spark, event(), event()).coalesce(1), "first")
     assert board() == [(2, True, 1, at("23:00"), 0, 0)]
+    write_event_file(lake, "T2", json.dumps(payload("T2"), indent=2))
+    assert board() == [(3, True, 1, at("23:00"), 0, 0)]
+    with stopping_at(files, "move", call_no=2):
+        load(lake.bronze.events(), lake, LoadSettings(processed_at=at("23:30")))
+    assert board() == [(3, True, 2, at("23:30"), 0, 0)]
 
 
 def test_all_panels_keep_to_the_state_that_was_listed(spark):
     lake = Lake.sandbox(spark, silver(spark, trip(delay=20.0, trip_date=date(2026, 3, 1))))
     figures = panels(lake.silver)
     before = rows(panels(lake.silver))
-    load(bronze(spark, event("newcomer", current_station_id="S2")), lake)
+    load(bronze(spark, event(), event("newcomer", current_station_id="S2")), lake)
 
     assert rows(figures) == before != rows(panels(lake.silver))
 
 
 def test_a_failed_stage_stops_the_later_ones_and_a_rerun_completes_them(spark, lake):
     sent = requests(spark, [payload("T1"), payload("T2", actual_arrival=None), {}])
-    with stopping_at(lake.schema_rejects, "write"):
+    with stopping_at(lake.schema_rejects, "add"):
         run_end_to_end(lake, sent, batch_id="first")
     assert not lake.silver.exists()
 
@@ -137,3 +164,8 @@ def test_a_failed_stage_stops_the_later_ones_and_a_rerun_completes_them(spark, l
     assert rows(run_end_to_end(lake)) == figures
     assert rows(run_end_to_end(lake, only_query=True)) == figures
     assert lake.bronze.events().count() == 2
+
+
+def test_wholly_invalid_requests_give_zeros_and_nulls(spark, lake):
+    figures = run_end_to_end(lake, requests(spark, {}, "{bad"), batch_id="first")
+    assert rows(figures) == [(0, 0, 0, 0, None, None, None)]

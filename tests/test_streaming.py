@@ -1,12 +1,20 @@
 """Streams that are stopped and restarted, and what they publish along the way."""
 
+import json
+import os
+from pathlib import Path
+
 import pytest
 
-from tests.builders import at, event, payload, request_rows, rows, write_parquet
+from tests.builders import at, event, payload, request_rows, rows, write_event_file, write_parquet
 from tests.comparison import assert_matches_sql, run_sql
 from tests.faults import stopping_at
 from triplake import schema
 from triplake.errors import TableNotReady
+from triplake.plans.load import load_everything
+from triplake.sources import files
+from triplake.sources.changelog import Changelog
+from triplake.sources.lake import Lake
 from triplake.sources.snapshot import Snapshot
 from triplake.specs import sql_specs
 from triplake.streaming.event_views import (
@@ -17,7 +25,6 @@ from triplake.streaming.event_views import (
     StationBoard,
 )
 from triplake.streaming.layers import start_ingest, start_load
-from triplake.streaming.outputs import Changelog
 from triplake.streaming.request_views import LivePunctuality, RejectRate
 from triplake.streaming.runner import replay
 
@@ -82,7 +89,7 @@ def test_a_view_is_right_after_a_batch_was_published_twice(
 
 def test_a_load_stopped_inside_a_merge_loses_and_repeats_nothing(spark, rough_snapshot, lake):
     arriving = replay(Snapshot(spark, rough_snapshot).bronze)
-    with stopping_at(lake.silver, "overwrite_days", call_no=2):
+    with stopping_at(lake.silver.staging, "_announce", call_no=2):
         start_load(arriving, lake).awaitTermination()
     start_load(arriving, lake).awaitTermination()
 
@@ -94,7 +101,7 @@ def test_a_load_stopped_inside_a_merge_loses_and_repeats_nothing(spark, rough_sn
 
 def test_a_stop_between_the_two_ingest_writes_leaves_no_duplicate(lake, requests):
     arriving = requests.add(request_rows([payload("T1"), {}]))
-    with stopping_at(lake.schema_rejects, "write"):
+    with stopping_at(lake.schema_rejects, "add"):
         start_ingest(arriving, lake).awaitTermination()
     arriving = requests.add(request_rows(payload("T2"), None, first_id=1))
     start_ingest(arriving, lake).awaitTermination()
@@ -103,6 +110,70 @@ def test_a_stop_between_the_two_ingest_writes_leaves_no_duplicate(lake, requests
     assert rows(lake.schema_rejects.read(), "request_id", "element_no") == [(0, 1), (2, 0)]
 
 
+@pytest.mark.parametrize("moves_made", [1, 4])
+def test_readers_of_bronze_count_once_although_the_ingest_restarts(
+    spark, lake, requests, moves_made
+):
+    board = StationBoard(spark, lake.stream_folder("stations"))
+    swapped = payload("T2", actual_arrival="2026-03-02T07:00:00Z")
+    arriving = requests.add(request_rows([payload("T1"), swapped, {}]))
+
+    def catch_up():
+        readers = start_load(lake.bronze.stream(), lake), board.start(lake.bronze.stream())
+        for reader in readers:
+            reader.awaitTermination()
+
+    with stopping_at(files, "move", moves_made, after=True):
+        start_ingest(arriving, lake).awaitTermination()
+    catch_up()
+    start_ingest(arriving, lake).awaitTermination()
+    catch_up()
+
+    assert lake.schema_rejects.read().count() == lake.temporal_rejects.read().count() == 1
+    assert rows(board.read(), "reports") == [(1,)]
+
+
+def test_stream_and_batch_loads_agree_on_mixed_bronze(spark, lake, requests):
+    start_ingest(requests.add(request_rows(payload("T1"))), lake).awaitTermination()
+    start_load(lake.bronze.stream(), lake).awaitTermination()
+    swapped = payload("T8", actual_arrival="2026-03-02T07:00:00Z")
+    write_event_file(lake, "T8", json.dumps(swapped, indent=2))
+    os.utime(write_event_file(lake, "T9", json.dumps(payload("T9"), indent=2)), (10**9, 10**9))
+    start_load(lake.bronze.stream(), lake).awaitTermination()
+
+    batch = Lake.sandbox(spark)
+    batch.bronze = lake.bronze
+    load_everything(batch)
+    for loaded in (lake, batch):
+        assert rows(loaded.silver.read(), "trip_id") == [("T1",), ("T9",)]
+        assert rows(loaded.temporal_rejects.read(), "trip_id", "day(ingest_date)") == [("T8", 1)]
+
+
+@pytest.mark.parametrize(
+    "view_class", [LivePunctuality, DelayAlerts, OverdueTrips, ReportingSessions]
+)
+def test_one_event_reads_and_writes_only_its_part_of_a_long_history(spark, tmp_path, view_class):
+    of_requests = view_class is LivePunctuality
+    feed = Feed(spark, tmp_path, schema.REQUEST if of_requests else schema.BRONZE_EVENT)
+    view = view_class(spark, str(tmp_path))
+
+    def send(*trip_ids, **changes):
+        sent = [(payload if of_requests else event)(trip_id, **changes) for trip_id in trip_ids]
+        view.start(feed.add(request_rows(sent) if of_requests else sent)).awaitTermination()
+        return set(tmp_path.rglob("part=*/*.parquet"))
+
+    history = send(*(f"T{number}" for number in range(2000)))
+    own_files = spark.read.parquet(*map(str, history)).where("trip_id = 'T7'")
+    (own_part,) = {Path(name).parent.name for (name,) in rows(own_files, "_metadata.file_path")}
+    for path in history:
+        if path.parent.name != own_part:
+            path.write_text("Made unreadable for the test.")
+
+    written = send("T7", event_timestamp="2026-03-02T18:00:00Z") - history
+    assert {path.parent.name for path in written} == {own_part}
+    assert set(rows(spark.read.parquet(*map(str, written)), "trip_id")) == {("T7",)}
+
+
 def test_a_view_is_not_ready_before_its_first_batch(spark, tmp_path):
     with pytest.raises(TableNotReady):
         StationBoard(spark, str(tmp_path)).read()
@@ -124,8 +195,8 @@ def test_an_alert_is_published_only_when_it_changes(spark, tmp_path, events):
     recovered = event(event_timestamp=at("11:00"), actual_arrival=at("10:30"))
 
     assert events.show(view, [recovered]) == [("T1", 5, raised, raised, True)]
-    published = view.changelog.changes.read([0, 1, 2])
-    assert rows(published, "batch_no", "cleared") == [(0, False), (2, True)]
+    published = spark.read.parquet(f"{tmp_path}/version=*/changed/part=*")
+    assert rows(published, "_version", "cleared") == [(0, False), (2, True)]
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path, events):
@@ -145,12 +216,12 @@ def test_a_silent_trip_becomes_overdue_and_a_late_arrival_withdraws_it(spark, tm
     assert events.show(view, [event(destination_station_id="S1")]) == []
 
 
-def test_a_changelog_folds_old_batches_into_a_base(spark, tmp_path):
-    changelog = Changelog(spark, str(tmp_path), ["key"], fold_every=2)
-    for batch_no, key in [(0, "a"), (1, "b"), (1, "b"), (2, "a"), (3, "c"), (4, "b")]:
-        changelog.publish(spark.sql(f"SELECT '{key}' AS key, {batch_no} AS value"), batch_no)
+def test_a_changelog_folds_only_the_parts_that_keep_changing(spark, tmp_path):
+    changelog = Changelog(spark, str(tmp_path), ["key"], parts=64, fold_after=2)
+    for version, key in [(0, "a"), (1, "b"), (2, "a"), (3, "c"), (3, "a"), (4, "a")]:
+        changelog.publish(spark.sql(f"SELECT '{key}' AS key, {version} AS value"), version)
 
-    assert changelog.bases.batch_nos() == [1, 3]
-    assert rows(changelog.current()) == [("a", 2), ("b", 4), ("c", 3)]
-    folders = {tuple(path.split("/")[-3:-1]) for path in changelog.current().inputFiles()}
-    assert folders == {("bases", "batch_no=3"), ("changes", "batch_no=4")}
+    assert rows(changelog.read(2)) == [("a", 2), ("b", 1)]
+    assert rows(changelog.read(4)) == [("a", 4), ("b", 1)]
+    folders = {"/".join(path.split("/")[-4:-2]) for path in changelog.read(4).inputFiles()}
+    assert folders == {"version=1/changed", "version=3/folded", "version=4/changed"}

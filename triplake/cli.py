@@ -5,6 +5,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from triplake import schema
 from triplake.errors import StatementFailed, TableNotReady, TripNotFound
 from triplake.functions.rules import DELAY_THRESHOLD
-from triplake.plans import maintenance, recovery
+from triplake.plans import maintenance, recovery, retention
 from triplake.plans.end_to_end import run_end_to_end
 from triplake.plans.gold import refresh_gold
 from triplake.plans.ingest import ingest, issue_receipts
@@ -24,7 +25,7 @@ from triplake.reports.lookup import find_trip
 from triplake.session import session_builder
 from triplake.sources.lake import DEFAULT_TABLE, Lake
 from triplake.sources.reader import SilverReader
-from triplake.sources.requests import REQUEST_FORMATS, batch_id_of, read_requests
+from triplake.sources.requests import REQUEST_FORMATS, read_requests
 from triplake.sources.snapshot import Export
 from triplake.streaming import event_views, request_views
 from triplake.streaming.layers import start_ingest, start_load
@@ -32,7 +33,7 @@ from triplake.streaming.layers import start_ingest, start_load
 log = logging.getLogger(__name__)
 
 EXIT_CODES = {ValueError: 2, TableNotReady: 3, TripNotFound: 4, StatementFailed: 5}
-_LOCATIONS = ("bronze", "schema_rejects", "temporal_rejects", "silver")
+_LOCATIONS = ("bronze", "schema_rejects", "temporal_rejects", "silver", "expired", "withdrawn")
 
 # Each standing report, with the options that it takes.
 _REPORTS = {
@@ -71,9 +72,8 @@ def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: Namespace) -> Result:
     """Validate requests into Bronze and the error folder, and give a receipt for each."""
     lake, requests = _lake(spark, args), read_requests(spark.read, args.requests, args.format)
-    batch_id = args.batch_id or batch_id_of(requests)
-    ingest(requests, lake, batch_id)
-    return issue_receipts(requests, lake, batch_id)
+    ingest(requests, lake, args.batch_id)
+    return issue_receipts(requests, lake, args.batch_id)
 
 
 def _stream_ingest(spark: SparkSession, args: Namespace) -> Result:
@@ -141,6 +141,20 @@ def _archive(spark: SparkSession, args: Namespace) -> Result:
     return None
 
 
+def _expire(spark: SparkSession, args: Namespace) -> Result:
+    """Move old events out of Bronze, except those that a full load still needs."""
+    return {"rewritten_dates": sorted(retention.expire_events(_lake(spark, args), args.cutoff))}
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> Result:
+    """Take a faulty ingest date out of Bronze and set its trips back in Silver."""
+    baseline = spark.createDataFrame([], schema.SILVER)
+    if args.baseline:
+        baseline = Export(spark, args.baseline, schema.SILVER).read()
+    settings = LoadSettings(args.threshold)
+    return retention.withdraw_day(_lake(spark, args), args.day, baseline, settings)
+
+
 def _export(spark: SparkSession, args: Namespace) -> Result:
     """Copy the lake's layers into a new snapshot folder."""
     maintenance.export_snapshot(_lake(spark, args), args.snapshot)
@@ -224,7 +238,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("ingest", _ingest, lake, source)
     sub.add_argument("requests")
-    sub.add_argument("--batch-id", help="by default derived from the names of the input files")
+    sub.add_argument("--batch-id", help="take all files as this batch, instead of the new ones")
     command("stream-ingest", _stream_ingest, lake, source, stream).add_argument("requests")
     command("stream-load", _stream_load, lake, rule, stream)
     sub = command("watch", _watch, lake, source, stream)
@@ -239,6 +253,11 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", _gold, lake)
     command("reclassify", _reclassify, lake, rule)
     command("archive", _archive, lake)
+    sub = command("expire", _expire, lake)
+    sub.add_argument("cutoff", type=date.fromisoformat, help="the first ingest date to leave whole")
+    sub = command("withdraw", _withdraw, lake, rule)
+    sub.add_argument("day", type=date.fromisoformat)
+    sub.add_argument("--baseline", help="Parquet export of what Silver held before any load")
     command("export", _export, lake).add_argument("snapshot")
     command("replay", _replay, lake).add_argument("stations", help="Parquet station catalogue")
     command("repair", _repair, lake, rule)

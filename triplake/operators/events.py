@@ -13,6 +13,7 @@ from triplake.operators.ordered import SlicedOrder
 from triplake.schema import EVENT_FIELDS, RECENCY_ORDER, SILVER_COLUMNS, TIME_FIELDS
 
 TEMPORAL_VIOLATION = "TEMPORAL_LOGIC_VIOLATION"
+_REPEATS_PER_BLOCK = 10_000
 
 # Each trip's events in the order in which they were sent.
 TRIP_TIMELINE = SlicedOrder(["trip_id"], ["event_timestamp"])
@@ -89,9 +90,19 @@ def condense(events: DataFrame) -> DataFrame:
 
 
 def incoherent_events(condensed: DataFrame) -> DataFrame:
-    """The incoherent events that `condense` was given, each as often as it occurred."""
-    rejected = condensed.where("reason_human IS NOT NULL")
-    return rejected.withColumn("events", F.expr("explode(sequence(1, events))")).drop("events")
+    """The incoherent events that `condense` was given, each as often as it occurred.
+
+    Repeats are restored in blocks that are first dealt out, so a flood of them stays parallel.
+    """
+    block = f"explode(sequence(0, events - 1, {_REPEATS_PER_BLOCK})) AS done"
+    repeat = f"explode(sequence(1, least(events - done, {_REPEATS_PER_BLOCK}))) AS repeat_no"
+    return (
+        condensed.where("reason_human IS NOT NULL")
+        .selectExpr("*", block)
+        .repartition(condensed.sparkSession.sparkContext.defaultParallelism, *EVENT_FIELDS, "done")
+        .selectExpr("*", repeat)
+        .drop("events", "done", "repeat_no")
+    )
 
 
 def audit_records(events: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from triplake.plans.load import DEFAULT_SETTINGS, LoadSettings, load_everything
 from triplake.reports.punctuality import kpis
 from triplake.sources.lake import Lake
 from triplake.sources.reader import SilverReader
-from triplake.sources.requests import batch_id_of
 
 
 def run_end_to_end(
@@ -21,10 +20,12 @@ def run_end_to_end(
     """Ingest, load, refresh, and answer with the headline figures of the stored table.
 
     Without `requests` the ingest is skipped and the existing Bronze is reprocessed. With
-    `only_query` nothing is written. A stage that fails raises, so later stages do not run.
+    `only_query` nothing is written. A stage that fails raises, so later stages do not run. If not
+    a single event is valid, the table is created empty and the figures are zeros and nulls.
     """
     if not only_query:
         if requests is not None:
-            ingest(requests, lake, batch_id or batch_id_of(requests))
+            ingest(requests, lake, batch_id)
         load_everything(lake, settings)
+        lake.silver.prepare()
     return kpis(SilverReader(lake.silver).trips(refresh=True))

@@ -1,24 +1,21 @@
 """The stored daily summary of Silver."""
 
 from triplake.reports.punctuality import daily_summary
-from triplake.sources import files
 from triplake.sources.files import Day
 from triplake.sources.lake import Lake
-from triplake.sources.tables import on_days
 
 
 def refresh_gold(lake: Lake) -> set[Day]:
-    """Recompute the summary of the dates whose Silver files have changed, and return those dates.
+    """Recompute the summary of the dates that have changed in Silver, and return those dates.
 
-    Changes are found by comparing Silver's files with those that were last summarized. It makes no
-    difference which job changed them, or whether an earlier refresh was stopped.
+    Silver's writers record the dates that they touch, and that record is compared with the one last
+    summarized. It makes no difference which job changed a date, or whether a refresh was stopped.
     """
-    trips = lake.silver.read_pinned()
-    current, summarized = files.partition_versions(trips, "trip_date"), lake.summarized_dates.read()
+    current, summarized = lake.silver.versions(), lake.summarized_dates.read()
     days = {day for day in current | summarized if current.get(day) != summarized.get(day)}
     lake.gold.prepare()
     days |= lake.gold.stored_days() - current.keys()
     if days:
-        lake.gold.overwrite_days(daily_summary(trips.where(on_days("trip_date", days))), days)
+        lake.gold.overwrite_days(daily_summary(lake.silver.read_pinned(days)), days)
         lake.summarized_dates.write(current)
     return days

@@ -1,64 +1,121 @@
 """Ingest: send each element of each request to exactly one of Bronze and the error folder."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.times import utc_date
 from triplake.operators.frames import named, stack
 from triplake.operators.gate import accepted_events, dead_letters, judge_requests
+from triplake.schema import RECEIPT_LISTS, REQUEST
 from triplake.session import run_side_by_side
-from triplake.sources.folders import BronzeFolder, SchemaRejectFolder
 from triplake.sources.lake import Lake
 from triplake.sources.scratch import Scratch
+from triplake.sources.staging import Change
 
 
-def ingest(requests: DataFrame, lake: Lake, batch_id: str) -> None:
-    """Validate a batch of requests and store the outcome. Bad input never fails the job.
+def ingest(requests: DataFrame, lake: Lake, batch_id: str | None = None) -> None:
+    """Validate requests and add the outcome to the lake. Bad input never fails the job.
 
-    What other batches wrote is kept. Repeating a batch under the same id writes nothing twice.
+    Nothing that was written before is touched, and a run that is repeated after a stop writes
+    nothing twice. With a `batch_id`, a batch of that name is taken once. Without one the requests
+    must come from `read_requests`, and each of their files is taken once.
     """
-    reject_id = F.xxhash64(F.lit(batch_id), "request_id", "element_no")
-    verdicts = judge_requests(requests).withColumn(
-        "reject_id", F.when(F.isnotnull("reason_code"), reject_id)
+    if batch_id is None and "file_id" not in requests.columns:
+        raise ValueError("requests that do not come from files need an explicit batch id")
+    with Scratch(lake.spark) as scratch, lake.bronze.staging.change() as change:
+        if batch_id is None:
+            new_files = scratch.keep(
+                requests.select("file_id")
+                .distinct()
+                .join(lake.ingested_files.read(), "file_id", "left_anti")
+            )
+            if new_files.isEmpty():
+                return
+            batch_id = f"files-{uuid4().hex}"
+            requests = requests.join(new_files, "file_id", "left_semi")
+            lake.ingested_files.add(change, new_files, batch_id)
+        _route(requests, lake, batch_id, change, scratch)
+
+
+def by_destination(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows for Bronze and those for an error folder, dated by `received_at`."""
+    dated = verdicts.withColumn("ingest_date", utc_date("received_at"))
+    return (
+        accepted_events(dated).withColumnRenamed("received_at", "ingested_at"),
+        dead_letters(dated).withColumnRenamed("received_at", "rejected_at"),
     )
-    route(verdicts, lake.bronze, lake.schema_rejects, batch_id)
 
 
-def route(
-    verdicts: DataFrame, bronze: BronzeFolder, errors: SchemaRejectFolder, batch_id: str
+def _route(
+    requests: DataFrame, lake: Lake, batch_id: str, change: Change, scratch: Scratch
 ) -> None:
-    """Write verdicts to their two destinations by `received_at`, judging each element only once."""
-    with Scratch(verdicts.sparkSession) as scratch:
-        judged = scratch.keep(verdicts).withColumn("ingest_date", utc_date("received_at"))
-        events = accepted_events(judged).withColumnRenamed("received_at", "ingested_at")
-        envelopes = dead_letters(judged).withColumnRenamed("received_at", "rejected_at")
-        run_side_by_side(
-            verdicts.sparkSession,
-            lambda: bronze.write(events, batch_id),
-            lambda: errors.write(envelopes, batch_id),
-        )
+    reject_id = F.xxhash64(F.lit(batch_id), "request_id", "element_no")
+    verdicts = judge_requests(requests.select(*REQUEST.names)).withColumn(
+        "reject_id", F.when(F.isnotnull("reason_code"), reject_id)
+    )
+    events, envelopes = by_destination(scratch.keep(verdicts))
+    run_side_by_side(
+        lake.spark,
+        lambda: lake.bronze.add(change, events, batch_id),
+        lambda: lake.schema_rejects.add(change, envelopes, batch_id),
+    )
 
 
-def issue_receipts(requests: DataFrame, lake: Lake, batch_id: str) -> DataFrame:
-    """Store and return a receipt for each request of an ingested batch.
+def issue_receipts(requests: DataFrame, lake: Lake, batch_id: str | None = None) -> DataFrame:
+    """Store and return a receipt for each request that `ingest` was given in the same way.
 
-    A receipt counts the request's `received`, `accepted` and `rejected` elements and lists the
-    files that hold them. It is made from what was really written.
+    A receipt counts the request's `received`, `accepted` and `rejected` elements. Its lists
+    `bronze_keys` and `dlq_keys` name the file of each element, in order, within Bronze and the
+    error folder. It is made from what was really written, and only once.
     """
-    stored = stack(
-        requests.select("request_id", utc_date("received_at").alias("ingest_date")),
-        lake.bronze.read(batch_id).selectExpr("request_id", "location AS in_bronze"),
-        lake.schema_rejects.read(batch_id).selectExpr("request_id", "location AS in_errors"),
+    if batch_id is not None:
+        _store_receipts(requests, lake, batch_id)
+        return lake.receipts.read(batch_id).select(*lake.receipts.RECORD.names)
+
+    batches = lake.ingested_files.read().select("file_id", "batch_id")
+    placed = Scratch(lake.spark).keep(requests.drop("body").join(batches, "file_id"))
+    unanswered = placed.join(lake.receipts.read(), ["batch_id", "request_id"], "left_anti")
+    for (pending,) in unanswered.select("batch_id").distinct().collect():
+        _store_receipts(placed.where(F.col("batch_id") == pending), lake, pending)
+    receipts = lake.receipts.read().join(placed, ["batch_id", "request_id"], "left_semi")
+    return receipts.select(*lake.receipts.RECORD.names)
+
+
+def receipt_entries(receipts: DataFrame) -> DataFrame:
+    """One row per entry of each receipt's two lists, and one row of nulls for an empty receipt."""
+    lists = ", ".join(
+        f"transform({name}, (entry, entry_no) -> struct('{name}' AS list_name, entry_no, entry))"
+        for name in RECEIPT_LISTS
+    )
+    return receipts.selectExpr("request_id", f"inline_outer(concat({lists}))").selectExpr(
+        "request_id",
+        "entry.element_no",
+        "list_name",
+        "entry_no",
+        "substring_index(entry.location, '/batch_id=', 1) AS folder",
+        "entry.location",
+    )
+
+
+def _store_receipts(requests: DataFrame, lake: Lake, batch_id: str) -> None:
+    entries = (
+        folder.read(batch_id).selectExpr(
+            "request_id", "ingest_date", f"struct(element_no, location) AS {name}"
+        )
+        for folder, name in zip((lake.bronze, lake.schema_rejects), RECEIPT_LISTS)
     )
-    receipts = stored.groupBy("request_id").agg(
-        *named(
-            ingest_date=F.min("ingest_date"),
-            received=F.count("in_bronze") + F.count("in_errors"),
-            accepted=F.count("in_bronze"),
-            rejected=F.count("in_errors"),
-            bronze_locations=F.sort_array(F.collect_set("in_bronze")),
-            error_locations=F.sort_array(F.collect_set("in_errors")),
+    asked = requests.select("request_id", utc_date("received_at").alias("ingest_date"))
+    accepted, rejected = map(F.count, RECEIPT_LISTS)
+    # A request's lists are no longer than its body, which has already been held as one row.
+    receipts = (
+        stack(asked, *entries)
+        .groupBy("request_id")
+        .agg(
+            F.min("ingest_date").alias("ingest_date"),
+            *named(received=accepted + rejected, accepted=accepted, rejected=rejected),
+            *(F.sort_array(F.collect_list(name)).alias(name) for name in RECEIPT_LISTS),
         )
     )
-    lake.receipts.write(receipts.hint("rebalance", "ingest_date"), batch_id)
-    return lake.receipts.read(batch_id).select(*lake.receipts.RECORD.names)
+    lake.receipts.write(receipts, batch_id)

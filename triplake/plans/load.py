@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.measures import count_status, sum_if
@@ -29,8 +29,6 @@ log = logging.getLogger(__name__)
 
 # Loads that cover whole ingest dates share this batch id, so a date's rejects are stored once.
 WHOLE_DATES = "load"
-# Up to this many exact repeats of an incoherent event are restored from their count in one task.
-MAX_RESTORED_REPEATS = 10_000
 
 
 @dataclass(frozen=True)
@@ -80,24 +78,19 @@ def load(
 
     The events are read and shuffled once. Without events nothing is written or created.
     """
-    events = read_times(raw_events)
     with Scratch(lake.spark) as scratch:
         condensed, totals = scratch.keep_and_measure(
-            condense(events),
+            condense(read_times(raw_events)),
             events_read=sum_if("true", "events"),
             temporal_rejected=sum_if("reason_human IS NOT NULL", "events"),
             unique_trips=F.expr("count_if(reason_human IS NULL)"),
-            most_repeats=F.expr("max(if(reason_human IS NULL, 0, events))"),
         )
-        most_repeats = totals.pop("most_repeats")
         counts = LoadCounts(**totals)
 
         def store_rejects() -> None:
             if counts.temporal_rejected:
-                # A flood of repeats is picked out of the input again, which stays parallel.
-                is_flood = most_repeats > MAX_RESTORED_REPEATS
-                rejects = audit_records(events if is_flood else incoherent_events(condensed))
-                lake.temporal_rejects.write(rejects.hint("rebalance", "ingest_date"), batch_id)
+                rejects = audit_records(incoherent_events(condensed))
+                lake.temporal_rejects.replace_batch(rejects, batch_id)
 
         def merge_trips() -> None:
             if counts.events_read:
@@ -122,6 +115,7 @@ def control_totals(counts: LoadCounts, lake: Lake) -> ControlTotals:
 
 def load_everything(lake: Lake, settings: LoadSettings = DEFAULT_SETTINGS) -> ControlTotals:
     """The full load: all of the lake's Bronze, replacing the stored row of every trip in it."""
+    lake.bronze.staging.finish()
     return control_totals(load(lake.bronze.events(), lake, settings), lake)
 
 
@@ -148,11 +142,11 @@ def load_new_dates(
 
 def quarantine(raw_events: DataFrame, folder: TemporalRejectFolder) -> int:
     """Run the temporal guard alone over whole ingest dates, and return the number of rejects."""
-    rejects = audit_records(read_times(raw_events))
-    if rejects.isEmpty():
-        return 0
-    written = Observation()
-    counted = rejects.hint("rebalance", "ingest_date").observe(written, F.count("*").alias("rows"))
-    folder.write(counted, WHOLE_DATES)
-    log.info("quarantined %d events in %s", written.get["rows"], folder.location)
-    return written.get["rows"]
+    with Scratch(folder.spark) as scratch:
+        rejects, counts = scratch.keep_and_measure(
+            audit_records(read_times(raw_events)), events=F.count("*")
+        )
+        if counts["events"]:
+            folder.replace_batch(rejects, WHOLE_DATES)
+    log.info("quarantined %d events in %s", counts["events"], folder.location)
+    return counts["events"]

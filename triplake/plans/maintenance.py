@@ -12,7 +12,7 @@ from triplake.sources.files import Day
 from triplake.sources.lake import Lake
 from triplake.sources.silver import SilverTable
 from triplake.sources.snapshot import Snapshot
-from triplake.sources.tables import DatedTable, days_of, on_days, to_days
+from triplake.sources.tables import DatedTable, days_of, to_days
 
 
 def reclassify(silver: SilverTable, threshold: float) -> set[Day]:
@@ -28,7 +28,8 @@ def reclassify(silver: SilverTable, threshold: float) -> set[Day]:
     )
     days = to_days(*trips.where(stored != due).agg(days_of("trip_date")).first())
     if days:
-        silver.rewrite_days(classify(trips.where(on_days("trip_date", days)), threshold), days)
+        rows = classify(silver.read_pinned(days), threshold)
+        silver.overwrite_days(rows, days, arrivals=rows.limit(0))
     return days
 
 

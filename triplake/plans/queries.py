@@ -5,7 +5,7 @@ rehearse a load on exported production data.
 """
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from triplake.functions.times import parse_time
 from triplake.operators.events import read_times
 from triplake.operators.frames import literal_row, stack
-from triplake.plans import maintenance, recovery
+from triplake.plans import maintenance, recovery, retention
 from triplake.plans.end_to_end import run_end_to_end
 from triplake.plans.gold import refresh_gold
-from triplake.plans.ingest import ingest, issue_receipts
+from triplake.plans.ingest import ingest, issue_receipts, receipt_entries
 from triplake.plans.load import (
     LoadSettings,
     control_totals,
@@ -30,19 +30,25 @@ from triplake.reports.punctuality import kpis
 from triplake.schema import BIGINT, EVENT_FIELDS, TEMPORAL_REJECT, TIME_FIELDS, record
 from triplake.sources.lake import Lake
 from triplake.sources.reader import SilverReader
-from triplake.sources.requests import batch_id_of
 from triplake.sources.snapshot import Snapshot
 
 # Sandbox loads use a fixed clock, so that their results can be reproduced and compared.
 FIXED_CLOCK = LoadSettings(processed_at=datetime(2026, 4, 20, tzinfo=UTC))
+# The batch as which a snapshot's rows enter a sandbox.
+_BATCH = "snapshot"
 
 
 def _ingested(spark: SparkSession, snapshot_dir: str) -> Lake:
-    requests, lake = Snapshot(spark, snapshot_dir).ingest.requests(), Lake.sandbox(spark)
-    ingest(requests, lake, batch_id_of(requests))
+    lake = Lake.sandbox(spark)
+    ingest(Snapshot(spark, snapshot_dir).ingest.read(), lake, _BATCH)
     return lake
 
 
+def _receipts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    requests = Snapshot(spark, snapshot_dir).ingest.read()
+    return issue_receipts(requests, _ingested(spark, snapshot_dir), _BATCH)
+
+
 def _restored(spark: SparkSession, snapshot_dir: str) -> tuple[Snapshot, Lake]:
     snapshot = Snapshot(spark, snapshot_dir)
     return snapshot, Lake.sandbox(spark, snapshot.silver.read())
@@ -74,15 +80,18 @@ def ingest_dead_letters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def ingest_scoreboard(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Ingest the requests; return the counts on each request's receipt."""
-    requests = Snapshot(spark, snapshot_dir).ingest.read()
-    receipts = issue_receipts(requests, _ingested(spark, snapshot_dir), batch_id_of(requests))
-    return receipts.select("request_id", "received", "accepted", "rejected")
+    return _receipts(spark, snapshot_dir).select("request_id", "received", "accepted", "rejected")
+
+
+def ingest_receipts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Ingest the requests; return the file that each receipt names for each element."""
+    return receipt_entries(_receipts(spark, snapshot_dir))
 
 
 def bronze_to_silver(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Restore Bronze as JSON files, run the full load into a new table and return that table."""
     lake = Lake.sandbox(spark)
-    lake.bronze.write(Snapshot(spark, snapshot_dir).bronze.events(), "restored")
+    lake.bronze.write(Snapshot(spark, snapshot_dir).bronze.events(), _BATCH)
     load_everything(lake, FIXED_CLOCK)
     return lake.silver.read_or_empty()
 
@@ -110,10 +119,8 @@ def load_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def requests_to_punctuality(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Take the raw requests through every layer and return the headline figures."""
-    lake = Lake.sandbox(spark)
-    # Created up front, so that requests without a single valid event report zero trips.
-    lake.silver.prepare()
-    return run_end_to_end(lake, Snapshot(spark, snapshot_dir).ingest.requests())
+    requests = Snapshot(spark, snapshot_dir).ingest.read()
+    return run_end_to_end(Lake.sandbox(spark), requests, batch_id=_BATCH)
 
 
 def reprocess_and_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -171,8 +178,7 @@ def gold_daily_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def schema_reject_replay(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Replay the dead letters with restored station ids; return the fate of each."""
     snapshot, lake = Snapshot(spark, snapshot_dir), Lake.sandbox(spark)
-    envelopes = snapshot.schema_rejects.read_spread("rejected_at", "reject_id")
-    recovery.replay_schema_rejects(envelopes, snapshot.stations.read(), lake)
+    recovery.replay_schema_rejects(snapshot.schema_rejects.read(), snapshot.stations.read(), lake)
     recovered = lake.bronze.read().withColumn("event_timestamp", parse_time("event_timestamp"))
     return stack(
         recovered.selectExpr(
@@ -201,3 +207,28 @@ def bronze_compaction(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     archive = Lake.sandbox(spark).archive
     maintenance.compact_bronze(Snapshot(spark, snapshot_dir).bronze.events(), archive)
     return archive.read().drop(archive.date_column)
+
+
+def bronze_retention(
+    spark: SparkSession, snapshot_dir: str, cutoff: date = date(2026, 4, 6)
+) -> DataFrame:
+    """Expire the old events that no load needs; return Bronze and the expired events."""
+    lake = Lake.sandbox(spark)
+    lake.bronze.write(Snapshot(spark, snapshot_dir).bronze.events(), _BATCH)
+    retention.expire_events(lake, cutoff)
+    stayed_as = F.when(F.col("ingest_date") < F.lit(cutoff), "retained").otherwise("recent")
+    events = stack(
+        lake.bronze.events().withColumn("outcome", stayed_as),
+        lake.expired.events().withColumn("outcome", F.lit("archived")),
+    )
+    return read_times(events).drop("ingest_date")
+
+
+def ingest_day_retraction(
+    spark: SparkSession, snapshot_dir: str, day: date = date(2026, 3, 23)
+) -> DataFrame:
+    """Load Bronze, withdraw one ingest date again and return the trips that this changed."""
+    snapshot, lake = _restored(spark, snapshot_dir)
+    lake.bronze.write(snapshot.bronze.events(), _BATCH)
+    load(lake.bronze.events(), lake, FIXED_CLOCK)
+    return retention.withdraw_day(lake, day, snapshot.silver.read(), FIXED_CLOCK)

@@ -1,21 +1,24 @@
 """Bring rejected events back where the defect can be repaired with certainty."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.text import is_blank
+from triplake.functions.times import utc_date
 from triplake.operators.events import latest_events, read_times, to_silver
-from triplake.operators.frames import named
+from triplake.operators.frames import named, stack
 from triplake.operators.gate import validate
 from triplake.operators.merge import Precedence, winning_changes
 from triplake.operators.payloads import string_member, with_json
-from triplake.plans.ingest import route
+from triplake.plans.ingest import by_destination
 from triplake.plans.load import DEFAULT_SETTINGS, LoadSettings
 from triplake.schema import SILVER_COLUMNS
+from triplake.session import run_side_by_side
 from triplake.sources.lake import Lake
 from triplake.sources.scratch import Scratch
-
-REPLAY_BATCH = "replay"
+from triplake.sources.tables import days_of, on_days, to_days
 
 
 def rejudge_with_stations(envelopes: DataFrame, stations: DataFrame) -> DataFrame:
@@ -29,9 +32,9 @@ def rejudge_with_stations(envelopes: DataFrame, stations: DataFrame) -> DataFram
         .where("namesakes = 1")
     )
     payloads = envelopes.selectExpr(
-        "reject_id", "rejected_at AS received_at", "original_payload AS whole_body"
+        "reject_id", "rejected_at AS received_at", "original_payload AS own_text"
     )
-    elements = with_json(payloads, "element", "whole_body").withColumns(
+    elements = with_json(payloads, "element", "own_text").withColumns(
         {
             "station_name": string_member("element", "current_station_name"),
             "sent_id": string_member("element", "current_station_id"),
@@ -48,10 +51,25 @@ def rejudge_with_stations(envelopes: DataFrame, stations: DataFrame) -> DataFram
 def replay_schema_rejects(envelopes: DataFrame, stations: DataFrame, lake: Lake) -> None:
     """Return recoverable dead letters to Bronze, and file the rest with their remaining reasons.
 
-    Both go under the date of the rejection. Pass whole dates: a replay replaces what earlier
-    replays wrote for them, so it never adds an event twice.
+    Both go under the date of the rejection. Any dead letters may be passed, and again: one that has
+    been recovered is never added twice, and leaves the folder of those that remain.
     """
-    route(rejudge_with_stations(envelopes, stations), lake.bronze, lake.unrecovered, REPLAY_BATCH)
+    with Scratch(lake.spark) as scratch, lake.bronze.staging.change() as change:
+        pending = envelopes.join(lake.recovered.read(), "reject_id", "left_anti")
+        verdicts, dates = scratch.keep_and_measure(
+            rejudge_with_stations(pending, stations).withColumn("day", utc_date("received_at")),
+            days=days_of("day"),
+        )
+        days, batch_id = to_days(dates["days"]), f"replay-{uuid4().hex}"
+        events, refused = by_destination(verdicts)
+        earlier = lake.unrecovered.read().where(on_days("ingest_date", days))
+        remaining = stack(refused, earlier.join(verdicts, "reject_id", "left_anti"))
+        run_side_by_side(
+            lake.spark,
+            lambda: lake.bronze.add(change, events, batch_id),
+            lambda: lake.recovered.add(change, events, batch_id),
+            lambda: lake.unrecovered.replace_days(change, remaining, days, batch_id),
+        )
 
 
 def swap_inverted_times(events: DataFrame) -> DataFrame:
@@ -72,6 +90,7 @@ def repair_temporal_rejects(
     scratch = Scratch(lake.spark)
     trips = scratch.keep(to_silver(latest, settings.threshold, settings.processed_at))
     lake.silver.prepare()
-    changes = scratch.keep(winning_changes(trips, lake.silver.read_pinned(), Precedence.LATER_TIME))
+    stored = lake.silver.read_pinned(lake.silver.days_concerned(trips))
+    changes = scratch.keep(winning_changes(trips, stored, Precedence.LATER_TIME))
     lake.silver.merge(changes.selectExpr(*SILVER_COLUMNS))
     return changes

@@ -5,11 +5,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.errors import TableNotReady
 from triplake.functions.measures import sum_if
 from triplake.operators.frames import named, stack
 from triplake.reports import punctuality
 from triplake.sources.reader import StoredTrips
+from triplake.sources.scratch import Scratch
 
 KPI_ITEMS = (
     "total_trips",
@@ -32,7 +32,10 @@ class Layer(Protocol):
 
 
 def panels(silver: StoredTrips) -> DataFrame:
-    """All four panels as `panel`, `item` and `amount`, from one listing of the newest Silver."""
+    """All four panels as `panel`, `item` and `amount`, from one listing of the newest Silver.
+
+    The figures are worked out and stored at once, so no later load can disturb them.
+    """
     silver.refresh()
     # No panel shows station names, so they are not read.
     trips = silver.read_pinned().withColumn("current_station_name", F.lit(""))
@@ -46,7 +49,7 @@ def panels(silver: StoredTrips) -> DataFrame:
             "trip_id", "delay_minutes"
         ),
     }
-    return stack(
+    figures = stack(
         *(
             rows.toDF("item", "amount").selectExpr(
                 f"'{panel}' AS panel", "item", "CAST(amount AS DOUBLE) AS amount"
@@ -54,22 +57,26 @@ def panels(silver: StoredTrips) -> DataFrame:
             for panel, rows in items.items()
         )
     )
+    return Scratch(silver.spark).keep(figures)
 
 
 def layer_status(
     bronze: Layer, silver: StoredTrips, schema_rejects: Layer, temporal_rejects: Layer
 ) -> DataFrame:
-    """One row with the current number of rows in each layer. A missing layer is not an error."""
+    """One row with the current number of rows in each layer.
+
+    A missing layer is not an error, and a merge that was stopped counts as if it had ended.
+    """
     logs = {"bronze": bronze, "schema": schema_rejects, "temporal": temporal_rejects}
     counts = []
     for name, layer in logs.items():
         if layer.exists():
             layer.refresh()
             counts.append(layer.read().selectExpr(f"'{name}' AS layer", "count(*) AS rows"))
-    try:
-        silver.refresh()
-        trips = silver.read_pinned().selectExpr("count(*) AS rows", "max(processed_at) AS loaded")
-    except TableNotReady:
+    if silver.exists():
+        stored = silver.read_committed()
+        trips = stored.selectExpr("count(*) AS rows", "max(processed_at) AS loaded")
+    else:
         trips = silver.spark.sql("SELECT NULL::BIGINT AS rows, NULL::TIMESTAMP_LTZ AS loaded")
 
     silver_rows = F.expr("sum(if(layer = 'silver', rows, NULL))")

@@ -150,13 +150,14 @@ TRIP_SKETCH = record(
     current_station_id=STRING, reports=BIGINT, trips=BinaryType(), ingest_date=DATE
 )
 
+# The lists of where a request's accepted and its rejected elements are stored.
+RECEIPT_LISTS = ("bronze_keys", "dlq_keys")
 RECEIPT = record(
     request_id=BIGINT,
     received=BIGINT,
     accepted=BIGINT,
     rejected=BIGINT,
-    bronze_locations=ArrayType(STRING),
-    error_locations=ArrayType(STRING),
+    **dict.fromkeys(RECEIPT_LISTS, ArrayType(record(element_no=INT, location=STRING))),
 )
 
 LOOKUP = record(lookup_id=BIGINT, requested_at=TIMESTAMP, trip_id=STRING)

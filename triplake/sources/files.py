@@ -1,24 +1,28 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
-import hashlib
 import json
-import re
-from collections import defaultdict
-from collections.abc import Iterable
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # A calendar date as ISO text. None is the date of rows that have none.
 Day = str | None
 
+# By default a file stream passes over files that are a week older than the newest it has seen.
+STREAM_EVERY_FILE = {"maxFileAge": "36500d"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Move(NamedTuple):
+    source: str
+    target: str
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system of a location, and the location as a Hadoop path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -33,10 +37,26 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def version(spark: SparkSession, *locations: str) -> str:
+    """A value that changes when files are added there. The file system sums them; none is named."""
+    resolved = (_resolve(spark, location) for location in locations)
+    summaries = [file_system.getContentSummary(path) for file_system, path in resolved]
+    count = sum(summary.getFileCount() for summary in summaries)
+    return f"{count} files, {sum(summary.getLength() for summary in summaries)} bytes"
+
+
+def create_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. If the target exists, the move is taken to have been made."""
+    file_system, path = _resolve(spark, target)
+    if not file_system.exists(path):
+        file_system.mkdirs(path.getParent())
+        if not file_system.rename(_resolve(spark, source)[1], path):
+            raise OSError(f"could not move {source} to {target}")
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -76,34 +96,33 @@ def create_json(spark: SparkSession, location: str, value: Any) -> None:
         raise FileExistsError(f"could not create {location}; is another writer running?")
 
 
-def fingerprint(names: Iterable[str]) -> str:
-    """A short digest of a set of file names."""
-    return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()[:16]
-
-
-def _day(partition_value: str) -> Day:
-    return None if partition_value == _NULL_PARTITION else partition_value
+def partition_name(date_column: str, day: Day) -> str:
+    """The name of the folder that holds the rows of a date."""
+    return f"{date_column}={day or _NULL_PARTITION}"
 
 
-def partition_folder(folder: str, date_column: str, day: Day) -> str:
-    """Where a folder keeps the rows of a date."""
-    return f"{folder}/{date_column}={day or _NULL_PARTITION}"
+def partition_day(name: str, date_column: str) -> Day:
+    """The date in such a name; None for any other name."""
+    column, _, value = name.partition("=")
+    return value if column == date_column and value != _NULL_PARTITION else None
 
 
 def partition_days(spark: SparkSession, folder: str, date_column: str) -> set[Day]:
     """The dates for which a folder has a partition."""
-    partitions = (name.partition("=") for name in children(spark, folder))
-    return {_day(value) for column, _, value in partitions if column == date_column}
-
-
-def partition_versions(stored: DataFrame, date_column: str) -> dict[Day, str]:
-    """A value per date folder of a stored frame that changes whenever the folder's files do."""
-    folder = re.compile(rf".*/{date_column}=([^/]+)/(.+)")
-    names = defaultdict(list)
-    for match in filter(None, map(folder.fullmatch, stored.inputFiles())):
-        day, name = match.groups()
-        names[_day(day)].append(name)
-    return {day: fingerprint(files) for day, files in names.items()}
+    names = (name for name in children(spark, folder) if name.startswith(f"{date_column}="))
+    return {partition_day(name, date_column) for name in names}
+
+
+def partition_leaves(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The relative names of the partition folders that lie `depth` levels below a folder."""
+    names = [name for name in children(spark, folder) if "=" in name]
+    if depth == 1:
+        return names
+    return [
+        f"{name}/{leaf}"
+        for name in names
+        for leaf in partition_leaves(spark, f"{folder}/{name}", depth - 1)
+    ]
 
 
 class OwnFolder:

@@ -1,13 +1,14 @@
-"""The JSON layers: Bronze and the two error folders.
+"""The JSON layers: Bronze, the error folders and the records that go with them.
 
-Each holds JSON Lines with explicit nulls under `ingest_date=.../batch_id=...`. Writing a batch
-replaces only that batch's own folders, so a new batch is an append and a repeated one is harmless.
+Each holds JSON Lines with explicit nulls under `ingest_date=.../batch_id=...`. A batch is added
+once and never rewritten, so its files can be named on a receipt and followed by a stream.
 """
 
+import logging
 import re
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +17,14 @@ from triplake.functions.times import iso_text
 from triplake.schema import BIGINT, DATE, INT, STRING, TIMESTAMP, record
 from triplake.sources import files
 from triplake.sources.files import Day
+from triplake.sources.staging import Change, Staging
+
+log = logging.getLogger(__name__)
 
 _ELEMENT = record(request_id=BIGINT, element_no=INT)
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# An event opens with a brace at the start of a line, whether it fills that line or a whole file.
+_EVENT_TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n{"}
 
 
 class JsonFolder:
@@ -29,6 +35,7 @@ class JsonFolder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark, self.location = spark, location
+        self.staging = Staging(spark, location)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -38,32 +45,74 @@ class JsonFolder:
         """Drop whatever the session has cached of this folder."""
         self.spark.catalog.refreshByPath(self.location)
 
+    def stored_days(self) -> set[Day]:
+        """The dates that have a folder."""
+        return files.partition_days(self.spark, self.location, "ingest_date")
+
     def write(self, rows: DataFrame, batch_id: str) -> None:
-        """Store a batch. Record columns that the rows lack are left out and read back as null."""
-        if not re.fullmatch(r"[\w.-]+", batch_id):
-            raise ValueError(f"a batch id must be usable as a folder name, unlike {batch_id!r}")
-        columns = [name for name in self.RECORD.names if name in rows.columns]
-        (
-            self._encode(rows)
-            .selectExpr(*columns, *self.PARTITIONS.names)
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
-            .partitionBy(*self.PARTITIONS.names, "batch_id")
-            .json(self.location, mode="overwrite", ignoreNullFields=False)
-        )
+        """Add a batch, unless one with this id has been added before."""
+        with self.staging.change() as change:
+            self.add(change, rows, batch_id)
+
+    def add(self, change: Change, rows: DataFrame, batch_id: str) -> None:
+        """Like `write`, as part of a larger change."""
+        marker = f"{self.location}/_batches/{_checked(batch_id)}"
+        if files.exists(self.spark, marker):
+            log.warning("%s already has the batch %s, and keeps it", self.location, batch_id)
+            return
+        staged = f"{change.new_folder(self.location).location}/rows"
+        self._writer(rows, batch_id).save(staged)
+        for name in files.partition_leaves(self.spark, staged, len(self.PARTITIONS) + 1):
+            change.move(f"{staged}/{name}", f"{self.location}/{name}")
+        change.move(staged, marker)
+
+    def replace_batch(self, rows: DataFrame, batch_id: str) -> None:
+        """Write a batch afresh on the dates of `rows`. Only for rows that can be made again."""
+        writer = self._writer(rows, batch_id).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.location, mode="overwrite")
+
+    def replace_days(
+        self, change: Change, rows: DataFrame, days: Collection[Day], batch_id: str
+    ) -> None:
+        """Let one batch take the place of everything on some dates. It may be derived from them."""
+        staged = f"{change.new_folder(self.location).location}/rows"
+        self._writer(rows, batch_id).save(staged)
+        self.remove_days(change, days)
+        for name in files.partition_leaves(self.spark, staged, 1):
+            change.move(f"{staged}/{name}", f"{self.location}/{name}")
+
+    def remove_days(self, change: Change, days: Collection[Day]) -> None:
+        for day in days:
+            change.retire(self.location, files.partition_name("ingest_date", day))
 
     def read(self, batch_id: str | None = None) -> DataFrame:
-        """All rows, or those of one batch, each with the `location` of its file."""
-        pattern = self.location
-        if batch_id is not None:
-            pattern += "".join(f"/{name}=*" for name in self.PARTITIONS.names)
-            pattern += f"/batch_id={batch_id}"
-        folders = files.matching(self.spark, pattern)
-        return (
+        """All rows, or those of one batch, each with the `location` of its file in this folder."""
+        folders = self._folders_of(batch_id)
+        rows = (
             self.spark.read.schema(record(self.RECORD, self.PARTITIONS, batch_id=STRING))
             .options(**_JSON_OPTIONS, **({"basePath": self.location} if folders else {}))
             .json(folders, mode="FAILFAST")
-            .withColumn("location", F.col("_metadata.file_path"))
+        )
+        return _with_location(rows)
+
+    def _folders_of(self, batch_id: str | None) -> list[str]:
+        if batch_id is None:
+            return [self.location] if self.exists() else []
+        partitions = "".join(f"/{name}=*" for name in self.PARTITIONS.names)
+        return files.matching(self.spark, f"{self.location}{partitions}/batch_id={batch_id}")
+
+    def _writer(self, rows: DataFrame, batch_id: str) -> DataFrameWriter:
+        """Record columns that the rows lack are left out, and read back as null."""
+        columns = [name for name in self.RECORD.names if name in rows.columns]
+        return (
+            self._encode(rows)
+            .selectExpr(*columns, *self.PARTITIONS.names)
+            # Few files for a quiet date, several tasks for a busy one.
+            .hint("rebalance", *self.PARTITIONS.names)
+            .withColumn("batch_id", F.lit(_checked(batch_id)))
+            .write.format("json")
+            .options(ignoreNullFields=False, **_JSON_OPTIONS)
+            .partitionBy(*self.PARTITIONS.names, "batch_id")
         )
 
     def _encode(self, rows: DataFrame) -> DataFrame:
@@ -71,48 +120,68 @@ class JsonFolder:
 
 
 class BronzeFolder(JsonFolder):
-    """Accepted events in normal form, with the request or dead letter that each came from."""
+    """Accepted events in normal form, with the request or dead letter that each came from.
+
+    Other writers may add files of their own anywhere in it, with one event per line or one event of
+    several lines. Every way of reading takes these too; a file's age stands in for `ingested_at`,
+    and files outside a date folder have no `ingest_date`. Text that is not JSON fails the read.
+    """
 
     RECORD = record(schema.BRONZE_EVENT, _ELEMENT, reject_id=BIGINT)
 
-    def events(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The 15 fields, times as text, `ingested_at` and `ingest_date`, of all or some dates.
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        return self._parse(self._texts(self._folders_of(batch_id)), self.RECORD)
 
-        Besides its own batches this reads folders `ingest_date=.../trip_id=...` in which every
-        file is one event that may span several lines. The trip in such a folder's name is a lossy
-        spelling and is ignored, and the file's age stands in for `ingested_at`. Files outside any
-        date folder are part of a full read only. A file that is not valid JSON fails the read.
-        """
-        lines, documents = (self._read_files(days, multi_line) for multi_line in (False, True))
-        return lines.unionByName(documents)
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        """Like `read`, listing only some dates."""
+        by_day = self._names_by_day()
+        names = (name for day in days for name in by_day.get(day, ()))
+        return self._parse(self._texts([f"{self.location}/{name}" for name in names]), self.RECORD)
+
+    def events(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The 15 fields, times as text, `ingested_at` and `ingest_date`, of all or some dates."""
+        rows = self.read() if days is None else self.read_days(days)
+        return rows.select(*schema.BRONZE_EVENT.names, "ingest_date")
 
     def stream(self) -> DataFrame:
-        """The events of ingested batches as they appear. A batch that is repeated comes again."""
-        return (
-            self.spark.readStream.schema(schema.BRONZE_EVENT)
-            .options(recursiveFileLookup=True, pathGlobFilter="part-*", ignoreMissingFiles=True)
-            .json(self.location, mode="FAILFAST")
-        )
+        """The same as `events`, file by file as they appear. A file that vanishes fails it."""
+        reader = self.spark.readStream.options(**_EVENT_TEXT_OPTIONS, **files.STREAM_EVERY_FILE)
+        return self._parse(reader.text(self.location), schema.BRONZE_EVENT).drop("location")
 
     def versions(self) -> dict[Day, str]:
         """A value per ingest date that changes whenever the date receives files."""
-        return files.partition_versions(self._read_files(None, multi_line=False), "ingest_date")
-
-    def _read_files(self, days: Collection[Day] | None, multi_line: bool) -> DataFrame:
-        """List all files of the dates, and read those inside trip folders or those outside."""
-        if days is None:
-            folders = [self.location] if self.exists() else []
-        else:
-            stored = files.partition_days(self.spark, self.location, "ingest_date") & set(days)
-            folders = [files.partition_folder(self.location, "ingest_date", day) for day in stored]
-        in_trip_folder = F.col("_metadata.file_path").rlike("/trip_id=[^/]*/[^/]+$")
-        day = F.expr("left(substring_index(_metadata.file_path, '/ingest_date=', -1), 10)")
-        stored_at = F.coalesce("ingested_at", "_metadata.file_modification_time")
+        return {
+            day: files.version(self.spark, *(f"{self.location}/{name}" for name in names))
+            for day, names in self._names_by_day().items()
+        }
+
+    def _names_by_day(self) -> dict[Day, list[str]]:
+        names: dict[Day, list[str]] = {}
+        for name in files.children(self.spark, self.location):
+            if not name.startswith(("_", ".")):
+                names.setdefault(files.partition_day(name, "ingest_date"), []).append(name)
+        return names
+
+    def _texts(self, locations: list[str]) -> DataFrame:
+        return self.spark.read.options(**_EVENT_TEXT_OPTIONS).text(locations)
+
+    def _parse(self, texts: DataFrame, fields: StructType) -> DataFrame:
+        # The reader takes the opening brace from every event but a file's first. It does not part
+        # events that are indented.
+        whole = r"if(value RLIKE r'^\s*\{', value, '{' || value)"
+        parted = rf"split({whole}, r'(?<=\}})\s*\n\s*(?=\{{)')"
+        day = F.regexp_extract("location", "^ingest_date=([^/]*)", 1)
         return (
-            self.spark.read.schema(schema.BRONZE_EVENT)
-            .json(folders, mode="FAILFAST", recursiveFileLookup=True, multiLine=multi_line)
-            .where(in_trip_folder == multi_line)
-            .withColumns({"ingested_at": stored_at, "ingest_date": day.try_cast(DATE)})
+            _with_location(texts.where(r"value RLIKE r'\S'"))
+            .selectExpr(
+                "location",
+                "_metadata.file_modification_time AS written_at",
+                rf"explode(if(contains(value, '\n'), {parted}, array({whole}))) AS text",
+            )
+            .withColumn("event", F.from_json("text", fields, {"mode": "FAILFAST"}))
+            .select("event.*", day.try_cast(DATE).alias("ingest_date"), "location", "written_at")
+            .withColumn("ingested_at", F.coalesce("ingested_at", "written_at"))
+            .drop("written_at")
         )
 
     def _encode(self, rows: DataFrame) -> DataFrame:
@@ -141,3 +210,29 @@ class ReceiptFolder(JsonFolder):
     """The answer to each ingest request: its counts and the files that its elements went to."""
 
     RECORD = schema.RECEIPT
+
+
+class IngestedFileFolder(JsonFolder):
+    """The input files that each batch took."""
+
+    RECORD = record(file_id=STRING)
+    PARTITIONS = record()
+
+
+class RecoveredRejectFolder(JsonFolder):
+    """The dead letters that a replay has returned to Bronze."""
+
+    RECORD = record(reject_id=BIGINT)
+
+
+def _checked(batch_id: str) -> str:
+    if not re.fullmatch(r"\w[\w.-]*", batch_id):
+        raise ValueError(f"a batch id must be usable as a folder name, unlike {batch_id!r}")
+    return batch_id
+
+
+def _with_location(rows: DataFrame) -> DataFrame:
+    path, folder = "_metadata.file_path", "ingest_date="
+    inside = f"'{folder}' || substring_index({path}, '/{folder}', -1)"
+    is_dated = f"contains({path}, '/{folder}')"
+    return rows.withColumn("location", F.expr(f"if({is_dated}, {inside}, {path})"))

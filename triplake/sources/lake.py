@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from triplake import schema
 from triplake.sources.folders import (
     BronzeFolder,
+    IngestedFileFolder,
     ReceiptFolder,
+    RecoveredRejectFolder,
     SchemaRejectFolder,
     TemporalRejectFolder,
 )
@@ -20,7 +22,7 @@ DEFAULT_TABLE = "telemetry.train_events"
 
 
 class Lake:
-    """The layers under one `root`. The four main ones can each be put somewhere else.
+    """The layers under one `root`. Those with a parameter can be put somewhere else.
 
     `table` is Silver's name in the catalog; the other tables are named after it.
     """
@@ -35,6 +37,8 @@ class Lake:
         schema_rejects: str | None = None,
         temporal_rejects: str | None = None,
         silver: str | None = None,
+        expired: str | None = None,
+        withdrawn: str | None = None,
     ) -> None:
         self.spark, self.root = spark, root
         self.bronze = BronzeFolder(spark, bronze or f"{root}/bronze")
@@ -43,6 +47,10 @@ class Lake:
             spark, temporal_rejects or f"{root}/errors/temporal"
         )
         self.unrecovered = SchemaRejectFolder(spark, f"{root}/errors/unrecovered")
+        self.recovered = RecoveredRejectFolder(spark, f"{root}/ledgers/recovered")
+        self.ingested_files = IngestedFileFolder(spark, f"{root}/ledgers/ingested")
+        self.expired = BronzeFolder(spark, expired or f"{root}/expired")
+        self.withdrawn = BronzeFolder(spark, withdrawn or f"{root}/withdrawn")
         self.receipts = ReceiptFolder(spark, f"{root}/receipts")
         self.silver = SilverTable(spark, table, silver or f"{root}/silver")
         self.gold = DatedTable(

@@ -1,5 +1,6 @@
 """A durable record of which dates a job has processed, and in which version."""
 
+from bisect import bisect_left
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,22 +10,31 @@ from triplake.sources.files import Day
 
 
 class Ledger:
-    """Numbered JSON files in a folder. Each holds the whole record, and the last one counts."""
+    """JSON files numbered from 1 in a folder. Each holds the whole record, and the last counts."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark, self.location = spark, location
 
     def read(self) -> dict[Day, str]:
-        last = self._last_entry_no()
+        last = self.size()
         return dict(files.read_json(self.spark, self._entry(last))) if last else {}
 
     def write(self, versions: Mapping[Day, str]) -> None:
-        entry = self._entry(self._last_entry_no() + 1)
-        files.create_json(self.spark, entry, list(versions.items()))
+        files.create_json(self.spark, self.next_entry(), list(versions.items()))
+
+    def next_entry(self) -> str:
+        return self._entry(self.size() + 1)
+
+    def size(self) -> int:
+        """The number of entries, found by bisection so that a long history is never listed."""
+
+        def is_missing(entry_no: int) -> bool:
+            return not files.exists(self.spark, self._entry(entry_no))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_missing)
 
     def _entry(self, entry_no: int) -> str:
         return f"{self.location}/{entry_no:010}.json"
-
-    def _last_entry_no(self) -> int:
-        stems = (name.removesuffix(".json") for name in files.children(self.spark, self.location))
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)

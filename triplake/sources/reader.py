@@ -20,10 +20,14 @@ class StoredTrips(Protocol):
 
     spark: SparkSession
 
+    def exists(self) -> bool: ...
+
     def read(self) -> DataFrame: ...
 
     def read_pinned(self) -> DataFrame: ...
 
+    def read_committed(self) -> DataFrame: ...
+
     def refresh(self) -> None: ...
 
 

@@ -4,34 +4,34 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from triplake.schema import REQUEST
-from triplake.sources.files import fingerprint
+from triplake.sources.files import STREAM_EVERY_FILE
 
 REQUEST_FORMATS = ("parquet", "bodies")
 
+_FILE = "_metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time)"
+
 
 def read_requests(
     reader: DataFrameReader | DataStreamReader, location: str, request_format: str = "parquet"
 ) -> DataFrame:
-    """Requests as `request_id`, `received_at` and `body`, from `spark.read` or `spark.readStream`.
+    """`request_id`, `received_at`, `body` and `file_id`, from `spark.read` or `spark.readStream`.
+
+    A file is known by its path, size and modification time, so a name that is used again is a new
+    file. A stream, however, goes by the path alone and needs a new name for every file.
 
-    `parquet` is a request log with those columns. `bodies` is a folder in which every file is one
-    raw body; its path identifies the request and its modification time dates it, so a repeated run
-    files it under the same ingest date. Spark skips files of zero bytes.
+    `parquet` is a request log with the first three columns. `bodies` is a folder in which every
+    file is one raw body. Its content is then part of its identity, which also gives the request its
+    id, and its modification time dates it. Spark skips files of zero bytes.
     """
     if request_format not in REQUEST_FORMATS:
         raise ValueError(f"request format must be one of {REQUEST_FORMATS}, not {request_format!r}")
+    reader = reader.options(**STREAM_EVERY_FILE)
     if request_format == "parquet":
-        return reader.schema(REQUEST).parquet(location)
+        log = reader.schema(REQUEST).parquet(location)
+        return log.selectExpr(*REQUEST.names, f"md5(concat_ws(' ', {_FILE})) AS file_id")
     return reader.text(location, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS request_id",
+        f"xxhash64({_FILE}, value) AS request_id",
         "_metadata.file_modification_time AS received_at",
         "value AS body",
+        f"md5(concat_ws(' ', {_FILE}, xxhash64(value))) AS file_id",
     )
-
-
-def batch_id_of(requests: DataFrame) -> str:
-    """A batch id that is the same whenever the same files are ingested."""
-    names = requests.inputFiles()
-    if not names and not requests.isEmpty():
-        raise ValueError("requests that do not come from files need an explicit batch id")
-    return f"files-{fingerprint(names)}"

@@ -1,20 +1,75 @@
 """The Silver table: exactly one row per trip, partitioned by `trip_date`."""
 
+from collections.abc import Collection
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.operators.frames import stack
 from triplake.operators.merge import Precedence, upsert, winning_changes
 from triplake.schema import SILVER, SILVER_COLUMNS
+from triplake.session import run_side_by_side
+from triplake.sources import files
+from triplake.sources.changelog import Changelog
+from triplake.sources.files import Day
+from triplake.sources.ledger import Ledger
 from triplake.sources.scratch import Scratch
-from triplake.sources.tables import DatedTable, days_of, on_days, to_days
+from triplake.sources.tables import DatedTable, days_of, to_days
+
+# The version of a date that some other writer added.
+_FOREIGN = "foreign"
 
 
 class SilverTable(DatedTable):
+    """Beside the table lies a narrow list of each trip's date, which changes together with it.
+
+    A merge looks its trips up there, and never lists or reads a date that it does not concern.
+    """
+
     # Parquet's page index then lets a lookup skip nearly all of every file.
     SORTED_BY = ("trip_id",)
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         super().__init__(spark, name, location, SILVER, "trip_date")
+        self._trip_dates = Changelog(spark, f"{location}/_trip_dates", ["trip_id"])
+        # Entry n + 1 makes version n of that list count, and gives the version of every date.
+        self._ledger = Ledger(spark, f"{location}/_versions")
+
+    def prepare(self) -> None:
+        """Also enter the trips of dates that some other writer has added."""
+        super().prepare()
+        listed = self._ledger.read()
+        if foreign := self.stored_days() - listed.keys():
+            self._list_trips(self.read_pinned(foreign))
+            self._ledger.write(listed | dict.fromkeys(foreign, _FOREIGN))
+
+    def overwrite_days(
+        self, rows: DataFrame, days: Collection[Day] = (), arrivals: DataFrame | None = None
+    ) -> None:
+        """If only some of the rows can be new to their date, pass those as `arrivals`."""
+        with self.staging.change() as change:
+            written, _ = run_side_by_side(
+                self.spark,
+                lambda: self._stage(change, rows, days),
+                lambda: self._list_trips(rows if arrivals is None else arrivals),
+            )
+            entry = f"{change.new_folder(self.location).location}/entry.json"
+            listed = self._ledger.read() | dict.fromkeys(written, uuid4().hex)
+            files.create_json(self.spark, entry, list(listed.items()))
+            change.move(entry, self._ledger.next_entry())
+
+    def versions(self) -> dict[Day, str]:
+        """A value per date that changes whenever the date is written."""
+        self._check_ready()
+        recorded = self._ledger.read()
+        return {day: recorded.get(day, _FOREIGN) for day in self.stored_days()}
+
+    def days_concerned(self, trips: DataFrame) -> set[Day]:
+        """The dates on which the given rows lie, and those on which their trips are stored."""
+        places = [trips.select("trip_date")]
+        if entries := self._ledger.size():
+            places.append(self._trip_dates.look_up(trips, entries - 1))
+        return to_days(*stack(*places).agg(days_of("trip_date")).first())
 
     def merge(self, trips: DataFrame, precedence: Precedence = Precedence.ALWAYS) -> None:
         """Insert or replace trips, given as one Silver row each. They are read more than once.
@@ -23,26 +78,21 @@ class SilverTable(DatedTable):
         merging the same trips again gives the same table.
         """
         self.prepare()
-        stored_days = self.stored_days()
-        if not stored_days:
+        if not self.stored_days():
             self.overwrite_days(trips)
             return
 
-        # Of the whole table only the keys are read; all else is confined to the dates found here.
-        stored = self.read_pinned()
-        concerned = stack(trips, stored.join(trips, "trip_id", "left_semi"))
-        days = to_days(*concerned.agg(days_of("trip_date")).first())
-
+        days = self.days_concerned(trips)
         with Scratch(self.spark) as scratch:
-            if precedence is not Precedence.ALWAYS and days & stored_days:
+            if precedence is not Precedence.ALWAYS:
                 changes, touched = scratch.keep_and_measure(
-                    winning_changes(trips, stored.where(on_days("trip_date", days)), precedence),
+                    winning_changes(trips, self.read_pinned(days), precedence),
                     entered=days_of("trip_date"),
                     left=days_of("if(change_type = 'update', previous_date, trip_date)"),
                 )
                 trips, days = changes.selectExpr(*SILVER_COLUMNS), to_days(*touched.values())
+            if days:
+                self.overwrite_days(upsert(self.read_pinned(days), trips), days, arrivals=trips)
 
-            if days & stored_days:
-                self.rewrite_days(upsert(stored.where(on_days("trip_date", days)), trips), days)
-            elif days:
-                self.overwrite_days(trips)
+    def _list_trips(self, rows: DataFrame) -> None:
+        self._trip_dates.publish(rows.select("trip_id", "trip_date"), self._ledger.size())

@@ -14,8 +14,6 @@ from triplake.sources import files
 from triplake.sources.files import Day
 from triplake.sources.tables import days_of, to_days
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 class Export:
     """A Parquet file or folder with a known schema."""
@@ -34,28 +32,14 @@ class Export:
 
     read_pinned = read
 
+    def read_committed(self) -> DataFrame:
+        """Like `read`, past anything that the session has cached."""
+        self.refresh()
+        return self.read()
+
     def refresh(self) -> None:
         self.spark.catalog.refreshByPath(self.location)
 
-    def read_spread(self, *order: str) -> DataFrame:
-        """Read for work that costs far more than a shuffle, such as parsing JSON.
-
-        A small export has fewer row groups than the cluster has cores, so it is first dealt out in
-        ranges of `order`. A large one is spread by the scan and is not shuffled.
-        """
-        rows, cores = self.read(), self.spark.sparkContext.defaultParallelism
-        is_small = files.size_in_bytes(self.spark, self.location) < cores * _ROW_GROUP_BYTES
-        return rows.repartitionByRange(cores, *order) if is_small else rows
-
-
-class RequestExport(Export):
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, schema.REQUEST)
-
-    def requests(self) -> DataFrame:
-        """The requests, spread out for the gate."""
-        return self.read_spread("received_at", "request_id")
-
 
 class BronzeExport(Export):
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -84,7 +68,7 @@ class BronzeExport(Export):
 
 class Snapshot:
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.ingest = RequestExport(spark, f"{folder}/ingest_requests.parquet")
+        self.ingest = Export(spark, f"{folder}/ingest_requests.parquet", schema.REQUEST)
         self.bronze = BronzeExport(spark, f"{folder}/bronze_events.parquet")
         self.silver = Export(spark, f"{folder}/silver_trips.parquet", schema.SILVER)
         self.schema_rejects = Export(

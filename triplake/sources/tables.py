@@ -1,20 +1,16 @@
 """Catalog tables on Parquet that are partitioned by a date and rewritten date by date."""
 
 import json
-import logging
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triplake.errors import TableNotReady
 from triplake.sources import files
-from triplake.sources.files import Day, OwnFolder
-
-log = logging.getLogger(__name__)
-
-_PLAN, _FINISHED = "dates.json", "finished.json"
+from triplake.sources.files import Day, Move
+from triplake.sources.staging import Change, Staging
 
 
 def days_of(date: str) -> Column:
@@ -54,8 +50,7 @@ class DatedTable:
     ) -> None:
         self.spark, self.name, self.location = spark, name, location
         self.schema, self.date_column = schema, date_column
-        self._data_columns = [column for column in schema.names if column != date_column]
-        self._staging = f"{location}/_staging"
+        self.staging = Staging(spark, location, self._announce)
 
     def exists(self) -> bool:
         """Whether the table has been created, by this application or by another."""
@@ -75,12 +70,24 @@ class DatedTable:
         """Like `read`, but a table that no load has created yet simply has no rows."""
         return self.read() if self.exists() else self.spark.createDataFrame([], self.schema)
 
-    def read_pinned(self) -> DataFrame:
-        """The newest state, listed once, so that every use of the frame reads the same files."""
+    def read_pinned(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The newest state of all or some dates, listed once for every use of the frame."""
         self._check_ready()
         self.spark.catalog.refreshByPath(self.location)
-        stored = self.spark.read.schema(self.schema).parquet(self.location)
-        return stored.selectExpr(*self.schema.names)
+        folders = [self.location]
+        if days is not None:
+            folders = [self._folder(self.location, day) for day in self.stored_days() & set(days)]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
+
+    def read_committed(self) -> DataFrame:
+        """The rows, with null dates, as they will be once any running or stopped rewrite ends."""
+        location = files.absolute(self.spark, self.location)
+        folders = {self._folder(location, day) for day in self.stored_days()}
+        for source, target in self.staging.pending_moves():
+            if target.rpartition("/")[0] == location and files.exists(self.spark, source):
+                folders = folders - {target} | {source}
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def refresh(self) -> None:
         """Make dates that another session added, changed or emptied visible to this one."""
@@ -94,65 +101,50 @@ class DatedTable:
         if not self.exists():
             files.create_json(self.spark, f"{self.location}/_schema.json", self.schema.jsonValue())
         self._register()
-        for folder in self._unfinished_rewrites():
-            log.warning("finishing the stopped rewrite in %s; it can be removed afterwards", folder)
-            days = files.read_json(self.spark, f"{folder}/{_PLAN}")
-            self.overwrite_days(self._staged(folder), days)
-            files.create_json(self.spark, f"{folder}/{_FINISHED}", True)
+        self.staging.finish()
 
     def overwrite_days(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
         """Replace the dates that occur in `rows`, and empty those of `days` that do not.
 
-        The rows must not be derived from this table; see `rewrite_days` for that.
+        The rows may be derived from this table. They are written once, and their finished date
+        folders are moved into place; `staging` says what happens if the run stops.
         """
-        written = Observation()
+        with self.staging.change() as change:
+            self._stage(change, rows, days)
+
+    def _stage(self, change: Change, rows: DataFrame, days: Collection[Day]) -> set[Day]:
+        staged = f"{change.new_folder(self.location).location}/rows"
         (
-            rows.selectExpr(*self._data_columns, self.date_column)
+            rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
             # Few files for a quiet date, several tasks for a busy one.
             .hint("rebalance", self.date_column)
-            .observe(written, days_of(self.date_column).alias("days"))
             .sortWithinPartitions(self.date_column, *self.SORTED_BY)
-            .write.insertInto(self.name, overwrite=True)
+            .write.partitionBy(self.date_column)
+            .parquet(staged)
         )
-        # A dynamic overwrite leaves alone any date for which it has no rows.
-        no_rows = f"SELECT {', '.join(['NULL'] * len(self._data_columns))} WHERE false"
-        for day in set(days) - to_days(written.get["days"]):
-            partition = f"{self.date_column} = {_date_literal(day)}"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) {no_rows}")
-
-    def rewrite_days(self, rows: DataFrame, days: Collection[Day]) -> None:
-        """Replace `days` by rows that were derived from this table, without risking any of them.
-
-        Replacing a date folder is not atomic, so the new rows and the list of dates are staged
-        first. If the run stops before the list is written, the table is untouched. If it stops
-        later, the next writer completes the rewrite from the staged copy.
-        """
-        folder = OwnFolder(self.spark, self._staging)
-        try:
-            rows.selectExpr(*self.schema.names).write.parquet(f"{folder.location}/rows")
-        except Exception:
-            folder.remove()
-            raise
-        files.create_json(self.spark, f"{folder.location}/{_PLAN}", list(days))
-        self.overwrite_days(self._staged(folder.location), days)
-        folder.remove_file(_PLAN)
-        folder.remove()
-
-    def _staged(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
-
-    def _unfinished_rewrites(self) -> list[str]:
-        folders = (f"{self._staging}/{name}" for name in files.children(self.spark, self._staging))
-        return [
-            folder
-            for folder in folders
-            if {_PLAN, _FINISHED}.intersection(files.children(self.spark, folder)) == {_PLAN}
-        ]
+        filled = files.partition_days(self.spark, staged, self.date_column)
+        for day in set(days) - filled:
+            files.create_folder(self.spark, self._folder(staged, day))
+        for day in filled.union(days):
+            change.retire(self.location, files.partition_name(self.date_column, day))
+            change.move(self._folder(staged, day), self._folder(self.location, day))
+        return filled.union(days)
+
+    def _announce(self, moves: list[Move]) -> None:
+        """Tell the catalog about the dates that were moved into place."""
+        names = {move.target.rpartition("/")[2] for move in moves}
+        days = (files.partition_day(name, self.date_column) for name in names if "=" in name)
+        if partitions := [f"PARTITION ({self.date_column} = {_date_literal(day)})" for day in days]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _folder(self, parent: str, day: Day) -> str:
+        return f"{parent}/{files.partition_name(self.date_column, day)}"
 
     def _check_ready(self) -> None:
         if not self.exists():
             raise TableNotReady(f"{self.name} is not ready: nothing has been loaded yet")
-        if self._unfinished_rewrites():
+        if self.staging.pending_moves():
             raise TableNotReady(f"{self.name} is not ready: a rewrite is running or was stopped")
 
     def _register(self) -> bool:
@@ -173,11 +165,8 @@ class DatedTable:
         return True
 
     def _check_catalog_entry(self, location: str) -> None:
-        """Refuse an entry through which a write would reach other data, or replace every date."""
+        """Refuse an entry through which a read would reach other data."""
         (described,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()
         entry = json.loads(described)
         if entry.get("location") != location:
             raise ValueError(f"{self.name} is stored in {entry.get('location')}, not in {location}")
-        options = {key.lower(): value for key, value in entry.get("storage_properties", {}).items()}
-        if options.get("partitionoverwritemode") != "dynamic":
-            raise ValueError(f"{self.name} lacks the table option partitionOverwriteMode 'dynamic'")

@@ -7,9 +7,9 @@ from triplake.functions.rules import BAND_LIMITS, is_coherent
 from triplake.functions.times import HOUR, MINUTE, period_no, period_start
 from triplake.operators.events import coherent_events, read_times, with_delay
 from triplake.operators.frames import named, stack
-from triplake.operators.merge import upsert
 from triplake.operators.ordered import join_spans
 from triplake.schema import EVENT_FIELDS, JOURNEY_TIMES
+from triplake.sources.changelog import Changelog
 from triplake.sources.scratch import Scratch
 from triplake.streaming.outputs import BatchFolder
 from triplake.streaming.view import KeyedView, LiveView
@@ -38,8 +38,8 @@ class DistinctEvents(LiveView):
     def _publish(self, changed: DataFrame, batch_no: int) -> None:
         self.output.write(changed, batch_no)
 
-    def _published(self) -> DataFrame | None:
-        return self.output.all()
+    def _published(self, batch_no: int) -> DataFrame:
+        return self.output.read_up_to(batch_no)
 
 
 class StationBoard(KeyedView):
@@ -89,20 +89,27 @@ class DelayAlerts(KeyedView):
         """Of the alerts of the trips that reported, publish only the new and the altered ones."""
         with Scratch(self.spark) as scratch:
             alerts = scratch.keep(changed)
-            before = self.changelog.superseded(alerts, batch_no)
-            self.changelog.publish(alerts.join(before, alerts.columns, "left_anti"), batch_no)
+            if batch_no:
+                before = self.changelog.look_up(alerts, batch_no - 1)
+                alerts = alerts.join(before, alerts.columns, "left_anti")
+            self.changelog.publish(alerts, batch_no)
 
 
 class ReportingSessions(KeyedView):
     """Each trip's periods of unbroken contact.
 
-    The state is one span of reports per trip and half hour, inside which no session can end. Spans
-    are joined into sessions on reading, so a late event that bridges two sessions changes one row.
+    The state is one span of reports per trip and half hour, inside which no session can end. Each
+    batch joins the spans of the trips that reported into sessions anew, and leaves all others
+    alone.
     """
 
     KEYS = ("trip_id", "period")
     GAP = 30 * MINUTE
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.sessions = Changelog(spark, f"{folder}/sessions", ["trip_id"])
+
     def _aggregate(self, arriving: DataFrame) -> DataFrame:
         return (
             read_times(arriving, ["event_timestamp"])
@@ -118,21 +125,30 @@ class ReportingSessions(KeyedView):
             )
         )
 
-    def read(self) -> DataFrame:
-        return join_spans(super().read(), ["trip_id"], self.GAP, reports=F.sum("reports"))
+    def _publish(self, changed: DataFrame, batch_no: int) -> None:
+        reported = self.changelog.publish(changed, batch_no).select("trip_id").distinct()
+        spans = self.changelog.look_up(reported, batch_no)
+        sessions = join_spans(spans, ["trip_id"], self.GAP, reports=F.sum("reports"))
+        # A trip has at most one session per half hour, however much it sends.
+        listed = F.expr("collect_list(struct(started_at, ended_at, reports)) AS sessions")
+        self.sessions.publish(sessions.groupBy("trip_id").agg(listed), batch_no)
 
+    def _published(self, batch_no: int) -> DataFrame:
+        return self.sessions.read(batch_no).selectExpr("trip_id", "inline(sessions)")
 
-class OverdueTrips(LiveView):
+
+class OverdueTrips(KeyedView):
     """Trips that left, never reported from their destination and were due over an hour ago.
 
     The clock is the latest ingestion seen. A trip can become overdue without sending anything, so
-    every batch carries the list of trips still under way forward and marks it by the new clock.
+    a batch publishes only the trips that reported and the clock, and reading compares the two.
     """
 
+    KEYS = ("trip_id",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.clocks = BatchFolder(spark, f"{folder}/clock")
-        self.underway = BatchFolder(spark, f"{folder}/underway")
 
     def _aggregate(self, arriving: DataFrame) -> DataFrame:
         arrives = "actual_arrival IS NOT NULL AND current_station_id <=> destination_station_id"
@@ -152,18 +168,12 @@ class OverdueTrips(LiveView):
         )
 
     def _publish(self, changed: DataFrame, batch_no: int) -> None:
-        with Scratch(self.spark) as scratch:
-            trips = scratch.keep(changed)
-            clocks = trips.select("clock")
-            if (previous := self.underway.last(before=batch_no)) is not None:
-                trips = upsert(previous, trips)
-                clocks = stack(clocks, self.clocks.last(before=batch_no))
-            clock = self.clocks.write(clocks.agg(F.max("clock").alias("clock")), batch_no)
-            underway = trips.where("departed_at IS NOT NULL AND NOT arrived")
-            self.underway.write(underway.withColumn("clock", clock.scalar()), batch_no)
-
-    def _published(self) -> DataFrame | None:
-        return self.underway.last()
-
-    def read(self) -> DataFrame:
-        return super().read().where("due_at < clock - INTERVAL 1 HOUR").drop("arrived", "clock")
+        clocks = [self.changelog.publish(changed, batch_no).select("clock")]
+        if batch_no:
+            clocks.append(self.clocks.read(batch_no - 1))
+        self.clocks.write(stack(*clocks).agg(F.max("clock").alias("clock")), batch_no)
+
+    def _published(self, batch_no: int) -> DataFrame:
+        an_hour_ago = self.clocks.read(batch_no).selectExpr("clock - INTERVAL 1 HOUR").scalar()
+        underway = self.changelog.read(batch_no).where("departed_at IS NOT NULL AND NOT arrived")
+        return underway.where(F.col("due_at") < an_hour_ago).drop("arrived", "clock")

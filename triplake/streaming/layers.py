@@ -29,10 +29,11 @@ def start_load(
 ) -> StreamingQuery:
     """Merge arriving Bronze events into Silver. The table itself is the stream's only state."""
     folder = lake.stream_folder("load")
+    if "ingest_date" not in raw_events.columns:
+        raw_events = raw_events.withColumn("ingest_date", utc_date("ingested_at"))
 
     def load_batch(batch: DataFrame, batch_no: int) -> None:
         batch_id = stream_batch_id(lake.spark, folder, batch_no)
-        dated = batch.withColumn("ingest_date", utc_date("ingested_at"))
-        load(dated, lake, settings, Precedence.LATER_EVENT, batch_id)
+        load(batch, lake, settings, Precedence.LATER_EVENT, batch_id)
 
     return start_stream(raw_events, folder, load_batch, interval)

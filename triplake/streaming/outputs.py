@@ -1,14 +1,8 @@
 """Where streams publish. A batch that is handed over twice replaces its own output."""
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators.frames import stack
-from triplake.sources import files
-
 
 class BatchFolder:
     """One Parquet table per batch number."""
@@ -16,81 +10,16 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark, self.location = spark, location
 
-    def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store the batch's rows and return them as stored."""
-        location = self._of(batch_no)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(location, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(location)
-
-    def batch_nos(self, before: float = math.inf) -> list[int]:
-        """The numbers of the completely written batches, in order."""
-        folders = files.matching(self.spark, f"{self.location}/batch_no=*")
-        numbers = sorted(int(folder.rpartition("=")[2]) for folder in folders)
-        # Batches are written one after another, so only the last can be incomplete.
-        if numbers and not files.exists(self.spark, f"{self._of(numbers[-1])}/_SUCCESS"):
-            numbers.pop()
-        return [number for number in numbers if number < before]
-
-    def read(self, batch_nos: Sequence[int]) -> DataFrame:
-        """The rows of one or more batches, each with its `batch_no`."""
-        return self.spark.read.option("basePath", self.location).parquet(*map(self._of, batch_nos))
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        rows.write.parquet(self._of(batch_no), mode="overwrite")
 
-    def all(self) -> DataFrame | None:
-        """The rows of all batches, if there are any."""
-        numbers = self.batch_nos()
-        return self.read(numbers).drop("batch_no") if numbers else None
+    def read(self, batch_no: int) -> DataFrame:
+        return self.spark.read.parquet(self._of(batch_no))
 
-    def last(self, before: float = math.inf) -> DataFrame | None:
-        """The rows of the last batch, if there is one."""
-        numbers = self.batch_nos(before)
-        return self.read(numbers[-1:]).drop("batch_no") if numbers else None
+    def read_up_to(self, batch_no: int) -> DataFrame:
+        """The rows of this batch and of all before it."""
+        rows = self.spark.read.schema(self.read(batch_no).schema).parquet(self.location)
+        return rows.where(F.col("batch_no") <= batch_no).drop("batch_no")
 
     def _of(self, batch_no: int) -> str:
         return f"{self.location}/batch_no={batch_no}"
-
-
-class Changelog:
-    """Keyed rows, of which each batch publishes only those that it changed.
-
-    Every `fold_every` batches the whole current state is stored too, so readers never need more
-    than that many batches of changes. Anything older than the last such base may be expired.
-    """
-
-    def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], fold_every: int = 32
-    ) -> None:
-        self.keys, self.fold_every = list(keys), fold_every
-        self.changes = BatchFolder(spark, f"{location}/changes")
-        self.bases = BatchFolder(spark, f"{location}/bases")
-
-    def publish(self, changed: DataFrame, batch_no: int) -> DataFrame:
-        """Store a batch's changed rows and return them as stored."""
-        stored = self.changes.write(changed, batch_no)
-        if (batch_no + 1) % self.fold_every == 0 and batch_no not in self.bases.batch_nos():
-            self.bases.write(self._newest(stack(*self._history())), batch_no)
-        return stored
-
-    def current(self) -> DataFrame | None:
-        """The newest row of each key; None until a batch has been published."""
-        history = self._history()
-        return self._newest(stack(*history)) if history else None
-
-    def superseded(self, changed: DataFrame, batch_no: int) -> DataFrame:
-        """The rows that the keys of `changed` had before this batch."""
-        history = self._history(before=batch_no)
-        if not history:
-            return changed.limit(0)
-        return self._newest(stack(*history).join(changed, self.keys, "left_semi"))
-
-    def _history(self, before: float = math.inf) -> list[DataFrame]:
-        """The last base and the changes since then, as far as they exist."""
-        base = self.bases.batch_nos(before)[-1:]
-        later = [no for no in self.changes.batch_nos(before) if no > max(base, default=-1)]
-        parts = (self.bases, base), (self.changes, later)
-        return [folder.read(batch_nos) for folder, batch_nos in parts if batch_nos]
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*versions.drop(*self.keys, "batch_no").columns)
-        newest = versions.groupBy(*self.keys).agg(F.max_by(values, "batch_no").alias("newest"))
-        return newest.select(*self.keys, "newest.*")

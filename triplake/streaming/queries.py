@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions.times import parse_time
 from triplake.operators.frames import stack
+from triplake.session import unless_configured
 from triplake.sources.lake import Lake
 from triplake.sources.scratch import Scratch
 from triplake.sources.snapshot import Export, Snapshot
@@ -15,7 +16,11 @@ from triplake.streaming.view import LiveView
 
 def _replayed(view_class: type[LiveView], export: Export) -> DataFrame:
     view = view_class(export.spark, Scratch(export.spark).location)
-    view.start(replay(export)).awaitTermination()
+    # State partitions are never coalesced, so a replay takes one per core unless told otherwise.
+    cores = str(export.spark.sparkContext.defaultParallelism)
+    with unless_configured(export.spark, {"spark.sql.shuffle.partitions": cores}):
+        query = view.start(replay(export))
+    query.awaitTermination()
     return view.read()
 
 

@@ -49,14 +49,15 @@ class LivePunctuality(KeyedView):
     def _publish(self, changed: DataFrame, batch_no: int) -> None:
         """Add the changed trips to the previous counts, and take back what they counted before."""
         trips = self.changelog.publish(changed, batch_no)
-        parts = [_votes(trips, 1), _votes(self.changelog.superseded(trips, batch_no), -1)]
-        if (previous := self.counts.last(before=batch_no)) is not None:
-            parts.append(previous)
+        parts = [_votes(trips, 1)]
+        if batch_no:
+            superseded = self.changelog.look_up(trips, batch_no - 1)
+            parts += [_votes(superseded, -1), self.counts.read(batch_no - 1)]
         sums = (F.sum(name).alias(name) for name in ("trips", *STATUS_COLUMNS))
         self.counts.write(stack(*parts).groupBy("operator").agg(*sums).where("trips > 0"), batch_no)
 
-    def _published(self) -> DataFrame | None:
-        return self.counts.last()
+    def _published(self, batch_no: int) -> DataFrame:
+        return self.counts.read(batch_no)
 
 
 def _votes(trips: DataFrame, weight: int) -> DataFrame:

@@ -1,13 +1,13 @@
 """Start streams, and feed them from stored tables."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from triplake.session import is_local
+from triplake.session import unless_configured
 from triplake.sources import files
 from triplake.sources.scratch import Scratch
 from triplake.sources.snapshot import Export
@@ -30,13 +30,11 @@ def start_stream(
 
     With an `interval` such as "1 minute" the stream runs until it is stopped; without one it works
     off what is there and ends. After a restart the last batch may be handed over a second time.
+    The first start fixes the number of state partitions at `spark.sql.shuffle.partitions`.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    spark, settings = rows.sparkSession, dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _unless_configured(spark, settings):
+    # A stream copies the session's settings when it starts.
+    with unless_configured(rows.sparkSession, _STATE_SETTINGS):
         return (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{folder}/checkpoint")
@@ -52,31 +50,25 @@ def stream_batch_id(spark: SparkSession, folder: str, batch_no: int) -> str:
     return f"stream-{stream_id}-{batch_no}"
 
 
+def last_batch_no(spark: SparkSession, folder: str) -> int | None:
+    """The last batch that a stream has completed, if any. Spark keeps only its latest records."""
+    names = files.children(spark, f"{folder}/checkpoint/commits")
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
 def replay(export: Export, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about `batches` batches, for backfills and rehearsals.
 
     The files are streamed where they lie. Only an export with too few files is first split up.
     """
     spark, location, stored = export.spark, export.location, export.read()
-    file_count = len(stored.inputFiles())
+    sizes = stored.agg(F.count_distinct("_metadata.file_path"), F.count("*"))
+    file_count, row_count = sizes.first()
     if file_count < batches:
         location = f"{Scratch(spark).location}/feed"
-        rows_per_file = math.ceil(stored.count() / batches / spark.sparkContext.defaultParallelism)
+        rows_per_file = math.ceil(row_count / batches / spark.sparkContext.defaultParallelism)
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
         file_count = len(files.matching(spark, f"{location}/*.parquet"))
     files_per_batch = math.ceil(file_count / batches)
     reader = spark.readStream.schema(export.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location)
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has left open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

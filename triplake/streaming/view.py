@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.errors import TableNotReady
-from triplake.streaming.outputs import Changelog
-from triplake.streaming.runner import start_stream
+from triplake.sources.changelog import Changelog
+from triplake.streaming.runner import last_batch_no, start_stream
 
 
 class LiveView(ABC):
@@ -25,11 +25,11 @@ class LiveView(ABC):
         return start_stream(self._aggregate(arriving), self.folder, self._publish, interval)
 
     def read(self) -> DataFrame:
-        """The view as of the last published batch. Any session can read it at any time."""
-        rows = self._published()
-        if rows is None:
+        """The view as of the last completed batch. Any session can read it at any time."""
+        batch_no = last_batch_no(self.spark, self.folder)
+        if batch_no is None:
             raise TableNotReady(f"{self.folder} is not ready: no batch has been published")
-        return rows
+        return self._published(batch_no)
 
     @abstractmethod
     def _aggregate(self, arriving: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ class LiveView(ABC):
         """Store a batch's changed rows, reading them once. Doing so again must change nothing."""
 
     @abstractmethod
-    def _published(self) -> DataFrame | None:
-        """What has been stored so far, if anything."""
+    def _published(self, batch_no: int) -> DataFrame:
+        """The view's rows after a batch."""
 
 
 class KeyedView(LiveView):
@@ -56,5 +56,5 @@ class KeyedView(LiveView):
     def _publish(self, changed: DataFrame, batch_no: int) -> None:
         self.changelog.publish(changed, batch_no)
 
-    def _published(self) -> DataFrame | None:
-        return self.changelog.current()
+    def _published(self, batch_no: int) -> DataFrame:
+        return self.changelog.read(batch_no)
