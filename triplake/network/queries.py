@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.network import propagation, routes, topology, traffic
+from triplake.network import propagation, routes, timetable, topology, traffic
 from triplake.sources.snapshot import Snapshot, bronze_events, silver_trips
 
 
@@ -51,3 +51,8 @@ def network_components(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The separate networks that trips really connect."""
     snapshot = Snapshot(spark, snapshot_dir)
     return topology.networks(snapshot.silver.read(), snapshot.stations.read())
+
+
+def service_run_calendar(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Every date on which a service should have run by its weekly pattern, and whether it did."""
+    return timetable.run_calendar(silver_trips(spark, snapshot_dir))

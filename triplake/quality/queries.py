@@ -3,28 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.operators.events import coherent_events, latest_events, to_silver
-from triplake.quality import events, intake, trips
+from triplake.quality import completion, events, intake, trips
 from triplake.sources.snapshot import Snapshot, bronze_events, silver_trips
 
 
 def payload_explode(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Every element of every request, before it is judged."""
-    return intake.element_inventory(Snapshot(spark, snapshot_dir).ingest.requests())
+    return intake.element_inventory(Snapshot(spark, snapshot_dir).ingest.read())
 
 
 def gate_field_errors(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Every field that the gate would refuse, and why, without writing anything."""
-    return intake.field_errors(Snapshot(spark, snapshot_dir).ingest.requests())
+    return intake.field_errors(Snapshot(spark, snapshot_dir).ingest.read())
 
 
 def ingest_funnel_daily(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The fate of every received element, day by day."""
-    return intake.daily_funnel(Snapshot(spark, snapshot_dir).ingest.requests())
+    return intake.daily_funnel(Snapshot(spark, snapshot_dir).ingest.read())
 
 
 def payload_schema_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The keys and JSON types that senders really use."""
-    return intake.schema_drift(Snapshot(spark, snapshot_dir).ingest.requests())
+    return intake.schema_drift(Snapshot(spark, snapshot_dir).ingest.read())
 
 
 def dead_letter_error_profile(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -89,3 +89,8 @@ def lost_trips(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         snapshot.bronze.events(),
         snapshot.silver.read(),
     )
+
+
+def trip_record_completion(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Each trip's latest state, with its gaps filled from the trip's earlier reports."""
+    return completion.complete_trips(bronze_events(spark, snapshot_dir))

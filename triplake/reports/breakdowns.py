@@ -94,7 +94,7 @@ def refunds(trips: DataFrame) -> DataFrame:
             *named(
                 trips=F.count("*"),
                 uncounted_trips=F.expr("count_if(passengers_count IS NULL)"),
-                passengers=F.expr("nvl(sum(passengers_count), 0)"),
+                passengers=F.expr("nvl(sum(CAST(passengers_count AS DECIMAL(38, 0))), 0)"),
                 passenger_minutes=F.expr(f"CAST(nvl(sum({minutes_lost}), 0) AS DOUBLE)"),
             )
         )
