@@ -47,6 +47,14 @@ def _time(value):
     return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=math.floor(micros))
 
 
+def read_time_text(text):
+    """The instant that stored text names; None if there is none or it is unreadable."""
+    try:
+        return _time(text) if text and _TIME_TEXT.fullmatch(text) else None
+    except ValueError:
+        return None
+
+
 def _count(value):
     number = int(value) if isinstance(value, bool) else _number(value)
     return int(number) if 0 <= number < 2**63 and number == int(number) else _refuse(value)
