@@ -151,8 +151,9 @@ class _Examples:
             yield self._in_context(choose(FRAMES[1:]).format(name)), UNKNOWN
             yield self._in_context(choose(TAG_FRAMES[:2]).format(tag)), UNKNOWN
             yield self._in_context(choose(EVERYDAY_SENTENCES)), NONE
-            # A word of a notice means nothing by itself.
-            yield self._in_context(choose(choose(choose(list(wordings.values()))).split()[:1])), NONE
+            # The first word of a notice means nothing by itself.
+            notice = choose(choose(list(wordings.values())))
+            yield self._in_context(notice.split()[0]), NONE
             yield choose(self._ordinary), NONE
 
     def _with_owner(self, notice: str) -> str:

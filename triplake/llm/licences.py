@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from triplake.llm.batches import Batches, batches_of, blocks
 from triplake.llm.licence_model import Finding, LicenceModel
+from triplake.llm.rows import sample_rows
 
 _FINDING = pa.struct(
     zip(Finding._fields, [pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.bool_()])
@@ -27,15 +28,16 @@ def fit_licence_model(
 ) -> LicenceModel:
     """Train the classifier, with paragraphs of `docs` as its examples of ordinary text.
 
-    It learns from at most `max_paragraphs`, chosen by hash among those of `max_paragraph_bytes` or
-    less. The notices that it learns are built in, so `docs` may be empty.
+    It learns from at most `max_paragraphs` documents, and from one paragraph of each that has
+    `max_paragraph_bytes` or less. Both are chosen by hash. The notices that it learns are built in,
+    so `docs` may be empty.
     """
+    paragraphs = f"""filter(split(text, '\\n'),
+                            line -> octet_length(line) BETWEEN 1 AND {max_paragraph_bytes})"""
+    by_luck = f"transform({paragraphs}, line -> struct(xxhash64(doc_id, line), line))"
     sample = (
-        docs.select("doc_id", F.explode(F.split("text", "\n")).alias("paragraph"))
-        .where(F.octet_length("paragraph").between(1, max_paragraph_bytes))
-        .withColumn("luck", F.xxhash64("doc_id", "paragraph"))
-        .orderBy("luck", "paragraph")
-        .limit(max_paragraphs)
+        sample_rows(docs, max_paragraphs, "doc_id")
+        .selectExpr(f"array_min({by_luck}).line AS paragraph")
         .where(~F.col("paragraph").rlike(_MAY_BE_A_NOTICE))
     )
     return LicenceModel.fit(sorted({row.paragraph for row in sample.collect()}))
@@ -48,9 +50,9 @@ def scan_licences(
 
     Every line of a text is a paragraph. One that the model takes for a licence notice is a finding:
     of the likeliest family if that has `least_probability`, else of the family "unknown". A finding
-    is confirmed if the paragraph holds the share `least_match` of the words and word pairs of one of
-    that family's templates. `licences` are the confirmed families in order, and `needs_review` says
-    that some finding is not confirmed. Null and empty texts have no findings.
+    is confirmed if the paragraph holds the share `least_match` of the words and word pairs of one
+    of that family's templates. `licences` are the confirmed families in order, and `needs_review`
+    says that some finding is not confirmed. Null and empty texts have no findings.
     """
 
     def scanned(batches: Batches) -> Iterator[tuple]:

@@ -1,8 +1,10 @@
-"""Carry a caller's rows through an operator, whatever their columns are called."""
+"""Carry a caller's rows through an operator, attach findings to them, and sample them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake.operators.frames import computed_once
+
 # Findings are matched with rows by id and text, so ids may be null or repeated.
 ROW_KEY = ["row_id", "text_hash"]
 
@@ -25,3 +27,22 @@ def unwrap(rows: DataFrame, **columns: Column) -> DataFrame:
     for name, column in columns.items():
         row = row.withField(name, column)
     return rows.select(row.alias("row")).select("row.*")
+
+
+def attach(rows: DataFrame, totals: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by the same keys, so that a hot key can be split over tasks.
+
+    Adaptive execution splits a skewed join only if both sides are shuffled for it. Passing the keys
+    through a generator keeps Spark from reusing the aggregate's own partitioning.
+    """
+    return rows.join(computed_once(totals, keys), list(keys), how)
+
+
+def sample_rows(rows: DataFrame, size: int, *identity: str) -> DataFrame:
+    """At most `size` rows: those with the lowest hashes of the `identity` columns.
+
+    A filter on the hash comes first. Without it, every task would send `size` rows to one place.
+    """
+    luck = F.xxhash64(*identity)
+    share = min((2 * size + 100) / max(rows.count(), 1), 1.0)
+    return rows.where(luck / 2.0**64 + 0.5 <= share).orderBy(luck).limit(size)
