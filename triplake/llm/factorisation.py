@@ -23,8 +23,9 @@ class SparseRow(NamedTuple):
 class FactorisationMachine:
     """Row `i` of `weights` is feature `i`'s own weight, followed by its factors `v[i]`.
 
-    Features `i` and `j` interact with the weight `v[i] · v[j]`. Their sum over all pairs equals half
-    of `(Σ v[i] x[i])² - Σ (v[i] x[i])²`, which takes time in proportion to the features of a row.
+    Features `i` and `j` interact with the weight `v[i] · v[j]`. Their sum over all pairs equals
+    half of `(Σ v[i] x[i])² - Σ (v[i] x[i])²`, which takes time in proportion to the features of a
+    row.
     """
 
     weights: np.ndarray
@@ -39,7 +40,7 @@ class FactorisationMachine:
         epochs: int = 3,
         learning_rate: float = 0.1,
     ) -> Self:
-        """Minimise log loss with AdaGrad, with one L2 penalty per feature. No rows: scores of 0.5."""
+        """Minimise log loss by AdaGrad, with an L2 penalty per feature. No rows: all weights 0."""
         random = np.random.default_rng(0)
         model = cls(np.zeros((len(penalties), 1 + rank), np.float32))
         if not len(rows):

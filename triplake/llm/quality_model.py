@@ -19,6 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from triplake.llm.arrays import changes, sorted_set
 from triplake.llm.batches import Batches, batches_of, blocks
 from triplake.llm.factorisation import FactorisationMachine, SparseRow
+from triplake.llm.labels import agreed_labels
+from triplake.llm.rows import sample_rows
 from triplake.llm.words import Words, ngram_hashes
 
 # The kinds of byte whose share of a text is a statistic.
@@ -105,15 +107,8 @@ def fit_quality_model(
     and contradictory labels, and labels without a document, are left out; of rows with the same id
     one is used. Without any example, every text scores 0.5.
     """
-    chosen = (
-        labels.where("quality IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.min("quality").cast("int").alias("quality"), F.max("quality").alias("highest"))
-        .where("quality = highest")
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    usable = agreed_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
+    chosen = sample_rows(usable, max_examples, "doc_id")
     examples = (
         _inputs(docs, metadata)
         .join(F.broadcast(chosen), "doc_id")

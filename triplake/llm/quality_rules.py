@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake.llm.labels import agreed_labels
 from triplake.llm.rows import ROW_KEY, row_key, unwrap, whole_row
 from triplake.llm.words import WHITE_SPACE, words_of
 from triplake.operators.frames import named
@@ -46,7 +47,7 @@ _PLACE_BITS = 0xFFFFFFFF
 def measure(
     docs: DataFrame, strata: Sequence[str] = ("lang",), rules: Mapping[str, Rule] = RULES
 ) -> DataFrame:
-    """Each row's counts, `base_failed`, `severity` and `worst_rule`. A null text counts as empty."""
+    """Each row's counts, `base_failed`, `severity` and `worst_rule`. Null text is empty."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     counts = {
         "n_words": F.size("words"),
@@ -89,21 +90,16 @@ def calibrate(
     share `max_rejection` of its good texts that pass the base rules.
 
     Bonferroni's correction shares `max_error` among the strata. Within one, p-values only fall as
-    cutoffs grow, so the tests form a fixed sequence and need no further correction. Of the certified
-    cutoffs the one with the fewest mistakes on the labels wins, and of equals the most lenient.
+    cutoffs grow, so the tests form a fixed sequence and need no further correction. Of the
+    certified cutoffs the one with the fewest mistakes on the labels wins, and of equals the most
+    lenient.
     """
     if not (0 < max_rejection < 1 and 0 < max_error < 0.5):
         raise ValueError("max_rejection must lie between 0 and 1, max_error between 0 and 0.5")
-    verdicts = (
-        labels.where("quality IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"), F.max("quality").alias("highest"))
-        .where("quality = highest")
-    )
     failed_cutoffs = F.size(F.filter(F.lit(CUTOFFS), lambda cutoff: F.col("severity") > cutoff))
     histogram = Scratch(measured.sparkSession).keep(
         measured.where("NOT base_failed")
-        .join(verdicts, "doc_id")
+        .join(agreed_labels(labels), "doc_id")
         .select("stratum", "text_hash", "quality", failed_cutoffs.alias("failed_cutoffs"))
         .distinct()
         .groupBy("stratum", "quality", "failed_cutoffs")
