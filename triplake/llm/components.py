@@ -1,4 +1,4 @@
-"""Connected components of near-duplicate links, which form many small groups and a few huge ones."""
+"""Connected components of near-duplicate links: many small groups and a few huge ones."""
 
 import numpy as np
 import pyarrow as pa

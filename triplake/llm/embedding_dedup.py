@@ -16,6 +16,7 @@ from triplake.llm.arrays import smallest_linked
 from triplake.llm.batches import Batches, batches_of
 from triplake.llm.components import component_roots
 from triplake.llm.forest import Forest
+from triplake.llm.rows import attach, sample_rows
 from triplake.llm.tiles import TILE, tiles
 from triplake.sources.scratch import Scratch
 
@@ -35,8 +36,9 @@ def near_duplicate_vectors(
 
     Vectors that share a leaf of the forest are linked if their cosine, in double precision, is at
     least `threshold`. `component_id` is the smallest id that links lead to, and `kept` says that it
-    is the row's own. Vectors that are null, empty or zero, or that hold a null or non-finite number,
-    have no links; nor are vectors of different lengths linked. Repeated rows are linked copies.
+    is the row's own. Vectors that are null, empty or zero, or that hold a null or non-finite
+    number, have no links; nor are vectors of different lengths linked. Repeated rows are linked
+    copies.
 
     The forest is fitted on at most `sample_size` distinct vectors and then indexes all of them. It
     gets as many trees as it takes to find the share `recall` of the pairs that lie exactly at the
@@ -95,7 +97,7 @@ def near_duplicate_vectors(
             )
         )
         components = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        linked = usable.join(placed.join(components, "root"), "digest")
+        linked = usable.join(attach(placed, components, "root"), "digest")
         alone = rows.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id")
         return Scratch(spark).keep(
             linked.select("vec_id", "n_links", "component_id")
@@ -113,7 +115,7 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _sample(nodes: DataFrame, size: int) -> np.ndarray:
     """Vectors chosen by digest, of the commonest length."""
-    drawn = nodes.orderBy("digest").limit(size).select("embedding").toArrow()["embedding"]
+    drawn = sample_rows(nodes, size, "digest").select("embedding").toArrow()["embedding"]
     if not len(drawn):
         return np.ones((1, 1))
     lengths = pc.list_value_length(drawn).to_numpy()
@@ -159,7 +161,9 @@ def _route(batches: Batches, forest: Forest, centres: np.ndarray, threshold: flo
 
 def _links_in_cliques(routes: DataFrame, nodes: DataFrame) -> DataFrame:
     members = routes.where("clique IS NOT NULL").join(nodes.select("node", "copies"), "node")
-    cliques = members.groupBy("clique").agg(F.sum("copies").alias("rows"), F.min("node").alias("hub"))
+    cliques = members.groupBy("clique").agg(
+        F.sum("copies").alias("rows"), F.min("node").alias("hub")
+    )
     # There is one row per centre, and fewer centres than sample vectors.
     return members.join(F.broadcast(cliques), "clique").selectExpr(
         "node", "rows - copies AS links", "hub"

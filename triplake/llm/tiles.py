@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.llm.rows import attach
+
 TILE = ["group", "low", "high"]
 
 
@@ -37,7 +39,7 @@ def tiles(members: DataFrame) -> DataFrame:
     )
     others = "sequence(0, loose_chunks - 1 + if(clique = core, 0, core_chunks))"
     return (
-        members.join(plans, "group")
+        attach(members, plans, "group")
         .selectExpr("group", "node", "clique", f"{chunk} AS chunk", f"explode({others}) AS other")
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
         .drop("other")
