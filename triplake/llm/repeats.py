@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from triplake.llm.arrays import bounds_of, changes
 from triplake.llm.batches import Batches, batches_of, blocks, tuples_of
-from triplake.llm.rows import ROW_KEY, row_key, unwrap, whole_row
+from triplake.llm.rows import ROW_KEY, attach, row_key, unwrap, whole_row
 from triplake.llm.words import Words, ngram_hashes, ngram_ranks, ngram_starts, number_words
 
 _MAX_RUN_WINDOWS = 256
@@ -56,9 +56,9 @@ def remove_repeats(
     """The rows of `docs` with repeated passages cut from `text`, plus `n_words` and `n_removed`.
 
     A word goes if it lies in `window` consecutive words that also start anywhere else, in the same
-    document or another. No occurrence is spared. A cut leaves a line break if it held one, otherwise
-    a space, and trims the text's ends. A text without repeats, or a null one, is left as it is.
-    Every row counts as a document, so repeated rows empty each other; ids may be null.
+    document or another. No occurrence is spared. A cut leaves a line break if it held one,
+    otherwise a space, and trims the text's ends. A text without repeats, or a null one, is left as
+    it is. Every row counts as a document, so repeated rows empty each other; ids may be null.
 
     Minimisers are counted first. A run whose minimiser occurs once cannot repeat and does not
     travel. A minimiser that occurs over `bucket_limit` times is hot: its windows are spread over
@@ -77,11 +77,11 @@ def remove_repeats(
     shared = runs.groupBy("bucket").agg(F.sum("sightings").alias("total")).where("total > 1")
     run = f"struct(start, windows, if(total > {bucket_limit}, NULL, bucket) AS bucket)"
     travelling = (
-        runs.join(shared, "bucket").groupBy(ROW_KEY).agg(F.expr(f"collect_set({run}) AS runs"))
+        attach(runs, shared, "bucket").groupBy(ROW_KEY).agg(F.expr(f"collect_set({run}) AS runs"))
     )
     # Both joins with `rows` keep all its rows and columns, so they share one shuffle of the texts.
     cuts = (
-        rows.join(travelling, ROW_KEY, "left")
+        attach(rows, travelling, *ROW_KEY, how="left")
         .mapInArrow(partial(_send_runs, window=window), from_arrow_schema(_PARCEL))
         .repartition("bucket")
         .sortWithinPartitions("bucket")
@@ -92,7 +92,7 @@ def remove_repeats(
     result = StructType([rows.schema["row"]])
     result.add("text", "binary").add("n_words", "long").add("n_removed", "long")
     return unwrap(
-        rows.join(cuts, ROW_KEY, "left").mapInArrow(_cut_texts, result),
+        attach(rows, cuts, *ROW_KEY, how="left").mapInArrow(_cut_texts, result),
         text=F.col("text").cast("string"),
         n_words=F.col("n_words"),
         n_removed=F.col("n_removed"),
