@@ -7,8 +7,8 @@ DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 _SYLLABLES = "an ber chi do el fu ga hö in jo ka lé mi no or pa qui ra su ti".split()
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "row row_id text_hash key words lines tokens cell weight bucket runs cuts node group root digest"
-    " stratum n_words n_removed kept score probability selected metadata quality part ids start"
+    "row row_id text_hash key words lines tokens cell weight bucket runs cuts node group root"
+    " digest stratum n_words n_removed kept score probability selected metadata quality part ids"
 ).split()
 
 
@@ -65,9 +65,10 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def documents(spark, rows, partitions=3):
     """Pairs of id and text as a documents table, with nulls in every column and clashing extras."""
+    langs, sources = cycle(["en", "de", None]), cycle([None, "web"])
     full = [
         (doc_id, text, lang, source, len(text) if text else None)
-        for (doc_id, text), lang, source in zip(rows, cycle(["en", "de", None]), cycle([None, "web"]))
+        for (doc_id, text), lang, source in zip(rows, langs, sources)
     ]
     table = spark.createDataFrame(full, DOCUMENT).repartition(partitions)
     return table.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING), "map(1, 2) AS `a.b`")

@@ -30,7 +30,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     rng = np.random.default_rng(1)
     # Real embeddings lean to one side.
     base = unit(rng.standard_normal((1500, 32)) + 0.5)
-    vectors = np.vstack([base, at_cosine(rng, base[:700], 0.951), at_cosine(rng, base[700:], 0.949)])
+    above, below = at_cosine(rng, base[:700], 0.951), at_cosine(rng, base[700:], 0.949)
+    vectors = np.vstack([base, above, below])
     found = near_duplicate_vectors(table(spark, list(enumerate(vectors.tolist()))), leaf_size=64)
     links = np.array([row.n_links for row in found.orderBy("vec_id").collect()])
     expected = linked(vectors).sum(axis=1)
@@ -47,7 +48,8 @@ def test_crowds_copies_and_chains_are_counted_exactly(spark):
     tight, loose = (
         at_cosine(rng, base[[row] * 120], cosine) for row, cosine in ((0, 0.995), (1, 0.976))
     )
-    vectors = rng.permutation(np.vstack([base, tight, tight[:9], loose, base[[2] * 90] * 3, *chain]))
+    copies = np.vstack([tight[:9], 3 * base[[2] * 90]])
+    vectors = rng.permutation(np.vstack([base, tight, loose, copies, *chain]))
     found = near_duplicate_vectors(
         table(spark, list(enumerate(vectors.tolist()))), leaf_size=16, recall=1.01
     )

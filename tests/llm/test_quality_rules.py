@@ -18,7 +18,7 @@ def test_counts_are_those_of_plain_python(spark):
     parts = ["a", "b", "A", "#", "<é>", "🙂", " ", " ", " ", "\n", "\r\n", " "]
     texts = ["".join(rng.choices(parts, k=rng.randrange(200))) for _ in range(150)]
     half = " ".join(f"w{number}" for number in range(25))
-    texts += ["a a a", "a a a a", f"{half} {'x ' * 25}", f"{half} {'x ' * 26}", corpus.prose(rng, 49)]
+    texts += ["a a a", "a a a a", half + " x" * 25, half + " x" * 26, corpus.prose(rng, 49)]
     rows = [*enumerate(texts), *corpus.odd_rows()]
     verdicts = quality_rules.assess(corpus.documents(spark, rows), spark.createDataFrame([], LABEL))
     assert plain.tally(verdicts, "doc_id", *COUNTS) == Counter(

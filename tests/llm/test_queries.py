@@ -46,7 +46,8 @@ def test_quality_scores_on_held_out_labels(spark, sample):
 def test_page_articles(spark, sample):
     def article(page):
         blocks = re.split(r"<[^>]+>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        lines = (" ".join(html.unescape(block).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     assert plain.tally(queries.page_articles(spark, sample), "page_id", "text") == Counter(
         (page.page_id, article(page.html)) for page in rows_of(spark, sample, "pages")
@@ -79,7 +80,8 @@ def test_checksums_of_stored_and_packed_tokens(spark, sample, encode):
     for piece in pieces:
         assert piece.ids_crc32 == checksum([*ids[piece.doc_id], 0][piece.start :][: piece.length])
     capacity = 1024 * len({piece.sequence_id for piece in pieces})
-    assert sum(row.n_tokens for row in stored) == sum(row.length for row in pieces) > 0.99 * capacity
+    tokens = sum(row.n_tokens for row in stored)
+    assert sum(piece.length for piece in pieces) == tokens > 0.99 * capacity
 
 
 @pytest.mark.parametrize("query", [queries.quality_verdicts, queries.balanced_mix])
@@ -119,8 +121,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         texts.append(plain.tally(docs, "doc_id", "text"))
     filtered, distinct, cut, mixed = texts
 
-    passing = Counter(row for row in rows if row[0] not in junk and not plain.text_counts(row[1])[-1])
-    assert filtered == passing
+    passing = (row for row in rows if row[0] not in junk and not plain.text_counts(row[1])[-1])
+    assert filtered == Counter(passing)
     assert [doc_id for doc_id, _ in sorted(filtered - distinct)] == [500, 501, 9010]
     assert sorted(distinct - cut) == [(number, planted[number]) for number in (502, 503, 504)]
     assert sorted(cut - distinct) == [(502, openings[0]), (503, openings[1])]

@@ -32,7 +32,7 @@ def test_planted_passages_go_however_many_buckets_are_hot(spark, bucket_limit):
 
 
 @pytest.mark.parametrize(("window", "minimiser_words"), [(1, 1), (12, 2), (14, 5), (13, 20)])
-def test_texts_of_two_words_where_minimisers_tie_and_windows_overlap(spark, window, minimiser_words):
+def test_texts_in_which_minimisers_tie_and_windows_overlap(spark, window, minimiser_words):
     rng = random.Random(window)
     texts = [" ".join(rng.choices("ab", k=rng.randrange(120))) for _ in range(50)]
     rows = list(enumerate([*texts, "c " * window, "d " * (window + 1), "e f " * window]))

@@ -1,8 +1,8 @@
 """Sample a corpus so that its tokens meet target shares in several dimensions at once.
 
 Tokens are summed per cell, a combination of levels such as (source, language, topic). Iterative
-proportional fitting (raking) scales the cells' weights to each dimension's targets in turn until all
-hold together. A document is then kept with its cell's weight as its probability.
+proportional fitting (raking) scales the cells' weights to each dimension's targets in turn until
+all hold together. A document is then kept with its cell's weight as its probability.
 
 Everything here is a Spark SQL expression.
 """
@@ -50,12 +50,13 @@ class Margin:
 
 
 def vocabulary_topic(text: Column | str, topics: int = 8, least_letters: int = 8) -> Column:
-    """A stand-in for a topic label: texts get the same one more often the more long words they share.
+    """A stand-in for a topic label, on which texts with the same long words tend to agree.
 
     It is the MinHash of the long words, folded onto `topics` numbers, and null if there are none.
     """
     long_words = F.regexp_extract_all(text, F.lit(rf"(?<!\p{{L}})\p{{L}}{{{least_letters},}}"), 0)
-    return F.pmod(F.array_min(F.transform(long_words, lambda word: F.xxhash64(word))), F.lit(topics))
+    hashes = F.transform(long_words, lambda word: F.xxhash64(word))
+    return F.pmod(F.array_min(hashes), F.lit(topics))
 
 
 def rake(

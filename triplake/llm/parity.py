@@ -23,7 +23,7 @@ _FOLDED_BITS_PER_SHINGLE = 4
 def shingle_sets(
     words: np.ndarray, counts: np.ndarray, n: int, combine: Callable[[np.ndarray, int], np.ndarray]
 ) -> list[np.ndarray]:
-    """Each text's distinct `n`-word shingles, sorted. A shorter text is one shingle, if it has words.
+    """Each text's distinct `n`-word shingles, sorted. A text of fewer words, if any, is one.
 
     `words` stand for the words of texts with these `counts`, and `combine` makes n-grams of them.
     """
@@ -43,7 +43,7 @@ def folded_sketches(sets: list[np.ndarray]) -> np.ndarray:
 
 
 class BandSketch(NamedTuple):
-    """A set's non-empty blocks in one size band. A similar set has at least `needed` of them too."""
+    """A set's non-empty blocks in one size band, of which a similar set has at least `needed`."""
 
     band: int
     blocks: np.ndarray

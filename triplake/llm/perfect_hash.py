@@ -1,9 +1,9 @@
 """A minimal perfect hash function: n distinct keys get exactly the numbers 0 to n - 1.
 
 This is the cascade of Limasset et al., "Fast and scalable minimal perfect hashing for massive key
-sets" (2017). Each level is a bit array. A key that has its bit to itself stays there, and the others
-move on to the next level. A key's number is the count of set bits before its own, and a lookup
-visits 1.6 levels on average, however many keys there are.
+sets" (2017). Each level is a bit array. A key that has its bit to itself stays there, and the
+others move on to the next level. A key's number is the count of set bits before its own, and a
+lookup visits 1.6 levels on average, however many keys there are.
 """
 
 from collections.abc import Callable

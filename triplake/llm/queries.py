@@ -106,6 +106,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum."""
     docs = read_table(spark, folder, "documents")
-    return pack(docs, read_tokenizer(TOKENIZER_FILE), end_id=0, length=1024).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = pack(docs, read_tokenizer(TOKENIZER_FILE), end_id=0, length=1024)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

@@ -78,7 +78,7 @@ class TokenFiles:
             return cls(folder, **json.loads(file.read()))
 
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
-        """The ids of one document, or None. It takes a few small reads, whatever the store's size."""
+        """The ids of one document, or None, in a few small reads whatever the store's size."""
         keys = keys_of(pa.array([doc_id], pa.int64()), np.array([copy]))
         with _open(self.folder, _index_name(self.parts_of(keys)[0])) as file:
 

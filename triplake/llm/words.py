@@ -63,7 +63,7 @@ class Words:
 
 
 def number_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Number the words of single-spaced texts from 1, equal words alike, and count them per text."""
+    """Number the words of single-spaced texts from 1, equal ones alike; count them per text."""
     words = pc.split_pattern(texts, " ")
     numbers = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64) + 1
     return numbers, words.value_lengths().to_numpy()
