@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-from triplake.llm.html_lines import Line, Page
+from triplake.llm.html_lines import Block, Line, Page
 
 # The tags, and the words in class, id and role, with which sites mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -22,6 +22,7 @@ _FURNITURE_NAMES = frozenset(
 )
 # Words that turn such a name into a remark about something else: "has-sidebar", "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
+_CONTENT_NAMES = frozenset("article entry post story".split())
 _COPY_SHARE = 0.9
 
 
@@ -55,6 +56,10 @@ def _lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return row
 
 
+def _is_article(block: Block) -> bool:
+    return block.tag == "article" or {"article", "body"} <= block.names
+
+
 class Layout:
     """A page's lines outside marked furniture, and the articles that it marks."""
 
@@ -66,26 +71,18 @@ class Layout:
             parent = page.blocks[number].parent
             self._last[parent] = max(self._last[parent], self._last[number])
 
-        text = self._text_within(page.lines)
-        headlines = self._text_within(line for line in page.lines if self._tag(line) == "h1")
-        furniture, in_article = [False], [False]
-        self._articles: list[int] = []
         # The nearest block, itself included, that is not a paragraph, heading or list.
-        self._containers = [0]
-        for number, block in enumerate(page.blocks[1:], 1):
-            named = block.names & _FURNITURE_NAMES and not block.names & _QUALIFIERS
-            is_header = "header" in block.names | {block.tag} and not in_article[block.parent]
-            is_frame = block.tag in ("html", "body", "main") or (
-                headlines[number] and 2 * text[number] > text[0]
-            )
-            marked = block.tag in _FURNITURE_TAGS or named or is_header
-            furniture.append(furniture[block.parent] or bool(marked and not is_frame))
-            is_article = block.tag == "article" or {"article", "body"} <= block.names
-            if is_article and not furniture[number]:
-                self._articles.append(number)
-            is_content = is_article or block.tag == "main" or block.names & {"entry", "post"}
-            in_article.append(in_article[block.parent] or bool(is_content))
+        self._containers: list[int] = []
+        for number, block in enumerate(page.blocks):
             self._containers.append(self._containers[block.parent] if block.is_prose else number)
+
+        self._mains = [number for number, block in enumerate(page.blocks) if block.tag == "main"]
+        furniture = self._find_furniture(page.lines)
+        self._articles = [
+            number
+            for number, block in enumerate(page.blocks)
+            if _is_article(block) and not furniture[number]
+        ]
         self.lines = [line for line in page.lines if not furniture[line.block]]
 
     def shared_with(self, other: "Layout") -> set[int] | None:
@@ -143,22 +140,43 @@ class Layout:
             totals[self._blocks[number].parent] += totals[number]
         return totals
 
+    def _find_furniture(self, lines: list[Line]) -> list[bool]:
+        """Which blocks lie in marked furniture. A mark on a frame around the article is ignored."""
+        text = self._text_within(lines)
+        headlines = self._text_within(line for line in lines if self._tag(line) == "h1")
+        furniture, in_content = [False], [False]
+        for number, block in enumerate(self._blocks[1:], 1):
+            is_named = block.names & _FURNITURE_NAMES and not block.names & _QUALIFIERS
+            is_header = "header" in block.names | {block.tag} and not in_content[block.parent]
+            is_frame = (
+                block.tag in ("html", "body")
+                or any(self._holds(number, main) for main in self._mains[:1])
+                or (headlines[number] and 2 * text[number] > text[0])
+            )
+            is_marked = block.tag in _FURNITURE_TAGS or is_named or is_header
+            furniture.append(furniture[block.parent] or bool(is_marked and not is_frame))
+            is_content = block.tag == "main" or _is_article(block) or block.names & _CONTENT_NAMES
+            in_content.append(in_content[block.parent] or bool(is_content))
+        return furniture
+
     def _region(self, own: Iterable[Line]) -> int:
-        """The marked article with the most own text, else the tightest block around most of it."""
+        """The marked block with the most own text, else the tightest block around most of it."""
         text = self._text_within(own)
-        marked = max(self._articles, key=text.__getitem__, default=None)
-        if marked is not None and 4 * text[marked] >= text[0]:
-            return marked
+        for marked in (self._articles, self._mains):
+            fullest = max(marked, key=text.__getitem__, default=None)
+            if fullest is not None and 4 * text[fullest] >= text[0]:
+                return fullest
         around_most = (number for number, size in enumerate(text) if 3 * size > 2 * text[0])
         region = self._containers[max(around_most, default=0)]
         # An article may be cut into several blocks that look alike.
-        is_cut = sum(block == self._blocks[region] for block, size in zip(self._blocks, text) if size)
-        return self._blocks[region].parent if is_cut > 1 else region
+        filled = [block for block, size in zip(self._blocks, text) if size]
+        return self._blocks[region].parent if filled.count(self._blocks[region]) > 1 else region
 
     def _widgets(self, shared: set[int], body: int) -> list[bool]:
         """Which blocks lie in a box, apart from the body, that opens with a shared line.
 
-        "Comments" or "Advertisement" is the same on every page even where the rest of its box is not.
+        "Comments" or "Advertisement" is the same on every page even where the rest of its box is
+        not.
         """
         first_line = [len(self.lines)] * len(self._blocks)
         for place, line in enumerate(self.lines):
