@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from triplake.functions.geo import distance_km
 from triplake.functions.rules import is_coherent
-from triplake.functions.times import HOUR, MINUTE, iso_text, seconds_between
+from triplake.functions.times import HOUR, MINUTE, seconds_between
 from triplake.network.routes import with_station
-from triplake.operators.events import distinct_events
+from triplake.operators.events import distinct_events, event_digest
 from triplake.operators.frames import named
 from triplake.operators.ordered import SlicedOrder
 from triplake.operators.quantiles import percentile, with_places
-from triplake.schema import EVENT_FIELDS, TIME_FIELDS
 from triplake.sources import files
 from triplake.sources.scratch import Scratch
 
@@ -42,12 +41,11 @@ def signals(raw_events: DataFrame, stations: DataFrame) -> DataFrame:
 
     `event_key`, a digest of all 15 fields, identifies the event, which its id does not.
     """
-    spelled = (iso_text(name).alias(name) if name in TIME_FIELDS else name for name in EVENT_FIELDS)
     planned_run = seconds_between("scheduled_departure", "scheduled_arrival")
     actual_run = seconds_between("actual_departure", "actual_arrival")
     since_due = seconds_between("scheduled_departure", "event_timestamp")
     coherent = distinct_events(raw_events).where(is_coherent())
-    events = coherent.withColumn("event_key", F.md5(F.to_json(F.struct(*spelled)))).select(
+    events = coherent.withColumn("event_key", F.hex(event_digest())).select(
         *_IDENTITY,
         *named(
             moment=F.coalesce("event_timestamp", "first_ingested_at"),

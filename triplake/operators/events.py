@@ -45,6 +45,14 @@ def distinct_events(raw_events: DataFrame) -> DataFrame:
     )
 
 
+def event_digest() -> Column:
+    """32 bytes that identify an event, whose times are instants, by all of its 15 fields."""
+    fields = (
+        F.unix_micros(name).alias(name) if name in TIME_FIELDS else name for name in EVENT_FIELDS
+    )
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
 def recency() -> Column:
     """An event's fields, except the trip, as a struct that sorts older events first."""
     return F.expr(f"struct({', '.join(RECENCY_ORDER)})")

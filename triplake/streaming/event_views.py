@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.rules import BAND_LIMITS, is_coherent
 from triplake.functions.times import HOUR, MINUTE, period_no, period_start
-from triplake.operators.events import coherent_events, read_times, with_delay
+from triplake.operators.events import coherent_events, event_digest, read_times, with_delay
 from triplake.operators.frames import named, stack
 from triplake.operators.ordered import join_spans
 from triplake.schema import EVENT_FIELDS, JOURNEY_TIMES
@@ -23,16 +23,14 @@ class DistinctEvents(LiveView):
         self.output = BatchFolder(spark, f"{folder}/events")
 
     def _aggregate(self, arriving: DataFrame) -> DataFrame:
-        # `dropDuplicates` would send every copy of an event to one task. The aggregate remembers
-        # instead in which batches an event was seen: within a stream, "now" is the batch's own
-        # time, which the checkpoint preserves.
+        # The state holds only digests. A flood of copies is first thinned under the salt of the
+        # task that read it, so that it never meets in one task.
         return (
             read_times(arriving)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*EVENT_FIELDS)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-            .drop("is_new")
+            .select(*EVENT_FIELDS, *named(digest=event_digest(), salt=F.spark_partition_id()))
+            .dropDuplicates(["digest", "salt"])
+            .dropDuplicates(["digest"])
+            .select(*EVENT_FIELDS)
         )
 
     def _publish(self, changed: DataFrame, batch_no: int) -> None:
