@@ -94,6 +94,18 @@ def test_the_partner_is_the_nearest_other_page_of_the_host(spark):
     assert dict(plain.tally(found, "page_id", "partner_id").keys()) == {0: 1, 1: 2, 2: 1, 3: None}
 
 
+def test_a_query_may_name_another_page_or_the_same_one_again(spark):
+    def page(page_id, query, story):
+        html = f"<p>Welcome<h1>{story}</h1><p>All there is to say on {story}.<p>Visit {page_id}"
+        return page_id, f"http://a.example/index.php?{query}", html
+
+    rows = [page(1, "id=1", "cats"), page(2, "id=2", "dogs"), page(3, "id=2&from=feed", "dogs")]
+    found = extract_articles(spark.createDataFrame(rows, PAGE)).orderBy("page_id").collect()
+    assert [row.partner_id for row in found] == [2, 1, None]
+    assert ["Welcome" in row.text for row in found] == [False, False, True]
+    assert all("All there is to say" in row.text for row in found)
+
+
 def test_odd_pages(spark):
     long = [f"line {number % 700}" for number in range(3000)]
     rows = [

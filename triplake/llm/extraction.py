@@ -41,11 +41,12 @@ class _Visit(NamedTuple):
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
-    """`page_id`, `url`, `text`, `partner_id` and `n_shared_lines` for rows with these two and `html`.
+    """Keep `page_id` and `url`, and turn `html` into `text`, `partner_id` and `n_shared_lines`.
 
     Pages are sorted by host and path. Of the two pages next to a page, its partner is the one whose
-    path agrees longer, provided that it has the same host, another path and is no copy. `page_diff`
-    says how the two are compared. Without a partner, as with a null URL, markup alone decides.
+    path agrees longer, provided that it has the same host and is not a copy of the page.
+    `page_diff` says how the two are compared. Without a partner, as with a null URL, markup alone
+    decides.
 
     The text has character references decoded, one space for all white space within a block, and one
     line break between blocks. It is empty for null HTML or a page without an article. Repeated rows
@@ -96,11 +97,7 @@ def _extract_range(batches: Batches) -> Batches:
 
 
 def _extract(page: _Visit, neighbours: list[_Visit]) -> tuple:
-    candidates = [
-        other
-        for other in neighbours
-        if page.host and other.host == page.host and other.path != page.path
-    ]
+    candidates = [other for other in neighbours if page.host and other.host == page.host]
     candidates.sort(key=lambda other: -len(commonprefix([page.path, other.path])))
     partner_id, shared = None, set()
     for other in candidates:

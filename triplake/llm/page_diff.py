@@ -23,7 +23,6 @@ _FURNITURE_NAMES = frozenset(
 # Words that turn such a name into a remark about something else: "has-sidebar", "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _CONTENT_NAMES = frozenset("article entry post story".split())
-_COPY_SHARE = 0.9
 
 
 def common_lines(ours: Sequence[str], theirs: Sequence[str]) -> set[int]:
@@ -64,7 +63,8 @@ class Layout:
     """A page's lines outside marked furniture, and the articles that it marks."""
 
     def __init__(self, page: Page) -> None:
-        self.title, self._blocks = page.title, page.blocks
+        self._blocks = page.blocks
+        self.titles = [page.title, *(line.text for line in page.lines if self._tag(line) == "h1")]
         # The descendants of block i are the blocks after it, up to and including _last[i].
         self._last = list(range(len(page.blocks)))
         for number in reversed(range(len(page.blocks))):
@@ -86,11 +86,15 @@ class Layout:
         self.lines = [line for line in page.lines if not furniture[line.block]]
 
     def shared_with(self, other: "Layout") -> set[int] | None:
-        """Which lines the other page has too; None if it is a copy and so shows no template."""
+        """Which lines the other page has too; None if it is a copy and so shows no template.
+
+        A copy has the same lines, or the same titles and this page's longest line.
+        """
         shared = common_lines(*([line.text for line in page.lines] for page in (self, other)))
-        common = sum(len(self.lines[place].text) for place in shared)
-        larger = max(sum(len(line.text) for line in page.lines) for page in (self, other))
-        is_copy = common == larger or (self.title == other.title and common > _COPY_SHARE * larger)
+        places = range(len(self.lines))
+        longest = max(places, key=lambda place: len(self.lines[place].text), default=None)
+        is_identical = len(shared) == len(self.lines) == len(other.lines)
+        is_copy = is_identical or (self.titles == other.titles and longest in shared)
         return None if is_copy else shared
 
     def article(self, shared: set[int]) -> list[str]:
