@@ -77,11 +77,15 @@ def remove_repeats(
     shared = runs.groupBy("bucket").agg(F.sum("sightings").alias("total")).where("total > 1")
     run = f"struct(start, windows, if(total > {bucket_limit}, NULL, bucket) AS bucket)"
     travelling = (
-        attach(runs, shared, "bucket").groupBy(ROW_KEY).agg(F.expr(f"collect_set({run}) AS runs"))
+        attach(runs, shared, "bucket")
+        .groupBy(ROW_KEY)
+        .agg(F.expr(f"sort_array(collect_set({run})) AS runs"))
     )
     # Both joins with `rows` keep all its rows and columns, so they share one shuffle of the texts.
     cuts = (
         attach(rows, travelling, *ROW_KEY, how="left")
+        # Which runs are settled early depends on their order, so a repeated task needs the same.
+        .sortWithinPartitions(*ROW_KEY)
         .mapInArrow(partial(_send_runs, window=window), from_arrow_schema(_PARCEL))
         .repartition("bucket")
         .sortWithinPartitions("bucket")
