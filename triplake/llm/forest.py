@@ -13,6 +13,8 @@ import numpy as np
 
 from triplake.llm.arrays import mix
 
+log = logging.getLogger(__name__)
+
 MAX_TREES = 96
 
 # Nodes below this level, or with fewer sample vectors than this, use an ancestor's median.
@@ -85,8 +87,8 @@ class Forest:
             met[rows[np.isin(leaves + rows, their_leaves + their_rows)]] = True
             if met.mean() >= recall:
                 break
-        else:
-            logging.getLogger(__name__).warning("recall at the threshold is only %.3f", met.mean())
+        level = logging.INFO if met.mean() >= recall else logging.WARNING
+        log.log(level, "%d trees find %.4f of the pairs at the threshold", len(trees), met.mean())
         return cls(tuple(trees), float(met.mean()))
 
     def leaves(self, vectors: np.ndarray) -> list[np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from triplake.llm.rows import unwrap, whole_row
 from triplake.llm.words import words_of
 from triplake.operators.frames import named
-from triplake.sources.scratch import Scratch
+from triplake.sources.scratch import Succession
 
 _SWEEPS_PER_JOB = 4
 # Weights of cells that cannot supply their share would otherwise grow without end.
@@ -72,11 +72,12 @@ def rake(
     for. None exceeds 1: what a cell cannot give is asked of the other cells of its levels. A level
     that has too few tokens gives all of them, and a warning says how far the targets are missed.
     Raking ends when a sweep over all margins moves no probability by more than `tolerance`.
+    Its work depends on the number of cells alone, however many documents a cell holds.
     """
     if not margins or not 0 < token_share <= 1:
         raise ValueError("mixing needs a margin, and a token share above 0 and at most 1")
-    scratch = Scratch(cells.sparkSession)
-    cells = scratch.keep(cells.where("tokens > 0"))
+    states = Succession(cells.sparkSession)
+    cells = states.keep(cells.where("tokens > 0"))
     state = cells.withColumn("weight", F.lit(float(token_share)))
     for number, (name, margin) in enumerate(margins.items()):
         targets = _targets(cells, name, margin, token_share).toDF("level", f"target_{number}")
@@ -96,7 +97,7 @@ def rake(
                 }
             )
         if sweep % _SWEEPS_PER_JOB == 0 or sweep == max_sweeps:
-            state, last = scratch.keep_and_measure(
+            state, last = states.keep_and_measure(
                 state, move=F.max(F.abs(probability - F.col("before"))), miss=F.max("miss")
             )
             if (last["move"] or 0) <= tolerance:

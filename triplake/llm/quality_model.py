@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from triplake.llm.arrays import changes, sorted_set
-from triplake.llm.batches import Batches, batches_of, blocks
+from triplake.llm.batches import Batches, batches_of, blocks, tuples_of
 from triplake.llm.factorisation import FactorisationMachine, SparseRow
 from triplake.llm.labels import agreed_labels
 from triplake.llm.rows import sample_rows
@@ -47,6 +47,7 @@ class _Features(NamedTuple):
 
 _EXAMPLE = pa.schema(
     {
+        "doc_id": pa.int64(),
         "quality": pa.int32(),
         "words": pa.list_(pa.int32()),
         "counts": pa.list_(pa.int32()),
@@ -56,23 +57,15 @@ _EXAMPLE = pa.schema(
 )
 
 
-@dataclass
-class QualityModel:
-    machine: FactorisationMachine
+class _FeatureSpace(NamedTuple):
     word_buckets: int
     # The statistics' mean and spread on the training texts.
     centre: np.ndarray
     spread: np.ndarray
 
-    def to_bytes(self) -> bytes:
-        file = io.BytesIO()
-        np.savez_compressed(file, self.machine.weights, self.word_buckets, self.centre, self.spread)
-        return file.getvalue()
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> Self:
-        weights, word_buckets, centre, spread = np.load(io.BytesIO(data)).values()
-        return cls(FactorisationMachine(weights), int(word_buckets), centre, spread)
+    def penalties(self) -> np.ndarray:
+        sizes = [self.word_buckets, _METADATA_BUCKETS + _STATISTICS + 1]
+        return np.repeat([_WORD_PENALTY, _OTHER_PENALTY], sizes)
 
     def encode(self, text: _Features) -> SparseRow:
         """Words (of length 1 together), metadata, statistics and a constant, numbered in turn."""
@@ -93,6 +86,22 @@ class QualityModel:
         )
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    machine: FactorisationMachine
+    space: _FeatureSpace
+
+    def to_bytes(self) -> bytes:
+        file = io.BytesIO()
+        np.savez_compressed(file, self.machine.weights, *self.space)
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Self:
+        weights, word_buckets, centre, spread = np.load(io.BytesIO(data)).values()
+        return cls(FactorisationMachine(weights), _FeatureSpace(int(word_buckets), centre, spread))
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -115,23 +124,15 @@ def fit_quality_model(
         .groupBy("doc_id", "quality")
         .agg(F.min(F.struct("text", "metadata")).alias("input"))
         .select("doc_id", "quality", "input.*")
-        .mapInArrow(
-            partial(_examples, word_buckets=word_buckets),
-            from_arrow_schema(_EXAMPLE).add("doc_id", "long"),
-        )
+        .mapInArrow(partial(_examples, word_buckets=word_buckets), from_arrow_schema(_EXAMPLE))
         .toArrow()
         .sort_by("doc_id")
     )
     texts = list(map(_Features, *(examples[name].to_numpy() for name in _Features._fields)))
     statistics = np.array([text.statistics for text in texts] or [np.zeros(_STATISTICS)])
-    penalties = np.full(word_buckets + _METADATA_BUCKETS + _STATISTICS + 1, _OTHER_PENALTY)
-    penalties[:word_buckets] = _WORD_PENALTY
-    untrained = FactorisationMachine.fit([], np.empty(0), penalties, rank)
-    model = QualityModel(untrained, word_buckets, statistics.mean(0), statistics.std(0) + 0.01)
-    model.machine = FactorisationMachine.fit(
-        list(map(model.encode, texts)), examples["quality"].to_numpy(), penalties, rank
-    )
-    return model
+    space = _FeatureSpace(word_buckets, statistics.mean(0), statistics.std(0) + 0.01)
+    rows, qualities = list(map(space.encode, texts)), examples["quality"].to_numpy()
+    return QualityModel(FactorisationMachine.fit(rows, qualities, space.penalties(), rank), space)
 
 
 def score_quality(
@@ -148,7 +149,7 @@ def score_quality(
         model = None
         for block in blocks(batches, "text"):
             model = model or QualityModel.from_bytes(shared.value)
-            rows = map(model.encode, _features(block, model.word_buckets))
+            rows = map(model.space.encode, _features(block, model.space.word_buckets))
             scores = pa.array(map(model.machine.probability, rows), pa.float64())
             yield pa.record_batch({"doc_id": block["doc_id"], "score": scores})
 
@@ -169,13 +170,9 @@ def _inputs(docs: DataFrame, metadata: Sequence[Column]) -> DataFrame:
 
 def _examples(batches: Batches, word_buckets: int) -> Batches:
     for block in blocks(batches, "text"):
-        labelled = zip(
-            block["quality"].to_pylist(),
-            _features(block, word_buckets),
-            block["doc_id"].to_pylist(),
-        )
-        rows = ((quality, *features, doc_id) for quality, features, doc_id in labelled)
-        yield from batches_of(rows, _EXAMPLE.append(pa.field("doc_id", pa.int64())))
+        labels = tuples_of([block.select(["doc_id", "quality"])])
+        labelled = zip(labels, _features(block, word_buckets))
+        yield from batches_of(((*label, *features) for label, features in labelled), _EXAMPLE)
 
 
 def _features(block: pa.RecordBatch, word_buckets: int) -> Iterator[_Features]:
