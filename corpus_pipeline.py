@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from triplake.llm import jaccard, mixing, packing, quality_rules, repeats
 from triplake.llm.queries import TOKENIZER_FILE, draw_balanced_mix, read_table
 from triplake.llm.rows import unwrap, whole_row
 from triplake.llm.tokenizer import read_tokenizer
-from triplake.sources.scratch import Scratch
+from triplake.session import session_builder
+from triplake.sources.scratch import Succession
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written to the shared checkpoint folder and read back, so a lost executor
     never repeats an earlier stage. It is removed once the next result is complete.
     """
-    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    docs, results = read_table(spark, sf_dir, "documents"), Succession(spark)
     for _, stage in STAGES:
-        scratch = Scratch(spark)
-        docs = scratch.keep(stage(spark, docs, sf_dir))
-        if earlier:
-            earlier.remove()
-        earlier = scratch
+        docs = results.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder")
+    args = parser.parse_args()
+    run(session_builder().getOrCreate(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -13,6 +13,7 @@ import corpus_pipeline
 from tests.comparison import assert_matches_sql
 from tests.llm import corpus, plain
 from triplake.llm import queries, specs
+from triplake.llm.__main__ import main
 
 
 @pytest.fixture
@@ -94,6 +95,12 @@ def test_one_row_per_document_without_python(spark, sample, query):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_the_command_line_writes_a_result(spark, sample, tmp_path):
+    main(["embedding_groups", sample, str(tmp_path / "groups")], spark)
+    written = spark.read.parquet(str(tmp_path / "groups"))
+    assert written.count() == len(rows_of(spark, sample, "embeddings"))
+
+
 def write_corpus(spark, folder, rows, labels):
     corpus.documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
     labelled = spark.createDataFrame(labels, "doc_id long, quality int")
