@@ -13,7 +13,7 @@ from triplake.llm.token_store import read_tokens, write_tokens
 from triplake.llm.tokenizer import Encoder, read_tokenizer
 
 AWKWARD = [" ", " ", " ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "\x00", "'s"]
-AWKWARD += ["'", "the", "é", "€", "日本", "🙂", "12", "!?", "<", "<|endoftext|>"]
+AWKWARD += ["'", "the", "é", "€", "日本", "🙂", "12", "!?", ".", ",", "<", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -22,7 +22,9 @@ def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges `start, ..., start + length - 1`, one after the other."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    places = np.arange(bounds[-1])
+    places += np.repeat(starts - bounds[:-1], lengths)
+    return places
 
 
 def changes(values: np.ndarray) -> np.ndarray:

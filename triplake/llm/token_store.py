@@ -23,7 +23,7 @@ from triplake.sources import files
 
 _PLACED = "doc_id long, copy long, shard long, offset long, n_tokens long"
 _PLACE_FIELDS = ["shard", "offset", "n_tokens"]
-_ENCODE_BYTES = 8 << 20
+_ENCODE_BYTES = 4 << 20
 _READ_TOKENS = 1 << 20
 
 
@@ -37,10 +37,11 @@ def write_tokens(
 ) -> TokenFiles:
     """Store each row's ids by the `tokenizer` definition, then `end_id`, in a new folder.
 
-    Documents lie in ascending order of `doc_id`, null first, in shards made from about `shard_bytes`
-    of text. Ids take two bytes if the vocabulary allows, else four. A null or empty text is just the
-    end id. Rows with the same id, null included, are all stored, as copies 0, 1, ... of that id.
-    What a task writes depends only on its rows, so a repeated task writes the same file again.
+    Documents lie in ascending order of `doc_id`, null first, in shards made from about
+    `shard_bytes` of text. Ids take two bytes if the vocabulary allows, else four. A null or empty
+    text is just the end id. Rows with the same id, null included, are all stored, as copies 0, 1,
+    ... of that id. What a task writes depends only on its rows, so a repeated task writes the same
+    file again.
     """
     spark = docs.sparkSession
     if files.children(spark, folder):

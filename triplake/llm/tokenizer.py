@@ -1,7 +1,8 @@
 """Token ids of many texts at once, from a file of the `tokenizers` library."""
 
 import os
-from itertools import batched, chain
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from triplake.llm.batches import cut_bytes, joined_bytes
 _MAY_OPEN_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _PIECES_PER_STRING = 128
 _STRINGS_PER_CALL = 64
+# The pieces seen first, which include all common ones, are remembered up to this size.
+_REMEMBERED_BYTES = 6 << 20
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -30,11 +33,18 @@ def ids_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return cut_bytes(ids.astype("<u4"), 4 * bounds)
 
 
+class _Encoded(NamedTuple):
+    pieces: pa.Array
+    ids: np.ndarray
+    bounds: np.ndarray
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut or padded.
 
-    A byte-level BPE never merges across the space before a word. Texts are therefore cut there, and
-    each distinct piece of a batch is encoded only once. Other tokenizers are given whole texts.
+    A byte-level BPE never merges across the space before a word, nor a word with a full stop or a
+    comma. Texts are therefore cut there, and only pieces that have not been seen yet are encoded.
+    Other tokenizers are given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -52,6 +62,7 @@ class Encoder:
             self._token_bytes[token_id] = len(added.content.encode())
             self._opens_word[added.content.encode()[0]] = False
         self._by_pieces = _is_plain_byte_bpe(self._tokenizer)
+        self._seen = _Encoded(pa.array([], pa.binary()), np.empty(0, np.int32), bounds_of([]))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds between the texts."""
@@ -63,23 +74,36 @@ class Encoder:
         return self._tokenizer.decode_batch([[token_id] for token_id in range(self.id_limit)])
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.large_string()).to_pylist()
         encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(list(portion), add_special_tokens=False)
-            for portion in batched(texts.cast(pa.large_string()).to_pylist(), _STRINGS_PER_CALL)
+            self._tokenizer.encode_batch_fast(
+                strings[start : start + _STRINGS_PER_CALL], add_special_tokens=False
+            )
+            for start in range(0, len(strings), _STRINGS_PER_CALL)
         )
         ids = [np.array(encoding.ids, np.int32) for encoding in encodings]
         return np.concatenate([np.empty(0, np.int32), *ids]), bounds_of(list(map(len, ids)))
 
     def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = joined_bytes(texts)
-        cuts = sorted_set(np.concatenate([text_bounds, self._spaces_before_words(data)]))
-        pieces = cut_bytes(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_distinct(pieces.dictionary)
-        numbers = pieces.indices.to_numpy()
+        cuts = [text_bounds, self._spaces_before_words(data), _marks_after_letters(data)]
+        cuts = sorted_set(np.concatenate(cuts))
+        numbers, (_, ids, bounds) = self._number(cut_bytes(data, cuts))
         lengths = np.diff(bounds)[numbers]
         text_starts = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
         return ids[spans(bounds[numbers], lengths)], text_starts
 
+    def _number(self, pieces: pa.Array) -> tuple[np.ndarray, _Encoded]:
+        """The place of each piece among the remembered and the new ones, and the ids of those."""
+        seen = self._seen
+        numbered = pa.concat_arrays([seen.pieces, pieces]).dictionary_encode()
+        ids, bounds = self._encode_distinct(numbered.dictionary[len(seen.pieces) :])
+        ids, bounds = np.append(seen.ids, ids), np.append(seen.bounds, len(seen.ids) + bounds[1:])
+        kept = np.searchsorted(joined_bytes(numbered.dictionary)[1][1:], _REMEMBERED_BYTES)
+        self._seen = _Encoded(numbered.dictionary[:kept], ids[: bounds[kept]], bounds[: kept + 1])
+        numbers = numbered.indices.to_numpy()[len(seen.pieces) :]
+        return numbers, _Encoded(numbered.dictionary, ids, bounds)
+
     def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode pieces many to a string, and tell their ids apart by the bytes that they spell."""
         data, bounds = joined_bytes(pieces)
@@ -95,8 +119,14 @@ class Encoder:
         return spaces[self._opens_word[codes[spaces + 1]]]
 
 
+def _marks_after_letters(data: bytes) -> np.ndarray:
+    codes = np.frombuffer(data.lower(), np.uint8)
+    before = np.flatnonzero((codes[1:] == ord(".")) | (codes[1:] == ord(",")))
+    return before[(codes[before] >= ord("a")) & (codes[before] <= ord("z"))] + 1
+
+
 def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
-    """Whether tokens spell out the text's bytes, and none reaches across the space before a word."""
+    """Whether tokens spell out the text's bytes, and none spans a cut between pieces."""
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -107,5 +137,6 @@ def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+        and not any(mark in token.content for token in added for mark in " .,")
     )
