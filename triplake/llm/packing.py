@@ -42,7 +42,7 @@ def pack(
     length: int = 1024,
     penalties: Penalties = Penalties(),
     range_bytes: int = 32 << 20,
-    segment_bytes: int = 8 << 20,
+    segment_bytes: int = 4 << 20,
 ) -> DataFrame:
     """The pieces of sequences of at most `length` tokens that hold each token of `docs` once.
 
@@ -53,8 +53,8 @@ def pack(
     packed each time. Sequence ids ascend, but have gaps.
 
     Tasks take id ranges of about `range_bytes`, and find the best cuts for one segment of
-    `segment_bytes` at a time. Every segment ends its last sequence, which at the defaults adds a few
-    hundred tokens of padding to three million. The result does not depend on partitioning.
+    `segment_bytes` at a time. Every segment ends its last sequence, which at the defaults adds a
+    few hundred tokens of padding to over a million. The result does not depend on partitioning.
     """
     if length < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -69,29 +69,32 @@ def best_cuts(boundaries: list[int], costs: list[int], length: int, elsewhere: i
 
     A cut at one of the ascending `boundaries` has its cost, any other costs `elsewhere`. The price
     of a cut is the capacity of all windows up to it plus the costs so far; that differs from
-    padding plus costs only by the cut's position. So each cut extends the cheapest one within reach,
-    which a queue with ascending prices has at its front.
+    padding plus costs only by the cut's position. So each cut extends the cheapest one within
+    reach, which a queue with ascending prices has at its front.
 
-    A cut off the boundaries is best made at the end of a full window. Such cuts need not be tried at
-    every token: one arises each time the front of the queue goes out of reach.
+    A cut off the boundaries is best made at the end of a full window. Such cuts need not be tried
+    at every token: one arises each time the front of the queue goes out of reach.
     """
-    before: dict[int, int] = {}
-    queue = deque([(0, 0)])
-
-    def extend(origin: tuple[int, int], position: int, cost: int) -> None:
-        before[position], price = origin[0], origin[1] + length + cost
-        while queue and queue[-1][1] >= price:
-            queue.pop()
-        queue.append((position, price))
-
-    for position, cost in zip(boundaries, costs):
-        while (reach := queue[0][0] + length) < position:
-            extend(queue.popleft(), reach, elsewhere)
-        extend(queue.popleft() if reach == position else queue[0], position, cost)
-
-    cuts = [boundaries[-1]]
-    while cuts[-1]:
-        cuts.append(before[cuts[-1]])
+    # A cut is its position, its price and the cut before it.
+    queue: deque[tuple] = deque([(0, 0, None)])
+    for boundary, cost in zip(boundaries, costs):
+        position = 0
+        while position < boundary:
+            origin = queue[0]
+            position = origin[0] + length
+            if position <= boundary:
+                queue.popleft()
+            else:
+                position = boundary
+            price = origin[1] + length + (cost if position == boundary else elsewhere)
+            while queue and queue[-1][1] >= price:
+                queue.pop()
+            queue.append((position, price, origin))
+
+    cuts, cut = [], queue[-1]
+    while cut:
+        position, _, cut = cut
+        cuts.append(position)
     return cuts[::-1]
 
 
