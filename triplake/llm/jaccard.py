@@ -21,14 +21,16 @@ from triplake.llm.arrays import changes, has_twin
 from triplake.llm.batches import Batches, batches_of, blocks, cut_bytes, joined_bytes
 from triplake.llm.components import component_roots
 from triplake.llm.parity import BandSketch, Similarity, folded_sketches, shingle_sets
-from triplake.llm.rows import ROW_KEY, row_key, unwrap, whole_row
+from triplake.llm.rows import ROW_KEY, attach, row_key, unwrap, whole_row
 from triplake.llm.tiles import TILE, tiles
 from triplake.llm.words import Words, ngram_hashes, ngram_ranks, number_words
-from triplake.session import shuffle_partitions
+from triplake.session import shuffle_partitions, unless_configured
 from triplake.sources.scratch import Scratch
 
 _TEXT_BYTES_PER_PART = 8 << 20
 _SHINGLES_PER_CHUNK = 400_000
+# Every step's result is stored, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A block on its way to the screen. The part that it is sent to stands for more of its fingerprint.
 _ENTRY = np.dtype([("block", "<u4"), ("row_id", "<i8")])
 
@@ -56,6 +58,7 @@ def drop_near_duplicates(
     Rows that agree in id and text count as one, even if they have no words.
     """
     keepers = _groups(docs, _Tasks(shingle_words, threshold), chunk_texts).where("is_first")
+    keepers = keepers.select(ROW_KEY).distinct()
     rows = docs.select(*row_key(), whole_row()).dropDuplicates(ROW_KEY)
     return unwrap(rows.join(keepers, ROW_KEY, "left_semi"))
 
@@ -106,7 +109,7 @@ class _Tasks:
             yield pa.record_batch({"part": part[heads], "entries": packed})
 
     def screen(self, batches: Batches) -> Batches:
-        """Each row's set size and, if enough of its blocks are shared, its normal text and digest."""
+        """Each row's set size and, if enough blocks are shared, its words and their digest."""
         for block in blocks(batches, "text"):
             words = Words(block["text"], bytes.lower)
             sets = self._sets(words)
@@ -155,7 +158,7 @@ class _Tasks:
 
 def _groups(docs: DataFrame, tasks: _Tasks, chunk_texts: int) -> DataFrame:
     spark = docs.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, unless_configured(spark, _FREE_SHUFFLE_FILES):
         rows = scratch.keep(_screened(docs, tasks))
         order = F.expr("struct(doc_id IS NULL AS is_last, doc_id, text_hash)")
         nodes = scratch.keep(
@@ -177,7 +180,7 @@ def _groups(docs: DataFrame, tasks: _Tasks, chunk_texts: int) -> DataFrame:
         groups = placed.groupBy("root").agg(
             F.min("first").alias("first"), F.sum("copies").alias("size")
         )
-        grouped = rows.join(placed.select("digest", "root").join(groups, "root"), "digest")
+        grouped = rows.join(attach(placed.select("digest", "root"), groups, "root"), "digest")
         alone = rows.where("digest IS NULL").withColumns({"first": order, "size": F.lit(1)})
         return Scratch(spark).keep(
             grouped.unionByName(alone, allowMissingColumns=True).select(
@@ -200,14 +203,16 @@ def _screened(docs: DataFrame, tasks: _Tasks) -> DataFrame:
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = text_bytes // _TEXT_BYTES_PER_PART + 4 * shuffle_partitions(docs.sparkSession)
     shared = (
-        rows.select("row_id", "text")
+        rows.select(*ROW_KEY, "text")
+        # A repeat's part depends on the rows beside it, so a repeated task needs the same order.
+        .sortWithinPartitions(*ROW_KEY)
         .mapInArrow(lambda batches: tasks.deal_blocks(batches, parts), "part long, entries binary")
         .groupBy("part")
         .applyInArrow(_count_shared, "row_id long, shared long")
         .groupBy("row_id")
         .agg(F.sum("shared").alias("shared"))
     )
-    return rows.join(shared, "row_id", "left").mapInArrow(
+    return attach(rows, shared, "row_id", how="left").mapInArrow(
         tasks.screen,
         "doc_id long, row_id long, text_hash long, n_shingles long, digest binary, text binary",
     )
@@ -235,7 +240,7 @@ def _candidate_groups(nodes: DataFrame, tasks: _Tasks, chunk_texts: int) -> Data
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "block")
     weight = f"greatest(1 / {chunk_texts}, least(n_shingles / {_SHINGLES_PER_CHUNK}, 0.5))"
     members = (
-        held.join(holders.where("holders > 1"), "block")
+        attach(held, holders.where("holders > 1"), "block")
         .repartition("node")
         .withColumn("place", F.row_number().over(commonest_first))
         .where("place >= needed")
@@ -246,7 +251,7 @@ def _candidate_groups(nodes: DataFrame, tasks: _Tasks, chunk_texts: int) -> Data
     sizes = members.groupBy("group").agg(
         F.count("*").alias("texts"), F.ceil(F.sum("weight")).alias("chunks")
     )
-    return members.join(sizes.where("texts > 1").drop("texts"), "group")
+    return attach(members, sizes.where("texts > 1").drop("texts"), "group")
 
 
 def _connect(members: DataFrame, nodes: DataFrame, tasks: _Tasks, scratch: Scratch) -> DataFrame:
@@ -263,7 +268,7 @@ def _connect(members: DataFrame, nodes: DataFrame, tasks: _Tasks, scratch: Scrat
             texts.groupBy(tile).applyInArrow(lambda table: tasks.verify(table), "a long, b long")
         )
 
-    draws = "array(pmod(xxhash64(node, group, 1), chunks), pmod(xxhash64(node, group, 2), chunks))"
+    draws = "transform(array(1, 2), draw -> pmod(xxhash64(node, group, draw), 2 * chunks - 1))"
     drawn = members.selectExpr("*", "node AS clique", f"explode(array_distinct({draws})) AS chunk")
     roots = component_roots(links_in(drawn, ["group", "chunk"]), scratch)
 
