@@ -53,7 +53,7 @@ def smallest_id(ids, group):
     return min((ids[item] for item in group if ids[item] is not None), default=None)
 
 
-def jaccard_groups(rows, size, threshold):
+def jaccard_groups(rows, size, threshold, count_links=False):
     ids, sets = [row[0] for row in rows], [shingles(row[1], size) for row in rows]
     least = Fraction(str(threshold))
     links = [
@@ -62,10 +62,12 @@ def jaccard_groups(rows, size, threshold):
         if (shared := len(sets[a] & sets[b]))
         and shared >= least * (len(sets[a]) + len(sets[b]) - shared)
     ]
-    return Counter(
-        (ids[item], len(sets[item]), smallest_id(ids, group), len(group))
+    degrees = Counter(item for link in links for item in link)
+    found = (
+        (ids[item], len(sets[item]), smallest_id(ids, group), len(group), degrees[item])
         for item, group in enumerate(components(len(rows), links))
     )
+    return Counter(row if count_links else row[:-1] for row in found)
 
 
 def text_counts(text):

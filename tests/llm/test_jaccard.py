@@ -37,6 +37,12 @@ def test_no_link_is_lost_in_a_group_of_many_chunks(spark):
     assert plain.tally(found) == plain.jaccard_groups(rows, 3, 0.9)
 
 
+def test_every_link_is_counted_once(spark):
+    rows = [*families(random.Random(6), [30, 66, 127], 50), *corpus.odd_rows()]
+    found = similar_groups(corpus.documents(spark, rows), chunk_texts=8, count_links=True)
+    assert plain.tally(found) == plain.jaccard_groups(rows, 5, 0.8, count_links=True)
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(22)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[3:]))]

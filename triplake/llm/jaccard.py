@@ -36,7 +36,11 @@ _ENTRY = np.dtype([("block", "<u4"), ("row_id", "<i8")])
 
 
 def similar_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, chunk_texts: int = 128
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    chunk_texts: int = 128,
+    count_links: bool = False,
 ) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `group_size` for every row of `docs`.
 
@@ -45,9 +49,12 @@ def similar_groups(
     and no link is missed. `component_id` is the smallest id that links lead to, or null if all of
     those are. Null texts and texts without words have no shingles and no links. Repeated rows are
     copies of each other. `chunk_texts` only bounds the work of one task.
+
+    `count_links` adds `n_links`, the number of other rows that a row is linked to. Every candidate
+    pair must then be verified, which for a flood of near copies takes time in its square.
     """
-    groups = _groups(docs, _Tasks(shingle_words, threshold), chunk_texts)
-    return groups.select("doc_id", "n_shingles", "component_id", "group_size")
+    groups = _groups(docs, _Tasks(shingle_words, threshold), chunk_texts, count_links)
+    return groups.drop(*ROW_KEY, "is_first")
 
 
 def drop_near_duplicates(
@@ -63,6 +70,26 @@ def drop_near_duplicates(
     return unwrap(rows.join(keepers, ROW_KEY, "left_semi"))
 
 
+class _Comparison:
+    """The exact shingle sets of some texts, and the two tests that a pair of them has to pass."""
+
+    def __init__(self, texts: pa.ChunkedArray, n: int, similarity: Similarity) -> None:
+        self._sets = shingle_sets(*number_words(texts.combine_chunks()), n, ngram_ranks)
+        self._sketches = folded_sketches(self._sets)
+        sizes = np.array(list(map(len, self._sets)))
+        self._allowed = similarity.max_difference(sizes[:, None] + sizes)
+
+    def near(self, one: int, wanted: np.ndarray) -> np.ndarray:
+        """The `wanted` texts after `one` whose sketches are close enough to its own."""
+        others = one + 1 + np.flatnonzero(wanted[one + 1 :])
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[one]).sum(1, np.int64)
+        return others[distances <= self._allowed[one, others]]
+
+    def are_similar(self, one: int, other: int) -> bool:
+        difference = np.setxor1d(self._sets[one], self._sets[other], assume_unique=True)
+        return len(difference) <= self._allowed[one, other]
+
+
 class _Tasks:
     """The steps that run inside tasks, for one shingle length and threshold."""
 
@@ -138,25 +165,33 @@ class _Tasks:
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Enough links between the cliques of a tile's texts to connect all that are similar."""
-        sets = shingle_sets(*number_words(tile["text"].combine_chunks()), self.n, ngram_ranks)
-        sizes, sketches = np.array(list(map(len, sets))), folded_sketches(sets)
-        labels = tile["clique"].to_numpy().copy()
-        links = []
-        for one in range(len(sets) - 1):
-            others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
-            allowed = self.similarity.max_difference(sizes[one] + sizes)
-            distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, np.int64)
-            for other in others[distances <= allowed[others]]:
-                if labels[other] == labels[one]:
-                    continue
-                if len(np.setxor1d(sets[one], sets[other], assume_unique=True)) <= allowed[other]:
+        texts = _Comparison(tile["text"], self.n, self.similarity)
+        labels, links = tile["clique"].to_numpy().copy(), []
+        for one in range(len(tile)):
+            for other in texts.near(one, labels != labels[one]):
+                if labels[other] != labels[one] and texts.are_similar(one, other):
                     links.append((labels[one], labels[other]))
                     labels[labels == labels[other]] = labels[one]
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-
-def _groups(docs: DataFrame, tasks: _Tasks, chunk_texts: int) -> DataFrame:
+    def count(self, tile: pa.Table) -> pa.Table:
+        """To how many rows each text is linked in a tile. A pair counts in its lowest group."""
+        texts = _Comparison(tile["text"], self.n, self.similarity)
+        group, low, high = (tile[column][0].as_py() for column in TILE)
+        chunks, copies = tile["chunk"].to_numpy(), tile["copies"].to_numpy()
+        lower = [{each for each in groups if each < group} for groups in tile["groups"].to_pylist()]
+        links = np.zeros(len(tile), np.int64)
+        for one in range(len(tile)):
+            for other in texts.near(one, (chunks != chunks[one]) | (low == high)):
+                if lower[one].isdisjoint(lower[other]) and texts.are_similar(one, other):
+                    links[[one, other]] += copies[[other, one]]
+        return pa.table({"digest": tile["digest"], "links": links})
+
+
+def _groups(
+    docs: DataFrame, tasks: _Tasks, chunk_texts: int, count_links: bool = False
+) -> DataFrame:
     spark = docs.sparkSession
     with Scratch(spark) as scratch, unless_configured(spark, _FREE_SHUFFLE_FILES):
         rows = scratch.keep(_screened(docs, tasks))
@@ -180,7 +215,10 @@ def _groups(docs: DataFrame, tasks: _Tasks, chunk_texts: int) -> DataFrame:
         groups = placed.groupBy("root").agg(
             F.min("first").alias("first"), F.sum("copies").alias("size")
         )
-        grouped = rows.join(attach(placed.select("digest", "root"), groups, "root"), "digest")
+        findings = attach(placed.select("digest", "root"), groups, "root")
+        if count_links:
+            findings = findings.join(_link_counts(members, nodes, tasks), "digest")
+        grouped = rows.join(findings, "digest")
         alone = rows.where("digest IS NULL").withColumns({"first": order, "size": F.lit(1)})
         return Scratch(spark).keep(
             grouped.unionByName(alone, allowMissingColumns=True).select(
@@ -190,6 +228,7 @@ def _groups(docs: DataFrame, tasks: _Tasks, chunk_texts: int) -> DataFrame:
                 F.col("first.doc_id").alias("component_id"),
                 F.col("size").alias("group_size"),
                 (F.col("first") == order).alias("is_first"),
+                *([F.expr("nvl(n_links, 0) AS n_links")] if count_links else []),
             )
         )
 
@@ -277,3 +316,17 @@ def _connect(members: DataFrame, nodes: DataFrame, tasks: _Tasks, scratch: Scrat
     if more.isEmpty():
         return roots
     return component_roots(more.union(roots.select("node", "root")), scratch)
+
+
+def _link_counts(members: DataFrame, nodes: DataFrame, tasks: _Tasks) -> DataFrame:
+    """`n_links` per `digest`: its other copies, and the copies of all texts that are similar."""
+    texts = nodes.join(members.groupBy("node").agg(F.collect_set("group").alias("groups")), "node")
+    return (
+        tiles(members.withColumn("clique", F.lit(None).cast("long")))
+        .join(texts.select("node", "digest", "text", "copies", "groups"), "node")
+        .groupBy(TILE)
+        .applyInArrow(lambda tile: tasks.count(tile), "digest binary, links long")
+        .union(nodes.selectExpr("digest", "copies - 1"))
+        .groupBy("digest")
+        .agg(F.sum("links").alias("n_links"))
+    )
