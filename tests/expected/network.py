@@ -164,8 +164,8 @@ def station_centrality(tables):
 def network_components(tables):
     used = [trip for trip in tables.trips if {*_ends(trip)} <= tables.stations.keys()]
     for station in tables.stations:
-        network = {station}
-        for _ in tables.stations:
+        network, size = {station}, 0
+        while size < (size := len(network)):
             trips = [trip for trip in used if network.intersection(_ends(trip))]
             network.update(*map(_ends, trips))
         yield station, min(network), len(network), len(trips), on_time_pct(trips)

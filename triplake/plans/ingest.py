@@ -52,7 +52,10 @@ def _route(
     requests: DataFrame, lake: Lake, batch_id: str, change: Change, scratch: Scratch
 ) -> None:
     reject_id = F.xxhash64(F.lit(batch_id), "request_id", "element_no")
-    verdicts = judge_requests(requests.select(*REQUEST.names)).withColumn(
+    # Judging a body costs far more than moving it, and a log may be a few unsplittable files.
+    cores = lake.spark.sparkContext.defaultParallelism
+    spread = requests.select(*REQUEST.names).repartition(cores, "request_id")
+    verdicts = judge_requests(spread).withColumn(
         "reject_id", F.when(F.isnotnull("reason_code"), reject_id)
     )
     events, envelopes = by_destination(scratch.keep(verdicts))

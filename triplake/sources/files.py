@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import json
+import re
+from functools import lru_cache
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -13,6 +15,7 @@ Day = str | None
 STREAM_EVERY_FILE = {"maxFileAge": "36500d"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SCHEME_AND_HOST = re.compile(r"([^:/]+:)?(//[^/]+)?")
 
 
 class Move(NamedTuple):
@@ -22,8 +25,16 @@ class Move(NamedTuple):
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system of a location, and the location as a Hadoop path."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+    file_system, path_class = _store(spark, _SCHEME_AND_HOST.match(location)[0])
+    return file_system, path_class(location)
+
+
+@lru_cache(maxsize=16)
+def _store(spark: SparkSession, scheme_and_host: str) -> tuple[Any, Any]:
+    """Finding these takes many calls to the JVM, and a merge resolves hundreds of paths."""
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return path_class(f"{scheme_and_host}/").getFileSystem(settings), path_class
 
 
 def exists(spark: SparkSession, location: str) -> bool:
