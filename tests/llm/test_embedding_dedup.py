@@ -1,10 +1,12 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm import plain
 from triplake.llm.embedding_dedup import near_duplicate_vectors
 from triplake.llm.forest import Forest
+from triplake.llm.sign_sketch import distance_limit, hamming_distances, sign_sketches
 
 
 def table(spark, rows):
@@ -81,3 +83,13 @@ def test_a_forest_deep_enough_for_a_billion_vectors_keeps_its_recall():
     forest = Forest.fit(sample, depth=22, threshold=0.95, recall=0.99)
     pairs = zip(forest.leaves(unseen), forest.leaves(at_cosine(rng, unseen, 0.95)))
     assert np.mean([len(np.intersect1d(*pair)) > 0 for pair in pairs]) >= 0.97
+
+
+@pytest.mark.parametrize("length", [32, 768])
+def test_sketches_pass_pairs_at_the_threshold_and_hardly_any_others(length):
+    rng = np.random.default_rng(4)
+    base = unit(rng.standard_normal((1000, length)))
+    sketches = sign_sketches(np.vstack([base, at_cosine(rng, base, 0.95)]))
+    close = hamming_distances(sketches.tobytes()) <= distance_limit(0.95)
+    assert close.diagonal(len(base)).all()
+    assert np.triu(close[: len(base), : len(base)], 1).mean() < 1e-3

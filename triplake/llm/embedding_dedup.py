@@ -1,4 +1,11 @@
-"""Group near-duplicate embeddings with a forest of random-projection trees."""
+"""Group near-duplicate embeddings with a forest of random-projection trees.
+
+1. Route. Every distinct vector goes down every tree, and near a split down both sides.
+2. Screen. The members of a leaf are compared by their sign sketches. A vector is in many leaves,
+   and only these 32 bytes of it travel to all of them.
+3. Verify. Whole vectors follow only to the leaves where their sketch found a partner.
+4. Unite. Verified links are merged into components.
+"""
 
 import math
 from collections.abc import Iterator
@@ -13,14 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from triplake.llm.arrays import smallest_linked
-from triplake.llm.batches import Batches, batches_of
+from triplake.llm.batches import Batches, batches_of, joined_bytes
 from triplake.llm.components import component_roots
 from triplake.llm.forest import Forest
 from triplake.llm.rows import attach, sample_rows
+from triplake.llm.sign_sketch import distance_limit, hamming_distances, sign_sketches
 from triplake.llm.tiles import TILE, tiles
 from triplake.sources.scratch import Scratch
 
-_ROUTED = pa.schema({"node": pa.int64(), "clique": pa.int64(), "leaves": pa.list_(pa.int64())})
+_ROUTED = pa.schema(
+    {
+        "node": pa.int64(),
+        "clique": pa.int64(),
+        "leaves": pa.list_(pa.int64()),
+        "sketch": pa.binary(),
+    }
+)
 _USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 _LEAST_FOR_A_CLIQUE = 8
 
@@ -42,8 +57,9 @@ def near_duplicate_vectors(
 
     The forest is fitted on at most `sample_size` distinct vectors and then indexes all of them. It
     gets as many trees as it takes to find the share `recall` of the pairs that lie exactly at the
-    threshold; closer pairs are found more often. A crowded leaf is compared in tiles. Exact copies
-    are compared once, and a crowd that is so tight that all its pairs must link is only counted.
+    threshold; closer pairs are found more often. The screen loses at most one more in a billion.
+    A crowded leaf is compared in tiles. Exact copies are compared once, and a crowd that is so
+    tight that all its pairs must link is only counted.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
@@ -70,13 +86,10 @@ def near_duplicate_vectors(
                 from_arrow_schema(_ROUTED),
             )
         )
-        members = routes.selectExpr(
-            "explode(leaves) AS group", "node", "clique", f"1 / {2 * leaf_size} AS weight"
-        )
         compared = (
-            tiles(members)
-            .drop("clique")
-            .join(routes.join(nodes.select("node", "embedding", "copies"), "node"), "node")
+            scratch.keep(_suspects(routes, threshold, leaf_size))
+            .join(routes.drop("sketch"), "node")
+            .join(nodes.select("node", "embedding", "copies"), "node")
             .groupBy(TILE)
             .applyInArrow(lambda tile: _compare(tile, threshold), "node long, links long, hub long")
         )
@@ -154,11 +167,40 @@ def _route(batches: Batches, forest: Forest, centres: np.ndarray, threshold: flo
                 if centres.shape[1] == length:
                     inside = vectors @ centres.T >= _clique_cosine(threshold)
                     cliques = [row.argmax() if row.any() else None for row in inside]
-                yield from zip(alike["node"].to_pylist(), cliques, forest.leaves(vectors))
+                leaves, sketches = forest.leaves(vectors), map(bytes, sign_sketches(vectors))
+                yield from zip(alike["node"].to_pylist(), cliques, leaves, sketches)
 
     return batches_of(routed(), _ROUTED)
 
 
+def _suspects(routes: DataFrame, threshold: float, leaf_size: int) -> DataFrame:
+    """The tile, `chunk` and `node` of each member of a leaf whose sketch has a partner there."""
+    limit = distance_limit(threshold)
+    members = routes.selectExpr(
+        "explode(leaves) AS group", "node", "clique", f"1 / {2 * leaf_size} AS weight"
+    )
+    placed = tiles(members).drop("clique")
+    columns = placed.columns
+
+    def screen(tile: pa.Table) -> pa.Table:
+        sketches, _ = joined_bytes(tile["sketch"].combine_chunks())
+        close = (hamming_distances(sketches) <= limit) & _own_pairs(tile)
+        return tile.select(columns).filter(close.any(axis=1))
+
+    sketched = placed.join(routes.drop("leaves"), "node")
+    return sketched.groupBy(TILE).applyInArrow(screen, placed.schema)
+
+
+def _own_pairs(tile: pa.Table) -> np.ndarray:
+    """Which pairs of its rows a tile has to compare: those across its chunks and across cliques."""
+    nodes, chunks = tile["node"].to_numpy(), tile["chunk"].to_numpy()
+    cliques = pc.coalesce(tile["clique"], pa.array(~nodes)).to_numpy()
+    own = cliques[:, None] != cliques
+    if tile["low"][0] != tile["high"][0]:
+        own &= chunks[:, None] != chunks
+    return own
+
+
 def _links_in_cliques(routes: DataFrame, nodes: DataFrame) -> DataFrame:
     members = routes.where("clique IS NOT NULL").join(nodes.select("node", "copies"), "node")
     cliques = members.groupBy("clique").agg(
@@ -175,13 +217,10 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
 
     A pair counts only in the lowest leaf that it shares, so pairs never have to be listed.
     """
-    leaf, low, high = (tile[column][0].as_py() for column in TILE)
-    nodes, chunks, copies = (tile[column].to_numpy() for column in ("node", "chunk", "copies"))
-    cliques = pc.coalesce(tile["clique"], pa.array(~nodes)).to_numpy()
+    leaf = tile["group"][0].as_py()
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     vectors = _unit_rows(tile["embedding"])
-    linked = (vectors @ vectors.T >= threshold) & (cliques[:, None] < cliques)
-    if low != high:
-        linked &= chunks[:, None] != chunks
+    linked = np.triu(vectors @ vectors.T >= threshold) & _own_pairs(tile)
     linked |= linked.T
 
     active = np.flatnonzero(linked.any(axis=1))
