@@ -53,6 +53,20 @@ def test_a_full_load_creates_the_table_and_a_rerun_changes_nothing(spark, lake):
     assert lake.temporal_rejects.read().count() == 2
 
 
+@pytest.mark.parametrize("move_no", [1, 2])
+def test_rejects_that_a_stopped_rerun_replaces_are_set_aside_and_count_once(spark, lake, move_no):
+    events, folder = bronze(spark, event(), incoherent()), lake.temporal_rejects
+    quarantine(events, folder)
+    (first,) = Path(folder.location).rglob("part-*.json")
+
+    with stopping_at(files, "move", move_no):
+        quarantine(events, folder)
+    quarantine(events, folder)
+
+    assert folder.read().count() == 1
+    assert list(Path(folder.location, "_retired").rglob(first.name))
+
+
 def test_tasks_that_are_lost_and_retried_count_once(spark, lake):
     events = bronze(spark, event(), event(), event("T2"), incoherent())
     lake.bronze.write(failing_once(events), "first")

@@ -225,3 +225,4 @@ def test_a_changelog_folds_only_the_parts_that_keep_changing(spark, tmp_path):
     assert rows(changelog.read(4)) == [("a", 4), ("b", 1)]
     folders = {"/".join(path.split("/")[-4:-2]) for path in changelog.read(4).inputFiles()}
     assert folders == {"version=1/changed", "version=3/folded", "version=4/changed"}
+    assert [path.name for path in tmp_path.glob("_retired/*/*")] == ["version=3"]

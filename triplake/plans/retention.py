@@ -63,6 +63,7 @@ def withdraw_day(
     Silver is corrected first and the events move last, so a stopped run can simply be repeated.
     """
     lake.bronze.staging.finish()
+    lake.temporal_rejects.staging.finish()
     lake.silver.prepare()
     scratch, days = Scratch(lake.spark), {day.isoformat()}
     affected = scratch.keep(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triplake.sources import files
+from triplake.sources.staging import set_aside
 
 _MIN_PARTS = 8
 
@@ -47,6 +48,7 @@ class Changelog:
         parts = self._contents(version - 1).parts if version else [[] for _ in range(self.parts)]
         contents = _Contents(rows.schema.jsonValue(), parts)
 
+        set_aside(self.spark, self.location, f"version={version}")
         written = self._write(rows, f"version={version}/changed", len(parts))
         for part, folder in written.items():
             parts[part].append(folder)
@@ -77,7 +79,7 @@ class Changelog:
     def _write(self, rows: DataFrame, folder: str, parts: int) -> dict[int, str]:
         location = f"{self.location}/{folder}"
         by_part = rows.withColumn("part", self._part(parts)).hint("rebalance", "part")
-        by_part.write.partitionBy("part").parquet(location, mode="overwrite")
+        by_part.write.partitionBy("part").parquet(location)
         names = (name for name in files.children(self.spark, location) if name.startswith("part="))
         return {int(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
 

@@ -8,7 +8,7 @@ import logging
 import re
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,23 +60,24 @@ class JsonFolder:
         if files.exists(self.spark, marker):
             log.warning("%s already has the batch %s, and keeps it", self.location, batch_id)
             return
-        staged = f"{change.new_folder(self.location).location}/rows"
-        self._writer(rows, batch_id).save(staged)
+        staged = self._stage(change, rows, batch_id)
         for name in files.partition_leaves(self.spark, staged, len(self.PARTITIONS) + 1):
             change.move(f"{staged}/{name}", f"{self.location}/{name}")
         change.move(staged, marker)
 
     def replace_batch(self, rows: DataFrame, batch_id: str) -> None:
         """Write a batch afresh on the dates of `rows`. Only for rows that can be made again."""
-        writer = self._writer(rows, batch_id).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.location, mode="overwrite")
+        with self.staging.change() as change:
+            staged = self._stage(change, rows, batch_id)
+            for name in files.partition_leaves(self.spark, staged, len(self.PARTITIONS) + 1):
+                change.retire(self.location, name)
+                change.move(f"{staged}/{name}", f"{self.location}/{name}")
 
     def replace_days(
         self, change: Change, rows: DataFrame, days: Collection[Day], batch_id: str
     ) -> None:
         """Let one batch take the place of everything on some dates. It may be derived from them."""
-        staged = f"{change.new_folder(self.location).location}/rows"
-        self._writer(rows, batch_id).save(staged)
+        staged = self._stage(change, rows, batch_id)
         self.remove_days(change, days)
         for name in files.partition_leaves(self.spark, staged, 1):
             change.move(f"{staged}/{name}", f"{self.location}/{name}")
@@ -101,19 +102,21 @@ class JsonFolder:
         partitions = "".join(f"/{name}=*" for name in self.PARTITIONS.names)
         return files.matching(self.spark, f"{self.location}{partitions}/batch_id={batch_id}")
 
-    def _writer(self, rows: DataFrame, batch_id: str) -> DataFrameWriter:
-        """Record columns that the rows lack are left out, and read back as null."""
+    def _stage(self, change: Change, rows: DataFrame, batch_id: str) -> str:
+        """Write a batch out of sight, and say where. Columns that it lacks read back as null."""
+        staged = f"{change.new_folder(self.location).location}/rows"
         columns = [name for name in self.RECORD.names if name in rows.columns]
-        return (
+        (
             self._encode(rows)
             .selectExpr(*columns, *self.PARTITIONS.names)
             # Few files for a quiet date, several tasks for a busy one.
             .hint("rebalance", *self.PARTITIONS.names)
             .withColumn("batch_id", F.lit(_checked(batch_id)))
-            .write.format("json")
-            .options(ignoreNullFields=False, **_JSON_OPTIONS)
+            .write.options(ignoreNullFields=False, **_JSON_OPTIONS)
             .partitionBy(*self.PARTITIONS.names, "batch_id")
+            .json(staged)
         )
+        return staged
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         return rows

@@ -8,6 +8,7 @@ of a run that stopped. Replaced folders are not deleted, but set aside under `_r
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,12 @@ _STAGING, _RETIRED = "_staging", "_retired"
 _MOVES, _FINISHED = "moves.json", "finished.json"
 
 
+def set_aside(spark: SparkSession, layer: str, name: str) -> None:
+    """Free a folder name that an earlier attempt may have used, keeping what it wrote."""
+    if files.exists(spark, f"{layer}/{name}"):
+        files.move(spark, f"{layer}/{name}", f"{layer}/{_RETIRED}/{uuid4().hex}/{name}")
+
+
 class Change:
     """Collects staged folders and the moves that will publish them."""
 

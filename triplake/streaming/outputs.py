@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.sources.staging import set_aside
+
 
 class BatchFolder:
     """One Parquet table per batch number."""
@@ -11,7 +13,8 @@ class BatchFolder:
         self.spark, self.location = spark, location
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        rows.write.parquet(self._of(batch_no), mode="overwrite")
+        set_aside(self.spark, self.location, f"batch_no={batch_no}")
+        rows.write.parquet(self._of(batch_no))
 
     def read(self, batch_no: int) -> DataFrame:
         return self.spark.read.parquet(self._of(batch_no))
