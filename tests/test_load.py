@@ -3,8 +3,10 @@
 import json
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     at,
@@ -124,6 +126,24 @@ def test_files_of_one_multi_line_event_are_read_beside_json_lines(spark, lake):
     assert lake.silver.read().count() == 6
 
 
+@pytest.mark.parametrize("dates_per_scan", [1, 2, 31])
+def test_scanning_bronze_in_groups_of_dates_changes_nothing(spark, lake, dates_per_scan):
+    newest = payload("T1", event_timestamp="2026-03-03T10:00:00Z", platform="9")
+    write_event_file(lake, "T1", json.dumps(newest))
+    repeated = bronze(spark, event("T1"), event("T2"), incoherent(), incoherent())
+    for day in (DAY_2, DAY_3):
+        lake.bronze.write(repeated.withColumn("ingest_date", F.lit(day)), str(day))
+    Path(lake.bronze.location, "loose.json").write_text(json.dumps(payload("loose")))
+
+    with mock.patch.object(lake.bronze, "events", wraps=lake.bronze.events) as scan:
+        totals = load_everything(lake, LoadSettings(dates_per_scan=dates_per_scan))
+
+    assert max(len(call.args[0]) for call in scan.call_args_list) <= dates_per_scan
+    assert (totals.events_read, totals.temporal_rejected, totals.silver_rows) == (10, 4, 3)
+    assert rows(lake.silver.read().where("platform = '9'"), "trip_id") == [("T1",)]
+    assert rows(lake.temporal_rejects.read(), "ingest_date") == [(DAY_2,)] * 2 + [(DAY_3,)] * 2
+
+
 def test_events_are_parted_however_they_are_laid_out(lake):
     compact, spread = json.dumps(payload("}\n{")), json.dumps(payload("}\n{"), indent=0)
     write_event_file(lake, "T1", f"\n{compact}\r\n{spread}\n\n  {compact}\n\t{spread}\n{compact}\n")

@@ -85,7 +85,8 @@ def _stream_ingest(spark: SparkSession, args: Namespace) -> Result:
 
 def _load(spark: SparkSession, args: Namespace) -> Result:
     """Load Bronze into Silver."""
-    lake, settings = _lake(spark, args), LoadSettings(args.threshold)
+    lake = _lake(spark, args)
+    settings = LoadSettings(args.threshold, dates_per_scan=args.dates_per_scan)
     if args.incremental:
         return {"loaded_dates": load_new_dates(lake.bronze, lake, settings)}
     return vars(load_everything(lake, settings))
@@ -247,6 +248,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--only-query", action="store_true", help="show a view that runs elsewhere")
     sub = command("load", _load, lake, rule)
     sub.add_argument("--incremental", action="store_true", help="only new ingest dates")
+    sub.add_argument(
+        "--dates-per-scan",
+        type=int,
+        default=LoadSettings.dates_per_scan,
+        help="how many ingest dates are listed at a time",
+    )
     sub = command("run", _run, lake, rule, source)
     sub.add_argument("requests", nargs="?")
     sub.add_argument("--only-query", action="store_true", help="skip both ingest and load")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions import rules
 from triplake.functions.times import audit_text, parse_time, utc_date
-from triplake.operators.frames import computed_once, named
+from triplake.operators.frames import computed_once, named, stack
 from triplake.operators.ordered import SlicedOrder
 from triplake.schema import EVENT_FIELDS, RECENCY_ORDER, SILVER_COLUMNS, TIME_FIELDS
 
@@ -74,16 +74,18 @@ def one_event_per_instant(events: DataFrame) -> DataFrame:
     return latest_events(timed, per=("trip_id", "event_timestamp"))
 
 
-def condense(events: DataFrame) -> DataFrame:
+def condense(events: DataFrame, *condensed: DataFrame) -> DataFrame:
     """Reduce dated events, in one pass, to everything that a load needs of them.
 
     A trip's coherent events collapse into its latest one, with a null `reason_human`. Incoherent
     events only collapse with their exact repeats of the same `ingest_date`. `events` says how many
-    input rows each row stands for.
+    input rows each row stands for. Results for other events may be passed as `condensed`, and are
+    folded in.
     """
     incoherent = F.isnotnull("reason_human")
     return (
-        events.withColumn("reason_human", rules.inversion_reason())
+        stack(events.withColumn("events", F.lit(1)), *condensed)
+        .withColumn("reason_human", rules.inversion_reason())
         .groupBy(
             "trip_id",
             "reason_human",
@@ -92,7 +94,7 @@ def condense(events: DataFrame) -> DataFrame:
                 rejected=F.when(incoherent, recency()),
             ),
         )
-        .agg(*named(latest=F.max(recency()), events=F.count("*")))
+        .agg(*named(latest=F.max(recency()), events=F.sum("events")))
         .select("trip_id", "latest.*", "reason_human", "ingest_date", "events")
     )
 

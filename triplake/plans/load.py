@@ -1,7 +1,7 @@
 """The load from Bronze to Silver: guard the times, keep each trip's latest event, merge it."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -33,10 +33,19 @@ WHOLE_DATES = "load"
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """The delay threshold in minutes, and the `processed_at` to stamp (by default, now)."""
+    """The delay threshold in minutes, and the `processed_at` to stamp (by default, now).
+
+    Spark holds the names of all files of a scan in memory, and Bronze may have one file per event.
+    `dates_per_scan` bounds that list, and has no effect on the result.
+    """
 
     threshold: float = DELAY_THRESHOLD
     processed_at: datetime | None = None
+    dates_per_scan: int = 31
+
+    def __post_init__(self) -> None:
+        if self.dates_per_scan < 1:
+            raise ValueError("a scan must cover at least one date")
 
 
 DEFAULT_SETTINGS = LoadSettings()
@@ -73,14 +82,16 @@ def load(
     settings: LoadSettings = DEFAULT_SETTINGS,
     precedence: Precedence = Precedence.ALWAYS,
     batch_id: str = WHOLE_DATES,
+    scanned: Sequence[DataFrame] = (),
 ) -> LoadCounts:
     """Quarantine the incoherent ones of dated Bronze events and merge the rest into Silver.
 
     The events are read and shuffled once. Without events nothing is written or created.
+    `scanned` holds further events of the same load, as `condense` has reduced them.
     """
     with Scratch(lake.spark) as scratch:
         condensed, totals = scratch.keep_and_measure(
-            condense(read_times(raw_events)),
+            condense(read_times(raw_events), *scanned),
             events_read=sum_if("true", "events"),
             temporal_rejected=sum_if("reason_human IS NOT NULL", "events"),
             unique_trips=F.expr("count_if(reason_human IS NULL)"),
@@ -103,6 +114,21 @@ def load(
     return counts
 
 
+def load_dates(
+    bronze: BronzeSource,
+    days: Collection[Day],
+    lake: Lake,
+    settings: LoadSettings = DEFAULT_SETTINGS,
+    precedence: Precedence = Precedence.ALWAYS,
+) -> LoadCounts:
+    """Load whole ingest dates in one merge, listing and scanning them group by group."""
+    ordered, step = sorted(days, key=str), settings.dates_per_scan
+    *earlier, last = [ordered[start : start + step] for start in range(0, len(days) or 1, step)]
+    with Scratch(lake.spark) as scratch:
+        scanned = [scratch.keep(condense(read_times(bronze.events(group)))) for group in earlier]
+        return load(bronze.events(last), lake, settings, precedence, scanned=scanned)
+
+
 def control_totals(counts: LoadCounts, lake: Lake) -> ControlTotals:
     """Complete a load's counts with those of the table as it was written."""
     rows = delayed = 0
@@ -116,7 +142,8 @@ def control_totals(counts: LoadCounts, lake: Lake) -> ControlTotals:
 def load_everything(lake: Lake, settings: LoadSettings = DEFAULT_SETTINGS) -> ControlTotals:
     """The full load: all of the lake's Bronze, replacing the stored row of every trip in it."""
     lake.bronze.staging.finish()
-    return control_totals(load(lake.bronze.events(), lake, settings), lake)
+    days = lake.bronze.stored_days() | {None}
+    return control_totals(load_dates(lake.bronze, days, lake, settings), lake)
 
 
 def load_new_dates(
@@ -135,7 +162,7 @@ def load_new_dates(
     pending = (day for day in available if loaded.get(day) != available[day])
     days = sorted(pending, key=str)[:max_dates]
     if days:
-        load(bronze.events(days), lake, settings, Precedence.LATER_EVENT)
+        load_dates(bronze, days, lake, settings, Precedence.LATER_EVENT)
         lake.loaded_dates.write(loaded | {day: available[day] for day in days})
     return days
 
