@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import pytest
 
@@ -21,6 +22,12 @@ NOTICES = {
     "© 2021 Beispiel GmbH. Alle Rechte vorbehalten.": "proprietary",
     "Copyright 1999 Example Press. ALL RIGHTS RESERVED": "proprietary",
 }
+HEADERS = {
+    "Anyone may pass on this library, changed or not, under the terms of the GNU Lesser General"
+    " Public License as published by the Free Software Foundation.": "lgpl",
+    "The photos and drawings shown here are licensed under the Creative Commons Attribution"
+    " NonCommercial 4.0 International License.": "cc-by-nc",
+}
 UNKNOWN = [
     "Licensed under the Frobnicator Community License, Version 2.0.",
     "This work is licensed under the Velmora Public License.",
@@ -54,6 +61,25 @@ def test_new_wordings_at_the_end_of_a_long_text(spark, model, separator):
     assert {row.findings[0].paragraph for row in found} == {before.count("\n")}
 
 
+@pytest.mark.parametrize(("margin", "line_end"), [("", "\n"), (" * ", "\r\n")])
+def test_a_notice_is_one_paragraph_wherever_its_lines_are_wrapped(spark, model, margin, line_end):
+    texts = [
+        line_end.join(["A title", "", *(margin + line for line in textwrap.wrap(header, width))])
+        for header in HEADERS
+        for width in range(60, 98)
+    ]
+    found = [
+        [(one.paragraph, one.family, one.confirmed) for one in row.findings]
+        for row in scan(spark, model, texts)
+    ]
+    assert found == [[(2, family, True)] for family in HEADERS.values() for _ in range(60, 98)]
+
+
+def test_a_paragraph_ends_with_its_text(spark, model):
+    cut_off = "The library that is described on this page falls under the GNU Lesser"
+    assert scan(spark, model, [cut_off, "GNU General Public License"])[1].licences == ["gpl"]
+
+
 def test_other_licences_are_unknown_and_go_to_review(spark, model):
     for row in scan(spark, model, UNKNOWN):
         assert (row.licences, row.needs_review) == ([], True)
@@ -70,6 +96,7 @@ def test_ordinary_and_odd_texts_have_no_findings(spark, model):
     rows = [*enumerate(ORDINARY), *corpus.odd_rows()]
     found = scan_licences(corpus.documents(spark, rows), model).collect()
     assert [row.findings for row in found] == [[]] * len(rows)
+    assert [row.findings for row in scan(spark, model, [None, ""])] == [[], []]
 
 
 def test_no_documents(spark):

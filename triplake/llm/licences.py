@@ -2,13 +2,14 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from triplake.llm.batches import Batches, batches_of, blocks
+from triplake.llm.arrays import sorted_set
+from triplake.llm.batches import Batches, batches_of, blocks, cut_bytes, joined_bytes
 from triplake.llm.licence_model import Finding, LicenceModel
 from triplake.llm.rows import sample_rows
 
@@ -21,6 +22,8 @@ _MAY_BE_A_NOTICE = (
     r"(?i)licen[sc]|copyright|rights|rechte|droits|derechos|permission|public domain|redistribut"
     r"|(released|available) under|\b(cc|[al]?gpl)\b"
 )
+# The lengths in bytes, line end included, at which text is commonly wrapped.
+_SHORTEST_WRAPPED, _LONGEST_WRAPPED = 40, 104
 
 
 def fit_licence_model(
@@ -48,21 +51,23 @@ def scan_licences(
 ) -> DataFrame:
     """`doc_id`, `licences`, `needs_review` and `findings` for every row. Nothing is shuffled.
 
-    Every line of a text is a paragraph. One that the model takes for a licence notice is a finding:
-    of the likeliest family if that has `least_probability`, else of the family "unknown". A finding
-    is confirmed if the paragraph holds the share `least_match` of the words and word pairs of one
-    of that family's templates. `licences` are the confirmed families in order, and `needs_review`
-    says that some finding is not confirmed. Null and empty texts have no findings.
+    A line ends its paragraph unless it looks wrapped: of a usual width, and ending within a
+    sentence. A paragraph is known by the number of its first line, from 0.
+
+    A paragraph that the model takes for a licence notice is a finding: of the likeliest family if
+    that has `least_probability`, else of the family "unknown". A finding is confirmed if the
+    paragraph holds the share `least_match` of the words and word pairs of one of that family's
+    templates. `licences` are the confirmed families in order, and `needs_review` says that some
+    finding is not confirmed. Null and empty texts have no findings.
     """
 
     def scanned(batches: Batches) -> Iterator[tuple]:
         for block in blocks(batches, "text"):
-            lines = pc.split_pattern(block["text"].fill_null(b""), "\n")
-            owners, firsts = lines.value_parent_indices().to_numpy(), lines.offsets.to_numpy()
+            paragraphs, owners, line_nos = _paragraphs(block["text"])
             findings: list[list[Finding]] = [[] for _ in range(len(block))]
-            for finding in model.scan(lines.flatten(), least_probability, least_match):
-                row = owners[finding.paragraph]
-                findings[row].append(finding._replace(paragraph=finding.paragraph - firsts[row]))
+            for finding in model.scan(paragraphs, least_probability, least_match):
+                place = finding.paragraph
+                findings[owners[place]].append(finding._replace(paragraph=line_nos[place]))
             yield from zip(block["doc_id"].to_pylist(), findings)
 
     return (
@@ -77,3 +82,22 @@ def scan_licences(
             "findings",
         )
     )
+
+
+def _paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The paragraphs of all texts, with the row of each and the number of its first line there."""
+    data, text_bounds = joined_bytes(texts)
+    codes = np.frombuffer(data, np.uint8)
+    bounds = sorted_set(np.append(text_bounds, np.flatnonzero(codes == ord("\n")) + 1))
+    lengths = np.diff(bounds)
+    after_full = np.flatnonzero((lengths >= _SHORTEST_WRAPPED) & (lengths <= _LONGEST_WRAPPED)) + 1
+    last = bounds[after_full] - 2
+    last -= codes[last] == ord("\r")
+
+    opens = np.ones(len(bounds), bool)
+    opens[after_full] = np.isin(codes[last], list(b".!?"))
+    first_lines = np.searchsorted(bounds, text_bounds)
+    opens[first_lines] = True
+    lines = np.flatnonzero(opens)[:-1]
+    rows = np.searchsorted(first_lines, lines, side="right") - 1
+    return cut_bytes(data, bounds[opens]), rows, lines - first_lines[rows]
