@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import plain
 from triplake.llm.components import component_roots
-from triplake.llm.ranges import range_numbers
+from triplake.llm.ranges import in_id_order, range_numbers
 from triplake.llm.tiles import tiles
 from triplake.llm.words import Words
 from triplake.sources.scratch import Scratch
@@ -61,3 +61,12 @@ def test_ranges_are_ordered_and_even_although_one_value_leads_a_third_of_the_key
     assert set(numbers) == set(range(ranges))
     assert max(Counter(numbers).values()) < 1600
     assert range_numbers(rows.where(F.lit(False)), 6)[1] == 1
+
+
+def test_id_ranges_hold_about_equal_bytes_although_the_long_texts_are_neighbours(spark):
+    text = "repeat('x', if(id < 400, 2000, 20)) AS text"
+    docs = spark.range(10_000).selectExpr("id AS doc_id", text)
+    ranges = in_id_order(docs, range_bytes=100_000).groupBy("range_no")
+    sizes = [size for _, size in ranges.agg(F.sum(F.length("text"))).collect()]
+    assert sum(sizes) == 400 * 2000 + 9600 * 20
+    assert max(sizes) < 160_000

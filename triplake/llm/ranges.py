@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake.sources.scratch import Scratch
+
 MAX_RANGES = 100_000
 _SAMPLE_PER_RANGE = 32
+# What a row weighs beside its text, so that a flood of empty texts is cut into ranges too.
+_KEY_BYTES = 16
 
 
 def range_numbers(rows: DataFrame, ranges: int) -> tuple[Column, int]:
@@ -39,15 +43,25 @@ def in_id_order(docs: DataFrame, range_bytes: int) -> DataFrame:
 
     Null ids come first, and rows with the same id are ordered by a hash of their text. A null text
     becomes empty, and bytes that are not UTF-8 become replacement characters.
+
+    The bounds come from one scan, which samples each row with a chance in proportion to its size.
+    Where long texts have neighbouring ids, ranges are therefore narrower.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     key = F.struct(doc_id, F.xxhash64("text").alias("text_hash"))
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    rows = docs.select(key.alias("key"), text.alias("text"))
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    number, ranges = range_numbers(rows, total_bytes // range_bytes + 1)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _KEY_BYTES
+    stride = F.lit(max(1, range_bytes // _SAMPLE_PER_RANGE))
+    drawn = docs.where(F.pmod(F.xxhash64(F.lit("draw"), key), stride) < size)
+    with Scratch(docs.sparkSession) as scratch:
+        sample, totals = scratch.keep_and_measure(
+            drawn.select(key.alias("key"), F.greatest(size, stride).alias("stands_for")),
+            bytes=F.expr("nvl(sum(stands_for), 0)"),
+        )
+        number, ranges = range_numbers(sample, totals["bytes"] // range_bytes + 1)
     return (
-        rows.withColumn("range_no", number)
+        docs.select(key.alias("key"), text.alias("text"))
+        .withColumn("range_no", number)
         .repartitionById(ranges, "range_no")
         .sortWithinPartitions("key")
         .select("range_no", "key.doc_id", "text")
