@@ -3,11 +3,13 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests.llm import corpus
-from triplake.llm.packing import Penalties, best_cuts, pack
+from triplake.llm.packing import Penalties, best_cuts, pack, padded_sequences
 
 
 @settings(deadline=None, max_examples=400)
@@ -65,5 +67,20 @@ def test_a_costly_cut_moves_to_the_end_of_a_sentence(spark, tokenizer):
     assert [piece.length for piece in pieces.collect()] == [5, 6]
 
 
+def test_padded_sequences_hold_every_token_and_mark_the_documents(spark, tokenizer, encode):
+    rows = list(enumerate([corpus.prose(random.Random(2), 60), None, "One. Two.", ""]))
+    pieces = pack(corpus.documents(spark, rows), tokenizer, 0, length=32)
+    found = []
+    for row in padded_sequences(pieces, pad_id=70_000, length=32).orderBy("sequence_id").collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert ids[row.n_tokens :] == [70_000] * (32 - row.n_tokens)
+        found += zip(np.repeat(row.doc_ids, np.diff([*row.offsets, row.n_tokens])), ids)
+    assert found == [(doc_id, token) for doc_id, text in rows for token in (*encode(text), 0)]
+    with pytest.raises(PySparkException, match="over 16 tokens"):
+        padded_sequences(pieces, pad_id=0, length=16).collect()
+
+
 def test_no_documents(spark, tokenizer):
-    assert pack(corpus.documents(spark, []), tokenizer, 0).isEmpty()
+    pieces = pack(corpus.documents(spark, []), tokenizer, 0)
+    assert pieces.isEmpty()
+    assert padded_sequences(pieces, pad_id=0).isEmpty()

@@ -9,6 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from triplake.llm.arrays import sorted_set
 from triplake.llm.batches import Batches, blocks, tuples_of
@@ -64,6 +65,31 @@ def pack(
     )
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, length: int = 1024) -> DataFrame:
+    """One row per sequence of the pieces that `pack` made with this `length`, ready for training.
+
+    `ids` are exactly `length` little-endian 32-bit integers: `n_tokens` of the documents, and then
+    `pad_id`. `doc_ids` and `offsets` say whose pieces begin where, which is what a mask needs that
+    keeps attention within each document. A longer sequence fails the job, and is never cut.
+    """
+    joined = F.expr("aggregate(pieces.ids, X'', (before, ids) -> concat(before, ids))")
+    padded = F.rpad(joined, 4 * length, F.lit(pad_id.to_bytes(4, "little")))
+    too_long = F.raise_error(f"the pieces were packed for sequences of over {length} tokens")
+    # A sequence has no more pieces than tokens.
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
+        .select(
+            "sequence_id",
+            "n_tokens",
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.offset").alias("offsets"),
+            F.when(F.col("n_tokens") <= length, padded).otherwise(too_long).alias("ids"),
+        )
+    )
+
+
 def best_cuts(boundaries: list[int], costs: list[int], length: int, elsewhere: int) -> list[int]:
     """The cuts, from 0 to the last boundary, with the least sum of padding and cut costs.
 
