@@ -14,6 +14,7 @@ from triplake.llm.tokenizer import Encoder, read_tokenizer
 
 AWKWARD = [" ", " ", " ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "\x00", "'s"]
 AWKWARD += ["'", "the", "é", "€", "日本", "🙂", "12", "!?", ".", ",", "<", "<|endoftext|>"]
+AWKWARD += ["\n", "\r", "à", "×", "Straße", "слово", "$$$", "-", "|", "re", "Ā"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -27,6 +28,12 @@ def test_ids_are_those_of_whole_texts(name):
     ]
 
 
+def test_an_encoder_gives_the_same_ids_whatever_it_has_seen_before(tokenizer, encode):
+    encoder = Encoder(tokenizer)
+    for text in ["", "word", "word", "?!", "a word?!\nword", "", "12 word 12"]:
+        assert encoder.encode(pa.array([text]), end_id=2)[0].tolist() == [*encode(text), 2]
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 64, 50_000])
 def test_the_hash_function_is_minimal_and_perfect(size):
     keys = np.stack([np.arange(size) // 3 * 2**40, np.arange(size) % 3], axis=1)

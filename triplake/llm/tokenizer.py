@@ -1,11 +1,13 @@
 """Token ids of many texts at once, from a file of the `tokenizers` library."""
 
 import os
+import string
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from triplake.llm.arrays import bounds_of, sorted_set, spans
@@ -13,7 +15,11 @@ from triplake.llm.batches import cut_bytes, joined_bytes
 
 # Every byte with which a white-space character can begin in UTF-8, and the control characters.
 _MAY_OPEN_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_PIECES_PER_STRING = 128
+# Latin or Cyrillic letters, which the splitter of a byte-level BPE leaves in one piece.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+# How a byte-level vocabulary spells the zero byte.
+_ZERO_BYTE = "Ā"
+_PIECES_PER_STRING = 32
 _STRINGS_PER_CALL = 64
 # The pieces seen first, which include all common ones, are remembered up to this size.
 _REMEMBERED_BYTES = 6 << 20
@@ -42,9 +48,9 @@ class _Encoded(NamedTuple):
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut or padded.
 
-    A byte-level BPE never merges across the space before a word, nor a word with a full stop or a
-    comma. Texts are therefore cut there, and only pieces that have not been seen yet are encoded.
-    Other tokenizers are given whole texts.
+    A byte-level BPE never merges across the space or line break before a word, nor a word with the
+    punctuation after it. Texts are therefore cut there, and only pieces that have not been seen yet
+    are encoded. Other tokenizers are given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -58,35 +64,34 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._opens_word = np.ones(256, bool)
         self._opens_word[_MAY_OPEN_WHITE_SPACE] = False
+        self._is_mark = np.isin(np.arange(256), list(string.punctuation.encode()))
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
             self._opens_word[added.content.encode()[0]] = False
+            self._is_mark[list(added.content.encode())] = False
         self._by_pieces = _is_plain_byte_bpe(self._tokenizer)
+        self._merges_only = Tokenizer(self._tokenizer.model)
+        self._merges_only.pre_tokenizer = pre_tokenizers.ByteLevel(
+            add_prefix_space=False, use_regex=False
+        )
         self._seen = _Encoded(pa.array([], pa.binary()), np.empty(0, np.int32), bounds_of([]))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds between the texts."""
-        ids, bounds = self._encode_pieces(texts) if self._by_pieces else self._encode_whole(texts)
+        if self._by_pieces:
+            ids, bounds = self._encode_pieces(texts)
+        else:
+            ids, bounds = _encode_whole(self._tokenizer, texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def spellings(self) -> list[str]:
         """The text of every id."""
         return self._tokenizer.decode_batch([[token_id] for token_id in range(self.id_limit)])
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings = texts.cast(pa.large_string()).to_pylist()
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(
-                strings[start : start + _STRINGS_PER_CALL], add_special_tokens=False
-            )
-            for start in range(0, len(strings), _STRINGS_PER_CALL)
-        )
-        ids = [np.array(encoding.ids, np.int32) for encoding in encodings]
-        return np.concatenate([np.empty(0, np.int32), *ids]), bounds_of(list(map(len, ids)))
-
     def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = joined_bytes(texts)
-        cuts = [text_bounds, self._spaces_before_words(data), _marks_after_letters(data)]
+        spaces, line_breaks = (self._before_words(data, text_bounds, gap) for gap in b" \n")
+        cuts = [text_bounds, spaces, line_breaks, line_breaks + 1, self._marks_after_letters(data)]
         cuts = sorted_set(np.concatenate(cuts))
         numbers, (_, ids, bounds) = self._number(cut_bytes(data, cuts))
         lengths = np.diff(bounds)[numbers]
@@ -105,24 +110,52 @@ class Encoder:
         return numbers, _Encoded(numbered.dictionary, ids, bounds)
 
     def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode pieces many to a string, and tell their ids apart by the bytes that they spell."""
+        is_word = np.asarray(pc.match_substring_regex(pieces.cast(pa.string()), _ONE_WORD))
+        words = self._encode_words(pieces.filter(is_word))
+        others = self._encode_others(pieces.filter(~is_word))
+        ids, lengths = map(np.concatenate, zip(words, others))
+        places = np.where(is_word, is_word.cumsum(), is_word.sum() + (~is_word).cumsum()) - 1
+        return ids[spans(bounds_of(lengths)[places], lengths[places])], bounds_of(lengths[places])
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and how many each word has. Zero bytes, which never merge, keep words apart."""
+        data, bounds = joined_bytes(words)
+        parted = np.insert(np.frombuffer(data, np.uint8), bounds[1:], 0)
+        starts = (bounds + np.arange(len(bounds)))[:-1:_PIECES_PER_STRING]
+        ids, _ = _encode_whole(self._merges_only, cut_bytes(parted, np.append(starts, len(parted))))
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_ZERO_BYTE))
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _encode_others(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any pieces, whose ids are told apart by the bytes that they spell."""
         data, bounds = joined_bytes(pieces)
-        joinable = np.isin(bounds[:-1], self._spaces_before_words(data), kind="table")
-        joinable &= np.diff(bounds) > 1
+        joinable = np.isin(bounds[:-1], self._before_words(data, bounds, ord(" ")), kind="table")
         joinable[::_PIECES_PER_STRING] = False
-        ids, _ = self._encode_whole(cut_bytes(data, bounds[np.append(~joinable, True)]))
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        ids, _ = _encode_whole(self._tokenizer, cut_bytes(data, bounds[np.append(~joinable, True)]))
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
-    def _spaces_before_words(self, data: bytes) -> np.ndarray:
+    def _before_words(self, data: bytes, bounds: np.ndarray, gap: int) -> np.ndarray:
+        """Where the byte `gap` is followed by a word, with none of the `bounds` in between."""
         codes = np.frombuffer(data, np.uint8)
-        spaces = np.flatnonzero(codes[:-1] == ord(" "))
-        return spaces[self._opens_word[codes[spaces + 1]]]
+        gaps = np.flatnonzero(codes[:-1] == gap)
+        return gaps[self._opens_word[codes[gaps + 1]] & ~np.isin(gaps + 1, bounds, kind="table")]
 
+    def _marks_after_letters(self, data: bytes) -> np.ndarray:
+        marks = 1 + np.flatnonzero(np.frombuffer(data.translate(self._is_mark), bool)[1:])
+        before = np.frombuffer(data.lower(), np.uint8)[marks - 1]
+        return marks[(before >= ord("a")) & (before <= ord("z"))]
 
-def _marks_after_letters(data: bytes) -> np.ndarray:
-    codes = np.frombuffer(data.lower(), np.uint8)
-    before = np.flatnonzero((codes[1:] == ord(".")) | (codes[1:] == ord(",")))
-    return before[(codes[before] >= ord("a")) & (codes[before] <= ord("z"))] + 1
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    strings = texts.cast(pa.large_string()).to_pylist()
+    encodings = chain.from_iterable(
+        tokenizer.encode_batch_fast(
+            strings[start : start + _STRINGS_PER_CALL], add_special_tokens=False
+        )
+        for start in range(0, len(strings), _STRINGS_PER_CALL)
+    )
+    ids = [np.array(encoding.ids, np.int32) for encoding in encodings]
+    return np.concatenate([np.empty(0, np.int32), *ids]), bounds_of(list(map(len, ids)))
 
 
 def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
@@ -136,7 +169,10 @@ def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not model.ignore_merges
+        and not any(_ZERO_BYTE in token for token in tokenizer.get_vocab() if len(token) > 1)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and not any(token.lstrip or token.rstrip for token in added)
-        and not any(mark in token.content for token in added for mark in " .,")
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(token.content.isalpha() for token in added)
+        and not any(gap in token.content for token in added for gap in " \n")
     )
