@@ -4,6 +4,7 @@ import textwrap
 import pytest
 
 from tests.llm import corpus
+from triplake.llm.licence_notices import templates
 from triplake.llm.licences import fit_licence_model, scan_licences
 
 # Notices made up for the test, in wordings that the model was not trained on.
@@ -28,6 +29,17 @@ HEADERS = {
     "The photos and drawings shown here are licensed under the Creative Commons Attribution"
     " NonCommercial 4.0 International License.": "cc-by-nc",
 }
+CHOICES = {
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache", "mit"],
+    "Use it under the MIT License or the GNU General Public License.": ["gpl", "mit"],
+    "All rights reserved. Pick the BSD License, the MIT License or the Apache License.": [
+        "apache",
+        "bsd",
+        "mit",
+    ],
+    "Code is released under the MIT License, and the manual under the Creative Commons"
+    " Attribution-ShareAlike License.": ["cc-by-sa", "mit"],
+}
 UNKNOWN = [
     "Licensed under the Frobnicator Community License, Version 2.0.",
     "This work is licensed under the Velmora Public License.",
@@ -92,6 +104,16 @@ def test_several_licences_in_one_text(spark, model):
     assert [finding.paragraph for finding in row.findings] == [0, 3, 4]
 
 
+def test_several_licences_in_one_paragraph(spark, model):
+    assert [row.licences for row in scan(spark, model, CHOICES)] == list(CHOICES.values())
+
+
+def test_no_known_wording_is_taken_for_two_licences(spark, model):
+    families = {text: family for family, texts in templates().items() for text in texts}
+    found = scan(spark, model, families)
+    assert [row.licences for row in found] == [[family] for family in families.values()]
+
+
 def test_ordinary_and_odd_texts_have_no_findings(spark, model):
     rows = [*enumerate(ORDINARY), *corpus.odd_rows()]
     found = scan_licences(corpus.documents(spark, rows), model).collect()

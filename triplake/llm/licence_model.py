@@ -21,6 +21,8 @@ from triplake.llm.words import Words, ngram_hashes
 
 # Ordinary text, and licence wording of no known family.
 NONE, UNKNOWN = "none", "unknown"
+# The family that counts only in a paragraph which grants no licence.
+_RIGHTS_RESERVED = "proprietary"
 
 # Maps ASCII letters to lower case, and ASCII punctuation to spaces.
 _PLAIN = bytes(
@@ -63,6 +65,8 @@ class LicenceModel:
     bias: np.ndarray
     # Per family, which features each of its templates has.
     templates: dict[str, np.ndarray]
+    # Per family, the features of its wordings, except those of sentences that fit any licence.
+    own_features: dict[str, np.ndarray]
 
     @classmethod
     def fit(cls, background: Sequence[str]) -> Self:
@@ -87,7 +91,14 @@ class LicenceModel:
             family: _features(pa.array(texts), vocabulary, longest=2).dense(width)
             for family, texts in wordings.items()
         }
-        return cls(classes, vocabulary, weights, bias, template_features)._calibrated(*examples(1))
+        frames = [part for frame in (*FRAMES, *TAG_FRAMES) for part in frame.split("{}")]
+        common = _features(pa.array(frames), vocabulary).features
+        own_features = {
+            family: np.setdiff1d(_features(pa.array(texts), vocabulary).features, common)
+            for family, texts in wordings.items()
+        }
+        model = cls(classes, vocabulary, weights, bias, template_features, own_features)
+        return model._calibrated(*examples(1))
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
         """One row per paragraph and one column per class."""
@@ -96,19 +107,38 @@ class LicenceModel:
     def scan(
         self, paragraphs: pa.Array, least_probability: float, least_match: float
     ) -> Iterator[Finding]:
-        """A finding for each paragraph that more likely than not states a licence."""
-        present = _features(paragraphs, self.vocabulary)
-        probabilities = self._probabilities(present)
-        for row in np.flatnonzero(probabilities[:, 0] < 0.5):
-            best = 1 + probabilities[row, 1:].argmax()
-            if probabilities[row, best] < least_probability:
-                best = self.classes.index(UNKNOWN)
-            family, match = self.classes[best], 0.0
+        """The findings of each paragraph that more likely than not states a licence.
+
+        A paragraph may offer several. So the wording of a confirmed family is taken out, and the
+        rest is classified again for as long as that confirms another.
+        """
+
+        def classify(row: int, features: np.ndarray) -> Finding:
+            (chances,) = self._probabilities(_Sparse(1, np.zeros_like(features), features))
+            best = 1 + chances[1:].argmax()
+            family = self.classes[best]
             if family != UNKNOWN:
-                features = present.features[slice(*np.searchsorted(present.rows, [row, row + 1]))]
                 known = self.templates[family]
                 match = float((known[:, features].sum(axis=1) / known.sum(axis=1)).max())
-            yield Finding(row, family, probabilities[row, best], match, match >= least_match)
+                confirmed = match >= least_match
+                # The licences of one paragraph share its probability among them.
+                if (chances[2:].sum() if confirmed else chances[best]) >= least_probability:
+                    return Finding(row, family, chances[best], match, confirmed)
+            return Finding(row, UNKNOWN, chances[1], 0.0, False)
+
+        present = _features(paragraphs, self.vocabulary)
+        for row in np.flatnonzero(self._probabilities(present)[:, 0] < 0.5):
+            features = present.features[slice(*np.searchsorted(present.rows, [row, row + 1]))]
+            finding = classify(row, features)
+            yield finding
+            settled = {_RIGHTS_RESERVED}
+            while finding.confirmed:
+                settled.add(finding.family)
+                explained = np.concatenate([self.own_features[family] for family in settled])
+                finding = classify(row, np.setdiff1d(features, explained))
+                if not finding.confirmed or finding.family in settled:
+                    break
+                yield finding
 
     def _probabilities(self, present: _Sparse) -> np.ndarray:
         logits = np.tile(self.bias, (present.size, 1))

@@ -54,11 +54,15 @@ def scan_licences(
     A line ends its paragraph unless it looks wrapped: of a usual width, and ending within a
     sentence. A paragraph is known by the number of its first line, from 0.
 
-    A paragraph that the model takes for a licence notice is a finding: of the likeliest family if
-    that has `least_probability`, else of the family "unknown". A finding is confirmed if the
-    paragraph holds the share `least_match` of the words and word pairs of one of that family's
-    templates. `licences` are the confirmed families in order, and `needs_review` says that some
-    finding is not confirmed. Null and empty texts have no findings.
+    A paragraph that the model takes for a licence notice is a finding of the likeliest family. It
+    is confirmed if the paragraph holds the share `least_match` of the words and word pairs of one
+    of that family's templates. The family needs `least_probability` (once confirmed, all families
+    together do), or it becomes "unknown". Beside a confirmed finding, a paragraph gets one for each
+    further family that its other words confirm; relatives that share their wording, like GPL and
+    LGPL, give only one.
+
+    `licences` are the confirmed families in order, and `needs_review` says that some finding is not
+    confirmed. Null and empty texts have no findings.
     """
 
     def scanned(batches: Batches) -> Iterator[tuple]:
