@@ -5,6 +5,7 @@ All but the last return the columns that they were given.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,11 @@ from triplake.llm.queries import TOKENIZER_FILE, draw_balanced_mix, read_table
 from triplake.llm.rows import unwrap, whole_row
 from triplake.llm.tokenizer import read_tokenizer
 from triplake.session import session_builder
+from triplake.sources import files
 from triplake.sources.scratch import Succession
+from triplake.sources.staging import Staging
+
+log = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,12 +78,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like `run`, but each stage's result stays in `work_folder`, under the stage's name.
+
+    A result appears there complete or not at all, and a stage that has one is not run again. So a
+    stopped application resumes with the stage that it was in. Each corpus needs its own folder.
+    """
+    source, record = files.absolute(spark, sf_dir), f"{work_folder}/_corpus.json"
+    if not files.exists(spark, record):
+        files.create_json(spark, record, source)
+    if files.read_json(spark, record) != source:
+        raise ValueError(f"{work_folder} holds the stages of another corpus")
+
+    docs, staging = read_table(spark, sf_dir, "documents"), Staging(spark, work_folder)
+    staging.finish()
+    for name, stage in STAGES:
+        result = f"{work_folder}/{name}"
+        if not files.exists(spark, result):
+            with staging.change() as change:
+                draft = f"{change.new_folder(work_folder).location}/rows"
+                stage(spark, docs, sf_dir).write.parquet(draft)
+                change.move(draft, result)
+        log.info("the result of %s is in %s", name, result)
+        docs = spark.read.parquet(result)
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder")
+    parser.add_argument("--work", help="keep each stage's result in this folder, and resume there")
+    parser.add_argument("--pad-id", type=int, help="write whole sequences, padded with this id")
     args = parser.parse_args()
-    run(session_builder().getOrCreate(), args.corpus).write.parquet(args.output)
+    spark = session_builder().getOrCreate()
+    result = run_resumably(spark, args.corpus, args.work) if args.work else run(spark, args.corpus)
+    if args.pad_id is not None:
+        result = packing.padded_sequences(result, args.pad_id)
+    result.write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -5,12 +5,15 @@ import random
 import re
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tests.comparison import assert_matches_sql
+from tests.faults import stopping_at
 from tests.llm import corpus, plain
 from triplake.llm import queries, specs
 from triplake.llm.__main__ import main
@@ -139,5 +142,19 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert plain.tally(packed, "doc_id") == plain.tally(docs, "doc_id")
 
 
+def test_a_stopped_pipeline_resumes_with_the_stage_that_it_was_in(spark, sample, tmp_path):
+    halve = mock.Mock(side_effect=lambda _, docs, __: docs.where("doc_id % 2 = 0"))
+    count = mock.Mock(side_effect=lambda _, docs, __: docs.groupBy().count())
+    with mock.patch.object(corpus_pipeline, "STAGES", [("halve", halve), ("count", count)]):
+        with stopping_at(DataFrameWriter, "parquet", call_no=2, after=True):
+            corpus_pipeline.run_resumably(spark, sample, str(tmp_path))
+        result = corpus_pipeline.run_resumably(spark, sample, str(tmp_path))
+    even = sum(doc.doc_id % 2 == 0 for doc in rows_of(spark, sample, "documents"))
+    assert result.collect() == [(even,)]
+    assert (halve.call_count, count.call_count) == (1, 2)
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run_resumably(spark, f"{sample}-other", str(tmp_path))
+
+
 def test_the_pipeline_without_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
