@@ -15,6 +15,14 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A plan is rendered as text again at every adaptive step, and the gate's plan is very long.
+    "spark.sql.ui.explainMode": "simple",
+    # Loads and micro-batches repeat the same plans. Compiled code is reused only if it is still in
+    # the cache, and only by sessions that share a class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A small batch over many dates spends its time opening files, which all cores can share.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

@@ -44,6 +44,15 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 def absolute(spark: SparkSession, location: str) -> str:
     """The location as a full URI."""
+    parent, _, name = location.rpartition("/")
+    if parent and "=" in name:
+        return f"{_qualified(spark, parent).rstrip('/')}/{name}"
+    return _qualified(spark, location)
+
+
+@lru_cache(maxsize=256)
+def _qualified(spark: SparkSession, location: str) -> str:
+    """Remembered, because the many partitions that a change moves have few parents."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toString()
 

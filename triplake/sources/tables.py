@@ -114,8 +114,12 @@ class DatedTable:
 
     def _stage(self, change: Change, rows: DataFrame, days: Collection[Day]) -> set[Day]:
         staged = f"{change.new_folder(self.location).location}/rows"
+        typed = (
+            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.schema
+        )
         (
-            rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+            rows.selectExpr(*typed)
             # Few files for a quiet date, several tasks for a busy one.
             .hint("rebalance", self.date_column)
             .sortWithinPartitions(self.date_column, *self.SORTED_BY)
