@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,13 @@ class ControlTotals(LoadCounts):
     delayed_trips: int
 
 
+class Scan(NamedTuple):
+    """All that a load needs of its events: their stored `condense` result, and their counts."""
+
+    condensed: DataFrame
+    counts: LoadCounts
+
+
 class BronzeSource(Protocol):
     """Bronze as a JSON folder or as a Parquet export."""
 
@@ -90,28 +97,44 @@ def load(
     `scanned` holds further events of the same load, as `condense` has reduced them.
     """
     with Scratch(lake.spark) as scratch:
-        condensed, totals = scratch.keep_and_measure(
-            condense(read_times(raw_events), *scanned),
-            events_read=sum_if("true", "events"),
-            temporal_rejected=sum_if("reason_human IS NOT NULL", "events"),
-            unique_trips=F.expr("count_if(reason_human IS NULL)"),
-        )
-        counts = LoadCounts(**totals)
-
-        def store_rejects() -> None:
-            if counts.temporal_rejected:
-                rejects = audit_records(incoherent_events(condensed))
-                lake.temporal_rejects.replace_batch(rejects, batch_id)
-
-        def merge_trips() -> None:
-            if counts.events_read:
-                latest = condensed.where("reason_human IS NULL")
-                trips = to_silver(latest, settings.threshold, settings.processed_at)
-                lake.silver.merge(trips, precedence)
-
-        run_side_by_side(lake.spark, store_rejects, merge_trips)
-    log.info("loaded into %s: %s", lake.silver.name, counts)
-    return counts
+        scan = scan_events(raw_events, scratch, scanned)
+        store_scan(scan, lake, settings, precedence, batch_id)
+    return scan.counts
+
+
+def scan_events(raw_events: DataFrame, scratch: Scratch, scanned: Sequence[DataFrame] = ()) -> Scan:
+    """The first half of `load`, which does not touch the lake."""
+    condensed, totals = scratch.keep_and_measure(
+        condense(read_times(raw_events), *scanned),
+        events_read=sum_if("true", "events"),
+        temporal_rejected=sum_if("reason_human IS NOT NULL", "events"),
+        unique_trips=F.expr("count_if(reason_human IS NULL)"),
+    )
+    return Scan(condensed, LoadCounts(**totals))
+
+
+def store_scan(
+    scan: Scan,
+    lake: Lake,
+    settings: LoadSettings = DEFAULT_SETTINGS,
+    precedence: Precedence = Precedence.ALWAYS,
+    batch_id: str = WHOLE_DATES,
+) -> None:
+    """The second half of `load`: write the rejects and merge the trips."""
+
+    def store_rejects() -> None:
+        if scan.counts.temporal_rejected:
+            rejects = audit_records(incoherent_events(scan.condensed))
+            lake.temporal_rejects.replace_batch(rejects, batch_id)
+
+    def merge_trips() -> None:
+        if scan.counts.events_read:
+            latest = scan.condensed.where("reason_human IS NULL")
+            trips = to_silver(latest, settings.threshold, settings.processed_at)
+            lake.silver.merge(trips, precedence)
+
+    run_side_by_side(lake.spark, store_rejects, merge_trips)
+    log.info("loaded into %s: %s", lake.silver.name, scan.counts)
 
 
 def load_dates(

@@ -18,18 +18,23 @@ from triplake.plans.end_to_end import run_end_to_end
 from triplake.plans.gold import refresh_gold
 from triplake.plans.ingest import ingest, issue_receipts, receipt_entries
 from triplake.plans.load import (
+    LoadCounts,
     LoadSettings,
     control_totals,
     load,
     load_everything,
     load_new_dates,
     quarantine,
+    scan_events,
+    store_scan,
 )
 from triplake.quality.trips import prove_single_records
 from triplake.reports.punctuality import kpis
 from triplake.schema import BIGINT, EVENT_FIELDS, TEMPORAL_REJECT, TIME_FIELDS, record
+from triplake.session import run_side_by_side
 from triplake.sources.lake import Lake
 from triplake.sources.reader import SilverReader
+from triplake.sources.scratch import Scratch
 from triplake.sources.snapshot import Snapshot
 
 # Sandbox loads use a fixed clock, so that their results can be reproduced and compared.
@@ -54,6 +59,18 @@ def _restored(spark: SparkSession, snapshot_dir: str) -> tuple[Snapshot, Lake]:
     return snapshot, Lake.sandbox(spark, snapshot.silver.read())
 
 
+def _loaded(spark: SparkSession, snapshot: Snapshot) -> tuple[Lake, LoadCounts]:
+    """A sandbox after a load of all of Bronze, which is scanned while Silver is being restored."""
+    with Scratch(spark) as scratch:
+        lake, scan = run_side_by_side(
+            spark,
+            lambda: Lake.sandbox(spark, snapshot.silver.read()),
+            lambda: scan_events(snapshot.bronze.events(), scratch),
+        )
+        store_scan(scan, lake, FIXED_CLOCK)
+    return lake, scan.counts
+
+
 def ingest_to_bronze(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Ingest the requests; return Bronze: every accepted event in normal form."""
     events = _ingested(spark, snapshot_dir).bronze.events()
@@ -98,8 +115,7 @@ def bronze_to_silver(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def silver_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Load Bronze into the existing Silver table and return the whole table."""
-    snapshot, lake = _restored(spark, snapshot_dir)
-    load(snapshot.bronze.events(), lake, FIXED_CLOCK)
+    lake, _ = _loaded(spark, Snapshot(spark, snapshot_dir))
     return lake.silver.read()
 
 
@@ -112,8 +128,8 @@ def temporal_quarantine(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Load Bronze into the existing Silver table and return the control totals."""
-    snapshot, lake = _restored(spark, snapshot_dir)
-    totals = vars(control_totals(load(snapshot.bronze.events(), lake, FIXED_CLOCK), lake))
+    lake, counts = _loaded(spark, Snapshot(spark, snapshot_dir))
+    totals = vars(control_totals(counts, lake))
     return literal_row(spark, record(**dict.fromkeys(totals, BIGINT)), totals)
 
 
@@ -139,10 +155,11 @@ def reprocess_and_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def single_record_proof(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Load Bronze into the existing table; return each trip's stored rows and updates sent."""
-    snapshot, lake = _restored(spark, snapshot_dir)
-    events = snapshot.bronze.events()
-    load(events, lake, FIXED_CLOCK)
-    return prove_single_records(lake.silver.read(), snapshot.silver.read(), events)
+    snapshot = Snapshot(spark, snapshot_dir)
+    lake, _ = _loaded(spark, snapshot)
+    return prove_single_records(
+        lake.silver.read(), snapshot.silver.read(), snapshot.bronze.events()
+    )
 
 
 def silver_incremental_load(spark: SparkSession, snapshot_dir: str, runs: int = 3) -> DataFrame:
