@@ -1,25 +1,25 @@
 """Linear models in which each operator, service, route and time of day adds its own effect.
 
-Features are hashed, so unseen values need no special case and scoring needs no join. Every feature
-has columns of its own, as many as its number of values calls for, and that width is saved with the
-model. Trips with equal features are merged before fitting, so the solver iterates over the
-timetable rather than over the whole history.
+Features are hashed, so unseen values need no special case. Every feature has buckets of its own, as
+many as its number of values calls for, and that width is saved with the model. Trips with equal
+features are merged before fitting, so the solver iterates over the timetable rather than over the
+whole history.
+
+Services grow in number with the trips, so their effects are learned in tasks, stored as a table and
+joined to the trips to score. The other features are bounded by the network and the clock.
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.times import utc_hour, utc_weekday
+from triplake.models.regression import ABSENT, fit_effects
 from triplake.operators.frames import named, stack
-from triplake.schema import record
 from triplake.sources import files
 from triplake.sources.scratch import Scratch
 
@@ -27,8 +27,7 @@ log = logging.getLogger(__name__)
 
 TIMETABLE_FEATURES = ("operator", "service", "train_class", "route", "hour", "weekday")
 _LEAST_WIDTH = 1 << 12
-# The solver stops when the loss has settled. The limit only ends a fit that never does.
-_SOLVER = {"tol": 1e-4, "maxIter": 1000, "standardization": False, "weightCol": "weight"}
+_GROUP = "service"
 
 
 def with_timetable_features(trips: DataFrame) -> DataFrame:
@@ -62,6 +61,7 @@ class EffectsModel:
         self.location, self.features = f"{folder}/model", list(features)
         self.shrinkage, self.binary, self.buckets_per_value = shrinkage, binary, buckets_per_value
         self._saved_widths = f"{folder}/hash_widths.json"
+        self._saved_intercept = f"{self.location}/intercept.json"
 
     def fit(self, examples: DataFrame) -> None:
         """Learn from labelled examples and save the result. An earlier model is never replaced."""
@@ -79,41 +79,55 @@ class EffectsModel:
         with Scratch(spark) as scratch:
             values = {name: F.approx_count_distinct(name) for name in self.features}
             stored, totals = scratch.keep_and_measure(
-                stack(cells, prior), weight=F.sum("weight"), **values
+                stack(cells.where("label IS NOT NULL"), prior),
+                weight=F.sum("weight"),
+                labels=F.expr("sum(weight * label)"),
+                squares=F.expr("sum(weight * label * label)"),
+                **values,
             )
             widths = {name: _LEAST_WIDTH + self.buckets_per_value * totals[name] for name in values}
-            solver = LogisticRegression if self.binary else LinearRegression
-            penalty = self.shrinkage / totals["weight"]
-            model = solver(regParam=penalty, **_SOLVER).fit(_hashed(stored, widths))
-            if model.summary.totalIterations >= _SOLVER["maxIter"]:
-                log.warning("the model for %s has not converged", self.location)
-            model.save(self.location)
+            buckets = _buckets(widths)
+            hashed = named(group=buckets.pop(_GROUP), shared=F.array(*buckets.values()))
+            intercept = fit_effects(
+                stored.select("label", "weight", *hashed),
+                self.shrinkage if self.binary else self.shrinkage / _spread(totals),
+                self.binary,
+                self.location,
+            )
+        files.create_json(spark, self._saved_intercept, intercept)
         files.create_json(spark, self._saved_widths, widths)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the saved model's `estimate` of the label."""
-        if self.binary:
-            model = LogisticRegressionModel.load(self.location)
-            estimate = vector_to_array("probability")[1]
-        else:
-            model, estimate = LinearRegressionModel.load(self.location), F.col("prediction")
-        widths = files.read_json(rows.sparkSession, self._saved_widths)
-        scored = model.transform(_hashed(rows, widths))
+        spark = rows.sparkSession
+        shared = F.broadcast(spark.read.parquet(f"{self.location}/shared"))
+        groups = spark.read.parquet(f"{self.location}/groups").hint("merge")
+        scored = rows.withColumn("_total", F.lit(files.read_json(spark, self._saved_intercept)))
+        for name, bucket in _buckets(files.read_json(spark, self._saved_widths)).items():
+            effects = (groups if name == _GROUP else shared).toDF("_bucket", "_effect")
+            scored = (
+                scored.withColumn("_bucket", bucket)
+                .join(effects, "_bucket", "left")
+                .withColumn("_total", F.expr("_total + nvl(_effect, 0)"))
+                .drop("_bucket", "_effect")
+            )
+        estimate = F.expr("1 / (1 + exp(-_total))" if self.binary else "_total")
         return scored.select(*rows.columns, estimate.alias("estimate"))
 
 
-def _hashed(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
-    """Add the sparse vector `features`, with a 1 in the range of each feature that is not null."""
-    *starts, size = accumulate(widths.values(), initial=0)
-    indices = (
-        start + F.pmod(F.xxhash64(name), F.lit(widths[name])) for name, start in zip(widths, starts)
-    )
-    values = (F.isnotnull(name).cast("double") for name in widths)
-    # Spark has no function that builds a sparse vector, but it reads one from JSON.
-    fields = named(type=F.lit(0), size=F.lit(size), indices=F.array(*indices))
-    vector = F.struct(*fields, F.array(*values).alias("values")).alias("vector")
-    parsed = F.from_json(F.to_json(F.struct(vector)), record(vector=VectorUDT()))
-    return rows.withColumn("features", parsed["vector"])
+def _buckets(widths: Mapping[str, int]) -> dict[str, Column]:
+    """The bucket of each feature's value, in a range that no other feature uses."""
+    buckets = {}
+    for name, start in zip(widths, accumulate(widths.values(), initial=0)):
+        bucket = start + F.pmod(F.xxhash64(name), F.lit(widths[name]))
+        buckets[name] = F.when(F.isnotnull(name), bucket).otherwise(ABSENT)
+    return buckets
+
+
+def _spread(totals: Mapping[str, float]) -> float:
+    """The labels' standard deviation, to which an amount's shrinkage is relative; 1 if none."""
+    mean = totals["labels"] / totals["weight"]
+    return math.sqrt(max(totals["squares"] / totals["weight"] - mean**2, 0)) or 1
 
 
 def absolute_errors(
