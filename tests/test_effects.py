@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.builders import rows
-from triplake.models import passengers, regression
+from triplake.models import arrival_delay, passengers, regression
 
 SERVICES = 3000
 
@@ -70,3 +70,10 @@ def test_passengers_are_learned_per_service_outside_the_solver(spark, tmp_path):
     expected = [200 * 2 ** (side * 12 / (12 + 3 / math.log(2))) - 1 for side in (-1, 1)]
     estimates = _estimates_for_many_services(spark, passengers, tmp_path)
     assert estimates == pytest.approx(expected, rel=0.005)
+
+
+def test_arrival_delays_are_learned_per_service_outside_the_solver(spark, tmp_path):
+    mean = spread = math.asinh(10) / 2
+    expected = [math.sinh(mean + side * spread * 12 / (12 + 20 / spread)) for side in (-1, 1)]
+    estimates = _estimates_for_many_services(spark, arrival_delay, tmp_path)
+    assert estimates == pytest.approx(expected, abs=0.02)
