@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.builders import rows
-from triplake.models import arrival_delay, passengers, regression
+from triplake.models import arrival_delay, delay_risk, passengers, regression
 
 SERVICES = 3000
 
@@ -77,3 +77,10 @@ def test_arrival_delays_are_learned_per_service_outside_the_solver(spark, tmp_pa
     expected = [math.sinh(mean + side * spread * 12 / (12 + 20 / spread)) for side in (-1, 1)]
     estimates = _estimates_for_many_services(spark, arrival_delay, tmp_path)
     assert estimates == pytest.approx(expected, abs=0.02)
+
+
+def test_risks_are_learned_per_service_outside_the_solver(spark, tmp_path):
+    low, high = _estimates_for_many_services(spark, delay_risk, tmp_path)
+    assert low == pytest.approx(1 - high, abs=0.005)
+    # At the optimum, the pull of a service's 12 late trips equals that of the shrinkage.
+    assert 12 * (1 - high) == pytest.approx(6 * math.log(high / (1 - high)), rel=0.01)
