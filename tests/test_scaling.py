@@ -11,10 +11,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.builders import at, bronze, event, frame, rows
 from triplake.operators.events import TRIP_TIMELINE, coherent_events, latest_events
 from triplake.operators.gate import accepted_events, judge_requests
 from triplake.operators.joins import look_up
 from triplake.queries import snapshot_queries
+from triplake.reports import lookup
+from triplake.schema import LOOKUP
 from triplake.sources.scratch import Scratch, Succession, shared_folder
 from triplake.sources.snapshot import Snapshot, bronze_events
 
@@ -122,6 +125,20 @@ def test_the_rows_of_a_single_key_are_spread_over_all_tasks(plain_spark, operati
     assert tasks.value_counts().max() < 40_000 / 5
 
 
+def test_the_past_of_a_busy_trip_is_prepared_by_all_tasks(plain_spark):
+    events = bronze(plain_spark, event("busy"), event("not asked for")).withColumn(
+        "ingested_at", F.expr("explode(transform(sequence(1, 8000), n -> timestamp_seconds(n)))")
+    )
+    question = {"lookup_id": 1, "trip_id": "busy", "requested_at": at("1970-01-01T01:00")}
+    with mock.patch.object(lookup, "coherent_events", wraps=coherent_events) as guard:
+        states = lookup.states_as_of(events, frame(plain_spark, LOOKUP, [question]))
+    assert rows(states, "known_events", "delay_minutes") == [(3600, 11.0)]
+
+    tasks = guard.call_args.args[0].select(F.spark_partition_id().alias("task")).toPandas()["task"]
+    assert len(tasks) == 8000
+    assert tasks.value_counts().max() < 8000 / 4
+
+
 def test_scratch_lies_in_the_configured_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with Scratch(spark) as scratch:

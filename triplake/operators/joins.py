@@ -37,6 +37,20 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Data
     return rows.withColumn("_group", group).join(keyed_groups, "_group").drop("_group")
 
 
+def rows_with_keys(
+    rows: DataFrame, wanted: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """The rows whose key occurs in `wanted`: a semi join that never gathers a key in one task.
+
+    A key's rows are spread by a salt of the columns `spread_by`. A first, narrow pass over the rows
+    finds the salts that each key really has, and a wanted key is copied only for those.
+    """
+    salted, keys = _salted(rows, spread_by), wanted.select(key).distinct()
+    needed = salted.select(key, "_salt").distinct().join(keys, key, "left_semi")
+    # Hashing the narrow side lets the wide rows stream past without being sorted.
+    return salted.join(needed.hint("shuffle_hash"), [key, "_salt"], "left_semi").drop("_salt")
+
+
 def look_up(
     questions: DataFrame, table: DataFrame, key: str, question_id: str
 ) -> tuple[DataFrame, Duplicates]:
@@ -47,8 +61,7 @@ def look_up(
     rows for a key, the greatest is the answer, and the key is counted as a duplicate. The table is
     read once, right away.
     """
-    salts = max(MIN_SALTS, shuffle_partitions(questions.sparkSession))
-    salted = questions.withColumn("_salt", F.pmod(F.xxhash64(question_id), F.lit(salts)))
+    salted = _salted(questions, [question_id])
     matches, measured = Scratch(questions.sparkSession).keep_and_measure(
         table.selectExpr(key, "struct(*) AS answer")
         .join(salted.groupBy(key).agg(F.collect_set("_salt").alias("salts")), key)
@@ -58,3 +71,8 @@ def look_up(
     )
     answers = matches.select(key, "answer", F.explode("salts").alias("_salt"))
     return salted.join(answers, [key, "_salt"], "left").drop("_salt"), Duplicates(**measured)
+
+
+def _salted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*columns), F.lit(salts)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators.events import coherent_events, recency, with_delay
 from triplake.operators.frames import named, stack
-from triplake.operators.joins import Duplicates, join_groups, look_up
+from triplake.operators.joins import Duplicates, join_groups, look_up, rows_with_keys
 from triplake.operators.ordered import SlicedOrder
 from triplake.quality.trips import report_duplicates
 
@@ -32,9 +32,9 @@ def states_as_of(raw_events: DataFrame, lookups: DataFrame) -> DataFrame:
     Lookups and events are not joined, which for a busy trip would pair each with all the others.
     They are sorted into one timeline per trip, along which the count and the latest event run.
     """
-    asked_for = lookups.select("trip_id").distinct()
+    asked_for = rows_with_keys(raw_events, lookups, "trip_id", ["ingested_at", "event_id"])
     arrivals = (
-        coherent_events(raw_events.join(asked_for, "trip_id", "left_semi"))
+        coherent_events(asked_for)
         .groupBy("trip_id", F.col("ingested_at").alias("moment"))
         .agg(*named(events=F.count("*"), event=F.max(recency())))
     )
