@@ -1,5 +1,6 @@
 """Old events and faulty days leave Bronze without a row being lost or doubled."""
 
+import gzip
 import json
 from datetime import date
 
@@ -79,3 +80,18 @@ def test_a_withdrawn_day_leaves_silver_as_if_it_had_never_been_loaded(spark, sto
     assert rows(lake.withdrawn.events()) == rows(bronze(spark, *faulty))
     assert load_everything(lake, SETTINGS).events_read == len(sound)
     assert lake.temporal_rejects.read().isEmpty()
+
+
+def _unzipped(folder):
+    """The events in a folder, all of whose files must be JSON Lines in gzip."""
+    texts = (gzip.decompress(path.read_bytes()) for path in data_files(folder.location))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
+def test_expired_and_retained_events_are_compressed_with_their_times_as_written(spark, lake):
+    sent = [f"2026-03-02 09:{minute:02}+01:00" for minute in range(60)]
+    lake.bronze.write(bronze(spark, *(event(event_timestamp=time) for time in sent)), "first")
+
+    assert expire_events(lake, TOMORROW) == {TODAY.isoformat()}
+    assert sorted(row["event_timestamp"] for row in _unzipped(lake.expired)) == sent[:-1]
+    assert [row["event_timestamp"] for row in _unzipped(lake.bronze)] == sent[-1:]

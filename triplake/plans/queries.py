@@ -59,6 +59,10 @@ def _restored(spark: SparkSession, snapshot_dir: str) -> tuple[Snapshot, Lake]:
     return snapshot, Lake.sandbox(spark, snapshot.silver.read())
 
 
+def _restore_bronze(snapshot: Snapshot, lake: Lake) -> None:
+    lake.bronze.write(snapshot.bronze.events(), _BATCH, compressed=True)
+
+
 def _loaded(spark: SparkSession, snapshot: Snapshot) -> tuple[Lake, LoadCounts]:
     """A sandbox after a load of all of Bronze, which is scanned while Silver is being restored."""
     with Scratch(spark) as scratch:
@@ -108,7 +112,7 @@ def ingest_receipts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Restore Bronze as JSON files, run the full load into a new table and return that table."""
     lake = Lake.sandbox(spark)
-    lake.bronze.write(Snapshot(spark, snapshot_dir).bronze.events(), _BATCH)
+    _restore_bronze(Snapshot(spark, snapshot_dir), lake)
     load_everything(lake, FIXED_CLOCK)
     return lake.silver.read_or_empty()
 
@@ -231,7 +235,7 @@ def bronze_retention(
 ) -> DataFrame:
     """Expire the old events that no load needs; return Bronze and the expired events."""
     lake = Lake.sandbox(spark)
-    lake.bronze.write(Snapshot(spark, snapshot_dir).bronze.events(), _BATCH)
+    _restore_bronze(Snapshot(spark, snapshot_dir), lake)
     retention.expire_events(lake, cutoff)
     stayed_as = F.when(F.col("ingest_date") < F.lit(cutoff), "retained").otherwise("recent")
     events = stack(

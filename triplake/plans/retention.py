@@ -25,7 +25,7 @@ def expire_events(lake: Lake, cutoff: date) -> set[Day]:
 
     Each trip's latest coherent event stays however old it is, so a full load still gives the same
     Silver; of its copies, one of the last ingested stays. Rows move as they were written. Later
-    dates are only read, and both folders change together.
+    dates are only read, and both folders change together. The new files are compressed.
     """
     with Scratch(lake.spark) as scratch, lake.bronze.staging.change() as change:
         stored = lake.bronze.stored_days()
@@ -33,19 +33,24 @@ def expire_events(lake: Lake, cutoff: date) -> set[Day]:
         old = scratch.keep(
             lake.bronze.read_days(old_days).withColumn("row_no", F.monotonically_increasing_id())
         )
-        deciding = scratch.keep(
+        deciding = (
             coherent_events(stack(old, lake.bronze.events(stored - old_days | {None})))
             .groupBy("trip_id")
             .agg(F.max(F.struct(recency(), "ingested_at", "row_no"))["row_no"].alias("row_no"))
             .where("row_no IS NOT NULL")
-            .select("row_no")
+            .selectExpr("row_no", "true AS decides")
         )
-        expired = old.join(deciding, "row_no", "left_anti")
-        if days := to_days(*expired.agg(days_of("ingest_date")).first()):
-            retained = old.where(on_days("ingest_date", days)).join(deciding, "row_no", "left_semi")
+        # One join serves both folders. Hashing its narrow side spares the events a sort.
+        judged, losses = scratch.keep_and_measure(
+            old.join(deciding.hint("shuffle_hash"), "row_no", "left").drop("row_no", "location"),
+            days=days_of("if(decides, NULL, ingest_date)"),
+        )
+        if days := to_days(losses["days"]) - {None}:
+            moving = judged.where(on_days("ingest_date", days))
+            expired, retained = moving.where("decides IS NULL"), moving.where("decides")
             run_side_by_side(
                 lake.spark,
-                lambda: lake.expired.add(change, expired, uuid4().hex),
+                lambda: lake.expired.add(change, expired, uuid4().hex, compressed=True),
                 lambda: lake.bronze.replace_days(change, retained, days, "retained"),
             )
     return days

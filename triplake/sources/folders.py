@@ -2,6 +2,9 @@
 
 Each holds JSON Lines with explicit nulls under `ingest_date=.../batch_id=...`. A batch is added
 once and never rewritten, so its files can be named on a receipt and followed by a stream.
+
+JSON repeats every field name in every row, so batches that hold whole dates are written
+`compressed`, as gzip. Readers take plain and compressed files alike.
 """
 
 import logging
@@ -23,6 +26,8 @@ log = logging.getLogger(__name__)
 
 _ELEMENT = record(request_id=BIGINT, element_no=INT)
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# A gzip file cannot be split between tasks, so a long one is continued in another.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 250_000}
 # An event opens with a brace at the start of a line, whether it fills that line or a whole file.
 _EVENT_TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n{"}
 
@@ -49,18 +54,18 @@ class JsonFolder:
         """The dates that have a folder."""
         return files.partition_days(self.spark, self.location, "ingest_date")
 
-    def write(self, rows: DataFrame, batch_id: str) -> None:
+    def write(self, rows: DataFrame, batch_id: str, compressed: bool = False) -> None:
         """Add a batch, unless one with this id has been added before."""
         with self.staging.change() as change:
-            self.add(change, rows, batch_id)
+            self.add(change, rows, batch_id, compressed)
 
-    def add(self, change: Change, rows: DataFrame, batch_id: str) -> None:
+    def add(self, change: Change, rows: DataFrame, batch_id: str, compressed: bool = False) -> None:
         """Like `write`, as part of a larger change."""
         marker = f"{self.location}/_batches/{_checked(batch_id)}"
         if files.exists(self.spark, marker):
             log.warning("%s already has the batch %s, and keeps it", self.location, batch_id)
             return
-        staged = self._stage(change, rows, batch_id)
+        staged = self._stage(change, rows, batch_id, compressed)
         for name in files.partition_leaves(self.spark, staged, len(self.PARTITIONS) + 1):
             change.move(f"{staged}/{name}", f"{self.location}/{name}")
         change.move(staged, marker)
@@ -77,7 +82,7 @@ class JsonFolder:
         self, change: Change, rows: DataFrame, days: Collection[Day], batch_id: str
     ) -> None:
         """Let one batch take the place of everything on some dates. It may be derived from them."""
-        staged = self._stage(change, rows, batch_id)
+        staged = self._stage(change, rows, batch_id, compressed=True)
         self.remove_days(change, days)
         for name in files.partition_leaves(self.spark, staged, 1):
             change.move(f"{staged}/{name}", f"{self.location}/{name}")
@@ -102,7 +107,9 @@ class JsonFolder:
         partitions = "".join(f"/{name}=*" for name in self.PARTITIONS.names)
         return files.matching(self.spark, f"{self.location}{partitions}/batch_id={batch_id}")
 
-    def _stage(self, change: Change, rows: DataFrame, batch_id: str) -> str:
+    def _stage(
+        self, change: Change, rows: DataFrame, batch_id: str, compressed: bool = False
+    ) -> str:
         """Write a batch out of sight, and say where. Columns that it lacks read back as null."""
         staged = f"{change.new_folder(self.location).location}/rows"
         columns = [name for name in self.RECORD.names if name in rows.columns]
@@ -113,6 +120,7 @@ class JsonFolder:
             .hint("rebalance", *self.PARTITIONS.names)
             .withColumn("batch_id", F.lit(_checked(batch_id)))
             .write.options(ignoreNullFields=False, **_JSON_OPTIONS)
+            .options(**(_GZIP_OPTIONS if compressed else {}))
             .partitionBy(*self.PARTITIONS.names, "batch_id")
             .json(staged)
         )
