@@ -3,6 +3,7 @@
 import gzip
 import json
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -19,6 +20,7 @@ from tests.builders import (
     write_event_file,
 )
 from tests.faults import stopping_at
+from triplake.plans import retention
 from triplake.plans.load import LoadSettings, load, load_everything
 from triplake.plans.retention import expire_events, withdraw_day
 from triplake.sources import files
@@ -95,3 +97,20 @@ def test_expired_and_retained_events_are_compressed_with_their_times_as_written(
     assert expire_events(lake, TOMORROW) == {TODAY.isoformat()}
     assert sorted(row["event_timestamp"] for row in _unzipped(lake.expired)) == sent[:-1]
     assert [row["event_timestamp"] for row in _unzipped(lake.bronze)] == sent[-1:]
+
+
+def test_a_withdrawal_compresses_its_day_and_does_not_shuffle_the_others_whole(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lake = Lake.sandbox(session)
+    lake.bronze.write(bronze(session, event(event_id="b"), event(event_id="a", **LATER)), "first")
+    load_everything(lake, SETTINGS)
+
+    with mock.patch.object(retention, "_corrections", wraps=retention._corrections) as corrections:
+        changes = withdraw_day(lake, TODAY, silver(session), SETTINGS)
+    assert rows(changes, "old_event_id", "new_event_id") == [("b", "a")]
+
+    corrections.call_args.args[1].explain()
+    above_scan, scan, _ = capsys.readouterr().out.partition("FileScan text")
+    assert scan and "partial_max" in above_scan.rpartition("Exchange")[2]
+    assert [row["event_id"] for row in _unzipped(lake.withdrawn)] == ["b"]

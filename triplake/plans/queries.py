@@ -250,6 +250,6 @@ def ingest_day_retraction(
 ) -> DataFrame:
     """Load Bronze, withdraw one ingest date again and return the trips that this changed."""
     snapshot, lake = _restored(spark, snapshot_dir)
-    lake.bronze.write(snapshot.bronze.events(), _BATCH)
+    _restore_bronze(snapshot, lake)
     load(lake.bronze.events(), lake, FIXED_CLOCK)
     return retention.withdraw_day(lake, day, snapshot.silver.read(), FIXED_CLOCK)

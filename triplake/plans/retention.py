@@ -78,7 +78,8 @@ def withdraw_day(
     )
     stored = lake.silver.read_pinned(lake.silver.days_concerned(affected))
     other_events = lake.bronze.events(lake.bronze.stored_days() - days | {None})
-    remaining = latest_events(coherent_events(other_events.join(affected, "trip_id", "left_semi")))
+    # Reduced before the join, so a task shuffles one row per trip rather than all of its events.
+    remaining = latest_events(coherent_events(other_events)).join(affected, "trip_id", "left_semi")
     changes, touched = scratch.keep_and_measure(
         _corrections(
             stored.join(affected, "trip_id", "left_semi"),
@@ -95,7 +96,7 @@ def withdraw_day(
 
     if days <= lake.bronze.stored_days():
         with lake.bronze.staging.change() as change:
-            lake.withdrawn.add(change, lake.bronze.read_days(days), uuid4().hex)
+            lake.withdrawn.add(change, lake.bronze.read_days(days), uuid4().hex, compressed=True)
             lake.bronze.remove_days(change, days)
             lake.temporal_rejects.remove_days(change, days)
 
