@@ -10,6 +10,7 @@ from tests.builders import rows
 from triplake.models import arrival_delay, delay_risk, passengers, regression
 
 SERVICES = 3000
+ROUTES = SERVICES // 2
 
 
 def _timetable(spark):
@@ -84,3 +85,65 @@ def test_risks_are_learned_per_service_outside_the_solver(spark, tmp_path):
     assert low == pytest.approx(1 - high, abs=0.005)
     # At the optimum, the pull of a service's 12 late trips equals that of the shrinkage.
     assert 12 * (1 - high) == pytest.approx(6 * math.log(high / (1 - high)), rel=0.01)
+
+
+def _network(spark):
+    """The same trips with a route per two services. Some lack the route or the service."""
+    return _timetable(spark).selectExpr(
+        "* EXCEPT (train_number, origin_station_id)",
+        "if(int(trip_id) % 31 = 0, NULL, train_number) AS train_number",
+        f"if(int(trip_id) % 37 = 0, NULL, 'S' || int(trip_id) % {ROUTES}) AS origin_station_id",
+    )
+
+
+def _assert_routes_stay_in_tasks(spark, model, folder, precision):
+    """Learning in slices must collect no effects, and give the estimates of an undivided fit."""
+    trips = _network(spark)
+    with (
+        mock.patch.object(regression, "_EFFECTS_PER_SLICE", ROUTES // 3, create=True),
+        mock.patch.object(regression, "_CELLS_PER_BLOCK", SERVICES),
+        mock.patch.object(type(trips), "toArrow", side_effect=AssertionError("collected")),
+        mock.patch.object(regression, "_minimise", side_effect=AssertionError("held whole")),
+    ):
+        model.learn(trips, f"{folder}/sliced")
+    model.learn(trips, f"{folder}/whole")
+
+    sliced, whole = (model.score(trips, f"{folder}/{name}") for name in ("sliced", "whole"))
+    columns = "int(trip_id)", whole.columns[-1]
+    assert np.array(rows(sliced, *columns)) == pytest.approx(
+        np.array(rows(whole, *columns)), abs=precision
+    )
+
+
+def test_arrival_delays_of_many_routes_are_learned_in_tasks(spark, tmp_path):
+    _assert_routes_stay_in_tasks(spark, arrival_delay, tmp_path, precision=0.011)
+
+
+def test_a_trip_without_a_service_is_scored_once_however_many_blocks(spark, tmp_path):
+    with mock.patch.object(regression, "_CELLS_PER_BLOCK", SERVICES):
+        arrival_delay.learn(_network(spark), str(tmp_path))
+    scored = arrival_delay.score(_network(spark), str(tmp_path))
+    assert rows(scored, "count(*)", "count(DISTINCT trip_id)") == [(12 * SERVICES, 12 * SERVICES)]
+
+
+@pytest.mark.parametrize("binary", [False, True])
+def test_slices_give_the_same_effects_across_saves(spark, tmp_path, binary):
+    cells = spark.range(400).selectExpr(
+        f"double({'id % 7 + id % 4 > 6' if binary else 'id % 7 + id % 4 + sin(id)'}) AS label",
+        "double(1 + id % 9) AS weight",
+        "id % 31 - 1 AS group",
+        "array(30 + id % 4, if(id % 11 = 0, -1, 34 + id % 7)) AS shared",
+    )
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    expected = regression.fit_effects(cells, 2.0, binary, f"{tmp_path}/whole")
+    with (
+        mock.patch.multiple(regression, _EFFECTS_PER_SLICE=4, _CELLS_PER_BLOCK=200),
+        mock.patch("triplake.models.slices._STEPS_PER_SAVE", 3),
+    ):
+        intercept = regression.fit_effects(cells, 2.0, binary, f"{tmp_path}/sliced")
+
+    assert intercept == pytest.approx(expected, abs=1e-8)
+    for table in ("shared", "groups"):
+        sliced, whole = (spark.read.parquet(f"{tmp_path}/{x}/{table}") for x in ("sliced", "whole"))
+        assert np.array(rows(sliced)) == pytest.approx(np.array(rows(whole)), abs=1e-8)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached

@@ -4,39 +4,39 @@ Cells are dealt into blocks by that category, their group. Given the shared effe
 other categories, the best effect of a group depends on its own cells alone, and the task that holds
 them works it out. The solver thus searches over the shared effects only, and still reaches the
 optimum of the whole model. The effects of the groups go from the tasks straight to storage.
+
+Shared effects are broadcast at each step while they fit into one slice. If there are more, they too
+stay in tasks, and the same search runs over their slices.
 """
 
-import logging
 import math
 import pickle
-from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from operator import add
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from triplake.models.lbfgs import MAX_STEPS, LocalSearch, Objective, settle
+from triplake.models.slices import SlicedSearch, total_of
 
 # Two buckets that no value has. A null feature falls into `ABSENT`, which has no effect.
 _INTERCEPT, ABSENT = -2, -1
 _CELLS_PER_BLOCK = 250_000
-_RESULTS_PER_MERGE = 64
-_REMEMBERED_STEPS = 20
-# The solver stops when the loss has settled. The limit only ends a fit that never does.
-_TOLERANCE, _MAX_STEPS = 1e-8, 1000
+_EFFECTS_PER_SLICE = 100_000
 
 
 @dataclass(frozen=True)
 class _Block:
-    """The cells of whole groups. `shared` has a row per feature, of places among the effects."""
+    """The cells of whole groups. `shared` has a row per feature, of places among `buckets`."""
 
     groups: np.ndarray
     group_no: np.ndarray
+    buckets: np.ndarray
     shared: np.ndarray
     label: np.ndarray
     weight: np.ndarray
@@ -46,7 +46,7 @@ class _Block:
     def solve_groups(self, effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best effect of each group beside the shared `effects`, and each cell's total."""
         base, own = effects[self.shared].sum(axis=0), np.zeros(len(self.groups))
-        for _ in range(_MAX_STEPS):
+        for _ in range(MAX_STEPS):
             slope, bend = self._derivatives(base + own[self.group_no])
             step = (np.bincount(self.group_no, slope) + self.penalty * own) * self._give(bend)
             # A Newton step solves a squared loss at once. A logistic one it could overshoot.
@@ -55,6 +55,11 @@ class _Block:
                 break
         return own, base + own[self.group_no]
 
+    def group_effects(self, effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The groups and their best effects, without `ABSENT`, which every block would repeat."""
+        real = self.groups != ABSENT
+        return self.groups[real], self.solve_groups(effects)[0][real]
+
     def loss_and_gradient(self, effects: np.ndarray) -> np.ndarray:
         """The loss with the best group effects, followed by its slope in each shared effect."""
         own, total = self.solve_groups(effects)
@@ -93,10 +98,18 @@ def fit_effects(cells: DataFrame, penalty: float, binary: bool, folder: str) ->
     A cell has a `label`, a `weight`, the bucket of its `group` and an array of `shared` buckets.
     Each `bucket` and its `effect` are written to the new tables `shared` and `groups` in `folder`.
     """
+    in_use = cells.select(F.explode("shared")).distinct()
+    slices = math.ceil(in_use.count() / _EFFECTS_PER_SLICE)
+    if slices > 1:
+        return _fit_sliced(cells, slices, penalty, binary, folder)
+    buckets = np.union1d([_INTERCEPT, ABSENT], in_use.toArrow()[0].to_numpy())
+    return _fit_broadcast(cells, buckets, penalty, binary, folder)
+
+
+def _fit_broadcast(
+    cells: DataFrame, buckets: np.ndarray, penalty: float, binary: bool, folder: str
+) -> float:
     spark = cells.sparkSession
-    in_use = cells.select(F.explode("shared")).distinct().toArrow()[0].to_numpy()
-    buckets = np.union1d([_INTERCEPT, ABSENT], in_use)
-    penalties = penalty * (buckets != _INTERCEPT)
     blocks = _blocks(cells, buckets, penalty, binary).persist(StorageLevel.MEMORY_AND_DISK)
 
     def objective(effects: np.ndarray) -> tuple[float, np.ndarray]:
@@ -105,30 +118,60 @@ def fit_effects(cells: DataFrame, penalty: float, binary: bool, folder: str) ->
 
     try:
         start = np.zeros(len(buckets))
-        scale = (buckets != ABSENT) / (_sum_over(blocks, _Block.curvature, start) + penalties)
+        penalties, scale = _prior(penalty, buckets, _sum_over(blocks, _Block.curvature, start))
         best = _minimise(objective, start, scale)
         shared = spark.createDataFrame(pa.table({"bucket": buckets, "effect": best}))
         shared.coalesce(1).write.parquet(f"{folder}/shared")
-        solved = blocks.map(lambda one: (one.groups.tolist(), one.solve_groups(best)[0].tolist()))
-        groups = spark.createDataFrame(solved, "bucket array<long>, effect array<double>")
-        groups.selectExpr("inline(arrays_zip(bucket, effect))").write.parquet(f"{folder}/groups")
+        _save(spark, blocks.map(lambda block: block.group_effects(best)), f"{folder}/groups")
     finally:
         blocks.unpersist()
     return float(best[0])
 
 
+def _fit_sliced(cells: DataFrame, slices: int, penalty: float, binary: bool, folder: str) -> float:
+    spark = cells.sparkSession
+    blocks = _blocks(cells, np.array([_INTERCEPT, ABSENT]), penalty, binary)
+    # A slice hears from every block, so more blocks call for thinner slices.
+    slices = max(slices, blocks.getNumPartitions())
+    with SlicedSearch(spark, blocks, slices, partial(_prior, penalty)) as search:
+        settle(search)
+        _save(spark, search.effects(), f"{folder}/shared")
+        solved = search.blocks().map(lambda pair: _Block.group_effects(*pair))
+        _save(spark, solved, f"{folder}/groups")
+    return spark.read.parquet(f"{folder}/shared").where(f"bucket = {_INTERCEPT}").first().effect
+
+
+def _prior(
+    penalty: float, buckets: np.ndarray, curvature: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The penalty of each shared effect, and how far the effect moves per unit of slope."""
+    penalties = penalty * (buckets != _INTERCEPT)
+    return penalties, (buckets != ABSENT) / (curvature + penalties)
+
+
+def _save(spark: SparkSession, solved: RDD, location: str) -> None:
+    """Write pairs of arrays, buckets and their effects, as a table."""
+    lists = solved.map(lambda arrays: [array.tolist() for array in arrays])
+    effects = spark.createDataFrame(lists, "bucket array<long>, effect array<double>")
+    effects.selectExpr("inline(arrays_zip(bucket, effect))").write.parquet(location)
+
+
 def _blocks(cells: DataFrame, buckets: np.ndarray, penalty: float, binary: bool) -> RDD:
-    """The cells as arrays, in an order that does not depend on how they were stored."""
+    """The cells as arrays, in an order that does not depend on how they were stored.
+
+    A block lists the given `buckets` and any other shared ones that its cells use.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
             table = pa.Table.from_batches(parts)
             listed = table["shared"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
             listed = np.insert(listed, 0, _INTERCEPT, axis=1)
-            places = np.searchsorted(buckets, listed.T).astype(np.int32)
+            known = np.union1d(buckets, listed)
+            places = np.searchsorted(known, listed.T).astype(np.int32)
             groups, group_no = np.unique(table["group"].to_numpy(), return_inverse=True)
             label, weight = table["label"].to_numpy(), table["weight"].to_numpy()
-            block = _Block(groups, group_no, places, label, weight, penalty, binary)
+            block = _Block(groups, group_no, known, places, label, weight, penalty, binary)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     # Cells without a group need not meet.
@@ -145,47 +188,14 @@ def _sum_over(
     blocks: RDD, measure: Callable[[_Block, np.ndarray], np.ndarray], effects: np.ndarray
 ) -> np.ndarray:
     sent = blocks.context.broadcast(effects)
-    depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _RESULTS_PER_MERGE))
     try:
-        return blocks.map(lambda block: measure(block, sent.value)).treeReduce(add, depth)
+        return total_of(blocks.map(lambda block: measure(block, sent.value)))
     finally:
         sent.destroy()
 
 
-def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    point: np.ndarray,
-    scale: np.ndarray,
-) -> np.ndarray:
+def _minimise(objective: Objective, point: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """L-BFGS on a convex objective, of whose inverse curvature `scale` is a first guess."""
-    loss, gradient = objective(point)
-    history = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(_MAX_STEPS):
-        step = _descent(gradient, history, scale)
-        while -gradient @ step > _TOLERANCE * max(loss, _TOLERANCE):
-            new_loss, new_gradient = objective(point + step)
-            if new_loss <= loss + 1e-4 * gradient @ step:
-                break
-            step /= 4
-        else:
-            return point
-        if step @ (change := new_gradient - gradient) > 0:
-            history.append((step, change))
-        point, loss, gradient = point + step, new_loss, new_gradient
-    log.warning("the model has not converged in %d steps", _MAX_STEPS)
-    return point
-
-
-def _descent(gradient: np.ndarray, history: deque, scale: np.ndarray) -> np.ndarray:
-    """The Newton step, as far as earlier steps and their changes of gradient reveal it."""
-    direction, shares = -gradient, []
-    for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
-        direction -= shares[-1] * change
-    direction *= scale
-    if history:
-        step, change = history[-1]
-        direction *= step @ change / (change @ (scale * change))
-    for step, change in history:
-        direction += (shares.pop() - change @ direction / (step @ change)) * step
-    return direction
+    search = LocalSearch(objective, point, scale)
+    settle(search)
+    return search.point
