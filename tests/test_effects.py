@@ -1,13 +1,14 @@
 """The effects are the optimum of the whole model, though no machine holds those of all services."""
 
 import math
+import re
 from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.builders import rows
-from triplake.models import arrival_delay, delay_risk, passengers, regression
+from triplake.models import arrival_delay, delay_risk, effects, passengers, regression
 
 SERVICES = 3000
 ROUTES = SERVICES // 2
@@ -119,6 +120,21 @@ def test_arrival_delays_of_many_routes_are_learned_in_tasks(spark, tmp_path):
     _assert_routes_stay_in_tasks(spark, arrival_delay, tmp_path, precision=0.011)
 
 
+def test_risks_of_many_routes_are_learned_in_tasks(spark, tmp_path):
+    _assert_routes_stay_in_tasks(spark, delay_risk, tmp_path, precision=0.00011)
+
+
+def test_risks_of_many_routes_are_scored_without_broadcasting_the_routes(spark, tmp_path):
+    trips, folder = _network(spark), str(tmp_path)
+    delay_risk.learn(trips, folder)
+    with mock.patch.object(effects, "_MOST_VALUES_BROADCAST", ROUTES // 3, create=True):
+        scored = delay_risk.score(trips, folder)
+
+    plan = scored._jdf.queryExecution().sparkPlan().toString()
+    assert (plan.count("SortMergeJoin"), len(re.findall(r"Broadcast\w+Join", plan))) == (2, 4)
+    assert rows(scored) == rows(delay_risk.score(trips, folder))
+
+
 def test_a_trip_without_a_service_is_scored_once_however_many_blocks(spark, tmp_path):
     with mock.patch.object(regression, "_CELLS_PER_BLOCK", SERVICES):
         arrival_delay.learn(_network(spark), str(tmp_path))

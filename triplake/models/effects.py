@@ -5,8 +5,8 @@ many as its number of values calls for, and that width is saved with the model.
 features are merged before fitting, so the solver iterates over the timetable rather than over the
 whole history.
 
-Services grow in number with the trips, so their effects are learned in tasks, stored as a table and
-joined to the trips to score. The other features are bounded by the network and the clock.
+Services, routes and operators may all grow in number with the trips. Effects are therefore stored
+as tables and joined to the trips to score; only those of a feature with few values are broadcast.
 """
 
 import logging
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 TIMETABLE_FEATURES = ("operator", "service", "train_class", "route", "hour", "weekday")
 _LEAST_WIDTH = 1 << 12
+_MOST_VALUES_BROADCAST = 100_000
 _GROUP = "service"
 
 
@@ -85,7 +86,7 @@ class EffectsModel:
                 squares=F.expr("sum(weight * label * label)"),
                 **values,
             )
-            widths = {name: _LEAST_WIDTH + self.buckets_per_value * totals[name] for name in values}
+            widths = {name: self._width(totals[name]) for name in values}
             buckets = _buckets(widths)
             hashed = named(group=buckets.pop(_GROUP), shared=F.array(*buckets.values()))
             intercept = fit_effects(
@@ -100,25 +101,37 @@ class EffectsModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the saved model's `estimate` of the label."""
         spark = rows.sparkSession
-        shared = F.broadcast(spark.read.parquet(f"{self.location}/shared"))
-        groups = spark.read.parquet(f"{self.location}/groups").hint("merge")
+        shared = spark.read.parquet(f"{self.location}/shared")
+        groups = spark.read.parquet(f"{self.location}/groups")
+        widths = files.read_json(spark, self._saved_widths)
+        buckets = _buckets(widths)
         scored = rows.withColumn("_total", F.lit(files.read_json(spark, self._saved_intercept)))
-        for name, bucket in _buckets(files.read_json(spark, self._saved_widths)).items():
-            effects = (groups if name == _GROUP else shared).toDF("_bucket", "_effect")
+        for name, start in _starts(widths).items():
+            own = F.col("bucket").between(start, start + widths[name] - 1)
+            effects = (groups if name == _GROUP else shared).where(own).toDF("_bucket", "_effect")
+            few = widths[name] <= self._width(_MOST_VALUES_BROADCAST)
             scored = (
-                scored.withColumn("_bucket", bucket)
-                .join(effects, "_bucket", "left")
+                scored.withColumn("_bucket", buckets[name])
+                .join(effects.hint("broadcast" if few else "merge"), "_bucket", "left")
                 .withColumn("_total", F.expr("_total + nvl(_effect, 0)"))
                 .drop("_bucket", "_effect")
             )
         estimate = F.expr("1 / (1 + exp(-_total))" if self.binary else "_total")
         return scored.select(*rows.columns, estimate.alias("estimate"))
 
+    def _width(self, values: int) -> int:
+        return _LEAST_WIDTH + self.buckets_per_value * values
+
+
+def _starts(widths: Mapping[str, int]) -> dict[str, int]:
+    """The first bucket of each feature."""
+    return dict(zip(widths, accumulate(widths.values(), initial=0)))
+
 
 def _buckets(widths: Mapping[str, int]) -> dict[str, Column]:
     """The bucket of each feature's value, in a range that no other feature uses."""
     buckets = {}
-    for name, start in zip(widths, accumulate(widths.values(), initial=0)):
+    for name, start in _starts(widths).items():
         bucket = start + F.pmod(F.xxhash64(name), F.lit(widths[name]))
         buckets[name] = F.when(F.isnotnull(name), bucket).otherwise(ABSENT)
     return buckets
