@@ -18,13 +18,16 @@ from tests.builders import (
     silver,
     trip,
     write_event_file,
+    write_snapshot,
 )
 from tests.faults import stopping_at
-from triplake.plans import retention
-from triplake.plans.load import LoadSettings, load, load_everything
+from triplake.plans import queries, retention
+from triplake.plans.load import LoadSettings, load, load_everything, scan_events
 from triplake.plans.retention import expire_events, withdraw_day
 from triplake.sources import files
+from triplake.sources.folders import BronzeFolder
 from triplake.sources.lake import Lake
+from triplake.sources.scratch import Scratch
 
 SETTINGS = LoadSettings(processed_at=at("2026-04-01T00:00"))
 TODAY, TOMORROW = date(2026, 3, 2), date(2026, 3, 3)
@@ -114,3 +117,55 @@ def test_a_withdrawal_compresses_its_day_and_does_not_shuffle_the_others_whole(s
     above_scan, scan, _ = capsys.readouterr().out.partition("FileScan text")
     assert scan and "partial_max" in above_scan.rpartition("Exchange")[2]
     assert [row["event_id"] for row in _unzipped(lake.withdrawn)] == ["b"]
+
+
+def test_a_withdrawal_right_after_its_load_reads_only_its_own_date_again(spark, tmp_path):
+    events = [event(event_id="b"), event(event_id="a", **LATER)]
+    snapshot = write_snapshot(tmp_path, bronze_events=events)
+
+    read = BronzeFolder._texts
+    with mock.patch.object(BronzeFolder, "_texts", autospec=True, side_effect=read) as reads:
+        changes = queries.ingest_day_retraction(spark, snapshot, TODAY)
+
+    assert rows(changes, "old_event_id", "new_event_id") == [("b", "a")]
+    folders = [path.rpartition("/")[2] for call in reads.call_args_list for path in call.args[1]]
+    assert [name for name in folders if name != f"ingest_date={TODAY}"] == ["bronze"]
+
+
+def test_sharing_the_scan_changes_neither_the_load_nor_the_withdrawal(spark):
+    baseline = silver(spark, *[trip("restored")] * 2, trip("bystander"), trip(None))
+    events = bronze(
+        spark,
+        *[event(name) for name in ("restored", "deleted", "resent", "undated", "", None)] * 2,
+        *[incoherent("bystander"), incoherent("deleted", **LATER)] * 2,
+        *[event(name, **LATER) for name in ("resent", "unaffected", None)],
+        event("undated", event_timestamp="2026-03-01", ingested_at=None),
+        event("tied", platform="2"),
+        event("tied", **LATER),
+        event("overtaken", event_timestamp=None),
+        event("overtaken", **LATER),
+        event("blank"),
+        {"trip_id": "blank", **LATER},
+    )
+    shared, apart = (Lake.sandbox(spark, baseline) for _ in range(2))
+    for lake in (shared, apart):
+        lake.bronze.write(events, "first")
+
+    with Scratch(spark) as scratch:
+        scan = scan_events(shared.bronze.events(), scratch, suspect=TODAY)
+        assert load(scan, shared, SETTINGS) == load(apart.bronze.events(), apart, SETTINGS)
+        assert rows(shared.silver.read()) == rows(apart.silver.read())
+        assert rows(shared.temporal_rejects.read().drop("location")) == rows(
+            apart.temporal_rejects.read().drop("location")
+        )
+        with pytest.raises(ValueError, match="not made for"):
+            withdraw_day(shared, TOMORROW, baseline, SETTINGS, scan)
+        changes = withdraw_day(shared, TODAY, baseline, SETTINGS, scan)
+
+    assert rows(changes) == rows(withdraw_day(apart, TODAY, baseline, SETTINGS))
+    assert dict(rows(changes, "trip_id", "change_type")) == {
+        "restored": "restored",
+        **dict.fromkeys(["deleted", ""], "deleted"),
+        **dict.fromkeys(["undated", "tied", "blank"], "replaced"),
+    }
+    assert rows(shared.silver.read()) == rows(apart.silver.read())

ingest_day_retraction: parse Bronze once for the load and the withdrawal

Symptom: Withdrawing a day right after a load parsed and reduced nearly all of Bronze's JSON a second time.
Evidence: On 1.2 million events, the load's scan took 26 CPU seconds and the withdrawal's scan of 1,127,295 of the same events another 30, of 115 in all.
Fix: The load's aggregate can also keep, for the trips of one suspect date, their latest event of any other date, and withdraw_day takes that scan instead of reading those dates again. A withdrawal on its own works as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1946 -> 1200 s, shuffle 5.98 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.40 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 8097 -> 5517 s, shuffle 38.82 -> 36.85 GB, spill 0.00 -> 0.00 GB, read 25.33 -> 20.28 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1592 -> 1316 s, shuffle 5.89 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 3.35 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -1,7 +1,7 @@
 """From stored events to trips: read the times, guard them, keep the latest and apply the rules."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,16 +74,19 @@ def one_event_per_instant(events: DataFrame) -> DataFrame:
     return latest_events(timed, per=("trip_id", "event_timestamp"))
 
 
-def condense(events: DataFrame, *condensed: DataFrame) -> DataFrame:
+def condense(events: DataFrame, *condensed: DataFrame, suspect: date | None = None) -> DataFrame:
     """Reduce dated events, in one pass, to everything that a load needs of them.
 
     A trip's coherent events collapse into its latest one, with a null `reason_human`. Incoherent
     events only collapse with their exact repeats of the same `ingest_date`. `events` says how many
     input rows each row stands for. Results for other events may be passed as `condensed`, and are
     folded in.
+
+    A `suspect` ingest date, which `condensed` must not cover, adds the struct `fallback`: for each
+    trip with a coherent event of that date, its latest one of any other date. Otherwise it is null.
     """
     incoherent = F.isnotnull("reason_human")
-    return (
+    groups = (
         stack(events.withColumn("events", F.lit(1)), *condensed)
         .withColumn("reason_human", rules.inversion_reason())
         .groupBy(
@@ -94,8 +97,24 @@ def condense(events: DataFrame, *condensed: DataFrame) -> DataFrame:
                 rejected=F.when(incoherent, recency()),
             ),
         )
-        .agg(*named(latest=F.max(recency()), events=F.sum("events")))
-        .select("trip_id", "latest.*", "reason_human", "ingest_date", "events")
+    )
+    columns = ("trip_id", "latest.*", "reason_human", "ingest_date", "events")
+    if suspect is None:
+        return groups.agg(*named(latest=F.max(recency()), events=F.sum("events"))).select(*columns)
+
+    # An event counts on one side only, so none goes through the shuffle twice.
+    is_suspect = F.col("ingest_date").eqNullSafe(F.lit(suspect))
+    return (
+        groups.agg(
+            *named(
+                of_suspect=F.max(F.when(is_suspect, recency())),
+                of_others=F.max(F.when(~is_suspect, recency())),
+                events=F.sum("events"),
+            )
+        )
+        .withColumn("latest", F.greatest("of_suspect", "of_others"))
+        .withColumn("fallback", F.when(F.isnotnull("of_suspect"), F.col("of_others")))
+        .select(*columns, "fallback")
     )
 
 

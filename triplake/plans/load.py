@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -73,6 +73,8 @@ class Scan(NamedTuple):
 
     condensed: DataFrame
     counts: LoadCounts
+    # The ingest date for whose trips `condensed` has a fallback.
+    suspect: date | None = None
 
 
 class BronzeSource(Protocol):
@@ -84,7 +86,7 @@ class BronzeSource(Protocol):
 
 
 def load(
-    raw_events: DataFrame,
+    raw_events: DataFrame | Scan,
     lake: Lake,
     settings: LoadSettings = DEFAULT_SETTINGS,
     precedence: Precedence = Precedence.ALWAYS,
@@ -94,23 +96,33 @@ def load(
     """Quarantine the incoherent ones of dated Bronze events and merge the rest into Silver.
 
     The events are read and shuffled once. Without events nothing is written or created.
-    `scanned` holds further events of the same load, as `condense` has reduced them.
+    `scanned` holds further events of the same load, as `condense` has reduced them. A caller that
+    needs the scan afterwards makes it with `scan_events`, and passes it in place of both.
     """
     with Scratch(lake.spark) as scratch:
-        scan = scan_events(raw_events, scratch, scanned)
+        is_scan = isinstance(raw_events, Scan)
+        scan = raw_events if is_scan else scan_events(raw_events, scratch, scanned)
         store_scan(scan, lake, settings, precedence, batch_id)
     return scan.counts
 
 
-def scan_events(raw_events: DataFrame, scratch: Scratch, scanned: Sequence[DataFrame] = ()) -> Scan:
-    """The first half of `load`, which does not touch the lake."""
+def scan_events(
+    raw_events: DataFrame,
+    scratch: Scratch,
+    scanned: Sequence[DataFrame] = (),
+    suspect: date | None = None,
+) -> Scan:
+    """The first half of `load`, which does not touch the lake.
+
+    With a `suspect` ingest date, the same pass also finds what a withdrawal of that date needs.
+    """
     condensed, totals = scratch.keep_and_measure(
-        condense(read_times(raw_events), *scanned),
+        condense(read_times(raw_events), *scanned, suspect=suspect),
         events_read=sum_if("true", "events"),
         temporal_rejected=sum_if("reason_human IS NOT NULL", "events"),
         unique_trips=F.expr("count_if(reason_human IS NULL)"),
     )
-    return Scan(condensed, LoadCounts(**totals))
+    return Scan(condensed, LoadCounts(**totals), suspect)
 
 
 def store_scan(

@@ -251,5 +251,7 @@ def ingest_day_retraction(
     """Load Bronze, withdraw one ingest date again and return the trips that this changed."""
     snapshot, lake = _restored(spark, snapshot_dir)
     _restore_bronze(snapshot, lake)
-    load(lake.bronze.events(), lake, FIXED_CLOCK)
-    return retention.withdraw_day(lake, day, snapshot.silver.read(), FIXED_CLOCK)
+    with Scratch(spark) as scratch:
+        scan = scan_events(lake.bronze.events(), scratch, suspect=day)
+        load(scan, lake, FIXED_CLOCK)
+        return retention.withdraw_day(lake, day, snapshot.silver.read(), FIXED_CLOCK, scan)

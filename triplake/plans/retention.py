@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from triplake.operators.events import coherent_events, latest_events, recency, to_silver
 from triplake.operators.frames import stack
 from triplake.operators.merge import stored_recency
-from triplake.plans.load import DEFAULT_SETTINGS, LoadSettings
+from triplake.plans.load import DEFAULT_SETTINGS, LoadSettings, Scan
 from triplake.schema import SILVER_COLUMNS
 from triplake.session import run_side_by_side
 from triplake.sources.files import Day
@@ -57,7 +57,11 @@ def expire_events(lake: Lake, cutoff: date) -> set[Day]:
 
 
 def withdraw_day(
-    lake: Lake, day: date, baseline: DataFrame, settings: LoadSettings = DEFAULT_SETTINGS
+    lake: Lake,
+    day: date,
+    baseline: DataFrame,
+    settings: LoadSettings = DEFAULT_SETTINGS,
+    scan: Scan | None = None,
 ) -> DataFrame:
     """Undo the load of one ingest date, move its events to `lake.withdrawn`, and list the changes.
 
@@ -66,7 +70,10 @@ def withdraw_day(
     differs. Without any, it is `restored` from the baseline or, if it is not there, `deleted`.
 
     Silver is corrected first and the events move last, so a stopped run can simply be repeated.
+    Given a `scan` of all of the present Bronze with `day` as its suspect, no other date is read.
     """
+    if scan and scan.suspect != day:
+        raise ValueError(f"the scan was not made for a withdrawal of {day}")
     lake.bronze.staging.finish()
     lake.temporal_rejects.staging.finish()
     lake.silver.prepare()
@@ -77,9 +84,13 @@ def withdraw_day(
         )
     )
     stored = lake.silver.read_pinned(lake.silver.days_concerned(affected))
-    other_events = lake.bronze.events(lake.bronze.stored_days() - days | {None})
-    # Reduced before the join, so a task shuffles one row per trip rather than all of its events.
-    remaining = latest_events(coherent_events(other_events)).join(affected, "trip_id", "left_semi")
+    if scan:
+        remaining = scan.condensed.where("fallback IS NOT NULL").select("trip_id", "fallback.*")
+    else:
+        other_events = lake.bronze.events(lake.bronze.stored_days() - days | {None})
+        # Reduced before the join, so a task shuffles one row per trip rather than all its events.
+        latest = latest_events(coherent_events(other_events))
+        remaining = latest.join(affected, "trip_id", "left_semi")
     changes, touched = scratch.keep_and_measure(
         _corrections(
             stored.join(affected, "trip_id", "left_semi"),
