@@ -4,8 +4,10 @@ import gzip
 import json
 from datetime import date
 from unittest import mock
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import (
     at,
@@ -102,6 +104,61 @@ def test_expired_and_retained_events_are_compressed_with_their_times_as_written(
     assert [row["event_timestamp"] for row in _unzipped(lake.bronze)] == sent[-1:]
 
 
+def _spying_on(owner, method):
+    return mock.patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
+def test_expired_and_retained_events_are_written_in_one_pass(spark, lake):
+    lake.bronze.write(bronze(spark, event(event_id="a"), event(event_id="b")), "first")
+
+    with _spying_on(DataFrameWriter, "json") as writes, _spying_on(Scratch, "keep") as kept:
+        expire_events(lake, TOMORROW)
+
+    assert writes.call_count == 1
+    assert sum("event_id" in call.args[1].columns for call in kept.call_args_list) == 1
+    assert rows(lake.bronze.read("retained"), "event_id") == [("b",)]
+    assert rows(lake.expired.events(), "event_id") == [("a",)]
+
+
+def test_old_dates_that_lose_nothing_are_not_written_at_all(spark, lake):
+    settled = event("settled", ingested_at=at("2026-03-01T12:00"))
+    lake.bronze.write(bronze(spark, settled, event(), event(**LATER)), "first")
+    untouched = {path for path in data_files(lake.bronze.location) if str(TODAY) not in str(path)}
+
+    with _spying_on(BronzeFolder, "draft") as draft:
+        assert expire_events(lake, TOMORROW) == {TODAY.isoformat()}
+        assert expire_events(lake, TOMORROW) == set()
+        assert expire_events(lake, date(2026, 1, 1)) == set()
+
+    assert draft.call_count == 1
+    assert data_files(lake.bronze.location) == untouched
+    assert rows(lake.expired.events(), "trip_id", "ingest_date") == [("T1", TODAY)]
+
+
+@pytest.mark.parametrize("archive", ["beside Bronze", "on another file system", "on another mount"])
+def test_odd_events_expire_alike_wherever_the_archive_lies(spark, tmp_path, archive):
+    session, store = spark.newSession(), uuid4().hex
+    for mount in ("hot", "cold"):
+        (tmp_path / mount).mkdir()
+        session.conf.set(f"fs.viewfs.mounttable.{store}.link./{mount}", (tmp_path / mount).as_uri())
+    root = f"viewfs://{store}/hot" if archive == "on another mount" else f"{tmp_path}/hot"
+    expired = None if archive == "beside Bronze" else f"viewfs://{store}/cold/expired"
+    lake = Lake(session, root, expired=expired)
+    old = [event(None), event(""), event("timeless", event_timestamp=None), incoherent()] * 2
+    events = bronze(session, *old, event("undated"), event("undated", ingested_at=None))
+    lake.bronze.write(events, "first")
+    before = rows(lake.bronze.events())
+
+    with stopping_at(lake.bronze, "replace_days", after=True):
+        expire_events(lake, TOMORROW)
+    assert rows(lake.bronze.events()) == before
+    assert expire_events(lake, TOMORROW) == {TODAY.isoformat()}
+
+    assert rows(lake.bronze.read("retained"), "trip_id") == [(None,), ("",), ("timeless",)]
+    assert rows(lake.bronze.events().union(lake.expired.events())) == before
+    assert list(tmp_path.rglob("_staging/*")) == []
+
+
 def test_a_withdrawal_compresses_its_day_and_does_not_shuffle_the_others_whole(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -123,8 +180,7 @@ def test_a_withdrawal_right_after_its_load_reads_only_its_own_date_again(spark,
     events = [event(event_id="b"), event(event_id="a", **LATER)]
     snapshot = write_snapshot(tmp_path, bronze_events=events)
 
-    read = BronzeFolder._texts
-    with mock.patch.object(BronzeFolder, "_texts", autospec=True, side_effect=read) as reads:
+    with _spying_on(BronzeFolder, "_texts") as reads:
         changes = queries.ingest_day_retraction(spark, snapshot, TODAY)
 
     assert rows(changes, "old_event_id", "new_event_id") == [("b", "a")]

@@ -3,14 +3,14 @@
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from triplake.operators.events import coherent_events, latest_events, recency, to_silver
 from triplake.operators.frames import stack
 from triplake.operators.merge import stored_recency
 from triplake.plans.load import DEFAULT_SETTINGS, LoadSettings, Scan
-from triplake.schema import SILVER_COLUMNS
+from triplake.schema import DATE, SILVER_COLUMNS
 from triplake.session import run_side_by_side
 from triplake.sources.files import Day
 from triplake.sources.lake import Lake
@@ -30,32 +30,51 @@ def expire_events(lake: Lake, cutoff: date) -> set[Day]:
     with Scratch(lake.spark) as scratch, lake.bronze.staging.change() as change:
         stored = lake.bronze.stored_days()
         old_days = {day for day in stored if day and day < cutoff.isoformat()}
-        old = scratch.keep(
-            lake.bronze.read_days(old_days).withColumn("row_no", F.monotonically_increasing_id())
+        if not (ordered := sorted(old_days)):
+            return set()
+
+        old, before = scratch.keep_and_measure(
+            lake.bronze.read_days(old_days).withColumn("row_no", F.monotonically_increasing_id()),
+            sizes=_rows_per_day(ordered),
         )
-        deciding = (
+        rank = F.struct(recency(), "ingested_at", "row_no", "ingest_date")
+        deciding, after = scratch.keep_and_measure(
             coherent_events(stack(old, lake.bronze.events(stored - old_days | {None})))
             .groupBy("trip_id")
-            .agg(F.max(F.struct(recency(), "ingested_at", "row_no"))["row_no"].alias("row_no"))
-            .where("row_no IS NOT NULL")
-            .selectExpr("row_no", "true AS decides")
+            .agg(F.max(rank).alias("latest"))
+            .select("latest.row_no", "latest.ingest_date")
+            .where("row_no IS NOT NULL"),
+            sizes=_rows_per_day(ordered),
         )
+        # Dates that an earlier run has cleared mostly lose nothing, and stay out of the join.
+        sizes = zip(ordered, before["sizes"], after["sizes"], strict=True)
+        if not (shrinking := [day for day, had, keeps in sizes if keeps < had]):
+            return set()
+
         # One join serves both folders. Hashing its narrow side spares the events a sort.
-        judged, losses = scratch.keep_and_measure(
-            old.join(deciding.hint("shuffle_hash"), "row_no", "left").drop("row_no", "location"),
-            days=days_of("if(decides, NULL, ingest_date)"),
+        staying = deciding.selectExpr("row_no", "true AS decides").hint("shuffle_hash")
+        losses, batch_id = Observation(), uuid4().hex
+        judged = (
+            old.where(on_days("ingest_date", shrinking))
+            .join(staying, "row_no", "left")
+            .observe(losses, days_of("if(decides, NULL, ingest_date)").alias("days"))
+            .withColumn("batch_no", F.expr("if(decides, 1, 0)"))
+        )
+        expired, retained = lake.expired.draft(change, judged, [batch_id, "retained"])
+        days = to_days(losses.get["days"]) - {None}
+        run_side_by_side(
+            lake.spark,
+            lambda: lake.expired.add(change, expired, batch_id, compressed=True),
+            lambda: lake.bronze.replace_days(change, retained, days, "retained"),
         )
-        if days := to_days(losses["days"]) - {None}:
-            moving = judged.where(on_days("ingest_date", days))
-            expired, retained = moving.where("decides IS NULL"), moving.where("decides")
-            run_side_by_side(
-                lake.spark,
-                lambda: lake.expired.add(change, expired, uuid4().hex, compressed=True),
-                lambda: lake.bronze.replace_days(change, retained, days, "retained"),
-            )
     return days
 
 
+def _rows_per_day(days: list[str]) -> Column:
+    """Aggregate: the number of rows on each of some ingest dates, in their order."""
+    return F.array(*(F.count_if(F.col("ingest_date") == F.lit(day).try_cast(DATE)) for day in days))
+
+
 def withdraw_day(
     lake: Lake,
     day: date,

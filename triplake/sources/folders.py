@@ -9,9 +9,10 @@ JSON repeats every field name in every row, so batches that hold whole dates are
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,12 @@ _GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 250_000}
 _EVENT_TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n{"}
 
 
+class Draft(NamedTuple):
+    """A batch that `JsonFolder.draft` has written for a change, and that no folder holds yet."""
+
+    location: str
+
+
 class JsonFolder:
     """A folder of `RECORD` rows, split by `PARTITIONS` and then by batch."""
 
@@ -59,7 +66,22 @@ class JsonFolder:
         with self.staging.change() as change:
             self.add(change, rows, batch_id, compressed)
 
-    def add(self, change: Change, rows: DataFrame, batch_id: str, compressed: bool = False) -> None:
+    def draft(self, change: Change, rows: DataFrame, batch_ids: Sequence[str]) -> list[Draft]:
+        """Write several compressed batches in one pass. A row's `batch_no` indexes `batch_ids`.
+
+        Within the same change, any folder of this kind takes a draft in place of the batch's rows.
+        """
+        location = f"{change.new_folder(self.location).location}/drafts"
+        batch_id = F.get(F.lit([_checked(name) for name in batch_ids]), "batch_no")
+        self._write_files(rows, location, batch_id, compressed=True, apart=["batch_no"])
+        drafts = [Draft(f"{location}/batch_no={batch_no}") for batch_no in range(len(batch_ids))]
+        for draft in drafts:
+            files.create_folder(self.spark, draft.location)
+        return drafts
+
+    def add(
+        self, change: Change, rows: DataFrame | Draft, batch_id: str, compressed: bool = False
+    ) -> None:
         """Like `write`, as part of a larger change."""
         marker = f"{self.location}/_batches/{_checked(batch_id)}"
         if files.exists(self.spark, marker):
@@ -79,7 +101,7 @@ class JsonFolder:
                 change.move(f"{staged}/{name}", f"{self.location}/{name}")
 
     def replace_days(
-        self, change: Change, rows: DataFrame, days: Collection[Day], batch_id: str
+        self, change: Change, rows: DataFrame | Draft, days: Collection[Day], batch_id: str
     ) -> None:
         """Let one batch take the place of everything on some dates. It may be derived from them."""
         staged = self._stage(change, rows, batch_id, compressed=True)
@@ -108,23 +130,41 @@ class JsonFolder:
         return files.matching(self.spark, f"{self.location}{partitions}/batch_id={batch_id}")
 
     def _stage(
-        self, change: Change, rows: DataFrame, batch_id: str, compressed: bool = False
+        self, change: Change, rows: DataFrame | Draft, batch_id: str, compressed: bool = False
     ) -> str:
-        """Write a batch out of sight, and say where. Columns that it lacks read back as null."""
+        """Write a batch out of sight, and say where. Columns that it lacks read back as null.
+
+        A draft is only renamed, unless it lies on another file system.
+        """
         staged = f"{change.new_folder(self.location).location}/rows"
+        if isinstance(rows, Draft):
+            if files.try_move(self.spark, rows.location, staged):
+                return staged
+            rows = type(self)(self.spark, rows.location).read()
+        self._write_files(rows, staged, F.lit(_checked(batch_id)), compressed)
+        return staged
+
+    def _write_files(
+        self,
+        rows: DataFrame,
+        location: str,
+        batch_id: Column,
+        compressed: bool,
+        apart: Sequence[str] = (),
+    ) -> None:
         columns = [name for name in self.RECORD.names if name in rows.columns]
+        partitions = [*apart, *self.PARTITIONS.names]
         (
             self._encode(rows)
-            .selectExpr(*columns, *self.PARTITIONS.names)
+            .selectExpr(*columns, *partitions)
             # Few files for a quiet date, several tasks for a busy one.
-            .hint("rebalance", *self.PARTITIONS.names)
-            .withColumn("batch_id", F.lit(_checked(batch_id)))
+            .hint("rebalance", *partitions)
+            .withColumn("batch_id", batch_id)
             .write.options(ignoreNullFields=False, **_JSON_OPTIONS)
             .options(**(_GZIP_OPTIONS if compressed else {}))
-            .partitionBy(*self.PARTITIONS.names, "batch_id")
-            .json(staged)
+            .partitionBy(*partitions, "batch_id")
+            .json(location)
         )
-        return staged
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         return rows
