@@ -22,6 +22,7 @@ from tests.builders import (
 )
 from tests.faults import failing_once, stopping_at
 from triplake.errors import TableNotReady
+from triplake.operators.events import to_silver
 from triplake.plans.gold import refresh_gold
 from triplake.plans.load import (
     ControlTotals,
@@ -31,10 +32,13 @@ from triplake.plans.load import (
     load_everything,
     load_new_dates,
     quarantine,
+    scan_events,
 )
 from triplake.schema import SILVER
 from triplake.sources import files
 from triplake.sources.lake import Lake
+from triplake.sources.scratch import Scratch
+from triplake.sources.silver import Outline
 
 SETTINGS = LoadSettings(processed_at=at("2026-04-01T00:00"))
 DAY_1, DAY_2, DAY_3 = (date(2026, 3, day) for day in (1, 2, 3))
@@ -233,6 +237,40 @@ def test_incremental_loads_take_each_date_once_and_never_go_back_in_time(spark,
     assert lake.temporal_rejects.read().count() == 1
 
 
+def test_a_load_of_many_trips_reads_them_once_to_find_the_dates_concerned(spark):
+    stored = silver(spark, trip("T0", trip_date=DAY_1), trip("bystander", trip_date=DAY_3))
+    lake = Lake.sandbox(spark, stored)
+    lake.bronze.write(bronze(spark, *(event(f"T{no}") for no in range(100))), "first")
+
+    frame = type(stored)
+    with mock.patch.object(frame, "first", autospec=True, side_effect=frame.first) as passes:
+        load_new_dates(lake.bronze, lake)
+
+    plans = [call.args[0]._jdf.queryExecution().optimizedPlan() for call in passes.call_args_list]
+    # Of the tables scanned, only that of the load's trips has this column.
+    assert sum(plan.collectLeaves().toString().count("reason_human") for plan in plans) == 1
+    assert rows(lake.silver.read().groupBy("trip_date").count()) == [(DAY_2, 100), (DAY_3, 1)]
+
+
+@pytest.mark.parametrize("other_trips", [0, 100])
+def test_the_outline_of_odd_trips_leads_to_the_same_dates_as_reading_them(spark, other_trips):
+    stored = [trip("moved", trip_date=DAY_1)] * 2 + [trip(None, trip_date=DAY_3)]
+    table = Lake.sandbox(spark, silver(spark, *stored)).silver
+    events = bronze(
+        spark,
+        *[event("moved"), event(None), event("", event_timestamp="unreadable")] * 2,
+        event("far", event_timestamp="9999-12-31T23:00-02:00"),
+        incoherent(event_timestamp="2026-03-09"),
+        *(event(f"other {no}") for no in range(other_trips)),
+    )
+    with Scratch(spark) as scratch:
+        assert scan_events(events.limit(0), scratch).trip_days == set()
+        scan = scan_events(events, scratch)
+        trips = to_silver(scan.condensed.where("reason_human IS NULL"))
+        days = table.days_concerned(trips, Outline(scan.counts.unique_trips, scan.trip_days))
+        assert days == table.days_concerned(trips) == {str(DAY_1), str(DAY_2), "+10000-01-01", None}
+
+
 def test_a_date_that_receives_more_files_is_loaded_again(spark, lake):
     for batch in ("first", "second"):
         lake.bronze.write(bronze(spark, event(batch), incoherent(batch)), batch)

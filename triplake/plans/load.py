@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.measures import count_status, sum_if
 from triplake.functions.rules import DELAY_THRESHOLD, DELAYED
+from triplake.functions.times import utc_date
 from triplake.operators.events import (
     audit_records,
     condense,
@@ -24,6 +25,8 @@ from triplake.sources.files import Day
 from triplake.sources.folders import TemporalRejectFolder
 from triplake.sources.lake import Lake
 from triplake.sources.scratch import Scratch
+from triplake.sources.silver import Outline
+from triplake.sources.tables import days_where, to_days
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +76,8 @@ class Scan(NamedTuple):
 
     condensed: DataFrame
     counts: LoadCounts
+    # The dates in Silver on which its trips lie.
+    trip_days: set[Day]
     # The ingest date for whose trips `condensed` has a fallback.
     suspect: date | None = None
 
@@ -116,13 +121,16 @@ def scan_events(
 
     With a `suspect` ingest date, the same pass also finds what a withdrawal of that date needs.
     """
+    reduced = condense(read_times(raw_events), *scanned, suspect=suspect)
     condensed, totals = scratch.keep_and_measure(
-        condense(read_times(raw_events), *scanned, suspect=suspect),
+        reduced.withColumn("trip_date", utc_date("event_timestamp")),
         events_read=sum_if("true", "events"),
         temporal_rejected=sum_if("reason_human IS NOT NULL", "events"),
         unique_trips=F.expr("count_if(reason_human IS NULL)"),
+        trip_days=days_where("reason_human IS NULL", "trip_date"),
     )
-    return Scan(condensed, LoadCounts(**totals), suspect)
+    trip_days = to_days(totals.pop("trip_days"))
+    return Scan(condensed, LoadCounts(**totals), trip_days, suspect)
 
 
 def store_scan(
@@ -143,7 +151,7 @@ def store_scan(
         if scan.counts.events_read:
             latest = scan.condensed.where("reason_human IS NULL")
             trips = to_silver(latest, settings.threshold, settings.processed_at)
-            lake.silver.merge(trips, precedence)
+            lake.silver.merge(trips, precedence, Outline(scan.counts.unique_trips, scan.trip_days))
 
     run_side_by_side(lake.spark, store_rejects, merge_trips)
     log.info("loaded into %s: %s", lake.silver.name, scan.counts)

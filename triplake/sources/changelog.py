@@ -12,6 +12,8 @@ from triplake.sources import files
 from triplake.sources.staging import set_aside
 
 _MIN_PARTS = 8
+# With n keys per part, a share of about exp(-n) of the parts gets none: here, under one percent.
+_KEYS_FOR_EVERY_PART = 5
 
 
 @dataclass
@@ -66,10 +68,16 @@ class Changelog:
         contents = self._contents(version)
         return self._newest(self._read_parts(contents, range(len(contents.parts))))
 
-    def look_up(self, wanted: DataFrame, version: int) -> DataFrame:
-        """A version's rows that agree with a `wanted` row in the first key and any other it has."""
+    def look_up(self, wanted: DataFrame, version: int, key_count: int = 0) -> DataFrame:
+        """A version's rows that agree with a `wanted` row in the first key and any other it has.
+
+        `key_count` is the number of different first keys wanted, if known. Many keys reach every
+        part, so no pass is spent on finding theirs. It has no effect on the result.
+        """
         contents = self._contents(version)
-        (parts,) = wanted.agg(F.collect_set(self._part(len(contents.parts)))).first()
+        parts = range(len(contents.parts))
+        if key_count < _KEYS_FOR_EVERY_PART * len(parts):
+            (parts,) = wanted.agg(F.collect_set(self._part(len(parts)))).first()
         keys = [key for key in self.keys if key in wanted.columns]
         return self._newest(self._read_parts(contents, parts).join(wanted, keys, "left_semi"))
 

@@ -1,6 +1,7 @@
 """The Silver table: exactly one row per trip, partitioned by `trip_date`."""
 
 from collections.abc import Collection
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,13 @@ from triplake.sources.tables import DatedTable, days_of, to_days
 _FOREIGN = "foreign"
 
 
+class Outline(NamedTuple):
+    """How many trips a batch holds, and on which dates they lie."""
+
+    trips: int
+    days: set[Day]
+
+
 class SilverTable(DatedTable):
     """Beside the table lies a narrow list of each trip's date, which changes together with it.
 
@@ -64,25 +72,33 @@ class SilverTable(DatedTable):
         recorded = self._ledger.read()
         return {day: recorded.get(day, _FOREIGN) for day in self.stored_days()}
 
-    def days_concerned(self, trips: DataFrame) -> set[Day]:
+    def days_concerned(self, trips: DataFrame, outline: Outline | None = None) -> set[Day]:
         """The dates on which the given rows lie, and those on which their trips are stored."""
-        places = [trips.select("trip_date")]
+        count, days = outline or (0, set())
+        places = [] if outline else [trips.select("trip_date")]
         if entries := self._ledger.size():
-            places.append(self._trip_dates.look_up(trips, entries - 1))
-        return to_days(*stack(*places).agg(days_of("trip_date")).first())
-
-    def merge(self, trips: DataFrame, precedence: Precedence = Precedence.ALWAYS) -> None:
+            places.append(self._trip_dates.look_up(trips, entries - 1, count))
+        found = stack(*places).agg(days_of("trip_date")).first() if places else ()
+        return days | to_days(*found)
+
+    def merge(
+        self,
+        trips: DataFrame,
+        precedence: Precedence = Precedence.ALWAYS,
+        outline: Outline | None = None,
+    ) -> None:
         """Insert or replace trips, given as one Silver row each. They are read more than once.
 
         Only dates that gain, lose or change a trip are rewritten. No trip is ever deleted, and
-        merging the same trips again gives the same table.
+        merging the same trips again gives the same table. Their `outline`, if the caller has
+        measured it, spares the passes that would work it out.
         """
         self.prepare()
         if not self.stored_days():
             self.overwrite_days(trips)
             return
 
-        days = self.days_concerned(trips)
+        days = self.days_concerned(trips, outline)
         with Scratch(self.spark) as scratch:
             if precedence is not Precedence.ALWAYS:
                 changes, touched = scratch.keep_and_measure(
